@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +54,11 @@ def project(rows: DataFrame, columns: Mapping[str, str], sources: Mapping[str, C
     return widened.selectExpr(*(f"CAST({origin.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns.items()))
 
 
+def drop_matching(rows: DataFrame, pattern: str) -> DataFrame:
+    """Drop the columns whose whole name matches a regular expression."""
+    return rows.drop(*(name for name in rows.columns if re.fullmatch(pattern, name)))
+
+
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters will test.
 

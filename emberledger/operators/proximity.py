@@ -37,17 +37,29 @@ def neighbour_pairs(events: DataFrame, reach: Reach) -> DataFrame:
 
     Cells are about as wide as the reach, so the number of comparisons is proportional to the pairs found.
     """
-    sites = _sites(events)
-    close = (
-        _boxes_in_reach(sites.selectExpr("*", *(f"{axis} AS {axis}_{end}" for axis in _AXES for end in ("min", "max"))), reach, extent=0)
-        .filter("a.site <= b.site")
-        .select("a", "b", _metres_apart().alias("distance_m"), F.expr("abs(datediff(a.day, b.day)) AS days_apart"))
-        .filter(F.col("distance_m") <= reach.metres)
-        .selectExpr(*(f"struct({', '.join(f'{side}.{name}' for name in _SITE)}) AS site_{side}" for side in "ab"), "distance_m", "days_apart")
+    sites = events.groupBy(*_SITE).agg(F.min("id").alias("id"))
+    close = pairs_in_reach(sites, sites, reach).filter("a.id <= b.id").selectExpr(
+        *(f"struct({', '.join(f'{side}.{name}' for name in _SITE)}) AS site_{side}" for side in "ab"), "distance_m", "days_apart"
     )
     return member_pairs(materialize(close, "sites"), events.select("id", F.struct(*_SITE).alias("site")))
 
 
+def pairs_in_reach(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
+    """Each left event ``a`` with each right event ``b`` in reach, and their ``distance_m`` and ``days_apart``."""
+
+    def as_boxes(events: DataFrame) -> DataFrame:
+        return _in_space(events).selectExpr("*", *(f"{axis} AS {axis}_{end}" for axis in _AXES for end in ("min", "max")))
+
+    candidates = _boxes_in_reach(as_boxes(left), as_boxes(right), reach, extent=0, kept=(left.columns, right.columns))
+    measured = candidates.withColumns({"distance_m": _metres_apart(), "days_apart": F.expr("abs(datediff(a.day, b.day))")})
+    return measured.filter(f"distance_m <= {reach.metres}")
+
+
+def with_cell(events: DataFrame, width: float) -> DataFrame:
+    """Add ``cell``: the event's day and its cube in a grid whose cubes are ``width`` metres wide."""
+    return _in_space(events).withColumn("cell", _cell(width)).drop(*_AXES)
+
+
 def member_pairs(site_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn unordered pairs (``site_a``, ``site_b``) into the pairs ``id_a`` < ``id_b`` of their members.
 
@@ -74,11 +86,12 @@ def spanning_links(events: DataFrame, reach: Reach) -> DataFrame:
     width = chord / math.sqrt(3)
     placed = _in_space(events)
     cells = materialize(_boxes(placed, width), "cells")
-    leaders = cells.selectExpr("cell", "site AS id_b")
+    leaders = cells.selectExpr("cell", "id AS id_b")
     members = placed.select(F.col("id").alias("id_a"), _cell(width).alias("cell"))
     links = [salted_join(members, leaders, ["cell"], spread_by="id_a").drop("cell")]
 
-    candidates = _boxes_in_reach(cells, reach, extent=width).filter("a.site < b.site").selectExpr("a.site AS id_a", "b.site AS id_b", "a", "b")
+    candidates = _boxes_in_reach(cells, cells, reach, extent=width, kept=(cells.columns, cells.columns))
+    candidates = candidates.filter("a.id < b.id").selectExpr("a.id AS id_a", "b.id AS id_b", "a", "b")
     while True:
         tried = candidates.filter(_gap_metres() <= reach.metres + 1).select(
             "id_a", "id_b", F.expr("a.cell AS cell_a"), F.expr("b.cell AS cell_b"), (_metres_apart() <= reach.metres).alias("linked"),
@@ -101,10 +114,6 @@ def _in_space(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(_AXES, cartesian_metres(F.col("latitude"), F.col("longitude")))))
 
 
-def _sites(events: DataFrame) -> DataFrame:
-    return _in_space(events.groupBy(*_SITE).agg(F.min("id").alias("site")))
-
-
 def _cell(width: float) -> Column:
     """One day of one cell of a grid. Below the finest width every point is a cell, so subdividing comes to an end."""
     place = ("latitude", "longitude", "0D") if width < _FINEST_CELL_METRES else (f"double(floor({axis} / {width!r}D))" for axis in _AXES)
@@ -112,29 +121,29 @@ def _cell(width: float) -> Column:
 
 
 def _boxes(placed: DataFrame, width: float, *keys: str) -> DataFrame:
-    """Each occupied cell with the bounding box of its events and its leader: the ``site`` with the smallest id."""
+    """Each occupied cell with the bounding box of its events and its leader, the event with the smallest id."""
     corners = (F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in _AXES for end in ("min", "max"))
     is_point = F.expr("min(latitude) = max(latitude) AND min(longitude) = max(longitude) AS is_point")
-    leader = F.expr("min(struct(id AS site, latitude, longitude, day)) AS leader")
+    leader = F.expr("min(struct(id, latitude, longitude, day)) AS leader")
     return placed.groupBy(*keys, _cell(width).alias("cell")).agg(leader, is_point, *corners).select("*", "leader.*").drop("leader")
 
 
-def _boxes_in_reach(boxes: DataFrame, reach: Reach, extent: float) -> DataFrame:
-    """Candidate pairs ``a``, ``b`` of boxes no wider than ``extent``, in both orders.
+def _boxes_in_reach(left: DataFrame, right: DataFrame, reach: Reach, extent: float, kept: tuple[list[str], list[str]]) -> DataFrame:
+    """Candidate pairs ``a``, ``b`` of boxes no wider than ``extent``, with the ``kept`` columns of each side.
 
-    Each box lives in the bucket of its lowest corner and visits the buckets that a neighbour could live in.
+    A left box lives in the bucket of its lowest corner. A right box visits the buckets a neighbour could live in.
     """
     margin = reach.metres + 1
     size, period = 3.0 * (margin + extent), 2 * reach.days + 1
     spans = {f"_{axis}": (f"{axis}_min", f"{axis}_min - {margin + extent!r}D", f"{axis}_max + {margin}", f"{size!r}D") for axis in _AXES}
     spans["_period"] = ("unix_date(day)", f"unix_date(day) - {reach.days}", f"unix_date(day) + {reach.days}", period)
 
-    box = f"struct({', '.join(boxes.columns)})"
-    hosts = boxes.selectExpr("site", f"{box} AS a", *(f"floor({home} / {step}) AS {key}" for key, (home, _, _, step) in spans.items()))
-    visitors = boxes
+    a, b = (f"struct({', '.join(columns)})" for columns in kept)
+    hosts = left.selectExpr("id", f"{a} AS a", *(f"floor({home} / {step}) AS {key}" for key, (home, _, _, step) in spans.items()))
+    visitors = right
     for key, (_, low, high, step) in spans.items():
         visitors = visitors.withColumn(key, F.expr(f"explode(sequence(floor(({low}) / {step}), floor(({high}) / {step})))"))
-    pairs = salted_join(hosts, visitors.selectExpr(f"{box} AS b", *spans), list(spans), spread_by="site", how="inner", rows_per_salt=500)
+    pairs = salted_join(hosts, visitors.selectExpr(f"{b} AS b", *spans), list(spans), spread_by="id", how="inner", rows_per_salt=500)
     return pairs.filter(f"abs(datediff(a.day, b.day)) <= {reach.days}").select("a", "b")
 
 

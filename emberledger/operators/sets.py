@@ -16,9 +16,14 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def retained(previous: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The previous rows whose non-null key isn't among the fresh ones."""
+    return previous.join(fresh, list(keys), "left_anti")
+
+
 def upsert(previous: DataFrame, fresh: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fresh rows replace the whole previous row of their non-null key. Nothing is deleted."""
-    return fresh.unionByName(previous.join(fresh, list(keys), "left_anti"))
+    return fresh.unionByName(retained(previous, fresh, keys))
 
 
 def row_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ _INCIDENT = ["incident_identifier", "incident_number"]
 
 def definite_links(incidents: DataFrame) -> DataFrame:
     """The incidents that have exactly one outside id over all years."""
-    return unambiguous(_claims(incidents), _INCIDENT, "irwin_identifier")
+    return unambiguous(claimed_links(incidents), _INCIDENT, "irwin_identifier")
 
 
 def with_outside_id(reports: DataFrame, incidents: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def with_outside_id(reports: DataFrame, incidents: DataFrame) -> DataFrame:
 
 def conflicting_links(incidents: DataFrame) -> DataFrame:
     """Each outside id of the incidents that have several, and whether they differ only in case and padding."""
-    links = _claims(incidents).groupBy(*_INCIDENT, "irwin_identifier").agg(
+    links = claimed_links(incidents).groupBy(*_INCIDENT, "irwin_identifier").agg(
         F.min("data_year").alias("first_year"), F.max("data_year").alias("last_year")
     )
     spelling = normalized("irwin_identifier")
@@ -42,7 +42,8 @@ def conflicting_links(incidents: DataFrame) -> DataFrame:
     )
 
 
-def _claims(incidents: DataFrame) -> DataFrame:
+def claimed_links(incidents: DataFrame) -> DataFrame:
+    """The rows that name an outside id, with their incident number zero-stripped."""
     return incidents.filter("irwin_identifier IS NOT NULL").withColumn("incident_number", without_leading_zeros("incident_number"))
 
 

@@ -7,6 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from emberledger.operators.checks import assert_all
 from emberledger.operators.columns import project
 from emberledger.operators.groups import last_per_key
 from emberledger.operators.sets import upsert
@@ -31,6 +32,12 @@ def current_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, keys=["ics_id"], precedence=[F.desc(name) for name in SNAPSHOT_ORDER])
 
 
+def split_at(snapshots: DataFrame, moment: datetime.datetime) -> tuple[DataFrame, DataFrame]:
+    """The snapshots fetched before ``moment``, and the others."""
+    is_earlier = F.expr(f"fetched_at < TIMESTAMP_NTZ '{moment.isoformat()}'")
+    return snapshots.filter(is_earlier), snapshots.filter(~is_earlier)
+
+
 def last_offers(offers: DataFrame) -> DataFrame:
     """What upserting the snapshots one after another would leave, computed at once."""
     return last_per_key(offers, ["ics_id"], SNAPSHOT_ORDER).selectExpr(*STORED_COLUMNS)
@@ -48,10 +55,15 @@ def set_refused_aside(judged: DataFrame, target: str) -> DataFrame:
     return last_offers(judged.filter("is_offer"))
 
 
-def merge_snapshots(snapshots: DataFrame, target: str) -> DataFrame:
-    """Upsert the accepted snapshots into the table at ``target``, creating it if need be, and return it."""
+def merge_snapshots(snapshots: DataFrame, target: str, strict: bool = False) -> DataFrame:
+    """Upsert the accepted snapshots into the table at ``target``, creating it if need be, and return it.
+
+    With ``strict``, one refused snapshot fails the run before anything is written.
+    """
     table = current_table(snapshots.sparkSession, target)
     with cached(feed.offers_and_verdicts(snapshots)) as judged:
+        if strict:
+            assert_all(judged.select("snapshot_id", "status"), F.expr("status = 'accepted'"), "a snapshot was refused")
         fresh = set_refused_aside(judged, target)
         merged = upsert(table.read(fresh.schema), fresh, ["ics_id"]) if table.exists() else fresh
         return table.replace(merged).drop(*SNAPSHOT_ORDER)
@@ -126,10 +138,10 @@ def refresh_current_corrected(spark: SparkSession, data_dir: str, target: str |
 
 def upsert_current_batch(spark: SparkSession, data_dir: str, batch_start: datetime.datetime = DEFAULT_BATCH_START) -> DataFrame:
     """Store the table as of ``batch_start``, merge the later snapshots in, and tell what happened to each row."""
-    snapshots, target = read_snapshots(spark, data_dir), scratch_path(spark, "current")
-    is_new = F.expr(f"fetched_at >= TIMESTAMP_NTZ '{batch_start.isoformat()}'")
-    merge_snapshots(snapshots.filter(~is_new), target)
-    return merge_with_actions(snapshots.filter(is_new), target)
+    earlier, later = split_at(read_snapshots(spark, data_dir), batch_start)
+    target = scratch_path(spark, "current")
+    merge_snapshots(earlier, target)
+    return merge_with_actions(later, target)
 
 
 def publish_all_incidents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from emberledger import schemas
 from emberledger.functions.units import yes_or_no
+from emberledger.operators.checks import with_valid_key
 from emberledger.operators.columns import project
 from emberledger.operators.joins import null_safe_join
 from emberledger.operators.sets import row_changes, stack
@@ -64,7 +65,7 @@ def era_b_incidents(
     """Harmonize the 2002-2013 format. The structures are joined only if one of ``columns`` comes from them."""
     rows = ERA_B.final_reports(reports, corrections=corrections)
     if columns.keys() & _STRUCTURE_COLUMNS:
-        rows = null_safe_join(rows, losses.era_b_structure_figures(structures), [ERA_B.number, ERA_B.reported])
+        rows = losses.with_era_b_structures(rows, structures)
     sources = {
         FATALITIES: "fatalities",
         INJURIES: "injuries_to_date",
@@ -136,18 +137,13 @@ def historical_incidents(
             typed,
         ),
     }
-    incidents = with_valid_id(without_placeholders(stack(builders[era]() for era in eras)))
+    incidents = with_valid_key(without_placeholders(stack(builders[era]() for era in eras)), "ics_id")
     if corrections.dedupe_eras:
         newest_first = F.rank().over(Window.partitionBy("ics_id").orderBy(F.desc("era")))
         incidents = incidents.withColumn("_rank", newest_first).filter("_rank = 1")
     return incidents.selectExpr(*columns)
 
 
-def with_valid_id(incidents: DataFrame) -> DataFrame:
-    """Keep the rows whose id is neither null nor empty."""
-    return incidents.filter("ics_id != ''")
-
-
 def historical_table(spark: SparkSession, path: str) -> PublishedTable:
     """The published table. It has a folder per era, so its files hold exactly the nineteen harmonized columns."""
     return PublishedTable(spark, path, partition_by=["era"])

@@ -15,7 +15,7 @@ from emberledger.schemas import Table
 from emberledger.scratch import materialize, scratch_path
 from emberledger.sources import exports
 from emberledger.sources.converted import ConvertedArchive
-from emberledger.sources.tables import Archive, read_table
+from emberledger.sources.tables import read_table
 
 # Archives up to this year were converted long ago, so by default only later ones are due.
 LAST_CONVERTED_YEAR = 2023
@@ -81,7 +81,7 @@ def rebuild(
     """Convert what isn't converted yet, then build and publish the historical table from all usable files."""
     store = ConvertedArchive(files.sparkSession, converted)
     store.convert(files)
-    incidents = historical_incidents(Archive(**store.read_inputs(), fips_codes=fips), as_of, corrections)
+    incidents = historical_incidents(store.read_archive(fips), as_of, corrections)
     return historical_table(files.sparkSession, target).replace(incidents).drop("era")
 
 

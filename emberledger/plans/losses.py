@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberledger import schemas
 from emberledger.operators.groups import class_maximum, first_non_null, last_per_key, maxima
-from emberledger.operators.joins import salted_join, side_by_side
+from emberledger.operators.joins import null_safe_join, salted_join, side_by_side
 from emberledger.plans.formats import ERA_B
 from emberledger.sources.tables import read_table, read_tables
 
@@ -49,6 +49,11 @@ def era_b_structure_figures(structures: DataFrame) -> DataFrame:
     return era_b_structure_lines(structures).groupBy("incident_number", "report_date").agg(*maxima("destroyed", "threatened"))
 
 
+def with_era_b_structures(reports: DataFrame, structures: DataFrame) -> DataFrame:
+    """Add each era B report's own structure figures. Nothing is carried over from earlier reports."""
+    return null_safe_join(reports, era_b_structure_figures(structures), ["incident_number", "report_date"])
+
+
 def counted_structure_lines(structures: DataFrame) -> DataFrame:
     """The era C structure lines that say how many buildings were destroyed."""
     return structures.filter("qty_destroyed IS NOT NULL")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from emberledger import schemas
 from emberledger.functions.numbers import parse_whole
 from emberledger.functions.text import normalized, trimmed
+from emberledger.operators.columns import drop_matching
 from emberledger.sources.tables import read_tables
 
 MAX_COUNTY_EDITS = 2
@@ -28,7 +29,7 @@ def state_list(fips: DataFrame) -> DataFrame:
 
 
 def county_list(fips: DataFrame) -> DataFrame:
-    return fips.drop("state", "state_name").distinct()
+    return drop_matching(fips, "state(_name)?").distinct()
 
 
 def with_state(reports: DataFrame, fips: DataFrame) -> DataFrame:

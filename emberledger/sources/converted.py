@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 import re
 from collections import defaultdict
-from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +26,7 @@ from emberledger.session import concurrently
 from emberledger.sources import exports
 from emberledger.sources.exports import Field
 from emberledger.sources.published import KeyedTable, PublishedTable
+from emberledger.sources.tables import Archive
 
 LOG_COLUMNS = typed_columns(
     """file_path string, data_year int, table_name string, status string, n_rows bigint, n_columns int,
@@ -87,19 +87,19 @@ class ConvertedArchive:
             for rows in loads
         )
 
-    def read_inputs(self, tables: Iterable[Table] = EXPORTED_TABLES) -> dict[str, DataFrame]:
-        """Each table's rows from all usable files that feed it. ``row_id`` is (year, file, record)."""
+    def read_input(self, table: Table) -> DataFrame:
+        """An input table's rows from all usable files that feed it, each with its year, file and record."""
+        return self._feeding(table, self._table_names())
+
+    def read_archive(self, fips: DataFrame) -> Archive:
+        """The historical build's input. ``row_id`` is (year, file, record), which saves numbering all rows."""
         stored = self._table_names()
-        order = {"row_id": F.struct("data_year", "file_path", "record_no")}
-        order_type = "struct<data_year: int, file_path: string, record_no: bigint>"
 
         def read(table: Table) -> tuple[str, DataFrame]:
-            names = [name for name, feeds in stored.items() if table.name in feeds] or [table.source_name]
-            rows = stack(self._table(name).read(ddl_of(_PROVENANCE | table.exported)) for name in names)
-            columns = {name: order_type if name == "row_id" else kind for name, kind in table.columns.items()}
-            return table.name, project(rows.filter(f"usable AND feeds = {table.name!r}"), columns, order)
+            columns = ("struct(data_year, file_path, record_no) AS row_id" if name == "row_id" else name for name in table.columns)
+            return table.name, self._feeding(table, stored).selectExpr(*columns)
 
-        return dict(concurrently(self.spark, read, tables))
+        return Archive(**dict(concurrently(self.spark, read, EXPORTED_TABLES)), fips_codes=fips)
 
     def stored_rows(self) -> DataFrame:
         """Where every stored row of every table came from: ``table_name``, ``data_year``, file and record."""
@@ -107,6 +107,11 @@ class ConvertedArchive:
         names = self._table_names() or [""]
         return stack(self._table(name).read(schema).withColumn("table_name", F.lit(name)) for name in names)
 
+    def _feeding(self, table: Table, stored: dict[str, list[str]]) -> DataFrame:
+        names = [name for name, feeds in stored.items() if table.name in feeds] or [table.source_name]
+        rows = stack(self._table(name).read(ddl_of(_PROVENANCE | table.exported)) for name in names)
+        return rows.filter(f"usable AND feeds = {table.name!r}").drop("usable", "feeds")
+
     def _table_names(self) -> dict[str, list[str]]:
         """The exported tables that have rows, each with the input tables that it feeds."""
         return dict(self.log().filter("n_rows > 0").groupBy("table_name").agg(F.collect_set("feeds")).collect())

@@ -3,12 +3,15 @@ from pathlib import Path
 
 import pytest
 
+from emberledger.operators.ordered import MIN_SLICE_ROWS_SETTING
 from emberledger.session import build_session
+from tests.hostile import hostile_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    configuration = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
@@ -17,7 +20,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", configuration)
     yield session
     session.stop()
 
@@ -25,3 +28,20 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("hostile"), **hostile_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def small_slices(spark):
+    """Cut even tiny groups into slices, as happens to large ones on a cluster."""
+    with settings(spark, {MIN_SLICE_ROWS_SETTING: "5"}):
+        yield

@@ -45,7 +45,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": tempfile.gettempdir()}) as connection:
         for table in ALL_TABLES:
             connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{data_dir}/{table.name}.parquet')")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
