@@ -9,13 +9,15 @@ from emberledger.functions.numbers import finite
 
 EARTH_RADIUS_KM = 6371.0
 
-_THREE_NUMBERS = r"\A([0-9]++)[^0-9]++([0-9]++)[^0-9]++([0-9]++)"
+_THREE_NUMBERS = r"(?s)\A([0-9]++)[^0-9]++([0-9]++)[^0-9]++([0-9]++).*"
 
 
 def parse_dms(text: Column) -> Column:
     """Degrees from text that starts with degrees, minutes and seconds, however they are separated."""
-    degrees, minutes, seconds = (F.regexp_extract(text, _THREE_NUMBERS, part).cast("double") for part in (1, 2, 3))
-    return finite(F.when(text.rlike(_THREE_NUMBERS), degrees + minutes / 60 + seconds / 3600))
+    parts = F.split(F.when(text.rlike(_THREE_NUMBERS), F.regexp_replace(text, _THREE_NUMBERS, "$1 $2 $3")), " ").cast(
+        "array<double>"
+    )
+    return finite(parts[0] + parts[1] / 60 + parts[2] / 3600)
 
 
 def north_from_minutes(degrees: Column, minutes: Column) -> Column:

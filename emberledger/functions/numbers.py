@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,14 +10,17 @@ from emberledger.functions.text import padded_pattern, trimmed
 # Stricter than Spark's cast, which also takes "2f", "NaN" and hexadecimal.
 DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 
-# The usual spellings, which need neither trimming nor a check for overflow.
+# The usual spellings, which take a shortcut.
 _SHORT_DECIMAL = r"\A-?[0-9]{1,18}+(?:\.[0-9]*+)?\z"
 _SHORT_WHOLE = r"\A-?[0-9]{1,18}+(?:\.0*+)?\z"
 
 
 def finite(number: Column) -> Column:
-    """Null instead of NaN or an infinity. Spark orders NaN above infinity, so one comparison covers all."""
-    return F.when(F.abs(number) < math.inf, number)
+    """Null instead of NaN or an infinity, for both of which ``x - x`` is NaN.
+
+    Having no branch lets Spark compute ``number`` once, in a method of its own that the JVM will compile.
+    """
+    return F.nanvl(number - (number - number), F.lit(None))
 
 
 def positive(number: Column) -> Column:
@@ -34,9 +35,8 @@ def nonzero(number: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """Read a decimal with optional sign, point and exponent as a double."""
-    return F.when(text.rlike(_SHORT_DECIMAL), text.cast("double")).when(
-        text.rlike(padded_pattern(DECIMAL)), finite(trimmed(text).cast("double"))
-    )
+    readable = F.when(text.rlike(_SHORT_DECIMAL), text).when(text.rlike(padded_pattern(DECIMAL)), trimmed(text))
+    return finite(readable.cast("double"))
 
 
 def parse_truncated(text: Column) -> Column:
@@ -47,13 +47,10 @@ def parse_truncated(text: Column) -> Column:
 
 def parse_whole(text: Column) -> Column:
     """Read a decimal as a bigint without losing digits; null unless it is whole and fits 64 bits."""
-    number = parse_number(text)
-    exact = trimmed(text).try_cast("decimal(38,19)")
-    return (
-        F.when(text.rlike(_SHORT_WHOLE), F.substring_index(text, ".", 1).cast("bigint"))
-        .when(number == 0, 0)
-        .when((F.abs(number) >= 1) & (exact % 1 == 0), exact.try_cast("bigint"))
-    )
+    number, exact = trimmed(text).cast("double"), trimmed(text).try_cast("decimal(38,19)")
+    whole = F.when(number == 0, 0).when((F.abs(number) >= 1) & (exact % 1 == 0), exact.try_cast("bigint"))
+    usual = F.substring_index(text, ".", 1).cast("bigint")
+    return F.when(text.rlike(_SHORT_WHOLE), usual).when(text.rlike(padded_pattern(DECIMAL)), whole)
 
 
 def plain_digits(number: Column) -> Column:

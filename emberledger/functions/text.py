@@ -39,9 +39,3 @@ def incident_id(ignition_date: Column | str, number: Column | str, name: Column
     missing = F.lit(MISSING_PART)
     parts = (F.year(ignition_date).cast("string"), trimmed(number), normalized(name))
     return F.concat_ws("_", *(F.nvl(part, missing) for part in parts))
-
-
-def trigrams(text: Column) -> Column:
-    """The distinct substrings of three characters; null for shorter texts."""
-    starts = F.sequence(F.lit(1), F.length(text) - 2)
-    return F.when(F.length(text) >= 3, F.array_distinct(F.transform(starts, lambda at: F.substring(text, at, 3))))

@@ -56,7 +56,9 @@ def incident_id(day: str, incident_number: str, name: str) -> str:
 
 
 def dms(text: str) -> str:
-    degrees, minutes, seconds = (f"TRY_CAST(regexp_extract({text}, '{_THREE_NUMBERS}', {part}) AS DOUBLE)" for part in (1, 2, 3))
+    degrees, minutes, seconds = (
+        f"TRY_CAST(regexp_extract({text}, '{_THREE_NUMBERS}', {part}) AS DOUBLE)" for part in (1, 2, 3)
+    )
     return finite(f"({degrees} + {minutes} / 60 + {seconds} / 3600)")
 
 

@@ -31,7 +31,9 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     Absent columns become null, columns whose type has drifted are converted, and NaN and infinities become null.
     """
     found = {name.lower(): kind for name, kind in rows.dtypes}
-    repairs = {name: _converted(name, found.get(name), kind) for name, kind in columns.items() if found.get(name) != kind}
+    repairs = {
+        name: _converted(name, found.get(name), kind) for name, kind in columns.items() if found.get(name) != kind
+    }
     typed = rows.withColumns(repairs) if repairs else rows
     return typed.selectExpr(
         *(
@@ -41,7 +43,9 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     )
 
 
-def project(rows: DataFrame, columns: Mapping[str, str], sources: Mapping[str, Column | str] | None = None) -> DataFrame:
+def project(
+    rows: DataFrame, columns: Mapping[str, str], sources: Mapping[str, Column | str] | None = None
+) -> DataFrame:
     """Select ``columns`` in order and with their types.
 
     Each comes from its entry in ``sources``, else from the column of the same name, else it is null.
@@ -51,7 +55,9 @@ def project(rows: DataFrame, columns: Mapping[str, str], sources: Mapping[str, C
     origin = {name: name for name in rows.columns}
     origin |= {name: source if isinstance(source, str) else f"_{name}" for name, source in sources.items()}
     widened = rows.withColumns(computed) if computed else rows
-    return widened.selectExpr(*(f"CAST({origin.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns.items()))
+    return widened.selectExpr(
+        *(f"CAST({origin.get(name, 'NULL')} AS {kind}) AS {name}" for name, kind in columns.items())
+    )
 
 
 def drop_matching(rows: DataFrame, pattern: str) -> DataFrame:

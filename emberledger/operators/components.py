@@ -12,16 +12,18 @@ from emberledger.operators.joins import null_safe_join, salted_join
 from emberledger.scratch import materialize
 
 # With fewer edges than this, not even a node that has them all can hold a task up.
-_SALT_ABOVE_EDGES = 500_000
+SALT_ABOVE_EDGES = 500_000
 
 
-def component_roots(links: DataFrame) -> DataFrame:
+def component_roots(links: DataFrame, salt_above: int = SALT_ABOVE_EDGES) -> DataFrame:
     """From two columns of linked nodes, each ``node`` that isn't the smallest of its component, and that ``root``."""
     one, other = links.columns
-    downward = links.filter(f"{one} != {other}").selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root")
+    downward = links.filter(f"{one} != {other}").selectExpr(
+        f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root"
+    )
     edges, n_edges, n_moved = _store(downward.distinct().withColumn("moved", F.lit(True)))
     while n_moved:
-        salted = n_edges > _SALT_ABOVE_EDGES
+        salted = n_edges > salt_above
         edges, n_edges, n_moved = _store(_small_star(_large_star(edges, salted), salted))
     return edges
 
@@ -34,16 +36,22 @@ def with_component(nodes: DataFrame, key: str, roots: DataFrame, component: str)
 def _large_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Point every edge at its target's smallest neighbour."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    joined = salted_join(edges, lowest, ["root"], spread_by="node") if salted else null_safe_join(edges, lowest, ["root"])
+    joined = (
+        salted_join(edges, lowest, ["root"], spread_by="node") if salted else null_safe_join(edges, lowest, ["root"])
+    )
     return _merged(joined.selectExpr("node", "nvl(lowest, root) AS root", "lowest IS NOT NULL AS moved"))
 
 
 def _small_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Keep each node's edge to its smallest neighbour, and link its other targets to that neighbour instead."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"), F.bool_or("moved").alias("any_moved"))
-    joined = salted_join(edges, lowest, ["node"], spread_by="root") if salted else null_safe_join(edges, lowest, ["node"])
+    joined = (
+        salted_join(edges, lowest, ["node"], spread_by="root") if salted else null_safe_join(edges, lowest, ["node"])
+    )
     return _merged(
-        joined.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root", "moved OR any_moved OR root != lowest AS moved")
+        joined.selectExpr(
+            "IF(root = lowest, node, root) AS node", "lowest AS root", "moved OR any_moved OR root != lowest AS moved"
+        )
     )
 
 
@@ -53,5 +61,7 @@ def _merged(edges: DataFrame) -> DataFrame:
 
 def _store(edges: DataFrame) -> tuple[DataFrame, int, int]:
     progress = Observation()
-    stored = materialize(edges.observe(progress, F.count("*").alias("edges"), F.count_if("moved").alias("moved")).drop("moved"), "edges")
+    stored = materialize(
+        edges.observe(progress, F.count("*").alias("edges"), F.count_if("moved").alias("moved")).drop("moved"), "edges"
+    )
     return stored, progress.get["edges"], progress.get["moved"]

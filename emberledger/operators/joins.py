@@ -11,6 +11,8 @@ from emberledger.operators.groups import maxima
 from emberledger.operators.sets import stack
 
 ROWS_PER_SALT = 10_000
+# In a many-to-many join each row meets many others, so a share holds fewer.
+PAIRING_ROWS_PER_SALT = 500
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 1000
 _PROBES_PER_SALT = 20
@@ -63,6 +65,21 @@ def salted_join(
     return joined.drop("_dealt", "_salt", "_salts")
 
 
+def member_pairs(site_pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Turn unordered pairs (``site_a``, ``site_b``) into the pairs ``id_a`` < ``id_b`` of their members.
+
+    ``members`` has an ``id`` and a ``site``. A site paired with itself gives the pairs among its own members. The
+    other columns of ``site_pairs`` are kept.
+    """
+    pairs = site_pairs
+    for side in "ab":
+        named = members.withColumnsRenamed({"id": f"id_{side}", "site": f"site_{side}"})
+        pairs = salted_join(named, pairs, [f"site_{side}"], f"id_{side}", "inner", PAIRING_ROWS_PER_SALT)
+    return pairs.filter("site_a != site_b OR id_a < id_b").selectExpr(
+        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", *site_pairs.drop("site_a", "site_b").columns
+    )
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str, rows_per_salt: int) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` keys with the number of shares each needs, estimated from a repeatable probe."""
     stride = max(1, rows_per_salt // _PROBES_PER_SALT)

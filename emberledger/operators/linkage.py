@@ -37,11 +37,18 @@ def with_match_probability(pairs: DataFrame, comparisons: Mapping[str, Compariso
     patterns = sorted(pairs.fillna(-1, list(comparisons)).groupBy(*comparisons, certain).count().collect())
     table = np.array(patterns, dtype=np.int64).reshape(-1, len(comparisons) + 2)
     base, weights = _fit(table[:, :-2], table[:, -2] == 1, table[:, -1], list(comparisons.values()))
-    evidence = (f"nvl(get(array({', '.join(f'{weight!r}D' for weight in field.tolist())}), {name}), 0)" for name, field in zip(comparisons, weights))
-    return pairs.withColumn("match_probability", F.expr(f"IF({certain}, 1D, 1 / (1 + exp(-({base!r}D + {' + '.join(evidence)}))))"))
-
-
-def _fit(levels: np.ndarray, certain: np.ndarray, counts: np.ndarray, fields: list[Comparison]) -> tuple[float, list[np.ndarray]]:
+    evidence = (
+        f"nvl(get(array({', '.join(f'{weight!r}D' for weight in field.tolist())}), {name}), 0)"
+        for name, field in zip(comparisons, weights)
+    )
+    return pairs.withColumn(
+        "match_probability", F.expr(f"IF({certain}, 1D, 1 / (1 + exp(-({base!r}D + {' + '.join(evidence)}))))")
+    )
+
+
+def _fit(
+    levels: np.ndarray, certain: np.ndarray, counts: np.ndarray, fields: list[Comparison]
+) -> tuple[float, list[np.ndarray]]:
     """The prior log odds of a match, and the log odds that each level of each field adds."""
 
     def log_shares(field: int, pairs: np.ndarray, prior: tuple[float, ...]) -> np.ndarray:
@@ -52,7 +59,10 @@ def _fit(levels: np.ndarray, certain: np.ndarray, counts: np.ndarray, fields: li
     matches = others = np.zeros(len(counts))
     for _ in range(_MAX_STEPS):
         base = float(np.log((matches.sum() + 1) / (others.sum() + 1)))
-        weights = [log_shares(index, matches, field.among_matches) - log_shares(index, others, field.among_others) for index, field in enumerate(fields)]
+        weights = [
+            log_shares(index, matches, field.among_matches) - log_shares(index, others, field.among_others)
+            for index, field in enumerate(fields)
+        ]
         # The appended zero is the weight of level -1, an unknown agreement.
         odds = base + sum(np.append(weight, 0)[levels[:, index]] for index, weight in enumerate(weights))
         expected = counts * np.where(certain, 1, 1 / (1 + np.exp(-odds)))

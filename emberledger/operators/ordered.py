@@ -73,7 +73,10 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     n_slices = _slice_count(rows, n_rows)
     if n_slices <= 1:
         nothing = F.lit(None)
-        whole = {name: run.combine(run.over(run.value, keys, "_place", run.includes_row), nothing) for name, run in columns.items()}
+        whole = {
+            name: run.combine(run.over(run.value, keys, "_place", run.includes_row), nothing)
+            for name, run in columns.items()
+        }
         return placed.withColumns(whole).drop("_place")
 
     slice_keys = [*keys, "_slice"]
@@ -86,7 +89,8 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     )
     # There are at most two summaries per cut.
     carried = summaries.select(
-        *slice_keys, *(run.over(F.col(name), keys, "_slice", False).alias(f"_carried_{name}") for name, run in columns.items())
+        *slice_keys,
+        *(run.over(F.col(name), keys, "_slice", False).alias(f"_carried_{name}") for name, run in columns.items()),
     )
     combined = {
         name: run.combine(run.over(run.value, slice_keys, "_place", run.includes_row), F.col(f"_carried_{name}"))
@@ -107,7 +111,9 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], position: str
     n_rows = rows.count()
     n_slices = max(_slice_count(rows, n_rows), 2)
     placed = rows.withColumn("_place", F.struct(*order))
-    sliced = _with_slice(placed.withColumn("_cuts", _cuts(placed, [], n_rows, n_slices).scalar()), n_slices).drop("_cuts")
+    sliced = (
+        _with_slice(placed.withColumn("_cuts", _cuts(placed, [], n_rows, n_slices).scalar()), n_slices).drop("_cuts")
+    )
     sizes = dict(sliced.groupBy("_slice").count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(n_slices)), initial=0)
     rows_before = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_slice]")

@@ -1,8 +1,8 @@
 """Events that lie close together in space and time.
 
-Input rows have an ``id``, a ``latitude`` and ``longitude`` on the globe, and a ``day``. Points are compared only
-within neighbouring cells of a grid over the three axes of space, which needs no special case for the poles or the
-date line. Events at the same point on the same day are first merged into one *site*.
+Input rows have an ``id``, a ``latitude`` and ``longitude`` on the globe, and a ``day``. Events are compared only
+within buckets of a grid over time and the three axes of space, which needs no special case for the poles or the
+date line.
 """
 
 from __future__ import annotations
@@ -10,149 +10,141 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emberledger.functions.geo import EARTH_RADIUS_KM, cartesian_metres, distance_km
-from emberledger.operators.joins import salted_join
+from emberledger.operators.joins import PAIRING_ROWS_PER_SALT, member_pairs, salted_join
 from emberledger.operators.sets import stack
 from emberledger.scratch import materialize
 
-_AXES = ("x", "y", "z")
-_SITE = ["latitude", "longitude", "day"]
+# Bucket widths in multiples of the reach. Points lie on a surface, so two axes do nearly all of the separating.
+_BUCKET_REACHES = {"x": 3, "y": 30, "z": 3}
+_AXES = tuple(_BUCKET_REACHES)
 _SUBDIVISIONS = 4
 _FINEST_CELL_METRES = 0.001
 
 
 @dataclass(frozen=True)
 class Reach:
-    """How far apart neighbours may be: great-circle metres, rounded to the nearest, and days."""
+    """How far apart neighbours may be: great-circle metres, to the nearest metre, and days."""
 
     metres: int
     days: int
 
 
-def neighbour_pairs(events: DataFrame, reach: Reach) -> DataFrame:
-    """Every pair of neighbours once: ``id_a`` < ``id_b``, ``distance_m`` and ``days_apart``.
-
-    Cells are about as wide as the reach, so the number of comparisons is proportional to the pairs found.
-    """
-    sites = events.groupBy(*_SITE).agg(F.min("id").alias("id"))
-    close = pairs_in_reach(sites, sites, reach).filter("a.id <= b.id").selectExpr(
-        *(f"struct({', '.join(f'{side}.{name}' for name in _SITE)}) AS site_{side}" for side in "ab"), "distance_m", "days_apart"
-    )
-    return member_pairs(materialize(close, "sites"), events.select("id", F.struct(*_SITE).alias("site")))
-
-
 def pairs_in_reach(left: DataFrame, right: DataFrame, reach: Reach) -> DataFrame:
     """Each left event ``a`` with each right event ``b`` in reach, and their ``distance_m`` and ``days_apart``."""
-
-    def as_boxes(events: DataFrame) -> DataFrame:
-        return _in_space(events).selectExpr("*", *(f"{axis} AS {axis}_{end}" for axis in _AXES for end in ("min", "max")))
-
-    candidates = _boxes_in_reach(as_boxes(left), as_boxes(right), reach, extent=0, kept=(left.columns, right.columns))
-    measured = candidates.withColumns({"distance_m": _metres_apart(), "days_apart": F.expr("abs(datediff(a.day, b.day))")})
-    return measured.filter(f"distance_m <= {reach.metres}")
-
-
-def with_cell(events: DataFrame, width: float) -> DataFrame:
-    """Add ``cell``: the event's day and its cube in a grid whose cubes are ``width`` metres wide."""
-    return _in_space(events).withColumn("cell", _cell(width)).drop(*_AXES)
+    return _measured(_candidates(left, right, reach)).filter(f"distance_m <= {reach.metres}")
 
 
-def member_pairs(site_pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """Turn unordered pairs (``site_a``, ``site_b``) into the pairs ``id_a`` < ``id_b`` of their members.
+def neighbour_pairs(events: DataFrame, reach: Reach) -> DataFrame:
+    """Every pair of neighbours once: ``id_a`` < ``id_b``, ``distance_m`` and ``days_apart``.
 
-    A site paired with itself gives the pairs among its own members. The other columns are kept.
+    Events at one point on one day are compared as a single site. Buckets are a few times as wide as the reach, so
+    the number of comparisons is proportional to the number of pairs found.
     """
-    pairs = site_pairs
-    for side in "ab":
-        named = members.withColumnsRenamed({"id": f"id_{side}", "site": f"site_{side}"})
-        pairs = salted_join(named, pairs, [f"site_{side}"], spread_by=f"id_{side}", how="inner", rows_per_salt=200)
-    return pairs.filter("site_a != site_b OR id_a < id_b").selectExpr(
-        "least(id_a, id_b) AS id_a", "greatest(id_a, id_b) AS id_b", *site_pairs.drop("site_a", "site_b").columns
+    site = "struct({0}latitude, {0}longitude, {0}day)"
+    sites = events.groupBy("latitude", "longitude", "day").agg(F.count("*").alias("n_events"))
+    sites = sites.withColumn("id", F.xxhash64("latitude", "longitude", "day"))
+    close = (
+        pairs_in_reach(sites, sites, reach)
+        .withColumns({"site_a": F.expr(site.format("a.")), "site_b": F.expr(site.format("b."))})
+        .filter("site_a < site_b OR (site_a = site_b AND a.n_events > 1)")
+        .drop("a", "b")
     )
+    return member_pairs(materialize(close, "sites"), events.selectExpr("id", f"{site.format('')} AS site"))
 
 
 def spanning_links(events: DataFrame, reach: Reach) -> DataFrame:
-    """Pairs of neighbours that connect exactly what all pairs connect, but only a few per event.
+    """Links (``id_a``, ``id_b``) that connect exactly what all pairs of neighbours connect, but only a few per event.
 
     Cells are so small that one day's events in a cell are all neighbours, so each is linked to the cell's leader.
-    Two cells need one link if any of their events are neighbours. One event of each is tried; where that fails
-    although the cells' bounding boxes are in reach, both are subdivided and tried again. A crowded spot therefore
-    never has its pairs listed.
+    Two cells need one link if any of their events are neighbours. Their leaders are tried first. Where that fails
+    although other events might be in reach, both cells are subdivided and their parts are tried. The pairs of a
+    crowded spot are therefore never listed.
     """
-    chord = 2000 * EARTH_RADIUS_KM * math.sin(reach.metres / (2000 * EARTH_RADIUS_KM))
-    width = chord / math.sqrt(3)
-    placed = _in_space(events)
-    cells = materialize(_boxes(placed, width), "cells")
-    leaders = cells.selectExpr("cell", "id AS id_b")
-    members = placed.select(F.col("id").alias("id_a"), _cell(width).alias("cell"))
-    links = [salted_join(members, leaders, ["cell"], spread_by="id_a").drop("cell")]
-
-    candidates = _boxes_in_reach(cells, cells, reach, extent=width, kept=(cells.columns, cells.columns))
-    candidates = candidates.filter("a.id < b.id").selectExpr("a.id AS id_a", "b.id AS id_b", "a", "b")
+    diameter = 2000 * EARTH_RADIUS_KM
+    width = diameter * math.sin(reach.metres / diameter) / math.sqrt(3)
+    members = with_cell(events, width)
+    cells = materialize(_leaders(members, ["cell"]), "cells")
+    shared = cells.filter("n_events > 1").selectExpr("cell", "id AS id_b")
+    links = [salted_join(members, shared, ["cell"], spread_by="id", how="inner").selectExpr("id AS id_a", "id_b")]
+
+    # Of two cells, the one whose events are spread wider goes looking for the other.
+    leaders = cells.drop("cell", "n_events")
+    candidates = _candidates(leaders, leaders, reach, further="2 * spread")
+    candidates = candidates.filter("(a.spread, a.id) < (b.spread, b.id)").selectExpr(
+        "a.id AS id_a", "b.id AS id_b", "*"
+    )
     while True:
-        tried = candidates.filter(_gap_metres() <= reach.metres + 1).select(
-            "id_a", "id_b", F.expr("a.cell AS cell_a"), F.expr("b.cell AS cell_b"), (_metres_apart() <= reach.metres).alias("linked"),
-            F.expr("a.is_point AND b.is_point AS settled"),
-        )
-        tried = materialize(tried, "candidates")
-        linked = tried.filter("linked").select("id_a", "id_b")
-        links.append(linked)
-        undecided = tried.filter("NOT linked AND NOT settled").join(linked, ["id_a", "id_b"], "left_anti")
+        tried = _measured(candidates).filter(f"distance_m <= {reach.metres} + ceil(a.spread + b.spread)")
+        verdicts = tried.selectExpr("id_a", "id_b", "a.id AS a", "b.id AS b", f"distance_m <= {reach.metres} AS linked")
+        verdicts = materialize(verdicts, "verdicts")
+        links.append(verdicts.filter("linked").select("id_a", "id_b"))
+        undecided = verdicts.filter("NOT linked").join(links[-1], ["id_a", "id_b"], "left_anti")
         if undecided.isEmpty():
             return stack(links)
-        parts = _boxes(placed.withColumn("parent", _cell(width)), width / _SUBDIVISIONS, "parent")
+
         width /= _SUBDIVISIONS
-        candidates = undecided
+        opened = cells.join(undecided.selectExpr("explode(array(a, b)) AS id"), "id", "left_semi")
+        members = members.drop("parent").join(opened.selectExpr("cell", "id AS parent"), "cell")
+        members = with_cell(materialize(members, "members"), width)
+        cells = _leaders(members, ["parent", "cell"])
+        candidates = undecided.withColumnsRenamed({"a": "parent_a", "b": "parent_b"})
         for side in "ab":
-            candidates = candidates.join(parts.selectExpr(f"parent AS cell_{side}", f"struct(*) AS {side}"), f"cell_{side}")
+            parts = cells.select(F.col("parent").alias(f"parent_{side}"), F.struct(*leaders.columns).alias(side))
+            candidates = candidates.join(parts, f"parent_{side}")
 
 
-def _in_space(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(dict(zip(_AXES, cartesian_metres(F.col("latitude"), F.col("longitude")))))
+def with_cell(events: DataFrame, width: float) -> DataFrame:
+    """Add ``cell``: the event's day and its cube in a grid whose cubes are ``width`` metres wide.
+
+    Below the finest width every point is a cell of its own, so that subdividing comes to an end.
+    """
+    cube = ", ".join(f"floor({axis} / {width!r}D) AS {axis}" for axis in _AXES)
+    cell = F.expr(f"struct(day, {'latitude, longitude' if width < _FINEST_CELL_METRES else cube})")
+    return _in_space(events).withColumn("cell", cell).drop(*_AXES)
 
 
-def _cell(width: float) -> Column:
-    """One day of one cell of a grid. Below the finest width every point is a cell, so subdividing comes to an end."""
-    place = ("latitude", "longitude", "0D") if width < _FINEST_CELL_METRES else (f"double(floor({axis} / {width!r}D))" for axis in _AXES)
-    return F.expr(f"struct(day, {', '.join(f'{value} AS {axis}' for value, axis in zip(place, _AXES))})")
+def _in_space(events: DataFrame) -> DataFrame:
+    return events.withColumns(dict(zip(_AXES, cartesian_metres(F.col("latitude"), F.col("longitude")))))
 
 
-def _boxes(placed: DataFrame, width: float, *keys: str) -> DataFrame:
-    """Each occupied cell with the bounding box of its events and its leader, the event with the smallest id."""
-    corners = (F.expr(f"{end}({axis}) AS {axis}_{end}") for axis in _AXES for end in ("min", "max"))
-    is_point = F.expr("min(latitude) = max(latitude) AND min(longitude) = max(longitude) AS is_point")
-    leader = F.expr("min(struct(id, latitude, longitude, day)) AS leader")
-    return placed.groupBy(*keys, _cell(width).alias("cell")).agg(leader, is_point, *corners).select("*", "leader.*").drop("leader")
+def _leaders(events: DataFrame, keys: list[str]) -> DataFrame:
+    """Each cell's event with the smallest id, and a ``spread`` in metres that no other is further from it than."""
+    diagonal = " + ".join(f"pow(max({axis}) - min({axis}), 2)" for axis in _AXES)
+    is_point = "min(latitude) = max(latitude) AND min(longitude) = max(longitude)"
+    diameter = f"{2000 * EARTH_RADIUS_KM}D"
+    summary = (
+        "min(struct(id, latitude, longitude, day)) AS leader",
+        f"IF({is_point}, 0, {diameter} * asin(sqrt({diagonal}) / {diameter}) + {_FINEST_CELL_METRES}) AS spread",
+        "count(*) AS n_events",
+    )
+    return _in_space(events).groupBy(*keys).agg(*map(F.expr, summary)).select("*", "leader.*").drop("leader")
 
 
-def _boxes_in_reach(left: DataFrame, right: DataFrame, reach: Reach, extent: float, kept: tuple[list[str], list[str]]) -> DataFrame:
-    """Candidate pairs ``a``, ``b`` of boxes no wider than ``extent``, with the ``kept`` columns of each side.
+def _candidates(left: DataFrame, right: DataFrame, reach: Reach, further: str = "0") -> DataFrame:
+    """Pairs ``a``, ``b`` that include all within the reach plus ``further`` metres, an expression on right rows.
 
-    A left box lives in the bucket of its lowest corner. A right box visits the buckets a neighbour could live in.
+    A left event stays in its bucket, and a right event visits every bucket that a partner could be in.
     """
-    margin = reach.metres + 1
-    size, period = 3.0 * (margin + extent), 2 * reach.days + 1
-    spans = {f"_{axis}": (f"{axis}_min", f"{axis}_min - {margin + extent!r}D", f"{axis}_max + {margin}", f"{size!r}D") for axis in _AXES}
-    spans["_period"] = ("unix_date(day)", f"unix_date(day) - {reach.days}", f"unix_date(day) + {reach.days}", period)
-
-    a, b = (f"struct({', '.join(columns)})" for columns in kept)
-    hosts = left.selectExpr("id", f"{a} AS a", *(f"floor({home} / {step}) AS {key}" for key, (home, _, _, step) in spans.items()))
-    visitors = right
-    for key, (_, low, high, step) in spans.items():
-        visitors = visitors.withColumn(key, F.expr(f"explode(sequence(floor(({low}) / {step}), floor(({high}) / {step})))"))
-    pairs = salted_join(hosts, visitors.selectExpr(f"{b} AS b", *spans), list(spans), spread_by="id", how="inner", rows_per_salt=500)
+    radius = f"({reach.metres + 1} + {further})"
+    axes = {f"_{axis}": (axis, radius, (reach.metres + 1) * reaches) for axis, reaches in _BUCKET_REACHES.items()}
+    axes["_period"] = ("unix_date(day)", reach.days, 2 * reach.days + 1)
+
+    homes = (f"floor({position} / {size}) AS {bucket}" for bucket, (position, _, size) in axes.items())
+    hosts = _in_space(left).selectExpr(f"struct({', '.join(left.columns)}) AS a", *homes)
+    visitors = _in_space(right)
+    for bucket, (position, margin, size) in axes.items():
+        first, last = (f"floor(({position} {sign} {margin}) / {size})" for sign in "-+")
+        visitors = visitors.withColumn(bucket, F.expr(f"explode(sequence({first}, {last}))"))
+    visitors = visitors.selectExpr(f"struct({', '.join(right.columns)}) AS b", *axes)
+    pairs = salted_join(hosts, visitors, list(axes), spread_by="a.id", how="inner", rows_per_salt=PAIRING_ROWS_PER_SALT)
     return pairs.filter(f"abs(datediff(a.day, b.day)) <= {reach.days}").select("a", "b")
 
 
-def _metres_apart() -> Column:
+def _measured(pairs: DataFrame) -> DataFrame:
     kilometres = distance_km(*(F.col(f"{side}.{name}") for side in "ab" for name in ("latitude", "longitude")))
-    return F.floor(kilometres * 1000 + 0.5).cast("int")
-
-
-def _gap_metres() -> Column:
-    """The straight-line distance between two boxes, which no great circle between their points is shorter than."""
-    gaps = (f"pow(greatest(a.{axis}_min - b.{axis}_max, b.{axis}_min - a.{axis}_max, 0), 2)" for axis in _AXES)
-    return F.expr(f"sqrt({' + '.join(gaps)})")
+    metres = F.floor(kilometres * 1000 + 0.5).cast("int")
+    return pairs.withColumns({"distance_m": metres, "days_apart": F.expr("abs(datediff(a.day, b.day))")})

@@ -28,7 +28,10 @@ def with_voted_label(points: DataFrame, examples: DataFrame, label: str, predict
     there the label whose examples are many and have their centroid close by. Everything after the first count
     is bounded by the number of cells on the globe, and so is the map that is broadcast back to the points.
     """
-    cell = {axis: F.expr(f"floor({name} * {CELLS_PER_DEGREE})") for axis, name in (("_row", "latitude"), ("_column", "longitude"))}
+    cell = {
+        axis: F.expr(f"floor({name} * {CELLS_PER_DEGREE})")
+        for axis, name in (("_row", "latitude"), ("_column", "longitude"))
+    }
     widths = f"explode(array{_BLOCK_WIDTHS}) AS width"
     block = ["width", "block_row", "block_column"]
     votes = (
@@ -42,9 +45,16 @@ def with_voted_label(points: DataFrame, examples: DataFrame, label: str, predict
         .agg(F.sum("count").alias("n"), *(F.expr(f"sum({axis} * count) / sum(count) AS mean{axis}") for axis in cell))
     )
     placed = points.withColumns(cell)
-    asked = placed.select(*cell).distinct().selectExpr("*", widths).selectExpr("*", "floor(_row / width) AS block_row", "floor(_column / width) AS block_column")
+    asked = (
+        placed.select(*cell)
+        .distinct()
+        .selectExpr("*", widths)
+        .selectExpr("*", "floor(_row / width) AS block_row", "floor(_column / width) AS block_column")
+    )
     pull = F.expr("sqrt(n) / (1 + pow(_row - mean_row, 2) + pow(_column - mean_column, 2))")
-    cell_map = first_per_key(asked.join(votes, block), list(cell), ["width", pull.desc(), prediction]).select(*cell, prediction)
+    cell_map = first_per_key(asked.join(votes, block), list(cell), ["width", pull.desc(), prediction]).select(
+        *cell, prediction
+    )
     return placed.join(F.broadcast(cell_map), list(cell), "left").drop(*cell)
 
 
@@ -69,7 +79,9 @@ def with_region(points: DataFrame, n_regions: int, seed: int = 0) -> DataFrame:
         )
         regions = _nearest(sites, centres).groupBy("region").agg(*map(F.expr, summary)).collect()
         means = {region.region: (region.latitude, region.longitude) for region in regions}
-        if len(means) == wanted and all(math.dist(mean, centres[number - 1]) <= MAX_CENTRE_DRIFT for number, mean in means.items()):
+        if len(means) == wanted and all(
+            math.dist(mean, centres[number - 1]) <= MAX_CENTRE_DRIFT for number, mean in means.items()
+        ):
             break
         spare = [tuple(max(region.farthest for region in regions)[1:])] if len(means) < wanted else []
         centres = sorted([*means.values(), *spare])

@@ -1,4 +1,4 @@
-"""An exact similarity join of short texts, by the rare-token filter of Chaudhuri et al. (ICDE 2006).
+"""An exact similarity join of short texts, with the rare-token and position filters of Xiao et al. (WWW 2008).
 
 If two sets overlap enough, then under any one ordering of all tokens they share one of their first few. Ordering
 tokens from rare to common keeps the likes of "CREEK" out of the join keys without losing a pair.
@@ -6,52 +6,78 @@ tokens from rare to common keeps the likes of "CREEK" out of the join keys witho
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberledger.functions.text import trigrams
-from emberledger.operators.joins import salted_join
-from emberledger.operators.proximity import member_pairs
+from emberledger.operators.joins import PAIRING_ROWS_PER_SALT, member_pairs, salted_join
 from emberledger.scratch import materialize
 
 # Only this many trigrams get a frequency. The rest count as equally rare, which is still one ordering of all.
-_COMMON_TRIGRAMS = 20_000
+_COMMON_TRIGRAMS = 1000
+
+# A text's distinct trigrams, each packed into one number: a code point takes 21 bits.
+_TRIGRAMS = """array_distinct(transform(sequence(1, length(text) - 2), i ->
+    shiftleft(bigint(ascii(substr(text, i, 1))), 42)
+    + shiftleft(bigint(ascii(substr(text, i + 1, 1))), 21)
+    + ascii(substr(text, i + 2, 1))))"""
 
 
 def similar_pairs(texts: DataFrame, threshold: float, max_days: int) -> DataFrame:
     """Every pair ``id_a`` < ``id_b`` of one ``block`` whose days are close and whose texts are alike.
 
     Input rows have an ``id``, ``block``, ``day`` and ``text``. ``similarity`` is the Jaccard index of the texts'
-    trigram sets and is at least ``threshold``. Equal texts of one block and day are compared once.
+    trigram sets and is at least ``threshold``. Equal texts of one block and day are compared as a single site.
     """
-    probes = materialize(_rare_tokens(texts, threshold), "tokens")
-    period = 2 * max_days + 1
+    members = texts.filter("length(text) >= 3")
+    sites = members.groupBy("block", "day", "text").count().withColumn("tokens", F.expr(_TRIGRAMS))
+    rare_first = f"sort_array(transform(tokens, token -> struct({_commonness(members)}, token AS token))).token"
+    sites = materialize(sites.withColumn("tokens", F.expr(rare_first)), "tokens")
+
+    # A pair shares at least this part of its larger set, and this greater part of its smaller set.
+    larger = _by_rare_token(sites, "a", threshold, days=0, period=2 * max_days + 1)
+    smaller = _by_rare_token(sites, "b", 2 * threshold / (1 + threshold), days=max_days, period=2 * max_days + 1)
     keys = ["block", "token", "period"]
-    entry = "struct(struct(block, day, text) AS site, tokens, place)"
-    hosts = probes.selectExpr("block", "token", f"floor(unix_date(day) / {period}) AS period", f"{entry} AS a")
-    visited = f"explode(sequence(floor((unix_date(day) - {max_days}) / {period}), floor((unix_date(day) + {max_days}) / {period})))"
-    visitors = probes.selectExpr("block", "token", f"{visited} AS period", f"{entry} AS b")
-    shared = "size(array_intersect(a.tokens, b.tokens))"
-    alike = (
-        salted_join(hosts, visitors, keys, spread_by="a.site", how="inner", rows_per_salt=500)
-        .filter(f"a.site <= b.site AND abs(datediff(a.site.day, b.site.day)) <= {max_days}")
+    sizes, shared = "(size(a.tokens) + size(b.tokens))", "size(array_intersect(a.tokens, b.tokens))"
+    conditions = (
+        f"abs(datediff(a.day, b.day)) <= {max_days}",
+        f"least(size(a.tokens) - a.place, size(b.tokens) - b.place) >= {sizes} * {threshold / (1 + threshold)!r}D - 1e-9",
+        "(size(b.tokens), b.day, b.text) <= (size(a.tokens), a.day, a.text)",
+        "a.count > 1 OR a.day != b.day OR a.text != b.text",
         # A pair meets under each rare token that it shares. Only the first of them counts.
-        .filter("NOT arrays_overlap(slice(a.tokens, 1, a.place), slice(b.tokens, 1, b.place))")
-        .selectExpr("a.site AS site_a", "b.site AS site_b", f"{shared} / (size(a.tokens) + size(b.tokens) - {shared}) AS similarity")
+        "NOT arrays_overlap(slice(a.tokens, 1, a.place), slice(b.tokens, 1, b.place))",
+    )
+    alike = (
+        salted_join(larger, smaller, keys, spread_by="a.text", how="inner", rows_per_salt=PAIRING_ROWS_PER_SALT)
+        .filter(" AND ".join(f"({condition})" for condition in conditions))
+        .selectExpr(
+            "struct(block, a.day, a.text) AS site_a",
+            "struct(block, b.day, b.text) AS site_b",
+            f"{shared} / ({sizes} - {shared}) AS similarity",
+        )
         .filter(F.col("similarity") >= threshold)
     )
-    return member_pairs(materialize(alike, "texts"), texts.selectExpr("id", "struct(block, day, text) AS site"))
-
-
-def _rare_tokens(texts: DataFrame, threshold: float) -> DataFrame:
-    """For each distinct row, its ``tokens`` from rare to common, once for each ``token`` that a match must share."""
-    sites = texts.select("block", "day", "text").distinct()
-    tokens = sites.withColumn("token", F.explode(trigrams(F.col("text"))))
-    common = tokens.groupBy("token").count().orderBy(F.desc("count"), "token").limit(_COMMON_TRIGRAMS)
-    n_rare = f"int(size(tokens) - ceil(size(tokens) * {threshold!r}D - 1e-9) + 1)"
-    return (
-        tokens.join(F.broadcast(common), "token", "left")
-        .groupBy(*sites.columns)
-        .agg(F.expr("sort_array(collect_list(struct(nvl(count, 0) AS count, token))).token AS tokens"))
-        .selectExpr("*", f"posexplode(slice(tokens, 1, {n_rare})) AS (place, token)")
+    return member_pairs(materialize(alike, "texts"), members.selectExpr("id", "struct(block, day, text) AS site"))
+
+
+def _commonness(texts: DataFrame) -> str:
+    """An expression for how common ``token`` is, as the number of binary digits in its count."""
+    counts = texts.selectExpr(f"explode({_TRIGRAMS}) AS token").groupBy("token").count()
+    classes = defaultdict(list)
+    for token, count in counts.orderBy(F.desc("count"), "token").take(_COMMON_TRIGRAMS):
+        classes[count.bit_length()].append(f"{token}L")
+    branches = " ".join(f"WHEN token IN ({', '.join(tokens)}) THEN {digits}" for digits, tokens in classes.items())
+    return f"CASE {branches} ELSE 0 END" if branches else "0"
+
+
+def _by_rare_token(sites: DataFrame, name: str, overlap: float, days: int, period: int) -> DataFrame:
+    """Each site under the tokens of which a match must share one, in every period within ``days`` of its day."""
+    n_rare = f"int(size(tokens) - ceil(size(tokens) * {overlap!r}D - 1e-9) + 1)"
+    first, last = (f"floor((unix_date(day) {sign} {days}) / {period})" for sign in "-+")
+    return sites.selectExpr("*", f"posexplode(slice(tokens, 1, {n_rare})) AS (place, token)").selectExpr(
+        "block",
+        "token",
+        f"explode(sequence({first}, {last})) AS period",
+        f"struct(day, text, count, tokens, place) AS {name}",
     )

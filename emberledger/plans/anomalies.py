@@ -37,10 +37,16 @@ def anomaly_scores(reports: DataFrame) -> DataFrame:
     for name, impossible in _IMPOSSIBLE_IF.items():
         peers = norms.filter(f"signal = '{name}'").selectExpr("era", f"peers AS {name}_peers", "centre", "spread")
         deviation = F.expr(f"IF({impossible}, {IMPOSSIBLE}D, nvl(abs({name}_signal - centre) / spread, 0))")
-        signals = signals.join(peers, ["era", f"{name}_peers"], "left").withColumn(f"{name}_score", deviation).drop("centre", "spread")
+        signals = (
+            signals.join(peers, ["era", f"{name}_peers"], "left")
+            .withColumn(f"{name}_score", deviation)
+            .drop("centre", "spread")
+        )
 
     scores = [f"{name}_score" for name in _IMPOSSIBLE_IF]
-    strongest = f"array_max(array({', '.join(f'struct({name}_score AS score, {name!r} AS name)' for name in _IMPOSSIBLE_IF)}))"
+    strongest = (
+        f"array_max(array({', '.join(f'struct({name}_score AS score, {name!r} AS name)' for name in _IMPOSSIBLE_IF)}))"
+    )
     scored = signals.selectExpr(
         *reports.columns,
         *scores,
@@ -53,7 +59,9 @@ def anomaly_scores(reports: DataFrame) -> DataFrame:
 def _signals(reports: DataFrame) -> DataFrame:
     """Add each ``<name>_signal``, on a log scale, and the class of ``<name>_peers`` to compare it with."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    rows = materialize(reports.withColumns({"day": F.expr("date(reported_at)"), "on_globe": is_on_globe(latitude, longitude)}))
+    rows = materialize(
+        reports.withColumns({"day": F.expr("date(reported_at)"), "on_globe": is_on_globe(latitude, longitude)})
+    )
     # One row per day bounds an incident's window by the calendar, and keeps a repeated report from vouching for itself.
     days = rows.groupBy(*_DAY).agg(
         F.expr("avg(IF(day IS NULL, NULL, ln(area_km2))) AS size"),
@@ -74,7 +82,9 @@ def _signals(reports: DataFrame) -> DataFrame:
             "area_peers": F.expr("2 * int(before IS NULL) + int(after IS NULL)"),
             "cost_signal": F.expr("ln(cost)"),
             "cost_peers": F.expr("nvl(try_cast(floor(ln(area_km2)) AS int), -1000)"),
-            "location_signal": F.log1p(distance_km(latitude, longitude, F.col("usual_latitude"), F.col("usual_longitude"))),
+            "location_signal": F.log1p(
+                distance_km(latitude, longitude, F.col("usual_latitude"), F.col("usual_longitude"))
+            ),
             "location_peers": F.lit(0),
         }
     )
@@ -83,7 +93,9 @@ def _signals(reports: DataFrame) -> DataFrame:
 def _norms(signals: DataFrame) -> DataFrame:
     """Each signal's median and robust spread per era and class. Rounding bounds the distinct values per class."""
     triples = ", ".join(f"{name!r}, {name}_peers, rint({name}_signal * 100) / 100" for name in _IMPOSSIBLE_IF)
-    values = signals.selectExpr("era", f"stack({len(_IMPOSSIBLE_IF)}, {triples}) AS (signal, peers, value)").filter("value IS NOT NULL")
+    values = signals.selectExpr("era", f"stack({len(_IMPOSSIBLE_IF)}, {triples}) AS (signal, peers, value)").filter(
+        "value IS NOT NULL"
+    )
     deciles = values.groupBy("era", "signal", "peers").agg(F.percentile("value", [0.1, 0.5, 0.9]).alias("at"))
     spread = f"greatest((at[2] - at[0]) / {_DECILE_SPAN}, {MIN_SPREAD}) AS spread"
     return materialize(deciles.selectExpr("era", "signal", "peers", "at[1] AS centre", spread), "norms")

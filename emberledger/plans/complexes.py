@@ -37,13 +37,20 @@ def memberships(incidents: DataFrame, reach: Reach = COMPLEX_REACH) -> DataFrame
     incidents = materialize(incidents, "incidents")
     parents = materialize(_parents(incidents, reach), "parents")
     # A parent precedes its members in order of falling area, so the first node of a component is its outermost.
-    links = parents.selectExpr("struct(-area AS size, id) AS member", "struct(-parent_area AS size, parent_id AS id) AS parent")
+    links = parents.selectExpr(
+        "struct(-area AS size, id) AS member", "struct(-parent_area AS size, parent_id AS id) AS parent"
+    )
     outermost = component_roots(links).selectExpr("node.id AS ics_id", "root.id AS top_complex_id")
-    placed = incidents.join(parents.withColumnRenamed("id", "ics_id"), "ics_id", "left").join(outermost, "ics_id", "left")
+    placed = incidents.join(parents.withColumnRenamed("id", "ics_id"), "ics_id", "left").join(
+        outermost, "ics_id", "left"
+    )
     absorbed = (
         incidents.join(outermost, "ics_id")
         .groupBy(F.col("top_complex_id").alias("ics_id"))
-        .agg(F.count("*").alias("n"), *(F.expr(f"sum(IF(ics_complex, NULL, {source})) AS members_{name}") for name, source in _TOTALS.items()))
+        .agg(
+            F.count("*").alias("n"),
+            *(F.expr(f"sum(IF(ics_complex, NULL, {source})) AS members_{name}") for name, source in _TOTALS.items()),
+        )
     )
     return placed.join(absorbed, "ics_id", "left").selectExpr(
         "ics_id",
@@ -53,7 +60,10 @@ def memberships(incidents: DataFrame, reach: Reach = COMPLEX_REACH) -> DataFrame
         "distance_m",
         "days_apart",
         "nvl(n, 0) AS n_members",
-        *(f"IF(parent_id IS NULL, greatest({source}, members_{name}), 0) AS counted_{name}" for name, source in _TOTALS.items()),
+        *(
+            f"IF(parent_id IS NULL, greatest({source}, members_{name}), 0) AS counted_{name}"
+            for name, source in _TOTALS.items()
+        ),
     )
 
 
@@ -63,7 +73,9 @@ def _parents(incidents: DataFrame, reach: Reach) -> DataFrame:
         .toDF("id", "day", "latitude", "longitude", "area", "is_complex")
         .filter(is_on_globe(F.col("latitude"), F.col("longitude")))
     )
-    hosts = first_per_key(with_cell(fires.filter("is_complex AND area > 0"), SITE_METRES), ["cell"], [F.desc("area"), "id"])
+    hosts = first_per_key(
+        with_cell(fires.filter("is_complex AND area > 0"), SITE_METRES), ["cell"], [F.desc("area"), "id"]
+    )
     options = pairs_in_reach(fires, hosts.drop("cell"), reach).filter("b.area > a.area").selectExpr(
         "a.id AS id", "a.area AS area", "b.id AS parent_id", "b.area AS parent_area", "distance_m", "days_apart"
     )

@@ -44,7 +44,9 @@ def conflicting_links(incidents: DataFrame) -> DataFrame:
 
 def claimed_links(incidents: DataFrame) -> DataFrame:
     """The rows that name an outside id, with their incident number zero-stripped."""
-    return incidents.filter("irwin_identifier IS NOT NULL").withColumn("incident_number", without_leading_zeros("incident_number"))
+    return incidents.filter("irwin_identifier IS NOT NULL").withColumn(
+        "incident_number", without_leading_zeros("incident_number")
+    )
 
 
 def build_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:

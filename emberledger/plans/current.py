@@ -15,7 +15,7 @@ from emberledger.plans import feed
 from emberledger.plans.formats import without_placeholders
 from emberledger.plans.historical import corrected_incidents
 from emberledger.schemas import HISTORICAL_COLUMNS, INCIDENT_COLUMNS, LONGITUDE, ddl_of
-from emberledger.scratch import cached, scratch_path
+from emberledger.scratch import cached, materialize, scratch_path
 from emberledger.sources.published import KeyedTable, PublishedTable
 from emberledger.sources.rejects import rejects_path, report_rejects
 from emberledger.sources.snapshots import one_row_per_record, read_snapshots, with_records
@@ -32,6 +32,11 @@ def current_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, keys=["ics_id"], precedence=[F.desc(name) for name in SNAPSHOT_ORDER])
 
 
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The fourteen harmonized columns of the table at ``path``; no rows if nothing has been merged there yet."""
+    return current_table(spark, path).read(ddl_of(STORED_COLUMNS)).drop(*SNAPSHOT_ORDER)
+
+
 def split_at(snapshots: DataFrame, moment: datetime.datetime) -> tuple[DataFrame, DataFrame]:
     """The snapshots fetched before ``moment``, and the others."""
     is_earlier = F.expr(f"fetched_at < TIMESTAMP_NTZ '{moment.isoformat()}'")
@@ -40,7 +45,7 @@ def split_at(snapshots: DataFrame, moment: datetime.datetime) -> tuple[DataFrame
 
 def last_offers(offers: DataFrame) -> DataFrame:
     """What upserting the snapshots one after another would leave, computed at once."""
-    return last_per_key(offers, ["ics_id"], SNAPSHOT_ORDER).selectExpr(*STORED_COLUMNS)
+    return feed.harmonized(last_per_key(offers, ["ics_id"], SNAPSHOT_ORDER)).selectExpr(*STORED_COLUMNS)
 
 
 def current_incidents(snapshots: DataFrame) -> DataFrame:
@@ -52,7 +57,7 @@ def set_refused_aside(judged: DataFrame, target: str) -> DataFrame:
     """Report the refused snapshots among ``feed.offers_and_verdicts`` and return the others' last offers."""
     refused = judged.filter("status != 'accepted'").select(*SNAPSHOT_ORDER, "dispatch_area", "status")
     report_rejects(refused, rejects_path(target), keys=["snapshot_id"], what="refused snapshots")
-    return last_offers(judged.filter("is_offer"))
+    return last_offers(judged.filter("ics_id IS NOT NULL"))
 
 
 def merge_snapshots(snapshots: DataFrame, target: str, strict: bool = False) -> DataFrame:
@@ -72,42 +77,47 @@ def merge_snapshots(snapshots: DataFrame, target: str, strict: bool = False) ->
 def merge_with_actions(snapshots: DataFrame, target: str) -> DataFrame:
     """Like ``merge_snapshots``, with an ``action`` per incident: inserted, updated, unchanged or retained."""
     table = current_table(snapshots.sparkSession, target)
-    schema = ddl_of(STORED_COLUMNS)
-    values, origin = f"struct({', '.join(INCIDENT_COLUMNS)})", f"struct({', '.join(SNAPSHOT_ORDER)})"
-    before = table.read(schema).selectExpr("ics_id", f"{values} AS old_values", f"{origin} AS old_origin")
-    merge_snapshots(snapshots, target)
-    action = f"""CASE WHEN old_values IS NULL THEN 'inserted' WHEN old_values != {values} THEN 'updated'
-        WHEN old_origin != {origin} THEN 'unchanged' ELSE 'retained' END AS action"""
-    return table.read(schema).join(before, "ics_id", "left").selectExpr(*INCIDENT_COLUMNS, action)
+    values = f"struct({', '.join(INCIDENT_COLUMNS)})"
+    action = """CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'retained'
+        WHEN old.values = new.values THEN 'unchanged' ELSE 'updated' END AS action"""
 
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.selectExpr("ics_id", f"struct({values} AS values, {', '.join(SNAPSHOT_ORDER)}) AS {name}")
 
-def judged_records(snapshots: DataFrame) -> DataFrame:
-    """Every record, harmonized by the historical table's conventions, and a row per unreadable snapshot.
+    with cached(feed.offers_and_verdicts(snapshots)) as judged:
+        fresh = set_refused_aside(judged, target)
+        both = packed(table.read(fresh.schema), "old").join(packed(fresh, "new"), "ics_id", "full")
+        kept = both.selectExpr("nvl(new, old) AS kept", action).select("kept.values.*", "kept.*", "action")
+        merged = materialize(kept.drop("values"), "merged")
+    table.replace(merged.drop("action"))
+    return merged.drop(*SNAPSHOT_ORDER)
 
-    ``problem`` is null for the records that may be merged.
-    """
+
+def judged_records(snapshots: DataFrame) -> DataFrame:
+    """Every record, and a row per unreadable snapshot. ``problem`` is null for the records that may be merged."""
     parsed = with_records(snapshots).withColumn("readable", F.isnotnull("records"))
     rows = one_row_per_record(parsed, keep_empty=True).filter("record_no IS NOT NULL OR NOT readable")
     problem = F.when(~F.col("readable"), "unreadable").when(~feed.in_acres(F.col("record")), "wrong_unit")
-    westward = feed.harmonized(rows).withColumns({LONGITUDE: -F.col(LONGITUDE), "problem": problem})
-    return without_placeholders(westward).selectExpr(
-        *INCIDENT_COLUMNS, *_REPORT_ORDER, "problem", "IF(problem IS NULL, NULL, to_json(record)) AS record_json"
-    )
+    return rows.select(*SNAPSHOT_ORDER, "record_no", "record", problem.alias("problem"))
 
 
-def latest_reports(records: DataFrame) -> DataFrame:
-    """Each incident's most recently submitted record. The order in which records are merged doesn't matter."""
-    return last_per_key(records, ["ics_id"], _REPORT_ORDER)
+def latest_sound_reports(judged: DataFrame) -> DataFrame:
+    """Each incident's most recently submitted sound record, harmonized by the historical table's conventions."""
+    latest = last_per_key(feed.identified(judged.filter("problem IS NULL")), ["ics_id"], _REPORT_ORDER)
+    westward = feed.harmonized(latest).withColumn(LONGITUDE, -F.col(LONGITUDE))
+    return without_placeholders(westward).selectExpr(*INCIDENT_COLUMNS, *_REPORT_ORDER)
 
 
 def merge_records(snapshots: DataFrame, target: str) -> DataFrame:
     """Merge sound records into the corrected table at ``target``, quarantine the others, and return the table."""
     table = PublishedTable(snapshots.sparkSession, target)
     with cached(judged_records(snapshots)) as judged:
-        bad = judged.filter("problem IS NOT NULL").select(*SNAPSHOT_ORDER, "record_no", "problem", "record_json")
+        bad = judged.filter("problem IS NOT NULL")
         report_rejects(bad, rejects_path(target), keys=["snapshot_id", "record_no"], what="bad records and snapshots")
-        sound = judged.filter("problem IS NULL").drop("problem", "record_json")
-        return table.replace(latest_reports(sound.unionByName(table.read(sound.schema)))).drop(*SNAPSHOT_ORDER, "record_no")
+        merged = latest_sound_reports(judged)
+        if table.exists():
+            merged = last_per_key(merged.unionByName(table.read(merged.schema)), ["ics_id"], _REPORT_ORDER)
+        return table.replace(merged).drop(*SNAPSHOT_ORDER, "record_no")
 
 
 def reconciled(archived: DataFrame, current: DataFrame) -> DataFrame:
@@ -122,8 +132,7 @@ def reconciled(archived: DataFrame, current: DataFrame) -> DataFrame:
 
 def corrected_current_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected current table, without storing it."""
-    sound = judged_records(read_snapshots(spark, data_dir)).filter("problem IS NULL")
-    return latest_reports(sound).selectExpr(*INCIDENT_COLUMNS)
+    return latest_sound_reports(judged_records(read_snapshots(spark, data_dir))).selectExpr(*INCIDENT_COLUMNS)
 
 
 def refresh_current(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -136,7 +145,9 @@ def refresh_current_corrected(spark: SparkSession, data_dir: str, target: str |
     return merge_records(read_snapshots(spark, data_dir), target or scratch_path(spark, "current"))
 
 
-def upsert_current_batch(spark: SparkSession, data_dir: str, batch_start: datetime.datetime = DEFAULT_BATCH_START) -> DataFrame:
+def upsert_current_batch(
+    spark: SparkSession, data_dir: str, batch_start: datetime.datetime = DEFAULT_BATCH_START
+) -> DataFrame:
     """Store the table as of ``batch_start``, merge the later snapshots in, and tell what happened to each row."""
     earlier, later = split_at(read_snapshots(spark, data_dir), batch_start)
     target = scratch_path(spark, "current")

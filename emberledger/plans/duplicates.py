@@ -49,7 +49,9 @@ def outbreaks(incidents: DataFrame, reach: Reach = SAME_OUTBREAK) -> DataFrame:
 
 def namesakes(incidents: DataFrame, threshold: float = SIMILAR_NAMES, max_days: int = SIMILAR_NAME_DAYS) -> DataFrame:
     """The pairs of one state that started within ``max_days`` of each other under similar names."""
-    names = incidents.filter("ics_state IS NOT NULL AND ics_name IS NOT NULL").select("ics_id", "ics_state", IGNITION_DATE, normalized("ics_name"))
+    names = incidents.filter("ics_state IS NOT NULL AND ics_name IS NOT NULL").select(
+        "ics_id", "ics_state", IGNITION_DATE, normalized("ics_name")
+    )
     texts = materialize(names.toDF("id", "block", "day", "text"), "names")
     return similar_pairs(texts, threshold, max_days).withColumnsRenamed(_PAIR_NAMES)
 
@@ -59,9 +61,13 @@ def linked_groups(reports: DataFrame, incidents: DataFrame) -> DataFrame:
 
     The ids that share a piece of evidence are each linked to the smallest of them, never to one another.
     """
-    spellings = reports.selectExpr("inc_identifier AS id", "discovery_date", "incident_number", "incident_name").distinct()
+    spellings = reports.selectExpr(
+        "inc_identifier AS id", "discovery_date", "incident_number", "incident_name"
+    ).distinct()
     key = F.array(
-        F.year(parse_timestamp(F.col("discovery_date"))).cast("string"), without_leading_zeros(trimmed("incident_number")), normalized("incident_name")
+        F.year(parse_timestamp(F.col("discovery_date"))).cast("string"),
+        without_leading_zeros(trimmed("incident_number")),
+        normalized("incident_name"),
     )
     outside = incidents.withColumnRenamed("incident_identifier", "id")
     claims = compute_once(spellings, "parts", key).select("id", "parts").union(
@@ -72,10 +78,14 @@ def linked_groups(reports: DataFrame, incidents: DataFrame) -> DataFrame:
 
     usable = claims.filter("evidence IS NOT NULL")
     shared = usable.groupBy("evidence").agg(F.min("id").alias("smallest"), F.count("*").alias("n")).filter("n > 1")
-    roots = component_roots(salted_join(usable, shared, ["evidence"], spread_by="id", how="inner").select("id", "smallest"))
+    roots = component_roots(
+        salted_join(usable, shared, ["evidence"], spread_by="id", how="inner").select("id", "smallest")
+    )
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("size"))
     members = with_component(claims.select("id").distinct(), "id", roots, "group_id")
-    return salted_join(members, sizes, ["group_id"], spread_by="id").selectExpr("id AS inc_identifier", "group_id", "nvl(size, 1) AS group_size")
+    return salted_join(members, sizes, ["group_id"], spread_by="id").selectExpr(
+        "id AS inc_identifier", "group_id", "nvl(size, 1) AS group_size"
+    )
 
 
 def nearby_incidents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,8 +28,12 @@ def area_quantiles(log: DataFrame) -> DataFrame:
     """Estimated quantiles of the positive areas per era and archive year, and per era (null year)."""
     shares = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
     groups = log.filter("area_km2 > 0").groupingSets([["era", "data_year"], ["era"]], "era", "data_year")
-    estimates = groups.agg(F.count("*").alias("n"), F.percentile_approx("area_km2", list(shares.values()), QUANTILE_ACCURACY).alias("at"))
-    return estimates.selectExpr("era", "data_year", "n", *(f"at[{index}] AS {name}" for index, name in enumerate(shares)))
+    estimates = groups.agg(
+        F.count("*").alias("n"), F.percentile_approx("area_km2", list(shares.values()), QUANTILE_ACCURACY).alias("at")
+    )
+    return estimates.selectExpr(
+        "era", "data_year", "n", *(f"at[{index}] AS {name}" for index, name in enumerate(shares))
+    )
 
 
 def summarize_years(log: DataFrame, path: str) -> DataFrame:
@@ -37,7 +41,9 @@ def summarize_years(log: DataFrame, path: str) -> DataFrame:
 
     Years that ``log`` lacks stay as they are, so a new archive is added without reading the old ones.
     """
-    sketches = log.groupBy("data_year").agg(F.count("*").alias("n_reports"), F.hll_sketch_agg("ics_id", SKETCH_BITS).alias("ids"))
+    sketches = log.groupBy("data_year").agg(
+        F.count("*").alias("n_reports"), F.hll_sketch_agg("ics_id", SKETCH_BITS).alias("ids")
+    )
     table = KeyedTable(log.sparkSession, path, keys=["data_year"])
     table.upsert(sketches)
     return table.read(sketches.schema)
@@ -53,10 +59,15 @@ def incident_counts(years: DataFrame) -> DataFrame:
     )
 
 
-def frequent_values(reports: DataFrame, columns: tuple[str, ...] = PLACEHOLDER_COLUMNS, share: float = PLACEHOLDER_SHARE) -> DataFrame:
+def frequent_values(
+    reports: DataFrame, columns: tuple[str, ...] = PLACEHOLDER_COLUMNS, share: float = PLACEHOLDER_SHARE
+) -> DataFrame:
     """The non-null values that an estimated ``share`` of all rows or more hold in one of ``columns``."""
     at_most = math.ceil(1 / share) * 2
-    tops = reports.agg(F.count("*").alias("n"), *(F.expr(f"approx_top_k({name}, {at_most}, {_TRACKED_VALUES}) AS {name}") for name in columns))
+    tops = reports.agg(
+        F.count("*").alias("n"),
+        *(F.expr(f"approx_top_k({name}, {at_most}, {_TRACKED_VALUES}) AS {name}") for name in columns),
+    )
     return (
         tops.unpivot("n", list(columns), "column_name", "top")
         .selectExpr("column_name", "n", "inline(top) AS (value, n_rows)")

@@ -10,7 +10,7 @@ from emberledger.functions.numbers import parse_number, parse_truncated
 from emberledger.functions.text import incident_id
 from emberledger.functions.times import month_of, parse_date, parse_timestamp
 from emberledger.functions.units import km2_from_acres
-from emberledger.operators.columns import compute_once, project
+from emberledger.operators.columns import compute_once
 from emberledger.schemas import (
     AREA,
     COST,
@@ -36,8 +36,22 @@ def in_acres(record: Column) -> Column:
     return record["DISP_INC_AREA_UNIT"].eqNullSafe(FEED_AREA_UNIT)
 
 
+def identified(records: DataFrame) -> DataFrame:
+    """Add the ignition date, ``ics_id`` and ``submitted_at`` to rows that each hold a feed ``record``."""
+    dated = records.withColumn(IGNITION_DATE, parse_date(F.col("record.DISCOVERY_DATE")))
+    return dated.withColumns(
+        {
+            "ics_id": incident_id(IGNITION_DATE, "record.INCIDENT_NUMBER", "record.INCIDENT_NAME"),
+            "submitted_at": parse_timestamp(F.col("record.SUBMITTED_DATE")),
+        }
+    )
+
+
 def harmonized(records: DataFrame) -> DataFrame:
-    """Add the fourteen harmonized columns and ``submitted_at`` to rows that each hold a feed ``record``."""
+    """Add the other harmonized columns to rows with a ``record`` and its ``ics_id``.
+
+    This is most of the parsing, so jobs call it after they have dropped the superseded records.
+    """
 
     def field(key: str) -> Column:
         return F.col(f"record.{key}")
@@ -45,9 +59,9 @@ def harmonized(records: DataFrame) -> DataFrame:
     def number(key: str) -> Column:
         return parse_number(field(key))
 
-    return records.withColumn(IGNITION_DATE, parse_date(field("DISCOVERY_DATE"))).withColumns(
+    return records.withColumns(
         {
-            "ics_id": incident_id(IGNITION_DATE, field("INCIDENT_NUMBER"), field("INCIDENT_NAME")),
+            IGNITION_DATE: parse_date(field("DISCOVERY_DATE")),
             FATALITIES: parse_truncated(field("FATALITIES")).cast("double"),
             INJURIES: F.greatest(number("INJURIES_TO_DATE"), number("INJURIES_THIS_REP_PERIOD")),
             "ics_name": field("INCIDENT_NAME"),
@@ -60,14 +74,13 @@ def harmonized(records: DataFrame) -> DataFrame:
             "ics_county": field("POO_COUNTY"),
             COST: number("PROJECTED_FINAL_IM_COST"),
             "ics_complex": field("COMPLEX_FLAG") == COMPLEX_MARK,
-            "submitted_at": parse_timestamp(field("SUBMITTED_DATE")),
         }
     )
 
 
 def feed_records(snapshots: DataFrame) -> DataFrame:
     """Every record of every readable snapshot, harmonized."""
-    return harmonized(one_row_per_record(with_records(snapshots)))
+    return harmonized(identified(one_row_per_record(with_records(snapshots))))
 
 
 def screened(snapshots: DataFrame) -> DataFrame:
@@ -100,25 +113,29 @@ def screened(snapshots: DataFrame) -> DataFrame:
 
 
 def offers_and_verdicts(snapshots: DataFrame) -> DataFrame:
-    """One harmonized row per accepted offer, and one where ``is_offer`` is false per snapshot without any.
+    """One row per accepted offer, with its ``ics_id`` and ``record``, and one with nulls per snapshot without any.
 
     Every row has its snapshot's id, time, area and ``status``, so one pass over the JSON serves both the merge and
     the report of refused snapshots.
     """
-    offered = F.expr("explode_outer(IF(status = 'accepted', transform(offers, offer -> records[offer.index]), NULL))")
-    rows = harmonized(screened(snapshots).withColumn("record", offered))
-    origin = {"snapshot_id": "bigint", "fetched_at": "timestamp_ntz", "dispatch_area": "string", "status": "string"}
-    return project(rows, INCIDENT_COLUMNS | origin | {"is_offer": "boolean"}, {"is_offer": "record IS NOT NULL"})
+    offers = "transform(offers, offer -> struct(offer.ics_id AS ics_id, records[offer.index] AS record))"
+    return screened(snapshots).selectExpr(
+        "snapshot_id", "fetched_at", "dispatch_area", "status", f"inline_outer(IF(status = 'accepted', {offers}, NULL))"
+    )
 
 
 def accepted_offers(snapshots: DataFrame) -> DataFrame:
-    """The harmonized rows that accepted snapshots offer: at most one per snapshot and ``ics_id``."""
-    return offers_and_verdicts(snapshots).filter("is_offer").drop("is_offer", "status")
+    """The records that accepted snapshots offer: at most one per snapshot and ``ics_id``."""
+    return offers_and_verdicts(snapshots).filter("ics_id IS NOT NULL").drop("status")
 
 
 def snapshot_verdicts(snapshots: DataFrame) -> DataFrame:
     return screened(snapshots).selectExpr(
-        "snapshot_id", "status", "bigint(array_size(records)) AS n_records", "bigint(array_size(offers)) AS n_incidents", "n_wrong_unit"
+        "snapshot_id",
+        "status",
+        "bigint(array_size(records)) AS n_records",
+        "bigint(array_size(offers)) AS n_incidents",
+        "n_wrong_unit",
     )
 
 
@@ -126,7 +143,11 @@ def raw_records(snapshots: DataFrame, rejects: str) -> DataFrame:
     """The records' declared keys as text, in feed order. Unreadable snapshots are listed at ``rejects``."""
     parsed = with_records(snapshots).withColumn("readable", F.isnotnull("records"))
     fields = (f"record.{key} AS {key.lower()}" for key in FEED_KEYS)
-    rows = materialize(one_row_per_record(parsed, keep_empty=True).selectExpr("snapshot_id", "record_no", "fetched_at", *fields, "readable"))
+    rows = materialize(
+        one_row_per_record(parsed, keep_empty=True).selectExpr(
+            "snapshot_id", "record_no", "fetched_at", *fields, "readable"
+        )
+    )
     unreadable = rows.filter("NOT readable").selectExpr("snapshot_id", "fetched_at", "'unreadable' AS status")
     report_rejects(unreadable, rejects, keys=["snapshot_id"], what="unreadable snapshots")
     return rows.filter("record_no IS NOT NULL").drop("readable")
@@ -138,7 +159,9 @@ def monthly_key_usage(snapshots: DataFrame) -> DataFrame:
     Records are counted by their pattern of keys first, and only the few distinct patterns are taken apart.
     """
     records = one_row_per_record(with_records(snapshots, ANY_RECORD))
-    patterns = records.groupBy(month_of(F.col("fetched_at")).alias("month"), key_usage(F.col("record")).alias("usage")).count()
+    patterns = records.groupBy(
+        month_of(F.col("fetched_at")).alias("month"), key_usage(F.col("record")).alias("usage")
+    ).count()
     # Of a repeated key the last counts. Every pattern also gets an entry with a null ``filled`` per declared key,
     # which makes those keys appear even if never sent and counts the month's records.
     sent = "filter(usage, (entry, i) -> NOT array_contains(slice(usage.key, i + 2, size(usage)), entry.key))"

@@ -18,15 +18,17 @@ from emberledger.sources.snapshots import read_snapshots
 def departures(snapshots: DataFrame) -> DataFrame:
     """The incidents whose dispatch area has sent an accepted snapshot since the last one that listed them."""
     accepted = feed.offers_and_verdicts(snapshots).filter("status = 'accepted'")
-    sightings = materialize(accepted.select("ics_id", "is_offer", "dispatch_area", *SNAPSHOT_ORDER), "sightings")
+    sightings = materialize(accepted.select("ics_id", "dispatch_area", *SNAPSHOT_ORDER), "sightings")
     downloads = with_running(
-        sightings.select("dispatch_area", *SNAPSHOT_ORDER).distinct(),
+        materialize(sightings.drop("ics_id").distinct(), "downloads"),
         ["dispatch_area"],
         SNAPSHOT_ORDER,
         missing_since=first_after(F.col("fetched_at")),
         n_missed=sum_after(F.lit(1)),
     )
-    last_seen = last_per_key(sightings.filter("is_offer"), ["ics_id"], SNAPSHOT_ORDER).select("ics_id", "snapshot_id")
+    last_seen = last_per_key(sightings.filter("ics_id IS NOT NULL"), ["ics_id"], SNAPSHOT_ORDER).select(
+        "ics_id", "snapshot_id"
+    )
     return last_seen.join(downloads.filter("n_missed > 0"), "snapshot_id").selectExpr(
         "ics_id", "dispatch_area", "fetched_at AS last_seen_at", "missing_since", "n_missed"
     )
@@ -34,12 +36,16 @@ def departures(snapshots: DataFrame) -> DataFrame:
 
 def versions(snapshots: DataFrame) -> DataFrame:
     """Every state that a row of the current table has been in, with the times between which it was valid."""
-    offers = materialize(feed.accepted_offers(snapshots).selectExpr(*STORED_COLUMNS), "offers")
+    offers = materialize(feed.harmonized(feed.accepted_offers(snapshots)).selectExpr(*STORED_COLUMNS), "offers")
     values = F.struct(*INCIDENT_COLUMNS)
     compared = with_running(offers, ["ics_id"], SNAPSHOT_ORDER, stored=last_before(values))
     changes = materialize(compared.filter(~values.eqNullSafe(F.col("stored"))).drop("stored"), "changes")
-    numbered = with_running(changes, ["ics_id"], SNAPSHOT_ORDER, number=sum_so_far(F.lit(1)), valid_to=first_after(F.col("fetched_at")))
-    return numbered.selectExpr(*INCIDENT_COLUMNS, "int(number) AS version", "snapshot_id", "fetched_at AS valid_from", "valid_to")
+    numbered = with_running(
+        changes, ["ics_id"], SNAPSHOT_ORDER, number=sum_so_far(F.lit(1)), valid_to=first_after(F.col("fetched_at"))
+    )
+    return numbered.selectExpr(
+        *INCIDENT_COLUMNS, "int(number) AS version", "snapshot_id", "fetched_at AS valid_from", "valid_to"
+    )
 
 
 def month_end_totals(snapshots: DataFrame) -> DataFrame:
@@ -50,9 +56,12 @@ def month_end_totals(snapshots: DataFrame) -> DataFrame:
     """
     month = month_of(F.col("fetched_at"))
     measures = {"area_km2": AREA, "destroyed": DESTROYED, "fatalities": FATALITIES}
-    monthly = last_per_key(feed.accepted_offers(snapshots).withColumn("since", month), ["ics_id", "since"], SNAPSHOT_ORDER)
+    monthly = last_per_key(
+        feed.accepted_offers(snapshots).withColumn("since", month), ["ics_id", "since"], SNAPSHOT_ORDER
+    )
     spans = (
-        monthly.withColumn("until", F.expr("add_months(lead(since) OVER (PARTITION BY ics_id ORDER BY since), -1)"))
+        feed.harmonized(monthly)
+        .withColumn("until", F.expr("add_months(lead(since) OVER (PARTITION BY ics_id ORDER BY since), -1)"))
         .groupBy("ics_state", "since", "until")
         .agg(F.count("*").alias("n_incidents"), *(F.sum(source).alias(name) for name, source in measures.items()))
         .withColumn("last_month", snapshots.agg(F.max(month)).scalar())

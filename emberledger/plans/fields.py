@@ -16,7 +16,9 @@ from emberledger.sources.tables import read_table
 
 def incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id made from each era C report's start year, number and name."""
-    return ERA_C.identified(read_table(spark, data_dir, ERA_C_REPORTS)).select("row_id", ERA_C.started, ERA_C.number, ERA_C.name, "ics_id")
+    return ERA_C.identified(read_table(spark, data_dir, ERA_C_REPORTS)).select(
+        "row_id", ERA_C.started, ERA_C.number, ERA_C.name, "ics_id"
+    )
 
 
 def normalized_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +28,9 @@ def normalized_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stripped_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era C numbers without their leading zeros."""
-    return _beside(spark, data_dir, ERA_C_REPORTS, "incident_number", stripped=text.without_leading_zeros("incident_number"))
+    return _beside(
+        spark, data_dir, ERA_C_REPORTS, "incident_number", stripped=text.without_leading_zeros("incident_number")
+    )
 
 
 def file_years(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,13 +67,17 @@ def feed_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_fatalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's fatalities read as whole numbers."""
-    return _feed_fields(spark, data_dir, "fatalities").withColumn("deaths", numbers.parse_truncated(F.col("fatalities")))
+    return _feed_fields(spark, data_dir, "fatalities").withColumn(
+        "deaths", numbers.parse_truncated(F.col("fatalities"))
+    )
 
 
 def feed_injuries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The greater of the feed's two injury counts."""
     raw = ("injuries_to_date", "injuries_this_rep_period")
-    return _feed_fields(spark, data_dir, *raw).withColumn("injuries", F.greatest(*(numbers.parse_number(F.col(name)) for name in raw)))
+    return _feed_fields(spark, data_dir, *raw).withColumn(
+        "injuries", F.greatest(*(numbers.parse_number(F.col(name)) for name in raw))
+    )
 
 
 def era_b_states(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,12 +87,21 @@ def era_b_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def era_c_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era C acres in square kilometres."""
-    return _beside(spark, data_dir, ERA_C_REPORTS, "curr_incident_area", area_km2=units.km2_from_acres(F.col("curr_incident_area")))
+    return _beside(
+        spark, data_dir, ERA_C_REPORTS, "curr_incident_area", area_km2=units.km2_from_acres(F.col("curr_incident_area"))
+    )
 
 
 def era_b_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era B areas, in whichever unit, in square kilometres."""
-    return _beside(spark, data_dir, ERA_B_REPORTS, "area", "area_measurement", area_km2=units.km2_from(F.col("area"), F.col("area_measurement")))
+    return _beside(
+        spark,
+        data_dir,
+        ERA_B_REPORTS,
+        "area",
+        "area_measurement",
+        area_km2=units.km2_from(F.col("area"), F.col("area_measurement")),
+    )
 
 
 def feed_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +114,9 @@ def era_a_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era A degrees and minutes in degrees."""
     latitude = geo.north_from_minutes(F.col("latdeg"), F.col("latmin"))
     longitude = geo.west_from_minutes(F.col("longdeg"), F.col("longmin"))
-    return _beside(spark, data_dir, ERA_A_REPORTS, "latdeg", "latmin", "longdeg", "longmin", latitude=latitude, longitude=longitude)
+    return _beside(
+        spark, data_dir, ERA_A_REPORTS, "latdeg", "latmin", "longdeg", "longmin", latitude=latitude, longitude=longitude
+    )
 
 
 def western_longitudes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +126,13 @@ def western_longitudes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def era_c_complex_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era C's single-or-complex code as a boolean."""
-    return _beside(spark, data_dir, ERA_C_REPORTS, "single_complex_flag", is_complex=units.yes_or_no(F.col("single_complex_flag"), yes="C", no="S"))
+    return _beside(
+        spark,
+        data_dir,
+        ERA_C_REPORTS,
+        "single_complex_flag",
+        is_complex=units.yes_or_no(F.col("single_complex_flag"), yes="C", no="S"),
+    )
 
 
 def feed_complex_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,12 +143,16 @@ def feed_complex_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era C coordinates, kept only where both locate a point."""
     latitude, longitude = geo.whole_point(F.col("poo_latitude"), F.col("poo_longitude"))
-    return _beside(spark, data_dir, ERA_C_REPORTS, "poo_latitude", "poo_longitude", latitude=latitude, longitude=longitude)
+    return _beside(
+        spark, data_dir, ERA_C_REPORTS, "poo_latitude", "poo_longitude", latitude=latitude, longitude=longitude
+    )
 
 
 def known_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Era C acres without the zeros that mean "unknown"."""
-    return _beside(spark, data_dir, ERA_C_REPORTS, "curr_incident_area", acres=numbers.nonzero(F.col("curr_incident_area")))
+    return _beside(
+        spark, data_dir, ERA_C_REPORTS, "curr_incident_area", acres=numbers.nonzero(F.col("curr_incident_area"))
+    )
 
 
 def _beside(spark: SparkSession, data_dir: str, table: Table, *raw: str, **cleaned: Column) -> DataFrame:

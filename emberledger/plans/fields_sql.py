@@ -21,7 +21,9 @@ REPORT_TIMES_SQL = _era_c("last_modified_date, reported_at")
 IGNITION_DATE_PARTS_SQL = _era_c("ignited AS day, year(day)::INTEGER AS year, make_date(year, 1, 1) AS year_start")
 ERA_C_AREAS_SQL = _era_c("curr_incident_area, km2 AS area_km2")
 WESTERN_LONGITUDES_SQL = _era_c("poo_longitude, lon AS longitude")
-ERA_C_COMPLEX_FLAGS_SQL = _era_c("single_complex_flag, CASE single_complex_flag WHEN 'C' THEN true WHEN 'S' THEN false END AS is_complex")
+ERA_C_COMPLEX_FLAGS_SQL = _era_c(
+    "single_complex_flag, CASE single_complex_flag WHEN 'C' THEN true WHEN 'S' THEN false END AS is_complex"
+)
 KNOWN_AREAS_SQL = _era_c("curr_incident_area, nullif(curr_incident_area, 0) AS acres")
 KNOWN_ORIGINS_SQL = _era_c(
     """poo_latitude, poo_longitude, CASE WHEN poo_longitude <> 0 THEN nullif(poo_latitude, 0) END AS latitude,
@@ -35,7 +37,9 @@ DISCOVERY_DATES_SQL = _feed("discovery_date, ics_wildfire_ignition_date AS day")
 FEED_COSTS_SQL = _feed("projected_final_im_cost, ics_wildfire_cost AS cost")
 FEED_FATALITIES_SQL = _feed("fatalities, ics_wildfire_fatalities_tot::INTEGER AS deaths")
 FEED_INJURIES_SQL = _feed("injuries_to_date, injuries_this_rep_period, ics_wildfire_injuries_tot AS injuries")
-FEED_COORDINATES_SQL = _feed("poo_latitude, poo_longitude, ics_wildfire_poo_lat AS latitude, ics_wildfire_poo_lon AS longitude")
+FEED_COORDINATES_SQL = _feed(
+    "poo_latitude, poo_longitude, ics_wildfire_poo_lat AS latitude, ics_wildfire_poo_lon AS longitude"
+)
 FEED_COMPLEX_FLAGS_SQL = _feed("complex_flag, ics_complex AS is_complex")
 
 ERA_A_COORDINATES_SQL = f"""

@@ -89,7 +89,9 @@ class Era:
             return self.identified(last_per_key(reports, [without_leading_zeros(self.number)], recency))
         return last_per_key(self.identified(reports), ["ics_id"], recency)
 
-    def final_reports(self, reports: DataFrame, as_of: datetime.date = DEFAULT_AS_OF, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
+    def final_reports(
+        self, reports: DataFrame, as_of: datetime.date = DEFAULT_AS_OF, corrections: Corrections = NO_CORRECTIONS
+    ) -> DataFrame:
         """The last reports with a credible ignition date, measured. A refused one is not replaced by an earlier one."""
         return self.measured(self.last_reports(reports, corrections).filter(F.col(IGNITION_DATE) < self.cutoff(as_of)))
 

@@ -6,7 +6,9 @@ ERA_A_ROWS = sql.finite_table("era_a_reports", "acres", "latdeg", "latmin", "lon
 ERA_B_ROWS = sql.finite_table(
     "era_b_reports", "area", "latitude", "longitude", "fatalities", "injuries", "injuries_to_date", "est_final_costs"
 )
-ERA_C_ROWS = sql.finite_table("era_c_reports", "curr_incident_area", "poo_latitude", "poo_longitude", "projected_final_im_cost")
+ERA_C_ROWS = sql.finite_table(
+    "era_c_reports", "curr_incident_area", "poo_latitude", "poo_longitude", "projected_final_im_cost"
+)
 
 ERA_A_REPORTS_SQL = f"""
 SELECT *, 'A' AS era, {sql.timestamp("startdate")}::DATE AS ignited,

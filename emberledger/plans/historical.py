@@ -27,7 +27,16 @@ from emberledger.plans.formats import (
     without_placeholders,
 )
 from emberledger.plans.places import era_b_state, with_places
-from emberledger.schemas import COST, DESTROYED, FATALITIES, HISTORICAL_COLUMNS, INCIDENT_COLUMNS, INJURIES, THREATENED, ddl_of
+from emberledger.schemas import (
+    COST,
+    DESTROYED,
+    FATALITIES,
+    HISTORICAL_COLUMNS,
+    INCIDENT_COLUMNS,
+    INJURIES,
+    THREATENED,
+    ddl_of,
+)
 from emberledger.scratch import materialize, scratch_path
 from emberledger.session import concurrently
 from emberledger.sources.published import PublishedTable
@@ -35,9 +44,16 @@ from emberledger.sources.tables import Archive, read_archive, read_table, read_t
 
 STORED_COLUMNS = HISTORICAL_COLUMNS | {"era": "string"}
 
-_CASUALTY_COLUMNS = {f"ics_wildfire_{kind}_{who}": f"{kind}_{who}" for kind in losses.CASUALTY_KINDS for who in ("civ", "tot")}
+_CASUALTY_COLUMNS = {
+    f"ics_wildfire_{kind}_{who}": f"{kind}_{who}" for kind in losses.CASUALTY_KINDS for who in ("civ", "tot")
+}
 _STRUCTURE_COLUMNS = {DESTROYED: "destroyed", THREATENED: "threatened"}
-_ERA_A_CASUALTY_COLUMNS = {FATALITIES: "fatalities", INJURIES: "injuries", COST: "est_final_costs", "ics_county": "county"}
+_ERA_A_CASUALTY_COLUMNS = {
+    FATALITIES: "fatalities",
+    INJURIES: "injuries",
+    COST: "est_final_costs",
+    "ics_county": "county",
+}
 
 
 def era_a_incidents(
@@ -123,7 +139,9 @@ def historical_incidents(
     always = ("ics_id", "era", schemas.AREA, schemas.LATITUDE, schemas.LONGITUDE)
     typed = {name: kind for name, kind in STORED_COLUMNS.items() if name in columns or name in always}
     builders = {
-        "A": lambda: era_a_incidents(archive.era_a_reports, archive.era_a_structures, archive.era_b_reports, corrections, typed),
+        "A": lambda: era_a_incidents(
+            archive.era_a_reports, archive.era_a_structures, archive.era_b_reports, corrections, typed
+        ),
         "B": lambda: era_b_incidents(archive.era_b_reports, archive.era_b_structures, corrections, typed),
         "C": lambda: era_c_incidents(
             archive.era_c_reports,
@@ -137,7 +155,8 @@ def historical_incidents(
             typed,
         ),
     }
-    incidents = with_valid_key(without_placeholders(stack(builders[era]() for era in eras)), "ics_id")
+    parts = concurrently(archive.fips_codes.sparkSession, lambda era: builders[era](), eras)
+    incidents = with_valid_key(without_placeholders(stack(parts)), "ics_id")
     if corrections.dedupe_eras:
         newest_first = F.rank().over(Window.partitionBy("ics_id").orderBy(F.desc("era")))
         incidents = incidents.withColumn("_rank", newest_first).filter("_rank = 1")
@@ -149,16 +168,24 @@ def historical_table(spark: SparkSession, path: str) -> PublishedTable:
     return PublishedTable(spark, path, partition_by=["era"])
 
 
-def add_year(table: PublishedTable, archive: Archive, year: int, corrections: Corrections = NO_CORRECTIONS) -> DataFrame:
+def read_historical(spark: SparkSession, path: str) -> DataFrame:
+    """The nineteen harmonized columns and the ``era`` of the table published at ``path``."""
+    table = historical_table(spark, path)
+    if not table.exists():
+        raise FileNotFoundError(f"no historical table has been published at {path}")
+    return table.read(ddl_of(STORED_COLUMNS))
+
+
+def add_year(
+    table: PublishedTable, archive: Archive, year: int, corrections: Corrections = NO_CORRECTIONS
+) -> DataFrame:
     """Update a table built before archive ``year`` arrived, and return the rows that were added and removed.
 
     A new report can supersede one of any age, so an era that received rows is rebuilt whole. The retired formats
     rarely do, and then their reports are not read at all. If nothing changes, nothing is written.
     """
     stale = "ABC" if corrections.dedupe_eras else [*_retired_eras_with_rows_since(table.spark, archive, year), "C"]
-    stored = table.read(ddl_of(STORED_COLUMNS))
-    if not table.exists():
-        stale = "ABC"
+    stored = read_historical(table.spark, table.path)
     is_stale = F.col("era").isin(*stale)
     rebuilt = materialize(historical_incidents(archive, datetime.date(year + 1, 1, 1), corrections, eras=stale))
     if not row_changes(stored.filter(is_stale), rebuilt).isEmpty():
@@ -168,7 +195,11 @@ def add_year(table: PublishedTable, archive: Archive, year: int, corrections: Co
 
 def _retired_eras_with_rows_since(spark: SparkSession, archive: Archive, year: int) -> list[str]:
     inputs = {
-        "A": (archive.era_a_reports, archive.era_a_structures, archive.era_b_reports.filter(f"data_year <= {schemas.ERA_A_LAST_YEAR}")),
+        "A": (
+            archive.era_a_reports,
+            archive.era_a_structures,
+            archive.era_b_reports.filter(f"data_year <= {schemas.ERA_A_LAST_YEAR}"),
+        ),
         "B": (archive.era_b_reports, archive.era_b_structures),
     }
 
@@ -180,7 +211,9 @@ def _retired_eras_with_rows_since(spark: SparkSession, archive: Archive, year: i
 
 def corrected_incidents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The given columns of the historical table with all corrections: one row per ``ics_id``, for analyses."""
-    return historical_incidents(read_archive(spark, data_dir), DEFAULT_AS_OF, ALL_CORRECTIONS, columns or tuple(STORED_COLUMNS))
+    return historical_incidents(
+        read_archive(spark, data_dir), DEFAULT_AS_OF, ALL_CORRECTIONS, columns or tuple(STORED_COLUMNS)
+    )
 
 
 def harmonize_era_a(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,13 @@
 """The historical table, in DuckDB SQL."""
 
 from emberledger.plans.crosswalk_sql import BUILD_ID_CROSSWALK_SQL
-from emberledger.plans.formats_sql import BY_TEXT, BY_TIME_AND_ID, ERA_A_REPORTS_SQL, ERA_B_REPORTS_SQL, ERA_C_REPORTS_SQL
+from emberledger.plans.formats_sql import (
+    BY_TEXT,
+    BY_TIME_AND_ID,
+    ERA_A_REPORTS_SQL,
+    ERA_B_REPORTS_SQL,
+    ERA_C_REPORTS_SQL,
+)
 from emberledger.plans.losses_sql import (
     CASUALTY_TOTALS_SQL,
     ERA_A_CASUALTY_FIGURES_SQL,
@@ -88,7 +94,9 @@ BUILD_HISTORICAL_CORRECTED_SQL = f"""
 SELECT * FROM ({_all_eras(BY_TIME_AND_ID, 2025)}) QUALIFY era = max(era) OVER (PARTITION BY ics_id)
 """
 
-_ARCHIVE_THROUGH_2023 = ", ".join(f"{table.name} AS (FROM main.{table.name} WHERE data_year <= 2023)" for table in EXPORTED_TABLES)
+_ARCHIVE_THROUGH_2023 = ", ".join(
+    f"{table.name} AS (FROM main.{table.name} WHERE data_year <= 2023)" for table in EXPORTED_TABLES
+)
 
 ADD_ARCHIVE_YEAR_SQL = f"""
 WITH earlier AS (WITH {_ARCHIVE_THROUGH_2023} SELECT * EXCLUDE (era) FROM ({_all_eras(BY_TEXT, 2024)})),

@@ -43,7 +43,10 @@ def file_columns(files: DataFrame) -> DataFrame:
 def column_changes(files: DataFrame) -> DataFrame:
     """Each table's columns and their inferred types per year, compared with the table's previous year."""
     types = materialize(
-        file_columns(files).groupBy("table_name", "data_year", "column_name").agg(exports.inferred_type().alias("column_type")), "types"
+        file_columns(files)
+        .groupBy("table_name", "data_year", "column_name")
+        .agg(exports.inferred_type().alias("column_type")),
+        "types",
     )
     years = types.select("table_name", "data_year").distinct()
     steps = years.selectExpr("*", "lag(data_year) OVER (PARTITION BY table_name ORDER BY data_year) AS previous_year")
@@ -76,7 +79,12 @@ def table_records(files: DataFrame, table: Table, years: range, columns: Sequenc
 
 
 def rebuild(
-    files: DataFrame, fips: DataFrame, converted: str, target: str, as_of: datetime.date, corrections: Corrections = NO_CORRECTIONS
+    files: DataFrame,
+    fips: DataFrame,
+    converted: str,
+    target: str,
+    as_of: datetime.date,
+    corrections: Corrections = NO_CORRECTIONS,
 ) -> DataFrame:
     """Convert what isn't converted yet, then build and publish the historical table from all usable files."""
     store = ConvertedArchive(files.sparkSession, converted)
@@ -85,7 +93,9 @@ def rebuild(
     return historical_table(files.sparkSession, target).replace(incidents).drop("era")
 
 
-def converted_exports(spark: SparkSession, data_dir: str, target: str | None = None, after_year: int | None = None) -> ConvertedArchive:
+def converted_exports(
+    spark: SparkSession, data_dir: str, target: str | None = None, after_year: int | None = None
+) -> ConvertedArchive:
     store = ConvertedArchive(spark, target or scratch_path(spark, "converted"))
     store.convert(exports.read_exports(spark, data_dir), after_year)
     return store
@@ -96,7 +106,9 @@ def archive_manifest(spark: SparkSession, data_dir: str, after_year: int = LAST_
     return manifest(exports.read_exports(spark, data_dir), after_year)
 
 
-def convert_archive(spark: SparkSession, data_dir: str, target: str | None = None, after_year: int | None = None) -> DataFrame:
+def convert_archive(
+    spark: SparkSession, data_dir: str, target: str | None = None, after_year: int | None = None
+) -> DataFrame:
     """Convert the exports to typed Parquet by table and year, and return the outcome for each file."""
     log = converted_exports(spark, data_dir, target, after_year).log()
     return log.select("file_path", "data_year", "table_name", "status", "n_rows", "n_columns", "n_missing", "error")
@@ -104,7 +116,7 @@ def convert_archive(spark: SparkSession, data_dir: str, target: str | None = Non
 
 def schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every column of every export, with the number of values it holds."""
-    return file_columns(exports.read_exports(spark, data_dir)).drop("all_boolean", "all_number")
+    return file_columns(exports.read_exports(spark, data_dir)).drop("n_rows", "all_boolean", "all_number")
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +129,9 @@ def validate_export_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_checks(exports.read_exports(spark, data_dir))
 
 
-def scan_table_family(spark: SparkSession, data_dir: str, table: Table | None = None, years: range | None = None) -> DataFrame:
+def scan_table_family(
+    spark: SparkSession, data_dir: str, table: Table | None = None, years: range | None = None
+) -> DataFrame:
     """Read one table from all its yearly exports into one schema: by default, the reports of era B."""
     files = exports.read_exports(spark, data_dir)
     if table is None:

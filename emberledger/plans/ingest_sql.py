@@ -88,7 +88,9 @@ SELECT *, CASE WHEN previous_year IS NULL THEN 'first' WHEN previous_type IS NUL
 FROM compared
 """
 
-_EXPECTED = " ".join(f"WHEN '{table.name}' THEN {[name.upper() for name in table.expected]}" for table in EXPORTED_TABLES)
+_EXPECTED = " ".join(
+    f"WHEN '{table.name}' THEN {[name.upper() for name in table.expected]}" for table in EXPORTED_TABLES
+)
 
 VALIDATE_EXPORT_COLUMNS_SQL = f"""
 WITH checked AS (
@@ -117,7 +119,9 @@ WHERE feeds = '{table.name}' AND data_year BETWEEN {years[0]} AND {years[-1]}
 """
 
 
-SCAN_TABLE_FAMILY_SQL = table_records_sql(ERA_B_REPORTS, range(2002, 2014), [name for name in ERA_B_REPORTS.expected if name != "injuries"])
+SCAN_TABLE_FAMILY_SQL = table_records_sql(
+    ERA_B_REPORTS, range(2002, 2014), [name for name in ERA_B_REPORTS.expected if name != "injuries"]
+)
 
 _INPUT_TABLES = ", ".join(
     f"{table.name} AS MATERIALIZED (SELECT row_id, data_year, {_typed(table, list(table.exported))} FROM usable_records WHERE feeds = '{table.name}')"

@@ -24,7 +24,11 @@ FAR_FROM_COUNTY_KM = 150
 # Each child table, its report table, and the report column that each of its key columns points to.
 _CHILDREN = (
     (schemas.ERA_A_STRUCTURES, schemas.ERA_A_REPORTS, {"ii_event_id": "event_id", "ii_repdate": "repdate"}),
-    (schemas.ERA_B_STRUCTURES, schemas.ERA_B_REPORTS, {"im_incident_number": "incident_number", "im_report_date": "report_date"}),
+    (
+        schemas.ERA_B_STRUCTURES,
+        schemas.ERA_B_REPORTS,
+        {"im_incident_number": "incident_number", "im_report_date": "report_date"},
+    ),
     (schemas.ERA_C_STRUCTURES, schemas.ERA_C_REPORTS, {REPORT_ID: REPORT_ID}),
     (schemas.ERA_C_CASUALTIES, schemas.ERA_C_REPORTS, {REPORT_ID: REPORT_ID}),
 )
@@ -32,9 +36,15 @@ _CHILDREN = (
 
 def code_coverage(casualties: DataFrame, lookup: DataFrame) -> DataFrame:
     """Each casualty code in use in each year, and whether that year's list, another year's or none defines it."""
-    used = casualties.groupBy("data_year", "cit_identifier").agg(F.count("*").alias("n_lines"), F.count_distinct(REPORT_ID).alias("n_reports"))
-    codes = lookup.filter(F.col("code_type") == CASUALTY_CODE_TYPE).withColumnRenamed("lucodes_identifier", "cit_identifier")
-    that_year = codes.groupBy("data_year", "cit_identifier").agg(F.min("code_name").alias("code_name"), F.lit("defined").alias("now"))
+    used = casualties.groupBy("data_year", "cit_identifier").agg(
+        F.count("*").alias("n_lines"), F.count_distinct(REPORT_ID).alias("n_reports")
+    )
+    codes = lookup.filter(F.col("code_type") == CASUALTY_CODE_TYPE).withColumnRenamed(
+        "lucodes_identifier", "cit_identifier"
+    )
+    that_year = codes.groupBy("data_year", "cit_identifier").agg(
+        F.min("code_name").alias("code_name"), F.lit("defined").alias("now")
+    )
     any_year = codes.groupBy("cit_identifier").agg(F.lit("other_year").alias("ever"))
     return (
         used.join(that_year, ["data_year", "cit_identifier"], "left")
@@ -83,16 +93,22 @@ def origin_problems(reports: DataFrame, fips: DataFrame, far_km: float = FAR_FRO
         .when(~is_located(latitude, longitude), "zero")
         .when(~is_on_globe(latitude, longitude), "off_globe")
     )
-    located = with_places(final_reports(reports), fips).withColumns({"latitude": F.col("poo_latitude"), "longitude": western("poo_longitude")})
+    located = with_places(final_reports(reports), fips).withColumns(
+        {"latitude": F.col("poo_latitude"), "longitude": western("poo_longitude")}
+    )
     points = materialize(located.select(INCIDENT, *county, "county", latitude, longitude, flaw.alias("flaw")), "points")
 
-    coordinates = points.filter("flaw IS NULL AND county IS NOT NULL").unpivot(county, ["latitude", "longitude"], "axis", "value")
-    ranked = with_ranks(value_counts(coordinates, [*county, "axis"]), [*county, "axis"])
+    coordinates = points.filter("flaw IS NULL AND county IS NOT NULL").unpivot(
+        county, ["latitude", "longitude"], "axis", "value"
+    )
+    ranked = with_ranks(materialize(value_counts(coordinates, [*county, "axis"]), "counts"), [*county, "axis"])
     medians = ranked.groupBy(*county, "axis").agg(quantile(0.5).alias("median"))
     centres = medians.groupBy(*county).agg(
         *(F.expr(f"max(IF(axis = {axis!r}, median, NULL)) AS centre_{axis}") for axis in ("latitude", "longitude"))
     )
-    distance = F.when(F.isnull("flaw"), distance_km(latitude, longitude, F.col("centre_latitude"), F.col("centre_longitude")))
+    distance = F.when(
+        F.isnull("flaw"), distance_km(latitude, longitude, F.col("centre_latitude"), F.col("centre_longitude"))
+    )
     return (
         points.join(materialize(centres, "centres"), county, "left")
         .withColumn("distance_km", distance)

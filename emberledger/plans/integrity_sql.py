@@ -31,7 +31,9 @@ GROUP BY data_year
 ORPHAN_CHILDREN_SQL = " UNION ALL ".join(
     [
         _orphans("era_a_structures", "era_a_reports", ii_event_id="event_id", ii_repdate="repdate"),
-        _orphans("era_b_structures", "era_b_reports", im_incident_number="incident_number", im_report_date="report_date"),
+        _orphans(
+            "era_b_structures", "era_b_reports", im_incident_number="incident_number", im_report_date="report_date"
+        ),
         _orphans("era_c_structures", "era_c_reports", inc209r_identifier="inc209r_identifier"),
         _orphans("era_c_casualties", "era_c_reports", inc209r_identifier="inc209r_identifier"),
     ]

@@ -25,7 +25,9 @@ PUBLIC, RESPONDER = "P", "R"
 
 def era_a_structure_figures(structures: DataFrame) -> DataFrame:
     """The most buildings destroyed and, separately, threatened on any line of an era A report."""
-    lines = structures.withColumnsRenamed({"ii_event_id": "event_id", "ii_repdate": "repdate", "dcount": "destroyed", "tcount": "threatened"})
+    lines = structures.withColumnsRenamed(
+        {"ii_event_id": "event_id", "ii_repdate": "repdate", "dcount": "destroyed", "tcount": "threatened"}
+    )
     return lines.groupBy("event_id", "repdate").agg(*maxima("destroyed", "threatened"))
 
 
@@ -35,18 +37,27 @@ def era_a_casualty_figures(era_b_reports: DataFrame) -> DataFrame:
     return (
         lines.withColumnsRenamed({"incident_number": "event_id", "report_date": "repdate"})
         .groupBy("event_id", "repdate")
-        .agg(*maxima("fatalities", "injuries", "est_final_costs"), first_non_null(F.col("county"), F.col("row_id")).alias("county"))
+        .agg(
+            *maxima("fatalities", "injuries", "est_final_costs"),
+            first_non_null(F.col("county"), F.col("row_id")).alias("county"),
+        )
     )
 
 
 def era_b_structure_lines(structures: DataFrame) -> DataFrame:
     """Era B's structure lines under the key names of their reports."""
-    return ERA_B.own_rows(structures).withColumnsRenamed({"im_incident_number": "incident_number", "im_report_date": "report_date"})
+    return ERA_B.own_rows(structures).withColumnsRenamed(
+        {"im_incident_number": "incident_number", "im_report_date": "report_date"}
+    )
 
 
 def era_b_structure_figures(structures: DataFrame) -> DataFrame:
     """The most buildings destroyed and, separately, threatened on any line of an era B report."""
-    return era_b_structure_lines(structures).groupBy("incident_number", "report_date").agg(*maxima("destroyed", "threatened"))
+    return (
+        era_b_structure_lines(structures)
+        .groupBy("incident_number", "report_date")
+        .agg(*maxima("destroyed", "threatened"))
+    )
 
 
 def with_era_b_structures(reports: DataFrame, structures: DataFrame) -> DataFrame:
@@ -67,7 +78,9 @@ def era_c_structure_figures(structures: DataFrame) -> DataFrame:
 
 def casualty_codes(lookup: DataFrame) -> DataFrame:
     """One row per year and code that means a counted kind of casualty, with a boolean column per kind."""
-    counted = lookup.filter((F.col("code_type") == CASUALTY_CODE_TYPE) & F.col("code_name").isin(*CASUALTY_KINDS.values()))
+    counted = lookup.filter(
+        (F.col("code_type") == CASUALTY_CODE_TYPE) & F.col("code_name").isin(*CASUALTY_KINDS.values())
+    )
     return counted.groupBy("data_year", F.col("lucodes_identifier").alias("cit_identifier")).agg(
         *(F.expr(f"bool_or(code_name = {name!r}) AS is_{kind}") for kind, name in CASUALTY_KINDS.items())
     )
@@ -96,7 +109,9 @@ def era_c_casualty_figures(casualties: DataFrame, lookup: DataFrame) -> DataFram
 
 def era_c_figures(structures: DataFrame, casualties: DataFrame, lookup: DataFrame) -> DataFrame:
     """Structure and casualty figures side by side, for every report id that has either."""
-    return side_by_side([era_c_structure_figures(structures).drop("row_id"), era_c_casualty_figures(casualties, lookup)], [REPORT_ID])
+    return side_by_side(
+        [era_c_structure_figures(structures).drop("row_id"), era_c_casualty_figures(casualties, lookup)], [REPORT_ID]
+    )
 
 
 def reports_with_figures(reports: DataFrame, figures: DataFrame) -> DataFrame:

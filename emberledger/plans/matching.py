@@ -44,7 +44,9 @@ def merged_fires(records: DataFrame, threshold: float = MATCH_THRESHOLD) -> Data
     chains = links
     for _ in _OLDER_FORMATS[1:]:
         further = links.selectExpr("record AS older", "older AS oldest")
-        chains = chains.join(further, "older", "left").selectExpr("record", "nvl(oldest, older) AS older", "match_probability")
+        chains = chains.join(further, "older", "left").selectExpr(
+            "record", "nvl(oldest, older) AS older", "match_probability"
+        )
 
     best = {name: f"max_by({name}, IF({name} IS NULL, NULL, era))" for name in HISTORICAL_COLUMNS}
     best["ics_id"] = "max_by(ics_id, struct(day IS NOT NULL AND number IS NOT NULL AND name IS NOT NULL, era))"
@@ -80,23 +82,39 @@ def _candidates(records: DataFrame) -> DataFrame:
         "'name ' || name",
         f"'place ' || floor({LATITUDE} * 10) || ' ' || floor({LONGITUDE} * 10)",
     )
-    entries = records.selectExpr("record", "era", "day", "name", "number", f"explode(array_compact(array({', '.join(blocks)}))) AS block")
+    entries = records.selectExpr(
+        "record", "era", "day", "name", "number", f"explode(array_compact(array({', '.join(blocks)}))) AS block"
+    )
     mixed = entries.groupBy("block").agg(F.expr("min(ascii(era)) < max(ascii(era)) AS is_mixed")).filter("is_mixed")
     entries = materialize(salted_join(entries, mixed, ["block"], spread_by="record", how="inner"), "blocks")
     nearest = {
-        f"{side.__name__}_{era}": side(F.expr(f"IF(era = '{era}', record, NULL)")) for era in _OLDER_FORMATS for side in (last_before, first_after)
+        f"{side.__name__}_{era}": side(F.expr(f"IF(era = '{era}', record, NULL)"))
+        for era in _OLDER_FORMATS
+        for side in (last_before, first_after)
     }
     flanked = with_running(entries, ["block"], ["day", "name", "number", "record"], **nearest)
-    return flanked.selectExpr("record", f"explode(array({', '.join(nearest)})) AS older").filter("left(older, 1) < left(record, 1)").distinct()
+    return (
+        flanked.selectExpr("record", f"explode(array({', '.join(nearest)})) AS older")
+        .filter("left(older, 1) < left(record, 1)")
+        .distinct()
+    )
 
 
 def _scored_pairs(records: DataFrame) -> DataFrame:
-    fields = f"struct(ics_id, day, number, name, ics_state AS state, {AREA} AS area, {LATITUDE} AS lat, {LONGITUDE} AS lon)"
+    fields = (
+        f"struct(ics_id, day, number, name, ics_state AS state, {AREA} AS area, {LATITUDE} AS lat, {LONGITUDE} AS lon)"
+    )
     newer = _candidates(records).join(records.selectExpr("record", f"{fields} AS a"), "record")
-    pairs = newer.join(records.selectExpr("record AS older", f"{fields} AS b"), "older").withColumn("same_id", F.expr("a.ics_id = b.ics_id"))
-    plausible = pairs.filter(f"same_id OR abs(a.day - b.day) <= {MAX_DAYS_APART} OR (a.number = b.number AND a.name = b.name)")
+    pairs = newer.join(records.selectExpr("record AS older", f"{fields} AS b"), "older").withColumn(
+        "same_id", F.expr("a.ics_id = b.ics_id")
+    )
+    plausible = pairs.filter(
+        f"same_id OR abs(a.day - b.day) <= {MAX_DAYS_APART} OR (a.number = b.number AND a.name = b.name)"
+    )
     comparisons = _comparisons()
-    return with_match_probability(materialize(with_levels(plausible, comparisons).drop("a", "b"), "pairs"), comparisons, certain="same_id")
+    return with_match_probability(
+        materialize(with_levels(plausible, comparisons).drop("a", "b"), "pairs"), comparisons, certain="same_id"
+    )
 
 
 def _comparisons() -> dict[str, Comparison]:
@@ -110,7 +128,9 @@ def _comparisons() -> dict[str, Comparison]:
         "name_level": Comparison(banded(edits, 0, 0.5), (0.8, 0.15, 0.05), (0.05, 0.05, 0.9)),
         "day_level": Comparison(banded(F.expr("abs(a.day - b.day)"), 0, 2), (0.8, 0.15, 0.05), (0.2, 0.4, 0.4)),
         "place_level": Comparison(banded(kilometres, 2, 20), (0.8, 0.15, 0.05), (0.2, 0.5, 0.3)),
-        "area_level": Comparison(banded(F.expr("abs(ln(a.area) - ln(b.area))"), 0.2, 1.5), (0.6, 0.3, 0.1), (0.1, 0.3, 0.6)),
+        "area_level": Comparison(
+            banded(F.expr("abs(ln(a.area) - ln(b.area))"), 0.2, 1.5), (0.6, 0.3, 0.1), (0.1, 0.3, 0.6)
+        ),
         "state_level": Comparison(F.expr("int(a.state != b.state)"), (0.95, 0.05), (0.7, 0.3)),
     }
 
@@ -118,11 +138,19 @@ def _comparisons() -> dict[str, Comparison]:
 def _best_links(pairs: DataFrame, threshold: float) -> DataFrame:
     """At most one older and one newer partner per record, so that a fire has at most one row of each format."""
     likeliest = F.desc("match_probability")
-    chosen = first_per_key(pairs.filter(f"match_probability >= {threshold!r}"), ["record"], [F.expr("left(older, 1)").desc(), likeliest, "older"])
-    return first_per_key(chosen, ["older"], [F.expr("left(record, 1)"), likeliest, "record"]).select("record", "older", "match_probability")
+    chosen = first_per_key(
+        pairs.filter(f"match_probability >= {threshold!r}"),
+        ["record"],
+        [F.expr("left(older, 1)").desc(), likeliest, "older"],
+    )
+    return first_per_key(chosen, ["older"], [F.expr("left(record, 1)"), likeliest, "record"]).select(
+        "record", "older", "match_probability"
+    )
 
 
 def match_incidents_across_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which rows of the eras and the feed describe one fire, and merge each set into one best record."""
-    archived = historical_incidents(read_archive(spark, data_dir), DEFAULT_AS_OF, Corrections(chronological=True, key_by_id=True))
+    archived = historical_incidents(
+        read_archive(spark, data_dir), DEFAULT_AS_OF, Corrections(chronological=True, key_by_id=True)
+    )
     return merged_fires(stack([archived, corrected_current_incidents(spark, data_dir).withColumn("era", F.lit(FEED))]))

@@ -57,7 +57,10 @@ def loss_forecasts(reports: DataFrame, structures: DataFrame) -> DataFrame:
     incidents = (
         salted_join(timed_reports(reports), lines, [REPORT_ID], spread_by="row_id")
         .groupBy(INCIDENT)
-        .agg(F.min(F.struct(*TIME_ORDER, *known_at_first)).alias("first"), F.expr("bool_or(has_loss IS TRUE) AS had_loss"))
+        .agg(
+            F.min(F.struct(*TIME_ORDER, *known_at_first)).alias("first"),
+            F.expr("bool_or(has_loss IS TRUE) AS had_loss"),
+        )
         .select("*", "first.*")
     )
     features = [
@@ -69,15 +72,21 @@ def loss_forecasts(reports: DataFrame, structures: DataFrame) -> DataFrame:
     ]
     role = F.expr(f"IF(data_year < {FIRST_FORECAST_YEAR}, 'train', 'test') AS role")
     examples = materialize(incidents.select(INCIDENT, role, "had_loss", _features(features)), "examples")
-    return _with_prediction(examples, F.col("had_loss"), "binomial").selectExpr(INCIDENT, "role", "had_loss", "prediction AS loss_probability")
+    return _with_prediction(examples, F.col("had_loss"), "binomial").selectExpr(
+        INCIDENT, "role", "had_loss", "prediction AS loss_probability"
+    )
 
 
 def inferred_states(reports: DataFrame, fips: DataFrame) -> DataFrame:
     """Predict each located incident's state from the states of the incidents around its final point of origin."""
     latitude, longitude = F.col("poo_latitude"), western("poo_longitude")
-    located = with_state(final_reports(reports).filter(is_located(latitude, longitude) & is_on_globe(latitude, longitude)), fips)
+    located = with_state(
+        final_reports(reports).filter(is_located(latitude, longitude) & is_on_globe(latitude, longitude)), fips
+    )
     points = materialize(
-        located.select(INCIDENT, _role("state", "data_year"), "state", latitude, longitude).toDF(INCIDENT, "role", "known_state", "latitude", "longitude"),
+        located.select(INCIDENT, _role("state", "data_year"), "state", latitude, longitude).toDF(
+            INCIDENT, "role", "known_state", "latitude", "longitude"
+        ),
         "points",
     )
     voted = with_voted_label(points, points.filter("role = 'train'"), label="known_state", prediction="predicted_state")
@@ -88,11 +97,16 @@ def inferred_complex_flags(incidents: DataFrame) -> DataFrame:
     """Predict whether an incident is a complex from its size and the most common words in training names."""
     words = F.array_distinct(F.regexp_extract_all(normalized(F.nvl("ics_name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0))
     role = _role("ics_complex", f"year({IGNITION_DATE})")
-    examples = materialize(incidents.select("ics_id", role, "ics_complex", words.alias("words"), _features(_log_features(AREA))), "examples")
+    examples = materialize(
+        incidents.select("ics_id", role, "ics_complex", words.alias("words"), _features(_log_features(AREA))),
+        "examples",
+    )
     counts = examples.filter("role = 'train'").select(F.explode("words").alias("word")).groupBy("word").count()
     vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(NAME_VOCABULARY_SIZE)]
     has_word = F.array(*(F.array_contains("words", word) for word in vocabulary)).cast("array<double>")
-    predicted = _with_prediction(examples.withColumn("features", F.concat("features", has_word)), F.col("ics_complex"), "binomial")
+    predicted = _with_prediction(
+        examples.withColumn("features", F.concat("features", has_word)), F.col("ics_complex"), "binomial"
+    )
     return predicted.selectExpr("ics_id", "role", "ics_complex", "prediction AS complex_probability")
 
 
@@ -101,7 +115,9 @@ def ignition_regions(incidents: DataFrame, n_regions: int = N_REGIONS) -> DataFr
 
 
 def _role(label: str, year: str) -> Column:
-    return F.expr(f"CASE WHEN {label} IS NULL THEN 'impute' WHEN {year} % {HOLD_OUT_EVERY_YEARS} = 0 THEN 'test' ELSE 'train' END AS role")
+    return F.expr(
+        f"CASE WHEN {label} IS NULL THEN 'impute' WHEN {year} % {HOLD_OUT_EVERY_YEARS} = 0 THEN 'test' ELSE 'train' END AS role"
+    )
 
 
 def _log_features(measure: str) -> list[str]:
@@ -121,7 +137,9 @@ def _with_prediction(examples: DataFrame, label: Column, family: str) -> DataFra
     if lowest == highest:
         return rows.withColumn("prediction", F.lit(lowest).cast("double"))
     model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(train)
-    return model.transform(rows).withColumn("prediction", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest)))
+    return model.transform(rows).withColumn(
+        "prediction", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    )
 
 
 def impute_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +159,9 @@ def infer_missing_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_complex_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate which incidents are complexes where the flag is missing, as in all of era A."""
-    return inferred_complex_flags(corrected_incidents(spark, data_dir, "ics_id", IGNITION_DATE, "ics_name", AREA, "ics_complex"))
+    return inferred_complex_flags(
+        corrected_incidents(spark, data_dir, "ics_id", IGNITION_DATE, "ics_name", AREA, "ics_complex")
+    )
 
 
 def fire_regions(spark: SparkSession, data_dir: str) -> DataFrame:

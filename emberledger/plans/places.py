@@ -34,7 +34,9 @@ def county_list(fips: DataFrame) -> DataFrame:
 
 def with_state(reports: DataFrame, fips: DataFrame) -> DataFrame:
     """Add ``state_code`` and ``state`` to era C reports. ``06``, ``6`` and ``6.0`` are the same code."""
-    return reports.withColumn("state_code", parse_whole(F.col("poo_state_code"))).join(state_list(fips), "state_code", "left")
+    return reports.withColumn("state_code", parse_whole(F.col("poo_state_code"))).join(
+        state_list(fips), "state_code", "left"
+    )
 
 
 def with_places(reports: DataFrame, fips: DataFrame) -> DataFrame:
@@ -59,13 +61,24 @@ def nearest_counties(reports: DataFrame, fips: DataFrame, max_edits: int = MAX_C
 
     def match(candidate: Column) -> Column:
         edits = F.levenshtein("bare_text", candidate.bare, max_edits)
-        found = F.struct(edits.alias("edit_distance"), *(candidate[name].alias(name) for name in ("state_code", "county_code", "county")))
+        found = F.struct(
+            edits.alias("edit_distance"),
+            *(candidate[name].alias(name) for name in ("state_code", "county_code", "county")),
+        )
         return F.when(edits >= 0, found)
 
     return (
         spellings.join(counties, "state", "left")
         .withColumn("best", F.array_min(F.transform("counties", match)))
-        .select("state", "county_text", "n_reports", "best.state_code", "best.county_code", "best.county", "best.edit_distance")
+        .select(
+            "state",
+            "county_text",
+            "n_reports",
+            "best.state_code",
+            "best.county_code",
+            "best.county",
+            "best.edit_distance",
+        )
     )
 
 

@@ -13,11 +13,12 @@ from emberledger.functions.numbers import finite, positive
 from emberledger.operators.ordered import sum_so_far, with_running
 from emberledger.operators.quantiles import quantile, value_counts, with_ranks
 from emberledger.operators.sets import stack
-from emberledger.plans.current import current_incidents
+from emberledger.plans.current import current_incidents, read_current, refresh_current
 from emberledger.plans.formats import DEFAULT_AS_OF
-from emberledger.plans.historical import historical_incidents
+from emberledger.plans.historical import build_historical, historical_incidents, read_historical
 from emberledger.schemas import HISTORICAL_COLUMNS, IGNITION_DATE, MEASURES
-from emberledger.scratch import materialize
+from emberledger.scratch import materialize, scratch_path
+from emberledger.session import concurrently
 from emberledger.sources.snapshots import read_snapshots
 from emberledger.sources.tables import read_archive
 
@@ -35,11 +36,18 @@ _IS_HIGH = f"ln(value) > high_fence + {FENCE_TOLERANCE}"
 
 def combined(historical: DataFrame, current: DataFrame) -> DataFrame:
     """Both tables' rows with their ``source``. The columns that the current table lacks are null in its rows."""
-    return stack([historical.withColumn("source", F.lit("historical")), current.withColumn("source", F.lit("current"))]).selectExpr(
+    return stack(
+        [historical.withColumn("source", F.lit("historical")), current.withColumn("source", F.lit("current"))]
+    ).selectExpr(
         "source", *HISTORICAL_COLUMNS
     )
 
 
+def read_incident_rows(spark: SparkSession, historical: str, current: str) -> DataFrame:
+    """The rows of the historical and current tables published at these paths."""
+    return combined(read_historical(spark, historical), read_current(spark, current))
+
+
 def measurements(incidents: DataFrame) -> DataFrame:
     """One row per dated incident and measure: ``source``, ``ics_id``, ``year``, ``measure`` and ``value``."""
     dated = incidents.filter(f"{IGNITION_DATE} IS NOT NULL").withColumn("year", F.year(IGNITION_DATE))
@@ -58,7 +66,9 @@ def ranked(counts: DataFrame) -> DataFrame:
 def log_quartiles(ranks: DataFrame) -> DataFrame:
     """The quartiles of the logarithms and the fences beyond which a logarithm is an outlier."""
     shares = {"log_q1": 0.25, "log_median": 0.5, "log_q3": 0.75}
-    quartiles = ranks.groupBy(*GROUP).agg(*(quantile(share, of="ln(value)").alias(name) for name, share in shares.items()))
+    quartiles = ranks.groupBy(*GROUP).agg(
+        *(quantile(share, of="ln(value)").alias(name) for name, share in shares.items())
+    )
     whisker = f"{WHISKER_RANGES}D * (log_q3 - log_q1)"
     return quartiles.selectExpr("*", f"log_q1 - {whisker} AS low_fence", f"log_q3 + {whisker} AS high_fence")
 
@@ -86,7 +96,11 @@ def outliers(incidents: DataFrame) -> DataFrame:
     return (
         values.join(F.broadcast(fences), GROUP)
         .filter(f"{_IS_LOW} OR {_IS_HIGH}")
-        .selectExpr(*values.columns, f"IF({_IS_LOW}, 'low', 'high') AS side", f"exp(IF({_IS_LOW}, low_fence, high_fence)) AS fence")
+        .selectExpr(
+            *values.columns,
+            f"IF({_IS_LOW}, 'low', 'high') AS side",
+            f"exp(IF({_IS_LOW}, low_fence, high_fence)) AS fence",
+        )
     )
 
 
@@ -112,14 +126,24 @@ def trimmed_ranges(incidents: DataFrame) -> DataFrame:
         fenced = remaining.join(F.broadcast(log_quartiles(remaining)), GROUP)
         state = materialize(fenced.groupBy(*GROUP).agg(*map(F.expr, outcome)), "state")
         settled = state.filter("n_kept = n_before")
-        finished.append(settled.selectExpr(*GROUP, "n_start AS n", "n_kept", f"{len(finished)} AS n_rounds", "lowest", "highest"))
+        finished.append(
+            settled.selectExpr(*GROUP, "n_start AS n", "n_kept", f"{len(finished)} AS n_rounds", "lowest", "highest")
+        )
         shrunk = state.filter("n_kept < n_before")
         if shrunk.isEmpty():
             return stack(finished)
         remaining = (
             ranks.join(F.broadcast(shrunk), GROUP)
             .filter("value BETWEEN lowest AND highest")
-            .selectExpr(*GROUP, "value", "n_equal", "n_below - n_dropped_low AS n_below", "n_kept AS n", "n_start", "n_dropped_low")
+            .selectExpr(
+                *GROUP,
+                "value",
+                "n_equal",
+                "n_below - n_dropped_low AS n_below",
+                "n_kept AS n",
+                "n_start",
+                "n_dropped_low",
+            )
         )
 
 
@@ -128,9 +152,19 @@ def yearly_shifts(incidents: DataFrame) -> DataFrame:
     counts = distribution(measurements(incidents)).filter("value IS NOT NULL")
     both_roles = "inline(array(struct(year, n_equal AS now, 0L AS before), struct(year + 1 AS year, 0L AS now, n_equal AS before)))"
     paired = counts.selectExpr("measure", "value", both_roles)
-    sizes = paired.groupBy(*GROUP).agg(F.sum("now").alias("n"), F.sum("before").alias("n_previous")).filter("n > 0 AND n_previous > 0")
+    sizes = (
+        paired.groupBy(*GROUP)
+        .agg(F.sum("now").alias("n"), F.sum("before").alias("n_previous"))
+        .filter("n > 0 AND n_previous > 0")
+    )
     steps = paired.groupBy(*GROUP, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-    cumulative = with_running(steps, GROUP, ["value"], up_to_now=sum_so_far(F.col("now")), up_to_before=sum_so_far(F.col("before")))
+    cumulative = with_running(
+        materialize(steps, "steps"),
+        GROUP,
+        ["value"],
+        up_to_now=sum_so_far(F.col("now")),
+        up_to_before=sum_so_far(F.col("before")),
+    )
     return (
         cumulative.join(F.broadcast(sizes), GROUP)
         .groupBy(*sizes.columns)
@@ -160,8 +194,10 @@ def all_incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give yearly box plot statistics of the ten measures."""
-    return box_plots(all_incident_rows(spark, data_dir))
+    """Publish the historical and current tables and give yearly box plot statistics of their ten measures."""
+    targets = {build_historical: scratch_path(spark, "historical"), refresh_current: scratch_path(spark, "current")}
+    concurrently(spark, lambda job: job(spark, data_dir, targets[job]), targets)
+    return box_plots(read_incident_rows(spark, *targets.values()))
 
 
 def yearly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

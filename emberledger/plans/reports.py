@@ -52,7 +52,9 @@ def logged(tables: ReportTables) -> DataFrame:
 def lineage(era: Era, reports: DataFrame, as_of: datetime.date) -> DataFrame:
     """Each report with the winner of its group, and what became of it in the historical build."""
     rows = described(era, reports)
-    groups = rows.groupBy("group_key").agg(F.count("*").alias("group_size"), F.max_by("row_id", F.struct(*era.recency())).alias("winner_row_id"))
+    groups = rows.groupBy("group_key").agg(
+        F.count("*").alias("group_size"), F.max_by("row_id", F.struct(*era.recency())).alias("winner_row_id")
+    )
     outcome = f"""CASE WHEN row_id != winner_row_id THEN 'superseded' WHEN {IGNITION_DATE} IS NULL THEN 'no_date'
         WHEN {IGNITION_DATE} >= DATE '{era.cutoff(as_of)}' THEN 'past_cutoff' ELSE 'kept' END AS outcome"""
     return salted_join(rows, groups, ["group_key"], spread_by="row_id").selectExpr(
@@ -64,7 +66,9 @@ def misordered_groups(era: Era, reports: DataFrame) -> DataFrame:
     """The groups whose winner by text isn't their latest report by time."""
     rows = described(era, reports)
     report = F.struct("reported_at", "row_id", F.col(AREA).alias("area"))
-    picks = rows.groupBy("group_key").agg(F.max_by(report, F.struct(*era.recency())).alias("winner"), F.max(report).alias("latest"))
+    picks = rows.groupBy("group_key").agg(
+        F.max_by(report, F.struct(*era.recency())).alias("winner"), F.max(report).alias("latest")
+    )
     return picks.filter("latest.reported_at IS NOT NULL AND NOT winner.reported_at <=> latest.reported_at").selectExpr(
         f"{era.letter!r} AS era",
         "winner.row_id AS winner_row_id",
@@ -83,14 +87,25 @@ def copies(era: Era, reports: DataFrame) -> DataFrame:
     Remarks are most of a report's bytes, so their SHA-256 digest is shuffled in their place.
     """
     fields = (F.unhex(F.sha2(name, 256)) if name == "remarks" else name for name in era.table.exported)
-    summary = ("min(row_id) AS row_id", "count(*) AS n_copies", "min(data_year) AS first_year", "max(data_year) AS last_year")
-    return reports.groupBy(*fields).agg(*map(F.expr, summary)).selectExpr(f"{era.letter!r} AS era", "row_id", "n_copies", "first_year", "last_year")
+    summary = (
+        "min(row_id) AS row_id",
+        "count(*) AS n_copies",
+        "min(data_year) AS first_year",
+        "max(data_year) AS last_year",
+    )
+    return (
+        reports.groupBy(*fields)
+        .agg(*map(F.expr, summary))
+        .selectExpr(f"{era.letter!r} AS era", "row_id", "n_copies", "first_year", "last_year")
+    )
 
 
 def shared_numbers(reports: DataFrame) -> DataFrame:
     """The zero-stripped era C numbers that several incidents use, and the incident that the build keeps."""
     last = F.max(F.struct(*ERA_C.recency(), "inc_identifier")).alias("last")
-    incidents = reports.groupBy(without_leading_zeros("incident_number").alias("incident_number"), "inc_identifier").agg(
+    incidents = reports.groupBy(
+        without_leading_zeros("incident_number").alias("incident_number"), "inc_identifier"
+    ).agg(
         F.count("*").alias("n_reports"), F.collect_set("data_year").alias("years"), last
     )
     years = incidents.selectExpr("*", "posexplode(years) AS (index, data_year)")
@@ -110,17 +125,31 @@ def daily_activity(log: DataFrame) -> DataFrame:
     1 January. The running sum therefore restarts yearly and never sees more than 366 rows.
     """
     day = F.col("reported_at").cast("date")
-    incidents = log.filter("ignition_date IS NOT NULL").groupBy("ics_id").agg(F.min(day).alias("opened"), F.max(day).alias("closed"))
+    incidents = (
+        log.filter("ignition_date IS NOT NULL")
+        .groupBy("ics_id")
+        .agg(F.min(day).alias("opened"), F.max(day).alias("closed"))
+    )
     spans = incidents.filter("opened IS NOT NULL").groupBy("opened", "closed").agg(F.count("*").alias("n"))
 
     def event(when: str, opened: str = "0L", closed: str = "0L", carried: str = "0L") -> str:
         return f"struct({when} AS day, {opened} AS n_opened, {closed} AS n_closed, {carried} AS n_carried)"
 
     new_years = f"transform(slice(sequence(year(opened), year(closed)), 2, year(closed)), y -> {event('make_date(y, 1, 1)', carried='n')})"
-    events = spans.selectExpr(f"inline(array({event('opened', opened='n')}, {event('closed', closed='n')}) || {new_years})")
-    calendar = spans.agg(F.min("opened").alias("first"), F.max("closed").alias("last"), F.sum("n").alias("n")).filter("n > 0")
-    days = calendar.selectExpr("first", "explode(sequence(0, datediff(last, first))) AS offset").selectExpr("date_add(first, offset) AS day")
-    totals = stack([events, days]).groupBy("day").agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("n_opened", "n_closed", "n_carried")))
+    events = spans.selectExpr(
+        f"inline(array({event('opened', opened='n')}, {event('closed', closed='n')}) || {new_years})"
+    )
+    calendar = (
+        spans.agg(F.min("opened").alias("first"), F.max("closed").alias("last"), F.sum("n").alias("n")).filter("n > 0")
+    )
+    days = calendar.selectExpr("first", "explode(sequence(0, datediff(last, first))) AS offset").selectExpr(
+        "date_add(first, offset) AS day"
+    )
+    totals = (
+        stack([events, days])
+        .groupBy("day")
+        .agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("n_opened", "n_closed", "n_carried")))
+    )
     return totals.selectExpr(
         "day",
         "sum(n_carried + n_opened - n_closed) OVER (PARTITION BY year(day) ORDER BY day) + n_closed AS n_active",
@@ -156,9 +185,9 @@ def number_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_reports(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write the era C reports to files in the order that decides which is last, each with its position."""
-    reports = read_table(spark, data_dir, ERA_C_REPORTS).select("row_id", "incident_number", "last_modified_date")
-    numbered = with_positions(reports, ERA_C.recency(), "position").select("row_id", "position", "incident_number", "last_modified_date")
-    return PublishedTable(spark, target or scratch_path(spark, "sorted")).replace(numbered)
+    numbered = with_positions(read_table(spark, data_dir, ERA_C_REPORTS), ERA_C.recency(), "position")
+    stored = PublishedTable(spark, target or scratch_path(spark, "sorted")).replace(numbered)
+    return stored.select("row_id", "position", "incident_number", "last_modified_date")
 
 
 def active_incidents_daily(spark: SparkSession, data_dir: str) -> DataFrame:

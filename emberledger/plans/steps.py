@@ -31,7 +31,11 @@ def converted_rows(spark: SparkSession, data_dir: str, first_year: int = 0, last
 def converted_casualty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the converted casualty lines, each with the file, record and year that decide its code list."""
     table = schemas.ERA_C_CASUALTIES
-    return ingest.converted_exports(spark, data_dir).read_input(table).select("file_path", "record_no", "data_year", *table.expected)
+    return (
+        ingest.converted_exports(spark, data_dir)
+        .read_input(table)
+        .select("file_path", "record_no", "data_year", *table.expected)
+    )
 
 
 def typed_era_b_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,13 +77,19 @@ def harmonized_era_a_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring every era A report to the harmonized columns that its own row fills."""
     names = ("ics_id", IGNITION_DATE, "ics_name", AREA, LATITUDE, LONGITUDE, "ics_state")
     rows = ERA_A.measured(ERA_A.identified(read_table(spark, data_dir, ERA_A.table)))
-    return project(rows, {"row_id": "bigint"} | {name: INCIDENT_COLUMNS[name] for name in names}, {"ics_state": "un_ustate"})
+    return project(
+        rows, {"row_id": "bigint"} | {name: INCIDENT_COLUMNS[name] for name in names}, {"ics_state": "un_ustate"}
+    )
 
 
 def casualty_codes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each year's codes for deaths, injuries and evacuations with the number of lines that use them."""
     kinds = [f"is_{kind}" for kind in losses.CASUALTY_KINDS]
-    return decoded_casualties(spark, data_dir).groupBy("data_year", "cit_identifier", *kinds).agg(F.count("*").alias("n_lines"))
+    return (
+        decoded_casualties(spark, data_dir)
+        .groupBy("data_year", "cit_identifier", *kinds)
+        .agg(F.count("*").alias("n_lines"))
+    )
 
 
 def decoded_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +119,9 @@ def final_era_c_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_era_c_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the whole last report of each era C incident number, before any date is checked."""
-    return ERA_C.last_reports(read_table(spark, data_dir, ERA_C.table)).select("row_id", "data_year", *ERA_C.table.expected)
+    return ERA_C.last_reports(read_table(spark, data_dir, ERA_C.table)).select(
+        "row_id", "data_year", *ERA_C.table.expected
+    )
 
 
 def unit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,17 +143,23 @@ def yearly_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_era_b_reports_with_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each last era B report the structure figures of that report alone."""
     rows, structures = read_tables(spark, data_dir, schemas.ERA_B_REPORTS, schemas.ERA_B_STRUCTURES)
-    return losses.with_era_b_structures(ERA_B.last_reports(rows), structures).select(*_IDENTITY, "destroyed", "threatened")
+    return losses.with_era_b_structures(ERA_B.last_reports(rows), structures).select(
+        *_IDENTITY, "destroyed", "threatened"
+    )
 
 
 def figures_by_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put structure and casualty figures side by side for every era C report id that has either."""
-    return losses.era_c_figures(*read_tables(spark, data_dir, schemas.ERA_C_STRUCTURES, schemas.ERA_C_CASUALTIES, schemas.LOOKUP_CODES))
+    return losses.era_c_figures(
+        *read_tables(spark, data_dir, schemas.ERA_C_STRUCTURES, schemas.ERA_C_CASUALTIES, schemas.LOOKUP_CODES)
+    )
 
 
 def report_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the state of every era C report."""
-    return places.with_state(*read_tables(spark, data_dir, schemas.ERA_C_REPORTS, schemas.FIPS_CODES)).select("row_id", "state_code", "state")
+    return places.with_state(*read_tables(spark, data_dir, schemas.ERA_C_REPORTS, schemas.FIPS_CODES)).select(
+        "row_id", "state_code", "state"
+    )
 
 
 def last_reports_with_outside_id(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,7 +185,9 @@ def era_b_structure_maxima(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def era_a_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce era A's casualty rows to each report's maxima and its first county."""
-    return losses.era_a_casualty_figures(read_table(spark, data_dir, schemas.ERA_B_REPORTS, schemas.ERA_A_CASUALTY_COLUMNS))
+    return losses.era_a_casualty_figures(
+        read_table(spark, data_dir, schemas.ERA_B_REPORTS, schemas.ERA_A_CASUALTY_COLUMNS)
+    )
 
 
 def civilian_casualties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,4 +211,7 @@ def unshared_outside_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _previous_and_fresh(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return [current.current_incidents(part) for part in current.split_at(read_snapshots(spark, data_dir), current.DEFAULT_BATCH_START)]
+    return [
+        current.current_incidents(part)
+        for part in current.split_at(read_snapshots(spark, data_dir), current.DEFAULT_BATCH_START)
+    ]

@@ -4,9 +4,22 @@ from emberledger.functions import values_sql as sql
 from emberledger.plans.crosswalk_sql import BUILD_ID_CROSSWALK_SQL
 from emberledger.plans.current_sql import FRESH_TABLE_SQL, PREVIOUS_TABLE_SQL
 from emberledger.plans.feed_sql import OFFERS_SQL
-from emberledger.plans.formats_sql import BY_TEXT, ERA_A_REPORTS_SQL, ERA_A_ROWS, ERA_B_REPORTS_SQL, ERA_B_ROWS, ERA_C_REPORTS_SQL, ERA_C_ROWS
+from emberledger.plans.formats_sql import (
+    BY_TEXT,
+    ERA_A_REPORTS_SQL,
+    ERA_A_ROWS,
+    ERA_B_REPORTS_SQL,
+    ERA_B_ROWS,
+    ERA_C_REPORTS_SQL,
+    ERA_C_ROWS,
+)
 from emberledger.plans.ingest_sql import EXPORT_RECORDS_SQL, VALIDATE_EXPORT_COLUMNS_SQL, table_records_sql
-from emberledger.plans.losses_sql import CASUALTY_TOTALS_SQL, ERA_B_STRUCTURE_FIGURES_SQL, STRUCTURE_LINES, WORST_STRUCTURE_ROWS_SQL
+from emberledger.plans.losses_sql import (
+    CASUALTY_TOTALS_SQL,
+    ERA_B_STRUCTURE_FIGURES_SQL,
+    STRUCTURE_LINES,
+    WORST_STRUCTURE_ROWS_SQL,
+)
 from emberledger.plans.places_sql import REPORT_PLACES_SQL
 from emberledger.plans.quality_sql import MEASUREMENTS_SQL
 from emberledger.schemas import ERA_B_REPORTS, ERA_C_CASUALTIES, ERA_C_REPORTS
@@ -59,7 +72,9 @@ COUNTED_STRUCTURES_SQL = f"SELECT * FROM {STRUCTURE_LINES} WHERE qty_destroyed I
 REGISTERED_INCIDENTS_SQL = "SELECT * FROM era_c_incidents WHERE irwin_identifier <> ''"
 FINAL_ERA_A_REPORTS_SQL = f"SELECT {_IDENTITY} FROM {_last(ERA_A_REPORTS_SQL)} WHERE ignited < cutoff"
 FINAL_ERA_C_REPORTS_SQL = f"SELECT {_IDENTITY} FROM {_last(ERA_C_REPORTS_SQL)} WHERE ignited < cutoff"
-LAST_ERA_C_REPORTS_SQL = f"SELECT row_id, data_year, {', '.join(ERA_C_REPORTS.expected)} FROM {_last(ERA_C_REPORTS_SQL)}"
+LAST_ERA_C_REPORTS_SQL = (
+    f"SELECT row_id, data_year, {', '.join(ERA_C_REPORTS.expected)} FROM {_last(ERA_C_REPORTS_SQL)}"
+)
 UNIT_VIOLATIONS_SQL = f"SELECT snapshot_id, record_no, ics_id FROM ({OFFERS_SQL}) WHERE wrong_unit"
 
 YEARLY_QUARTILES_SQL = f"""

@@ -40,11 +40,17 @@ def state_totals(incidents: DataFrame) -> DataFrame:
 def county_panel(incidents: DataFrame, fips: DataFrame, years: range = CIVILIAN_YEARS) -> DataFrame:
     """Totals for every county and year: 0 where nothing burned, null where fires left a figure unreported."""
     cells = fips.withColumn("year", F.explode(F.lit(list(years))))
-    totals = incidents.groupBy(F.col("ics_state").alias("state"), F.col("ics_county").alias("county"), F.year(IGNITION_DATE).alias("year")).agg(
+    totals = incidents.groupBy(
+        F.col("ics_state").alias("state"), F.col("ics_county").alias("county"), F.year(IGNITION_DATE).alias("year")
+    ).agg(
         F.count("*").alias("n"), *(F.sum(source).alias(name) for name, source in _COUNTY_TOTALS.items())
     )
     return cells.join(totals, ["state", "county", "year"], "left").selectExpr(
-        "state_code", "county_code", "year", "nvl(n, 0) AS n_incidents", *(f"IF(n IS NULL, 0D, {name}) AS {name}" for name in _COUNTY_TOTALS)
+        "state_code",
+        "county_code",
+        "year",
+        "nvl(n, 0) AS n_incidents",
+        *(f"IF(n IS NULL, 0D, {name}) AS {name}" for name in _COUNTY_TOTALS),
     )
 
 
@@ -52,15 +58,23 @@ def yearly_leaders(incidents: DataFrame, limit: int = 10) -> DataFrame:
     """Each year's ``limit`` highest incidents by each of four measures, with their share of the year's total."""
     group = ["year", "measure"]
     wide = incidents.withColumn("year", F.year(IGNITION_DATE))
-    values = materialize(wide, "incidents").unpivot(["year", "ics_id", "ics_name", "ics_state"], list(_RANKED_MEASURES), "measure", "value").filter("value > 0")
+    values = (
+        materialize(wide, "incidents")
+        .unpivot(["year", "ics_id", "ics_name", "ics_state"], list(_RANKED_MEASURES), "measure", "value")
+        .filter("value > 0")
+    )
     leaders = top_per_key(values, group, [F.desc("value"), "ics_id"], limit, rank="rank")
     totals = values.groupBy(*group).agg(F.sum("value").alias("total"))
-    return leaders.join(totals, group).selectExpr(*group, "rank", "ics_id", "ics_name", "ics_state", "value", "value / total AS share")
+    return leaders.join(totals, group).selectExpr(
+        *group, "rank", "ics_id", "ics_name", "ics_state", "value", "value / total AS share"
+    )
 
 
 def state_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total the incidents, burned area, losses and cost by state and year, with subtotals."""
-    return state_totals(corrected_incidents(spark, data_dir, "ics_state", IGNITION_DATE, "ics_complex", *_STATE_TOTALS.values()))
+    return state_totals(
+        corrected_incidents(spark, data_dir, "ics_state", IGNITION_DATE, "ics_complex", *_STATE_TOTALS.values())
+    )
 
 
 def county_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,4 +85,6 @@ def county_year_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each year's ten largest, most destructive, deadliest and costliest incidents."""
-    return yearly_leaders(corrected_incidents(spark, data_dir, "ics_id", "ics_name", "ics_state", IGNITION_DATE, *_RANKED_MEASURES))
+    return yearly_leaders(
+        corrected_incidents(spark, data_dir, "ics_id", "ics_name", "ics_state", IGNITION_DATE, *_RANKED_MEASURES)
+    )

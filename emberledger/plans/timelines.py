@@ -51,7 +51,9 @@ def summaries(reports: DataFrame) -> DataFrame:
             F.count("*").alias("n_reports"),
             F.expr("min(struct(reported_at, row_id)) AS first"),
             F.expr("max(struct(reported_at, row_id, curr_incident_area AS acres)) AS final"),
-            F.expr("max(IF(curr_incident_area IS NULL, NULL, struct(curr_incident_area AS acres, -second, reported_at))) AS peak"),
+            F.expr(
+                "max(IF(curr_incident_area IS NULL, NULL, struct(curr_incident_area AS acres, -second, reported_at))) AS peak"
+            ),
             F.expr("sort_array(collect_set(second)) AS seconds"),
         )
     )
@@ -80,17 +82,27 @@ def gaps_filled(reports: DataFrame) -> DataFrame:
     own = {
         "acres": positive(F.col("curr_incident_area")),
         "cost": positive(F.col("projected_final_im_cost")),
-        "point": F.when(is_located(latitude, longitude), F.struct(latitude.alias("latitude"), western(longitude).alias("longitude"))),
+        "point": F.when(
+            is_located(latitude, longitude), F.struct(latitude.alias("latitude"), western(longitude).alias("longitude"))
+        ),
     }
-    rows = materialize(timed_reports(reports).select(INCIDENT, *TIME_ORDER, *(value.alias(f"own_{name}") for name, value in own.items())))
+    rows = materialize(
+        timed_reports(reports).select(
+            INCIDENT, *TIME_ORDER, *(value.alias(f"own_{name}") for name, value in own.items())
+        )
+    )
     filled = with_running(rows, [INCIDENT], TIME_ORDER, **{name: last_so_far(F.col(f"own_{name}")) for name in own})
     n_filled = " + ".join(f"int(own_{name} IS NULL AND {name} IS NOT NULL)" for name in own)
-    return filled.selectExpr("row_id", INCIDENT, "acres", "cost", "point.latitude", "point.longitude", f"{n_filled} AS n_filled")
+    return filled.selectExpr(
+        "row_id", INCIDENT, "acres", "cost", "point.latitude", "point.longitude", f"{n_filled} AS n_filled"
+    )
 
 
 def daily_growth(reports: DataFrame) -> DataFrame:
     """Each incident's size at the end of every day on which it reported one, and how fast that changed."""
-    sized = timed_reports(reports).filter("curr_incident_area > 0").withColumn("report_day", F.expr("date(reported_at)"))
+    sized = (
+        timed_reports(reports).filter("curr_incident_area > 0").withColumn("report_day", F.expr("date(reported_at)"))
+    )
     days = last_per_key(sized, [INCIDENT, "report_day"], TIME_ORDER).selectExpr(
         INCIDENT, "report_day", "unix_date(report_day) AS day", "curr_incident_area AS acres"
     )
@@ -134,7 +146,9 @@ def falling_totals(reports: DataFrame, casualty_figures: DataFrame) -> DataFrame
         .unpivot([INCIDENT, *TIME_ORDER], kinds, "kind", "total")
         .filter("total IS NOT NULL")
     )
-    compared = with_running(materialize(totals), [INCIDENT, "kind"], TIME_ORDER, previous=last_before(F.struct("row_id", "total")))
+    compared = with_running(
+        materialize(totals), [INCIDENT, "kind"], TIME_ORDER, previous=last_before(F.struct("row_id", "total"))
+    )
     return compared.filter("total < previous.total").selectExpr(
         "row_id", "kind", INCIDENT, "total", "previous.row_id AS previous_row_id", "previous.total AS previous_total"
     )
@@ -162,5 +176,7 @@ def structure_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def falling_casualty_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the reports whose running casualty total went down."""
-    reports, casualties, lookup = read_tables(spark, data_dir, schemas.ERA_C_REPORTS, schemas.ERA_C_CASUALTIES, schemas.LOOKUP_CODES)
+    reports, casualties, lookup = read_tables(
+        spark, data_dir, schemas.ERA_C_REPORTS, schemas.ERA_C_CASUALTIES, schemas.LOOKUP_CODES
+    )
     return falling_totals(reports, losses.era_c_casualty_figures(casualties, lookup))

@@ -12,12 +12,14 @@ was stopped is simply repeated: it keeps the tables that it had finished and add
 from __future__ import annotations
 
 import hashlib
+import logging
 import re
-from collections import defaultdict
+from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from emberledger.functions.numbers import plain_digits
 from emberledger.operators.columns import project
 from emberledger.operators.sets import stack
 from emberledger.schemas import EXPORTED_TABLES, Table, ddl_of, typed_columns
@@ -28,6 +30,8 @@ from emberledger.sources.exports import Field
 from emberledger.sources.published import KeyedTable, PublishedTable
 from emberledger.sources.tables import Archive
 
+logger = logging.getLogger(__name__)
+
 LOG_COLUMNS = typed_columns(
     """file_path string, data_year int, table_name string, status string, n_rows bigint, n_columns int,
     n_missing bigint, error string, feeds string, usable boolean, missing_columns array<string>,
@@ -35,6 +39,7 @@ LOG_COLUMNS = typed_columns(
 )
 _PROVENANCE = typed_columns("file_path string, record_no bigint, data_year int, feeds string, usable boolean")
 _SPARK_TYPES = {"empty": "string", "boolean": "boolean", "number": "double", "text": "string"}
+_BACK_TO_TEXT = {"boolean": lambda flag: F.upper(flag.cast("string")), "double": plain_digits}
 
 # Schemas are the only thing collected. More distinct columns than this is a wrong input, not an archive.
 MAX_SCHEMA_COLUMNS = 200_000
@@ -72,20 +77,26 @@ class ConvertedArchive:
         profiles = materialize(exports.column_profiles(exports.spread(sound)), "profiles")
         layouts = _layouts(profiles)
         concurrently(self.spark, lambda name: self._store(name, layouts[name], sound, load), layouts)
-        self._log.upsert(_log_entries(blocks, profiles), batch=load)
+
+        outcome = Observation()
+        entries = _log_entries(blocks, profiles).observe(outcome, F.count("error").alias("failed"))
+        self._log.upsert(entries, batch=load)
+        if outcome.get["failed"]:
+            logger.warning("%d files could not be converted; see %s", outcome.get["failed"], self._log.path)
 
     def read(self, table_name: str) -> DataFrame:
         """All stored columns of one exported table. A column inferred differently by two loads is read as text."""
         table = self._table(table_name)
         loads = [table.read_versions([version]) for version in table.versions()] or [table.read()]
-        types = defaultdict(set)
-        for rows in loads:
-            for name, kind in rows.dtypes:
-                types[name.lower()].add(kind)
-        return stack(
-            rows.withColumns({name: rows[index].cast("string") for index, name in enumerate(rows.columns) if len(types[name.lower()]) > 1})
-            for rows in loads
-        )
+        n_types = Counter(name for name, _ in {column for rows in loads for column in rows.dtypes})
+
+        def aligned(rows: DataFrame) -> DataFrame:
+            drifted = [(name, kind) for name, kind in rows.dtypes if n_types[name] > 1 and kind != "string"]
+            return rows.withColumns(
+                {name: _BACK_TO_TEXT[kind](F.col(f"`{name.replace('`', '``')}`")) for name, kind in drifted}
+            )
+
+        return stack(map(aligned, loads))
 
     def read_input(self, table: Table) -> DataFrame:
         """An input table's rows from all usable files that feed it, each with its year, file and record."""
@@ -96,7 +107,10 @@ class ConvertedArchive:
         stored = self._table_names()
 
         def read(table: Table) -> tuple[str, DataFrame]:
-            columns = ("struct(data_year, file_path, record_no) AS row_id" if name == "row_id" else name for name in table.columns)
+            columns = (
+                "struct(data_year, file_path, record_no) AS row_id" if name == "row_id" else name
+                for name in table.columns
+            )
             return table.name, self._feeding(table, stored).selectExpr(*columns)
 
         return Archive(**dict(concurrently(self.spark, read, EXPORTED_TABLES)), fips_codes=fips)
@@ -123,9 +137,10 @@ class ConvertedArchive:
         if interrupted:
             finished = table.read_versions(interrupted, "file_path string").select("file_path").distinct()
             own = own.join(finished, "file_path", "left_anti")
-        if not own.isEmpty():
-            # Rebalancing merges small years into one file each and splits large years among many tasks.
-            table.append(exports.typed_records(own.hint("rebalance", "data_year"), fields, ("feeds", "usable")), load)
+            if own.isEmpty():
+                return
+        # Rebalancing merges small years into one file each and splits large years among many tasks.
+        table.append(exports.typed_records(own.hint("rebalance", "data_year"), fields, ("feeds", "usable")), load)
 
     def _table(self, table_name: str) -> PublishedTable:
         folder = table_name
@@ -137,7 +152,8 @@ class ConvertedArchive:
 
 def _layouts(profiles: DataFrame) -> dict[str, dict[str, Field]]:
     """The stored columns of each exported table: its declared ones, then the others with inferred types."""
-    found = profiles.groupBy("table_name", "column_name").agg(exports.inferred_type()).take(MAX_SCHEMA_COLUMNS + 1)
+    with_rows = profiles.filter("n_rows > 0")
+    found = with_rows.groupBy("table_name", "column_name").agg(exports.inferred_type()).take(MAX_SCHEMA_COLUMNS + 1)
     if len(found) > MAX_SCHEMA_COLUMNS:
         raise ValueError(f"the exports have more than {MAX_SCHEMA_COLUMNS} distinct columns")
     layouts = {name: _declared_layout(name) for name, _, _ in found}

@@ -31,7 +31,10 @@ LINES_PER_BLOCK = 2000
 # Every repetition is possessive, so that Java matches texts of any length without backtracking or recursion.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 _LINE = r'(?:[^"\r\n]++|"[^"]*+")++'
-_LINE_ENDS = r"(?:\r?\n)"
+_LINE_END = r"(?:\r?\n)"
+
+_UNQUOTED_FIELD = """btrim(
+    IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field), ' ' || chr(9))"""
 
 
 class Field(NamedTuple):
@@ -52,8 +55,8 @@ def declared_fields(table: Table) -> dict[str, Field]:
 def with_origin(files: DataFrame) -> DataFrame:
     """Add each file's ``data_year``, ``table_name`` and the input table that it ``feeds``."""
     path = F.col("file_path")
-    named = files.withColumns({"data_year": archive_year(path), "table_name": table_name(path)})
-    return named.withColumn("feeds", fed_table(F.col("table_name"), F.col("data_year")))
+    named = compute_once(compute_once(files, "data_year", archive_year(path)), "table_name", table_name(path))
+    return compute_once(named, "feeds", fed_table(F.col("table_name"), F.col("data_year")))
 
 
 def is_due(after_year: int | None) -> Column:
@@ -71,18 +74,24 @@ def with_header(exports: DataFrame) -> DataFrame:
     text, header = F.col("file_text"), F.col("header")
     unmarked = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
     equally_long_records = F.format_string(
-        rf"\A{_LINE_ENDS}*+(?:(?!\z){_FIELD}(?:,{_FIELD}){{%d}}+(?:{_LINE_ENDS}++|\z))*+\z", F.greatest(F.size(header) - 1, F.lit(0))
+        rf"\A{_LINE_END}*+(?:(?!\z){_FIELD}(?:,{_FIELD}){{%d}}+(?:{_LINE_END}++|\z))*+\z",
+        F.greatest(F.size(header) - 1, F.lit(0)),
     )
     error = (
-        F.when(text.isNull() | text.rlike(rf"\A{_LINE_ENDS}*+\z"), "the file is empty")
+        F.when(text.isNull() | text.rlike(rf"\A{_LINE_END}*+\z"), "the file is empty")
         .when(F.array_contains(header, ""), "the header has an empty name")
         .when(F.size(F.array_distinct(F.transform(header, F.upper))) < F.size(header), "the header repeats a name")
         .when(F.rlike(text, equally_long_records), F.lit(None))
-        .when(text.rlike(rf"\A{_FIELD}(?:(?:,|{_LINE_ENDS}){_FIELD})*+\z"), "a record has more or fewer fields than the header")
+        .when(
+            text.rlike(rf"\A{_FIELD}(?:(?:,|{_LINE_END}){_FIELD})*+\z"),
+            "a record has more or fewer fields than the header",
+        )
         .otherwise("a quote or line break is misplaced")
     )
-    opened = exports.withColumn("file_text", unmarked).withColumn("_names", _raw_values(F.regexp_extract(text, _LINE, 0)))
-    headed = compute_once(opened, "header", F.expr(f"transform(_names, name -> {_unquoted_sql('name')})")).drop("_names")
+    opened = exports.withColumn("file_text", unmarked).withColumn(
+        "_names", _raw_values(F.regexp_extract(text, _LINE, 0))
+    )
+    headed = compute_once(opened, "header", F.expr(f"transform(_names, field -> {_UNQUOTED_FIELD})")).drop("_names")
     return compute_once(headed, "error", error).withColumn("header", F.expr("IF(error IS NULL, header, NULL)"))
 
 
@@ -100,7 +109,9 @@ def with_column_check(exports: DataFrame) -> DataFrame:
     def names(columns) -> str:
         return f"array({', '.join(repr(name.upper()) for name in columns)})"
 
-    expected = F.expr(f"CASE feeds {' '.join(f'WHEN {table.name!r} THEN {names(table.expected)}' for table in EXPORTED_TABLES)} END")
+    expected = F.expr(
+        f"CASE feeds {' '.join(f'WHEN {table.name!r} THEN {names(table.expected)}' for table in EXPORTED_TABLES)} END"
+    )
     required = F.expr(
         f"CASE WHEN feeds = {ERA_B_REPORTS.name!r} AND data_year <= {ERA_A_LAST_YEAR} THEN {names(ERA_A_CASUALTY_COLUMNS)} "
         f"{' '.join(f'WHEN feeds = {table.name!r} THEN {names(table.required)}' for table in EXPORTED_TABLES)} END"
@@ -143,10 +154,9 @@ def typed_records(blocks: DataFrame, fields: Mapping[str, Field], keep: tuple[st
     """
     slots = {name: f"_field_{index}" for index, name in enumerate(fields)}
     places = {slots[name]: F.array_position("header", field.header) for name, field in fields.items()}
-    raw = {slot: F.expr(f"get(_values, int({slot}) - 1)") for slot in slots.values()}
-    cleaned = {slot: F.expr(_value_sql(slot)) for slot in slots.values()}
+    texts = {slot: F.expr(f"get(_values, int({slot}) - 1)") for slot in slots.values()}
     typed = (parse_as(F.col(slots[name]), field.kind).alias(name) for name, field in fields.items())
-    records = _split_records(blocks.withColumns(places)).withColumns(raw).withColumns(cleaned)
+    records = _split_records(blocks.withColumns(places)).withColumns(texts)
     return records.select("file_path", "record_no", "data_year", *keep, *typed)
 
 
@@ -158,14 +168,24 @@ def column_profiles(blocks: DataFrame) -> DataFrame:
     value = F.col("value")
     # A file with only a header gets one line of missing values, so that its columns are listed too.
     padded = blocks.withColumn("lines", F.expr("IF(n_rows = 0, array(repeat(',', size(header) - 1)), lines)"))
-    cells = _split_records(padded).selectExpr("*", "posexplode_outer(_values) AS (_index, _raw)")
+    cells = _split_records(padded).selectExpr("*", "posexplode_outer(_values) AS (_index, value)")
     return (
-        cells.selectExpr("file_path", "data_year", "table_name", "_index + 1 AS column_no", "get(header, _index) AS column_name", f"{_value_sql('_raw')} AS value")
-        .groupBy("file_path", "column_no", "data_year", "table_name", "column_name")
+        cells.selectExpr(
+            "file_path",
+            "data_year",
+            "table_name",
+            "n_rows",
+            "_index + 1 AS column_no",
+            "get(header, _index) AS column_name",
+            "value",
+        )
+        .groupBy("file_path", "column_no", "data_year", "table_name", "column_name", "n_rows")
         .agg(
             F.count(value).alias("n_filled"),
             F.bool_and(value.isin("TRUE", "FALSE")).alias("all_boolean"),
-            F.bool_and(F.when(value.isNotNull(), parse_number(value).isNotNull() & ~value.rlike(r"\A0[0-9]"))).alias("all_number"),
+            F.bool_and(F.when(value.isNotNull(), parse_number(value).isNotNull() & ~value.rlike(r"\A0[0-9]"))).alias(
+                "all_number"
+            ),
         )
     )
 
@@ -179,20 +199,15 @@ def inferred_type() -> Column:
 
 
 def _split_records(blocks: DataFrame) -> DataFrame:
+    """One row per line, with its ``record_no`` and ``_values``. A value that is empty or ``NA`` is null."""
     lines = blocks.selectExpr("*", "posexplode(lines) AS (_line_no, _line)").drop("lines")
     numbered = lines.withColumn("record_no", F.expr(f"block_no * {LINES_PER_BLOCK}L + _line_no + 1"))
-    return numbered.withColumn("_values", _raw_values(F.col("_line")))
+    # A plain split is much faster, and right unless quotes hide a comma, in which case it gives too many pieces.
+    fields = F.when(F.expr("size(_pieces) = size(header)"), F.col("_pieces")).otherwise(_raw_values(F.col("_line")))
+    split = numbered.withColumn("_pieces", F.split("_line", ",")).withColumn("_fields", fields)
+    unquoted = f"transform(_fields, field -> {_UNQUOTED_FIELD})"
+    return split.withColumn("_values", F.expr(f"transform({unquoted}, text -> IF(text IN ('', 'NA'), NULL, text))"))
 
 
 def _raw_values(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-
-
-def _unquoted_sql(raw: str) -> str:
-    inner = f"""replace(substr({raw}, 2, length({raw}) - 2), '""', '"')"""
-    return f"""btrim(IF(startswith({raw}, '"'), {inner}, {raw}), ' ' || chr(9))"""
-
-
-def _value_sql(raw: str) -> str:
-    """A field's text without quotes and padding; null if that leaves nothing or ``NA``."""
-    return f"nullif(nullif({_unquoted_sql(raw)}, ''), 'NA')"

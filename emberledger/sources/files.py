@@ -4,25 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from emberledger.filesystem import qualified
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A stream reader that takes every new file. By default Spark skips those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def text_files(
-    spark: SparkSession, folder: str, name_pattern: str = "*", streaming: bool = False, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    name_pattern: str = "*",
+    streaming: bool = False,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """One row per non-empty file below ``folder``: ``file_path``, ``landed_at`` (UTC) and ``file_text``.
 
     The path is relative to ``folder``, so digits in the folder's own name are never taken for a year. Bytes that
     aren't UTF-8 become U+FFFD. A query that doesn't use the text doesn't open the files.
     """
-    reader = (spark.readStream if streaming else spark.read).format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = (file_stream(spark, files_per_batch) if streaming else spark.read).format("binaryFile")
     root = qualified(spark, folder).rstrip("/")
-    return reader.load(root, recursiveFileLookup=True, pathGlobFilter=name_pattern).select(
+    files = reader.load(root, schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return files.select(
         F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
         F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS landed_at"),
         F.expr("make_valid_utf8(string(content)) AS file_text"),

@@ -23,7 +23,9 @@ from pyspark.sql.types import StructType
 from emberledger.filesystem import matching_paths
 from emberledger.operators.groups import first_per_key
 
-_VERSION_FOLDER = re.compile(r"(?P<path>.*/version=(?P<number>\d+)-(?P<kind>full|part)(?:-(?P<batch>\d+))?)(?:/_SUCCESS)?")
+_VERSION_FOLDER = re.compile(
+    r"(?P<path>.*/version=(?P<number>\d+)-(?P<kind>full|part)(?:-(?P<batch>\d+))?)(?:/_SUCCESS)?"
+)
 
 
 @dataclass(frozen=True)
@@ -54,13 +56,19 @@ class PublishedTable:
     def obsolete_paths(self) -> list[str]:
         """Replaced and abandoned versions, which a retention policy may remove once no reader uses them."""
         live = self.versions()
-        return [version.path for version in self._list("version=*") if live and version.number < live[-1].number and version not in live]
+        return [
+            version.path
+            for version in self._list("version=*")
+            if live and version.number < live[-1].number and version not in live
+        ]
 
     def holds_batch(self, batch: int) -> bool:
         """Whether a stream's batch is already stored, as when it is replayed after a stop."""
         newest = max((version.batch for version in self.versions() if version.batch is not None), default=-1)
         if batch < newest:
-            raise ValueError(f"{self.path} is at batch {newest}, so batch {batch} comes from another stream's checkpoint")
+            raise ValueError(
+                f"{self.path} is at batch {newest}, so batch {batch} comes from another stream's checkpoint"
+            )
         return batch == newest
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
@@ -95,7 +103,12 @@ class PublishedTable:
     def _list(self, pattern: str) -> list[Version]:
         matches = map(_VERSION_FOLDER.fullmatch, matching_paths(self.spark, f"{self.path}/{pattern}"))
         return [
-            Version(found["path"], int(found["number"]), found["kind"] == "full", int(found["batch"]) if found["batch"] else None)
+            Version(
+                found["path"],
+                int(found["number"]),
+                found["kind"] == "full",
+                int(found["batch"]) if found["batch"] else None,
+            )
             for found in matches
             if found
         ]

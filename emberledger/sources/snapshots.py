@@ -16,15 +16,20 @@ ANY_RECORD = "map<string, string>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 # The JSON numbers that Spark respells when it reads them as text: 1.50 as 1.5, 1e3 as 1000.0 and -0 as 0.
+# They are put in quotes first, so that a declared key keeps its number as written.
 _RESPELT_NUMBER = r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0)(?=\s*+[,}])"
-_DECLARED_RESPELT_NUMBER = rf'"(?=\s*+:\s*+{_RESPELT_NUMBER})(?<="(?:{"|".join(FEED_KEYS)})")(\s*+:\s*+)({_RESPELT_NUMBER})'
+_DECLARED_RESPELT_NUMBER = (
+    rf'"(?=\s*+:\s*+{_RESPELT_NUMBER})(?<="(?:{"|".join(FEED_KEYS)})")(\s*+:\s*+)({_RESPELT_NUMBER})'
+)
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_table(spark, data_dir, FEED_SNAPSHOTS), "snapshot_id")
 
 
-def read_snapshot_files(spark: SparkSession, folder: str, streaming: bool = False, files_per_batch: int | None = None) -> DataFrame:
+def read_snapshot_files(
+    spark: SparkSession, folder: str, streaming: bool = False, files_per_batch: int | None = None
+) -> DataFrame:
     """Read ``<folder>/<dispatch area>/<name>.json`` files as a table of snapshots.
 
     A file's modification time is its fetch time. Its id is a hash of its path and that time.
@@ -44,8 +49,10 @@ def with_records(snapshots: DataFrame, record_type: str = DECLARED_RECORD) -> Da
     Alone, ``from_json`` accepts a bare object, ignores whatever follows the first value and keeps the readable
     part of a broken text. Parsing the text inside an envelope makes each of those an error.
     """
-    verbatim = F.regexp_replace("json_text", _DECLARED_RESPELT_NUMBER, '"$1"$2"')
-    enveloped = F.concat(F.lit('{"downloads":['), verbatim, F.lit('],"closed":true}'))
+    text = F.col("json_text")
+    if record_type != ANY_RECORD:
+        text = F.regexp_replace(text, _DECLARED_RESPELT_NUMBER, '"$1"$2"')
+    enveloped = F.concat(F.lit('{"downloads":['), text, F.lit('],"closed":true}'))
     schema = f"downloads array<array<{record_type}>>, closed boolean, broken string"
     readable = F.expr(
         "_json.closed AND _json.broken IS NULL AND array_size(_json.downloads) = 1"
@@ -70,4 +77,6 @@ def one_row_per_record(snapshots: DataFrame, keep_empty: bool = False) -> DataFr
 
 def key_usage(record: Column) -> Column:
     """Which keys an ``ANY_RECORD`` has and whether each is filled, in the order sent. Few records differ in this."""
-    return F.transform(F.map_entries(record), lambda entry: F.struct(entry.key.alias("key"), entry.value.isNotNull().alias("filled")))
+    return F.transform(
+        F.map_entries(record), lambda entry: F.struct(entry.key.alias("key"), entry.value.isNotNull().alias("filled"))
+    )

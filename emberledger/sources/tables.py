@@ -12,6 +12,7 @@ from emberledger.filesystem import is_file
 from emberledger.operators.columns import conform, require_columns
 from emberledger.schemas import ORIGIN_COLUMNS, Table, ddl_of
 from emberledger.session import concurrently
+from emberledger.sources.files import file_stream
 
 
 @dataclass(frozen=True)
@@ -47,7 +48,9 @@ def read_parquet(spark: SparkSession, path: str, table: Table, also_required: It
     found = {name.lower(): kind for name, kind in rows.dtypes}
     if not table.columns.keys() <= found.keys():
         # Spark looked at one file only. The others may have the optional columns that this one lacks.
-        rows = spark.read.schema(ddl_of({name: found.get(name, kind) for name, kind in table.columns.items()})).parquet(path)
+        rows = spark.read.schema(ddl_of({name: found.get(name, kind) for name, kind in table.columns.items()})).parquet(
+            path
+        )
     return conform(rows, table.columns)
 
 
@@ -70,14 +73,11 @@ def read_archive(spark: SparkSession, data_dir: str) -> Archive:
 
 def stream_parquet(spark: SparkSession, path: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """Read the Parquet files that land at ``path`` as a stream, in a table's declared schema."""
-    reader = spark.readStream.schema(table.ddl)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         # A file stream takes a folder or a pattern, so a single file is given as a pattern that matches only it.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return conform(reader.parquet(path), table.columns)
+    return conform(file_stream(spark, files_per_batch).schema(table.ddl).parquet(path), table.columns)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -35,7 +35,9 @@ def read_yearly_table(spark: SparkSession, root: str, table: Table, years: Itera
         row_id = f"struct({year} AS data_year, _metadata.file_path, _metadata.row_index + 1 AS record_no)"
         return conform(rows.withColumns({"data_year": F.lit(year), "row_id": F.expr(row_id)}), columns)
 
-    files = [(year, path) for year in (table.years if years is None else years) for path in _files(spark, root, table, year)]
+    files = [
+        (year, path) for year in (table.years if years is None else years) for path in _files(spark, root, table, year)
+    ]
     return stack(concurrently(spark, read, files) or [spark.read.schema(ddl_of(columns)).parquet()])
 
 

@@ -33,7 +33,9 @@ def follow_damage(reports: DataFrame, structures: DataFrame, job: StreamJob) ->
     arrivals = stack(
         [
             with_report_time(reports).withColumnRenamed("row_id", "report_row_id").select(*_REPORT_COLUMNS),
-            structures.filter("qty_destroyed > 0").withColumnRenamed("row_id", "structure_row_id").select(*_LOSS_COLUMNS),
+            structures.filter("qty_destroyed > 0")
+            .withColumnRenamed("row_id", "structure_row_id")
+            .select(*_LOSS_COLUMNS),
         ]
     ).filter(f"{REPORT_ID} IS NOT NULL")
 
@@ -45,12 +47,8 @@ def follow_damage(reports: DataFrame, structures: DataFrame, job: StreamJob) ->
             seen.append(batch, batch_id)
         *earlier, newest = seen.versions()
         new = seen.read_versions([newest], batch.schema)
-        if not earlier:
-            return pairs.append(_pairs(new, new), batch_id)
-        # Report ids grow with time, so this range lets Parquet skip most of the earlier arrivals.
-        lowest, highest = new.agg(F.min(REPORT_ID), F.max(REPORT_ID)).first()
-        old = seen.read_versions(earlier, batch.schema).filter(F.col(REPORT_ID).between(lowest, highest))
-        return pairs.append(_pairs(new, old.union(new)).union(_pairs(old, new)), batch_id)
+        completed = _pairs_with_earlier(new, seen.read_versions(earlier, batch.schema)) if earlier else _pairs(new, new)
+        pairs.append(completed, batch_id)
 
     return job.start(arrivals, store)
 
@@ -59,6 +57,13 @@ def read_damage(spark: SparkSession, target: str) -> DataFrame:
     return PublishedTable(spark, target).read(ddl_of(_PAIR_COLUMNS))
 
 
+def _pairs_with_earlier(new: DataFrame, earlier: DataFrame) -> DataFrame:
+    # Report ids grow with time, so this range lets Parquet skip most of the earlier arrivals.
+    lowest, highest = new.agg(F.min(REPORT_ID), F.max(REPORT_ID)).first()
+    old = earlier.filter(F.col(REPORT_ID).between(lowest, highest))
+    return _pairs(new, old.union(new)).union(_pairs(old, new))
+
+
 def _pairs(reports_among: DataFrame, losses_among: DataFrame) -> DataFrame:
     reports = reports_among.filter("report_row_id IS NOT NULL").select(*_REPORT_COLUMNS)
     losses = losses_among.filter("structure_row_id IS NOT NULL").select(*_LOSS_COLUMNS)
@@ -68,5 +73,9 @@ def _pairs(reports_among: DataFrame, losses_among: DataFrame) -> DataFrame:
 def stream_report_damage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the era C reports and structure lines and return every loss with its report."""
     job = StreamJob.temporary(spark)
-    drain(follow_damage(stream_table(spark, data_dir, ERA_C_REPORTS), stream_table(spark, data_dir, ERA_C_STRUCTURES), job))
+    drain(
+        follow_damage(
+            stream_table(spark, data_dir, ERA_C_REPORTS), stream_table(spark, data_dir, ERA_C_STRUCTURES), job
+        )
+    )
     return read_damage(spark, job.target)

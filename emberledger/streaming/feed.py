@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberledger.functions.times import seconds_between
 from emberledger.operators.groups import first_per_key
-from emberledger.plans.current import SNAPSHOT_ORDER, STORED_COLUMNS, current_table, set_refused_aside
+from emberledger.plans.current import SNAPSHOT_ORDER, current_table, read_current, set_refused_aside
 from emberledger.plans.feed import feed_records, offers_and_verdicts
 from emberledger.schemas import AREA, FEED_SNAPSHOTS, ddl_of, typed_columns
 from emberledger.scratch import cached
@@ -37,10 +37,6 @@ def follow_current(snapshots: DataFrame, job: StreamJob) -> StreamingQuery:
     return job.start(snapshots, store)
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame:
-    return current_table(spark, target).read(ddl_of(STORED_COLUMNS)).drop(*SNAPSHOT_ORDER)
-
-
 def follow_sightings(snapshots: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep each distinct report's earliest record. A report that the feed merely repeats is not written again."""
 
@@ -49,12 +45,13 @@ def follow_sightings(snapshots: DataFrame, job: StreamJob) -> StreamingQuery:
         records = feed_records(on_all_cores(batch, "snapshot_id")).selectExpr(*_SIGHTING_COLUMNS)
         earliest = first_per_key(records, _REPORT, _SIGHTING_ORDER).filter("submitted_at IS NOT NULL")
         if not table.exists():
-            return table.upsert(earliest, batch_id)
+            table.upsert(earliest, batch_id)
+            return
         with cached(earliest):
             order = f"struct({', '.join(_SIGHTING_ORDER)})"
             stored = table.lookup(earliest.select(*_REPORT), earliest.schema).selectExpr(*_REPORT, f"{order} AS stored")
             news = earliest.join(stored, _REPORT, "left").filter(f"stored IS NULL OR {order} < stored")
-            return table.upsert(news.drop("stored"), batch_id)
+            table.upsert(news.drop("stored"), batch_id)
 
     return job.start(snapshots, store)
 
@@ -62,7 +59,9 @@ def follow_sightings(snapshots: DataFrame, job: StreamJob) -> StreamingQuery:
 def read_sightings(spark: SparkSession, target: str) -> DataFrame:
     delay = seconds_between(F.col("submitted_at"), F.col("fetched_at"))
     stored = _sightings_table(spark, target).read(ddl_of(_SIGHTING_COLUMNS))
-    return stored.select(*_REPORT, "snapshot_id", F.col("fetched_at").alias("first_seen_at"), delay.alias("delay_seconds"), AREA)
+    return stored.select(
+        *_REPORT, "snapshot_id", F.col("fetched_at").alias("first_seen_at"), delay.alias("delay_seconds"), AREA
+    )
 
 
 def _sightings_table(spark: SparkSession, target: str) -> KeyedTable:

@@ -37,15 +37,24 @@ def follow_latest_reports(reports: DataFrame, job: StreamJob) -> list[StreamingQ
     whole rows, so writing a batch twice changes nothing.
     """
     report = F.struct(*TIME_ORDER, "incident_name", "curr_incident_area", "projected_final_im_cost")
-    latest = timed_reports(reports).groupBy(INCIDENT).agg(F.max(report).alias("latest"), F.count("*").alias("n_reports"))
+    latest = (
+        timed_reports(reports).groupBy(INCIDENT).agg(F.max(report).alias("latest"), F.count("*").alias("n_reports"))
+    )
     unusable = with_report_time(reports).filter(f"{INCIDENT} IS NULL OR reported_at IS NULL").drop("reported_at")
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        KeyedTable(changed.sparkSession, job.target, [INCIDENT]).upsert(changed.select("*", "latest.*").select(*_LATEST_COLUMNS), batch_id)
+        KeyedTable(changed.sparkSession, job.target, [INCIDENT]).upsert(
+            changed.select("*", "latest.*").select(*_LATEST_COLUMNS), batch_id
+        )
 
     def quarantine(rows: DataFrame, _: int) -> None:
         with cached(rows):
-            report_rejects(rows, rejects_path(job.target), keys=["row_id"], what="reports without an incident id or a readable time")
+            report_rejects(
+                rows,
+                rejects_path(job.target),
+                keys=["row_id"],
+                what="reports without an incident id or a readable time",
+            )
 
     return [job.start(latest, store), job.start(unusable, quarantine, name="rejects")]
 
@@ -54,21 +63,37 @@ def read_latest_reports(spark: SparkSession, target: str) -> DataFrame:
     return KeyedTable(spark, target, [INCIDENT]).read(ddl_of(_LATEST_COLUMNS))
 
 
+def read_unusable_reports(spark: SparkSession, target: str) -> DataFrame:
+    """The rows that ``follow_latest_reports`` has quarantined."""
+    return KeyedTable(spark, rejects_path(target), ["row_id"]).read(ERA_C_REPORTS.ddl)
+
+
 def follow_daily_activity(reports: DataFrame, fips: DataFrame, job: StreamJob) -> StreamingQuery:
     """Keep the number of reports and of distinct incidents per day and state.
 
     A stream cannot count distinct values, so a deduplicated copy of it contributes one row per incident, day and
     state. That state is keyed by all three and stays spread out however busy one day is.
     """
-    dated = with_report_time(reports).filter("reported_at IS NOT NULL").withColumn("report_day", F.expr("date(reported_at)"))
+    dated = (
+        with_report_time(reports)
+        .filter("reported_at IS NOT NULL")
+        .withColumn("report_day", F.expr("date(reported_at)"))
+    )
     placed = with_state(dated, fips)
     sightings = placed.filter(f"{INCIDENT} IS NOT NULL").select(*_ACTIVITY_KEY, INCIDENT).dropDuplicates()
     activity = (
         stack([placed.selectExpr(*_ACTIVITY_KEY, "curr_incident_area AS max_acres"), sightings])
         .groupBy(*_ACTIVITY_KEY)
-        .agg(F.count_if(F.isnull(INCIDENT)).alias("n_reports"), F.count(INCIDENT).alias("n_incidents"), *maxima("max_acres"))
+        .agg(
+            F.count_if(F.isnull(INCIDENT)).alias("n_reports"),
+            F.count(INCIDENT).alias("n_incidents"),
+            *maxima("max_acres"),
+        )
+    )
+    return job.start(
+        activity,
+        lambda changed, batch_id: KeyedTable(changed.sparkSession, job.target, _ACTIVITY_KEY).upsert(changed, batch_id),
     )
-    return job.start(activity, lambda changed, batch_id: KeyedTable(changed.sparkSession, job.target, _ACTIVITY_KEY).upsert(changed, batch_id))
 
 
 def read_daily_activity(spark: SparkSession, target: str) -> DataFrame:
@@ -101,7 +126,12 @@ def read_sessions(spark: SparkSession, target: str) -> DataFrame:
 def _spans(reports: DataFrame, gap_hours: int) -> DataFrame:
     """Reports in the same stretch of one gap's length always share a session."""
     stretch = F.floor(epoch_seconds(F.col("reported_at")) / (gap_hours * 3600)).alias("stretch")
-    summary = ("min(reported_at) AS started_at", "max(reported_at) AS ended_at", "count(*) AS n_reports", "max(curr_incident_area) AS max_acres")
+    summary = (
+        "min(reported_at) AS started_at",
+        "max(reported_at) AS ended_at",
+        "count(*) AS n_reports",
+        "max(curr_incident_area) AS max_acres",
+    )
     return reports.groupBy(INCIDENT, stretch).agg(*map(F.expr, summary)).drop("stretch")
 
 
@@ -112,7 +142,11 @@ def _merged_sessions(spans: DataFrame, gap_hours: int) -> DataFrame:
         spans.withColumn("opens", F.expr(f"started_at - {quiet_since} > INTERVAL {gap_hours:d} HOURS"))
         .withColumn("session", F.expr(f"count_if(opens) OVER ({history})"))
         .groupBy(INCIDENT, "session")
-        .agg(F.min("started_at").alias("started_at"), F.sum("n_reports").alias("n_reports"), *maxima("ended_at", "max_acres"))
+        .agg(
+            F.min("started_at").alias("started_at"),
+            F.sum("n_reports").alias("n_reports"),
+            *maxima("ended_at", "max_acres"),
+        )
         .groupBy(INCIDENT)
         .agg(F.collect_list(F.struct(*_SESSION_COLUMNS)).alias("sessions"))
     )
@@ -128,7 +162,11 @@ def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the era C reports and return their counts by day and state."""
     job = StreamJob.temporary(spark)
-    drain(follow_daily_activity(stream_table(spark, data_dir, ERA_C_REPORTS), read_table(spark, data_dir, FIPS_CODES), job))
+    drain(
+        follow_daily_activity(
+            stream_table(spark, data_dir, ERA_C_REPORTS), read_table(spark, data_dir, FIPS_CODES), job
+        )
+    )
     return read_daily_activity(spark, job.target)
 
 

@@ -23,7 +23,16 @@ LONGITUDES = [None, 0.0, 120.0, -120.0, -120.0, -120.04, 180.0, -179.99, 181.0,
 MINUTES = [None, 0.0, 0.0, 1.5, 59.9, 60.0, -5.0]
 NUMBER_TEXTS = [None, "", "0", "3", " 4.5 ", "-.5", "+6.", "1e2", "1,000", "2f", "NaN", "1e999", "2147483648", "-3.7"]
 DMS_TEXTS = [None, "", "45 30 36.9 N", "120° 15' 00\"", "-120 15 00", " 1 2 3", "45.5", "0 0 0", "1:2:3:4"]
-BAD_TIMES = [None, "", "unknown", "02/30/14 00:00:00", "1/1/14 24:00:00", "1/1/0999 0:00:00", "7/4/14", "1/1/014 1:00:00"]
+BAD_TIMES = [
+    None,
+    "",
+    "unknown",
+    "02/30/14 00:00:00",
+    "1/1/14 24:00:00",
+    "1/1/0999 0:00:00",
+    "7/4/14",
+    "1/1/014 1:00:00",
+]
 KINDS = [None, "Fatalities", "With Injuries/Illness", "Evacuated", "fatalities", "Missing"]
 
 
@@ -31,7 +40,12 @@ def hostile_tables(seed: int) -> dict[str, list[dict]]:
     maker = _Maker(seed)
     sizes = {"era_c_reports": 400, "lookup_codes": 90}
     tables = {table.name: maker.rows(table, sizes.get(table.name, 200)) for table in schemas.EXPORTED_TABLES}
-    counties = [("QA", 1, 1, "Ash County"), ("QA", 1, 3, "Birch County"), ("QB", 2, 1, "Ash County"), ("QC", 2, 2, "Elm County")]
+    counties = [
+        ("QA", 1, 1, "Ash County"),
+        ("QA", 1, 3, "Birch County"),
+        ("QB", 2, 1, "Ash County"),
+        ("QC", 2, 2, "Elm County"),
+    ]
     tables["fips_codes"] = [
         {"state": state, "state_code": state_code, "state_name": state, "county_code": county_code, "county": county}
         for state, state_code, county_code, county in counties
@@ -51,7 +65,9 @@ class _Maker:
         return [{name: self.value(table, name) for name in table.columns} | {"row_id": row_id} for row_id in row_ids]
 
     def value(self, table: schemas.Table, name: str):
-        years = {"era_a": [1999, 2002, 2002, 2003], "era_b": [2001, 2002, 2013, 2014]}.get(table.name[:5], [2013, 2023, 2024, 2025])
+        years = {"era_a": [1999, 2002, 2002, 2003], "era_b": [2001, 2002, 2013, 2014]}.get(
+            table.name[:5], [2013, 2023, 2024, 2025]
+        )
         if name == "data_year":
             return self.pick(years * 10 + [2024])
         if name.endswith("date") and table.columns[name] == "string":
@@ -85,12 +101,27 @@ class _Maker:
             return self.pick(BAD_TIMES)
         year = self.pick(years)
         day = self.random.randint(1, 28) if spread else self.pick([1, 3])
-        return self.pick([f"01/{day:02}/{year % 100:02} 00:00:00", f"12/31/{year} 23:59:59", f"{NBSP}3/10/{year} 2:30:00\t"])
+        return self.pick(
+            [f"01/{day:02}/{year % 100:02} 00:00:00", f"12/31/{year} 23:59:59", f"{NBSP}3/10/{year} 2:30:00\t"]
+        )
 
     def snapshot(self, number: int) -> dict:
         text = json.dumps([self.feed_record() for _ in range(self.pick([0, 3, 8, 15]))], indent=self.pick([None, 1]))
-        broken = [None, "", text[:-1], text + " x", text + text, '{"error": "denied"}', "[1]", "[null]", "null", "<html>"]
-        fetched_at = datetime.datetime(2025, self.pick([1, 3, 7, 8, 8]), self.pick([1, 9]), self.pick([0, 2]), 0, 0, self.pick([0, 500]))
+        broken = [
+            None,
+            "",
+            text[:-1],
+            text + " x",
+            text + text,
+            '{"error": "denied"}',
+            "[1]",
+            "[null]",
+            "null",
+            "<html>",
+        ]
+        fetched_at = datetime.datetime(
+            2025, self.pick([1, 3, 7, 8, 8]), self.pick([1, 9]), self.pick([0, 2]), 0, 0, self.pick([0, 500])
+        )
         return {
             "snapshot_id": number * 7 % 60,
             "fetched_at": fetched_at,
@@ -124,10 +155,17 @@ class _Maker:
         for row in self.rows(table, self.pick([0, 5, 25, 25])):
             lines.append([row[name] for name in names] + [self.pick(["TRUE", "FALSE", "NA"]) for _ in extra])
         ending = self.pick(["\n", "\r\n", "\n\n"])
-        text = self.pick(["", "\N{BYTE ORDER MARK}"]) + ending.join(",".join(map(self.field, line)) for line in lines) + self.pick(["", ending])
+        text = (
+            self.pick(["", "\N{BYTE ORDER MARK}"])
+            + ending.join(",".join(map(self.field, line)) for line in lines)
+            + self.pick(["", ending])
+        )
         broken = [None, "", "\n", text + '\n"cut', text + "\nshort", "A,a\n1,2", "A,\n1,2", 'A\nx"y', "A\r1"]
         year = self.pick([table.years[0], table.years[-1], table.years[-1], 2012, 2024])
-        name = self.pick([table.source_name] * 8 + [f"12_{table.source_name}", f"X_{table.source_name}", f"{table.source_name}_T", "ü n:*"])
+        name = self.pick(
+            [table.source_name] * 8
+            + [f"12_{table.source_name}", f"X_{table.source_name}", f"{table.source_name}_T", "ü n:*"]
+        )
         office = "".join(chr(ord("a") + int(digit)) for digit in str(number))
         return {
             "file_path": f"extracts/{self.pick([year] * 20 + ['old'])}/{office}/{name}{self.pick(['.csv'] * 20 + ['.CSV'])}",

@@ -17,7 +17,13 @@ from emberledger.schemas import Table
 
 ALL_TABLES = (*schemas.EXPORTED_TABLES, schemas.FIPS_CODES, schemas.FEED_SNAPSHOTS, schemas.ARCHIVE_FILES)
 
-_ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "double": pa.float64(), "timestamp_ntz": pa.timestamp("us")}
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "bigint": pa.int64(),
+    "int": pa.int32(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def frame(spark: SparkSession, schema: str, values) -> DataFrame:
@@ -56,7 +62,9 @@ def rows(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def assert_rows(actual, expected) -> None:
     """The same rows equally often, in any order, with floats equal to nine digits."""
-    actual, expected = (rows(side) if isinstance(side, DataFrame | pa.Table) else _sorted(side) for side in (actual, expected))
+    actual, expected = (
+        rows(side) if isinstance(side, DataFrame | pa.Table) else _sorted(side) for side in (actual, expected)
+    )
     for found, wanted in zip(actual, expected):
         assert len(found) == len(wanted) and all(map(_close, found, wanted)), f"found {found}, expected {wanted}"
     assert len(actual) == len(expected), f"found {len(actual)} rows, expected {len(expected)}"
@@ -65,7 +73,9 @@ def assert_rows(actual, expected) -> None:
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> int:
     """Check columns, types and rows against DuckDB, and return the number of rows."""
     actual, expected = result.toArrow(), run_sql(data_dir, statement)
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert [(field.name, field.type) for field in actual.schema] == [
+        (field.name, field.type) for field in expected.schema
+    ]
     assert_rows(actual, expected)
     return actual.num_rows
 
