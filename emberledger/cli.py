@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from emberledger import schemas
-from emberledger.plans import current, historical, ingest, quality
+from emberledger.plans import current, historical, ingest, quality, yearly_update
 from emberledger.plans.formats import Corrections
 from emberledger.session import build_session
 from emberledger.sources.converted import ConvertedArchive
@@ -27,6 +27,7 @@ Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, from ``arguments`` or the process's own, in ``spark`` or a new session."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
     options.command(spark or build_session(options.master), options)
@@ -45,8 +46,7 @@ def build_historical(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def add_year(spark: SparkSession, options: argparse.Namespace) -> None:
     """Update a published historical table with a new archive year and count the changed rows."""
-    table = historical.historical_table(spark, options.target)
-    changes = historical.add_year(table, _archive(spark, options), options.year, _corrections(options))
+    changes = yearly_update.add_year(_archive(spark, options), options.year, options.target, _corrections(options))
     changes.groupBy("change").count().show()
 
 

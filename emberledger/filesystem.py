@@ -14,6 +14,7 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether a path names a single file rather than a folder or a pattern."""
     filesystem, path = _resolve(spark, location)
     return filesystem.isFile(path)
 

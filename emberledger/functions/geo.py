@@ -47,6 +47,7 @@ def whole_point(latitude: Column, longitude: Column) -> tuple[Column, Column]:
 
 
 def is_on_globe(latitude: Column, longitude: Column) -> Column:
+    """Whether both coordinates are within their ranges."""
     return (F.abs(latitude) <= 90) & (F.abs(longitude) <= 180)
 
 

@@ -15,6 +15,7 @@ KM2_PER_UNIT = {
 
 
 def km2_from_acres(acres: Column) -> Column:
+    """Convert acres to square kilometres."""
     return acres * KM2_PER_UNIT["ACRES"]
 
 

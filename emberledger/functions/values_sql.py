@@ -28,7 +28,8 @@ def finite_table(table: str, *doubles: str) -> str:
 
 
 def number(text: str) -> str:
-    return f"CASE WHEN regexp_full_match({trimmed(text)}, '{_DECIMAL}') THEN {finite(f'TRY_CAST({trimmed(text)} AS DOUBLE)')} END"
+    value = finite(f"TRY_CAST({trimmed(text)} AS DOUBLE)")
+    return f"CASE WHEN regexp_full_match({trimmed(text)}, '{_DECIMAL}') THEN {value} END"
 
 
 def whole(text: str) -> str:
@@ -39,7 +40,8 @@ def _moment(text: str, clock: str, kind: str) -> str:
     pattern = f"^{_DAY}({clock})$"
     year = f"TRY_CAST(regexp_extract({trimmed(text)}, '{pattern}', 3) AS INTEGER)"
     rest = rf"regexp_replace({trimmed(text)}, '{pattern}', '-\1-\2\4')"
-    return f"TRY_CAST(({year} + CASE WHEN {year} < 69 THEN 2000 WHEN {year} < 100 THEN 1900 ELSE 0 END) || {rest} AS {kind})"
+    century = f"CASE WHEN {year} < 69 THEN 2000 WHEN {year} < 100 THEN 1900 ELSE 0 END"
+    return f"TRY_CAST(({year} + {century}) || {rest} AS {kind})"
 
 
 def timestamp(text: str) -> str:

@@ -65,13 +65,15 @@ def drop_matching(rows: DataFrame, pattern: str) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if re.fullmatch(pattern, name)))
 
 
-def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that later filters will test.
+def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns that later filters will test. Each may refer to those before it.
 
     Catalyst copies a projected expression into every filter that it pushes down, so a parser would run once per
     mention. The output of a generator is not copied.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    for name, value in columns.items():
+        rows = rows.withColumn(name, F.explode(F.array(value)))
+    return rows
 
 
 def _converted(name: str, found: str | None, wanted: str) -> Column:

@@ -18,9 +18,8 @@ SALT_ABOVE_EDGES = 500_000
 def component_roots(links: DataFrame, salt_above: int = SALT_ABOVE_EDGES) -> DataFrame:
     """From two columns of linked nodes, each ``node`` that isn't the smallest of its component, and that ``root``."""
     one, other = links.columns
-    downward = links.filter(f"{one} != {other}").selectExpr(
-        f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root"
-    )
+    ends = links.selectExpr(f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root")
+    downward = ends.filter("node != root")
     edges, n_edges, n_moved = _store(downward.distinct().withColumn("moved", F.lit(True)))
     while n_moved:
         salted = n_edges > salt_above
@@ -36,23 +35,23 @@ def with_component(nodes: DataFrame, key: str, roots: DataFrame, component: str)
 def _large_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Point every edge at its target's smallest neighbour."""
     lowest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    joined = (
-        salted_join(edges, lowest, ["root"], spread_by="node") if salted else null_safe_join(edges, lowest, ["root"])
-    )
+    joined = _attach(edges, lowest, "root", salted)
     return _merged(joined.selectExpr("node", "nvl(lowest, root) AS root", "lowest IS NOT NULL AS moved"))
 
 
 def _small_star(edges: DataFrame, salted: bool) -> DataFrame:
     """Keep each node's edge to its smallest neighbour, and link its other targets to that neighbour instead."""
     lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"), F.bool_or("moved").alias("any_moved"))
-    joined = (
-        salted_join(edges, lowest, ["node"], spread_by="root") if salted else null_safe_join(edges, lowest, ["node"])
-    )
-    return _merged(
-        joined.selectExpr(
-            "IF(root = lowest, node, root) AS node", "lowest AS root", "moved OR any_moved OR root != lowest AS moved"
-        )
-    )
+    joined = _attach(edges, lowest, "node", salted)
+    # Both sides use ``moved``, so that their plans are equal up to the shuffle and Spark computes it once.
+    moved = "moved OR any_moved OR root != lowest AS moved"
+    return _merged(joined.selectExpr("IF(root = lowest, node, root) AS node", "lowest AS root", moved))
+
+
+def _attach(edges: DataFrame, per_node: DataFrame, end: str, salted: bool) -> DataFrame:
+    if salted:
+        return salted_join(edges, per_node, [end], spread_by="struct(node, root)")
+    return null_safe_join(edges, per_node, [end])
 
 
 def _merged(edges: DataFrame) -> DataFrame:
@@ -60,8 +59,8 @@ def _merged(edges: DataFrame) -> DataFrame:
 
 
 def _store(edges: DataFrame) -> tuple[DataFrame, int, int]:
+    """Cut the lineage, counting the edges and those that the last pass moved along the way."""
     progress = Observation()
-    stored = materialize(
-        edges.observe(progress, F.count("*").alias("edges"), F.count_if("moved").alias("moved")).drop("moved"), "edges"
-    )
+    counted = edges.observe(progress, F.count("*").alias("edges"), F.count_if("moved").alias("moved"))
+    stored = materialize(counted.drop("moved"), "edges")
     return stored, progress.get["edges"], progress.get["moved"]

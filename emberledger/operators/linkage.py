@@ -29,6 +29,7 @@ class Comparison:
 
 
 def with_levels(pairs: DataFrame, comparisons: Mapping[str, Comparison]) -> DataFrame:
+    """Add each comparison's level of agreement under the comparison's name."""
     return pairs.withColumns({name: comparison.level for name, comparison in comparisons.items()})
 
 

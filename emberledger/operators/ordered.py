@@ -37,6 +37,7 @@ class Running:
     backward: bool
 
     def over(self, value: Column, keys: Sequence[str], order: str, includes_row: bool) -> Column:
+        """Accumulate ``value`` within ``keys``: over the rows of one slice, or over the slices of one group."""
         window = Window.partitionBy(*keys).orderBy(F.desc(order) if self.backward else order)
         return self.fold(value).over(window.rowsBetween(Window.unboundedPreceding, 0 if includes_row else -1))
 
@@ -72,6 +73,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     n_rows = rows.count()
     n_slices = _slice_count(rows, n_rows)
     if n_slices <= 1:
+        # The whole input is smaller than two slices, so no group can be too large for a task.
         nothing = F.lit(None)
         whole = {
             name: run.combine(run.over(run.value, keys, "_place", run.includes_row), nothing)
@@ -111,9 +113,8 @@ def with_positions(rows: DataFrame, order: Sequence[Column | str], position: str
     n_rows = rows.count()
     n_slices = max(_slice_count(rows, n_rows), 2)
     placed = rows.withColumn("_place", F.struct(*order))
-    sliced = (
-        _with_slice(placed.withColumn("_cuts", _cuts(placed, [], n_rows, n_slices).scalar()), n_slices).drop("_cuts")
-    )
+    cuts = _cuts(placed, [], n_rows, n_slices).scalar()
+    sliced = _with_slice(placed.withColumn("_cuts", cuts), n_slices).drop("_cuts")
     sizes = dict(sliced.groupBy("_slice").count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(n_slices)), initial=0)
     rows_before = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})[_slice]")

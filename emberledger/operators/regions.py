@@ -17,6 +17,7 @@ Point = tuple[float, float]
 CELLS_PER_DEGREE = 4
 # The widths, in cells, of ever larger blocks. Three of the largest span the globe.
 _BLOCK_WIDTHS = (1, 2, 4, 8, 16, 64, 2048)
+_FREQUENCY_EXPONENT = 0.1
 
 MAX_CENTRE_DRIFT = 0.1
 
@@ -24,37 +25,30 @@ MAX_CENTRE_DRIFT = 0.1
 def with_voted_label(points: DataFrame, examples: DataFrame, label: str, prediction: str) -> DataFrame:
     """Give each point the ``label`` that prevails among the ``examples`` around it; null if there are none at all.
 
-    Examples are counted per cell of a grid. A cell takes the smallest surrounding 3 x 3 blocks that hold any, and
-    there the label whose examples are many and have their centroid close by. Everything after the first count
-    is bounded by the number of cells on the globe, and so is the map that is broadcast back to the points.
+    This is a nearest-neighbour rule on a grid. A cell looks at the smallest surrounding 3 x 3 blocks that hold any
+    examples, and takes the label whose centroid in one of them is nearest, with a slight preference for the more
+    frequent. Everything after the first count is bounded by the number of cells on the globe, and so is the map that
+    is broadcast back to the points.
     """
-    cell = {
-        axis: F.expr(f"floor({name} * {CELLS_PER_DEGREE})")
-        for axis, name in (("_row", "latitude"), ("_column", "longitude"))
-    }
-    widths = f"explode(array{_BLOCK_WIDTHS}) AS width"
-    block = ["width", "block_row", "block_column"]
+    cell = {axis: F.floor(F.col(name) * CELLS_PER_DEGREE) for axis, name in (("_y", "latitude"), ("_x", "longitude"))}
+    block = ["width", "block_y", "block_x"]
+
+    def in_blocks(cells: DataFrame) -> DataFrame:
+        every_width = cells.selectExpr("*", f"explode(array{_BLOCK_WIDTHS}) AS width")
+        return every_width.selectExpr("*", "floor(_y / width) AS block_y", "floor(_x / width) AS block_x")
+
+    centroid = ("sum(count) AS n", "sum(_y * count) / sum(count) AS mean_y", "sum(_x * count) / sum(count) AS mean_x")
     votes = (
-        examples.withColumns(cell)
-        .groupBy(*cell, label)
-        .count()
-        .selectExpr("*", widths)
-        .selectExpr("*", "explode(sequence(floor(_row / width) - 1, floor(_row / width) + 1)) AS block_row")
-        .selectExpr("*", "explode(sequence(floor(_column / width) - 1, floor(_column / width) + 1)) AS block_column")
+        in_blocks(examples.withColumns(cell).groupBy(*cell, label).count())
         .groupBy(*block, F.col(label).alias(prediction))
-        .agg(F.sum("count").alias("n"), *(F.expr(f"sum({axis} * count) / sum(count) AS mean{axis}") for axis in cell))
+        .agg(*map(F.expr, centroid))
+        .withColumn("block_y", F.expr("explode(sequence(block_y - 1, block_y + 1))"))
+        .withColumn("block_x", F.expr("explode(sequence(block_x - 1, block_x + 1))"))
     )
     placed = points.withColumns(cell)
-    asked = (
-        placed.select(*cell)
-        .distinct()
-        .selectExpr("*", widths)
-        .selectExpr("*", "floor(_row / width) AS block_row", "floor(_column / width) AS block_column")
-    )
-    pull = F.expr("sqrt(n) / (1 + pow(_row - mean_row, 2) + pow(_column - mean_column, 2))")
-    cell_map = first_per_key(asked.join(votes, block), list(cell), ["width", pull.desc(), prediction]).select(
-        *cell, prediction
-    )
+    options = in_blocks(placed.select(*cell).distinct()).join(votes, block)
+    pull = F.expr(f"pow(n, {_FREQUENCY_EXPONENT}) / (1 + pow(_y - mean_y, 2) + pow(_x - mean_x, 2))")
+    cell_map = first_per_key(options, list(cell), ["width", pull.desc(), prediction]).select(*cell, prediction)
     return placed.join(F.broadcast(cell_map), list(cell), "left").drop(*cell)
 
 

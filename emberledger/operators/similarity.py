@@ -40,9 +40,10 @@ def similar_pairs(texts: DataFrame, threshold: float, max_days: int) -> DataFram
     smaller = _by_rare_token(sites, "b", 2 * threshold / (1 + threshold), days=max_days, period=2 * max_days + 1)
     keys = ["block", "token", "period"]
     sizes, shared = "(size(a.tokens) + size(b.tokens))", "size(array_intersect(a.tokens, b.tokens))"
+    needed = f"{sizes} * {threshold / (1 + threshold)!r}D - 1e-9"
     conditions = (
         f"abs(datediff(a.day, b.day)) <= {max_days}",
-        f"least(size(a.tokens) - a.place, size(b.tokens) - b.place) >= {sizes} * {threshold / (1 + threshold)!r}D - 1e-9",
+        f"least(size(a.tokens) - a.place, size(b.tokens) - b.place) >= {needed}",
         "(size(b.tokens), b.day, b.text) <= (size(a.tokens), a.day, a.text)",
         "a.count > 1 OR a.day != b.day OR a.text != b.text",
         # A pair meets under each rare token that it shares. Only the first of them counts.

@@ -44,14 +44,12 @@ def anomaly_scores(reports: DataFrame) -> DataFrame:
         )
 
     scores = [f"{name}_score" for name in _IMPOSSIBLE_IF]
-    strongest = (
-        f"array_max(array({', '.join(f'struct({name}_score AS score, {name!r} AS name)' for name in _IMPOSSIBLE_IF)}))"
-    )
-    scored = signals.selectExpr(
+    strongest = F.greatest(*(F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in _IMPOSSIBLE_IF))
+    scored = signals.select(
         *reports.columns,
         *scores,
-        f"sqrt({' + '.join(f'pow({score}, 2)' for score in scores)}) AS score",
-        f"IF({strongest}.score > 0, {strongest}.name, NULL) AS main_reason",
+        F.sqrt(sum(F.pow(score, 2) for score in scores)).alias("score"),
+        F.when(strongest["score"] > 0, strongest["name"]).alias("main_reason"),
     )
     return with_positions(materialize(scored, "scores"), [-F.col("score"), "era", "row_id"], "rank")
 
@@ -75,16 +73,16 @@ def _signals(reports: DataFrame) -> DataFrame:
         *(f"median({axis}) OVER ({incident}) AS usual_{axis}" for axis in ("latitude", "longitude")),
     )
     # Any size between those of the neighbouring days is plausible. Without neighbours the size itself is judged.
-    expected = "IF(before IS NULL AND after IS NULL, 0, least(greatest(ln(area_km2), least(before, after)), greatest(before, after)))"
+    clamped = "least(greatest(ln(area_km2), least(before, after)), greatest(before, after))"
+    expected = f"IF(before IS NULL AND after IS NULL, 0, {clamped})"
+    displacement = distance_km(latitude, longitude, F.col("usual_latitude"), F.col("usual_longitude"))
     return salted_join(rows, history, _DAY, spread_by="row_id").withColumns(
         {
             "area_signal": F.expr(f"ln(area_km2) - {expected}"),
             "area_peers": F.expr("2 * int(before IS NULL) + int(after IS NULL)"),
             "cost_signal": F.expr("ln(cost)"),
             "cost_peers": F.expr("nvl(try_cast(floor(ln(area_km2)) AS int), -1000)"),
-            "location_signal": F.log1p(
-                distance_km(latitude, longitude, F.col("usual_latitude"), F.col("usual_longitude"))
-            ),
+            "location_signal": F.log1p(displacement),
             "location_peers": F.lit(0),
         }
     )
@@ -93,15 +91,14 @@ def _signals(reports: DataFrame) -> DataFrame:
 def _norms(signals: DataFrame) -> DataFrame:
     """Each signal's median and robust spread per era and class. Rounding bounds the distinct values per class."""
     triples = ", ".join(f"{name!r}, {name}_peers, rint({name}_signal * 100) / 100" for name in _IMPOSSIBLE_IF)
-    values = signals.selectExpr("era", f"stack({len(_IMPOSSIBLE_IF)}, {triples}) AS (signal, peers, value)").filter(
-        "value IS NOT NULL"
-    )
+    values = signals.selectExpr("era", f"stack({len(_IMPOSSIBLE_IF)}, {triples}) AS (signal, peers, value)").dropna()
     deciles = values.groupBy("era", "signal", "peers").agg(F.percentile("value", [0.1, 0.5, 0.9]).alias("at"))
     spread = f"greatest((at[2] - at[0]) / {_DECILE_SPAN}, {MIN_SPREAD}) AS spread"
     return materialize(deciles.selectExpr("era", "signal", "peers", "at[1] AS centre", spread), "norms")
 
 
 def costed_reports(tables: ReportTables) -> DataFrame:
+    """The reports of all eras with the fields that are scored."""
     return stack(
         described(era, reports).selectExpr(
             "era",

@@ -29,6 +29,7 @@ DEFAULT_BATCH_START = datetime.datetime(2025, 8, 1)
 
 
 def current_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The stored table, in which an incident's row from the latest snapshot wins."""
     return KeyedTable(spark, path, keys=["ics_id"], precedence=[F.desc(name) for name in SNAPSHOT_ORDER])
 
 

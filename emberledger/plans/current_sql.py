@@ -33,12 +33,19 @@ SELECT * REPLACE (
 FROM (
     SELECT {INCIDENT_LIST}, submitted_at FROM ({FEED_RECORDS_SQL}) WHERE disp_inc_area_unit = 'Acres'
     QUALIFY row_number() OVER (
-        PARTITION BY ics_id ORDER BY submitted_at DESC NULLS LAST, fetched_at DESC, snapshot_id DESC, record_no DESC) = 1
+        PARTITION BY ics_id ORDER BY submitted_at DESC NULLS LAST, fetched_at DESC, snapshot_id DESC,
+        record_no DESC) = 1
 )
 """
 
+_RECONCILED = ", ".join(
+    f"coalesce(feed.{name}, archive.{name}) AS {name}" if name in INCIDENT_COLUMNS else name
+    for name in HISTORICAL_COLUMNS
+)
+
 PUBLISH_ALL_INCIDENTS_SQL = f"""
-SELECT {", ".join(f"coalesce(feed.{name}, archive.{name}) AS {name}" if name in INCIDENT_COLUMNS else name for name in HISTORICAL_COLUMNS)},
+SELECT {_RECONCILED},
     CASE WHEN feed.ics_id IS NULL THEN 'archive' WHEN archive.ics_id IS NULL THEN 'feed' ELSE 'both' END AS source
-FROM ({BUILD_HISTORICAL_CORRECTED_SQL}) archive FULL JOIN ({REFRESH_CURRENT_CORRECTED_SQL}) feed ON feed.ics_id = archive.ics_id
+FROM ({BUILD_HISTORICAL_CORRECTED_SQL}) archive
+FULL JOIN ({REFRESH_CURRENT_CORRECTED_SQL}) feed ON feed.ics_id = archive.ics_id
 """

@@ -34,6 +34,7 @@ def ignitions(incidents: DataFrame) -> DataFrame:
 
 
 def close_ignitions(incidents: DataFrame, reach: Reach = SAME_OUTBREAK) -> DataFrame:
+    """Every pair of incidents whose origins and ignition dates are within ``reach``."""
     return neighbour_pairs(ignitions(incidents), reach).withColumnsRenamed(_PAIR_NAMES)
 
 
@@ -61,26 +62,21 @@ def linked_groups(reports: DataFrame, incidents: DataFrame) -> DataFrame:
 
     The ids that share a piece of evidence are each linked to the smallest of them, never to one another.
     """
-    spellings = reports.selectExpr(
-        "inc_identifier AS id", "discovery_date", "incident_number", "incident_name"
-    ).distinct()
+    spellings = reports.select("inc_identifier", "discovery_date", "incident_number", "incident_name").distinct()
     key = F.array(
         F.year(parse_timestamp(F.col("discovery_date"))).cast("string"),
         without_leading_zeros(trimmed("incident_number")),
         normalized("incident_name"),
     )
-    outside = incidents.withColumnRenamed("incident_identifier", "id")
-    claims = compute_once(spellings, "parts", key).select("id", "parts").union(
-        compute_once(outside, "parts", F.array(normalized("irwin_identifier"))).select("id", "parts")
-    )
-    complete = "IF(array_contains(parts, '') IS FALSE, parts, NULL) AS evidence"
+    keys = compute_once(spellings, parts=key).selectExpr("inc_identifier AS id", "parts")
+    claims = keys.union(incidents.select("incident_identifier", F.array(normalized("irwin_identifier"))))
+    complete = "IF(forall(parts, part -> part != ''), parts, NULL) AS evidence"
     claims = materialize(claims.filter("id IS NOT NULL").selectExpr("id", complete).distinct(), "claims")
 
     usable = claims.filter("evidence IS NOT NULL")
     shared = usable.groupBy("evidence").agg(F.min("id").alias("smallest"), F.count("*").alias("n")).filter("n > 1")
-    roots = component_roots(
-        salted_join(usable, shared, ["evidence"], spread_by="id", how="inner").select("id", "smallest")
-    )
+    links = salted_join(usable, shared, ["evidence"], spread_by="id", how="inner").select("id", "smallest")
+    roots = component_roots(links)
     sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("size"))
     members = with_component(claims.select("id").distinct(), "id", roots, "group_id")
     return salted_join(members, sizes, ["group_id"], spread_by="id").selectExpr(

@@ -22,8 +22,10 @@ NEARBY_INCIDENTS_SQL = f"WITH points AS MATERIALIZED ({IGNITIONS_SQL}) {_NEIGHBO
 
 FIRE_CLUSTERS_SQL = f"""
 WITH RECURSIVE points AS MATERIALIZED ({IGNITIONS_SQL}),
-links AS MATERIALIZED (SELECT unnest([ics_id_a, ics_id_b]) AS one, unnest([ics_id_b, ics_id_a]) AS other FROM ({_NEIGHBOURS})),
-reached AS (SELECT ics_id, ics_id AS other FROM points UNION SELECT ics_id, links.other FROM reached JOIN links ON one = reached.other)
+links AS MATERIALIZED (SELECT unnest([ics_id_a, ics_id_b]) AS one, unnest([ics_id_b, ics_id_a]) AS other
+    FROM ({_NEIGHBOURS})),
+reached AS (SELECT ics_id, ics_id AS other FROM points UNION SELECT ics_id, links.other FROM reached
+    JOIN links ON one = reached.other)
 SELECT ics_id, cluster_id, count(*) OVER outbreak AS cluster_size,
     min(day) OVER outbreak AS first_ignition, max(day) OVER outbreak AS last_ignition
 FROM (SELECT ics_id, min(other) AS cluster_id FROM reached GROUP BY ics_id) JOIN points USING (ics_id)
@@ -46,7 +48,8 @@ WHERE similarity >= 0.5
 LINK_INCIDENTS_SQL = f"""
 WITH RECURSIVE claims AS MATERIALIZED (
     SELECT inc_identifier AS id,
-        [year(ignited)::VARCHAR, ltrim({sql.trimmed("incident_number")}, '0'), {sql.normalized("incident_name")}] AS evidence
+        [year(ignited)::VARCHAR, ltrim({sql.trimmed("incident_number")}, '0'),
+            {sql.normalized("incident_name")}] AS evidence
     FROM ({ERA_C_REPORTS_SQL})
     UNION
     SELECT incident_identifier, [{sql.normalized("irwin_identifier")}] FROM era_c_incidents

@@ -33,6 +33,7 @@ COMPLEX_MARK = "X"
 
 
 def in_acres(record: Column) -> Column:
+    """Whether a record states exactly the unit that its area is assumed to be in. Never null."""
     return record["DISP_INC_AREA_UNIT"].eqNullSafe(FEED_AREA_UNIT)
 
 
@@ -101,11 +102,11 @@ def screened(snapshots: DataFrame) -> DataFrame:
             in_acres(record).alias("in_acres"),
         )
 
-    ranked = compute_once(with_records(snapshots), "_ranked", F.sort_array(F.transform("records", ranking)))
+    ranked = compute_once(with_records(snapshots), _ranked=F.sort_array(F.transform("records", ranking)))
     last_of_each_id = F.expr("filter(_ranked, (entry, i) -> NOT entry.ics_id <=> get(_ranked, i + 1).ics_id)")
     status = "CASE WHEN records IS NULL THEN 'unreadable' WHEN n_wrong_unit > 0 THEN 'wrong_unit' ELSE 'accepted' END"
     return (
-        compute_once(ranked, "offers", last_of_each_id)
+        compute_once(ranked, offers=last_of_each_id)
         .drop("_ranked")
         .withColumn("n_wrong_unit", F.expr("bigint(array_size(filter(offers, offer -> NOT offer.in_acres)))"))
         .withColumn("status", F.expr(status))
@@ -130,6 +131,7 @@ def accepted_offers(snapshots: DataFrame) -> DataFrame:
 
 
 def snapshot_verdicts(snapshots: DataFrame) -> DataFrame:
+    """Each snapshot's status and the counts behind it."""
     return screened(snapshots).selectExpr(
         "snapshot_id",
         "status",
@@ -159,9 +161,8 @@ def monthly_key_usage(snapshots: DataFrame) -> DataFrame:
     Records are counted by their pattern of keys first, and only the few distinct patterns are taken apart.
     """
     records = one_row_per_record(with_records(snapshots, ANY_RECORD))
-    patterns = records.groupBy(
-        month_of(F.col("fetched_at")).alias("month"), key_usage(F.col("record")).alias("usage")
-    ).count()
+    month, usage = month_of(F.col("fetched_at")), key_usage(F.col("record"))
+    patterns = records.groupBy(month.alias("month"), usage.alias("usage")).count()
     # Of a repeated key the last counts. Every pattern also gets an entry with a null ``filled`` per declared key,
     # which makes those keys appear even if never sent and counts the month's records.
     sent = "filter(usage, (entry, i) -> NOT array_contains(slice(usage.key, i + 2, size(usage)), entry.key))"

@@ -4,15 +4,18 @@ from emberledger.plans.feed_sql import ACCEPTED_OFFERS_SQL, INCIDENT_LIST, VALID
 
 DEPARTED_INCIDENTS_SQL = f"""
 WITH accepted AS (
-    SELECT snapshot_id, fetched_at, dispatch_area FROM feed_snapshots JOIN ({VALIDATE_SNAPSHOTS_SQL}) USING (snapshot_id)
+    SELECT snapshot_id, fetched_at, dispatch_area FROM feed_snapshots
+    JOIN ({VALIDATE_SNAPSHOTS_SQL}) USING (snapshot_id)
     WHERE status = 'accepted'
 ), last_seen AS (
     SELECT ics_id, accepted.* FROM ({ACCEPTED_OFFERS_SQL}) JOIN accepted USING (snapshot_id, fetched_at)
     QUALIFY row_number() OVER (PARTITION BY ics_id ORDER BY accepted.fetched_at DESC, accepted.snapshot_id DESC) = 1
 )
-SELECT ics_id, seen.dispatch_area, seen.fetched_at AS last_seen_at, min(later.fetched_at) AS missing_since, count(*) AS n_missed
+SELECT ics_id, seen.dispatch_area, seen.fetched_at AS last_seen_at, min(later.fetched_at) AS missing_since,
+    count(*) AS n_missed
 FROM last_seen seen JOIN accepted later
-    ON later.dispatch_area = seen.dispatch_area AND (later.fetched_at, later.snapshot_id) > (seen.fetched_at, seen.snapshot_id)
+    ON later.dispatch_area = seen.dispatch_area
+        AND (later.fetched_at, later.snapshot_id) > (seen.fetched_at, seen.snapshot_id)
 GROUP BY ALL
 """
 
@@ -29,7 +32,8 @@ WINDOW history AS (PARTITION BY ics_id ORDER BY fetched_at, snapshot_id)
 
 CURRENT_MONTH_ENDS_SQL = f"""
 WITH months AS (
-    SELECT unnest(generate_series(date_trunc('month', min(fetched_at)), max(fetched_at), INTERVAL 1 MONTH))::DATE AS month
+    SELECT unnest(generate_series(date_trunc('month', min(fetched_at)), max(fetched_at),
+        INTERVAL 1 MONTH))::DATE AS month
     FROM feed_snapshots
 ), known AS (
     SELECT * FROM months JOIN ({ACCEPTED_OFFERS_SQL}) ON fetched_at < month + INTERVAL 1 MONTH

@@ -41,7 +41,8 @@ HARMONIZE_FEED_RECORDS_SQL = f"SELECT snapshot_id, record_no, {INCIDENT_LIST} FR
 
 OFFERS_SQL = f"""
 SELECT *, disp_inc_area_unit IS DISTINCT FROM 'Acres' AS wrong_unit FROM ({FEED_RECORDS_SQL})
-QUALIFY row_number() OVER (PARTITION BY snapshot_id, ics_id ORDER BY submitted_date DESC NULLS FIRST, record_no DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY snapshot_id, ics_id ORDER BY submitted_date DESC NULLS FIRST,
+    record_no DESC) = 1
 """
 
 ACCEPTED_OFFERS_SQL = f"""
@@ -51,7 +52,8 @@ QUALIFY NOT bool_or(wrong_unit) OVER (PARTITION BY snapshot_id)
 
 VALIDATE_SNAPSHOTS_SQL = f"""
 WITH counts AS (
-    SELECT snapshot_id, any_value(n_records) AS n_records, count(ics_id) AS n_incidents, count(*) FILTER (wrong_unit) AS n_wrong_unit
+    SELECT snapshot_id, any_value(n_records) AS n_records, count(ics_id) AS n_incidents,
+        count(*) FILTER (wrong_unit) AS n_wrong_unit
     FROM (SELECT snapshot_id, len(records) AS n_records FROM ({_READABLE})) LEFT JOIN ({OFFERS_SQL}) USING (snapshot_id)
     GROUP BY snapshot_id
 )
@@ -65,7 +67,8 @@ FEED_KEY_INVENTORY_SQL = f"""
 WITH records AS (SELECT date_trunc('month', fetched_at)::DATE AS month, record FROM ({_RECORDS})),
 months AS (SELECT month, count(*) AS n FROM records GROUP BY month),
 sent AS (
-    SELECT month, json_key, json_type(record, '/' || replace(replace(json_key, '~', '~0'), '/', '~1')) <> 'NULL' AS filled
+    SELECT month, json_key,
+        json_type(record, '/' || replace(replace(json_key, '~', '~0'), '/', '~1')) <> 'NULL' AS filled
     FROM (SELECT month, record, unnest(list_distinct(json_keys(record))) AS json_key FROM records)
     UNION ALL
     SELECT month, unnest({list(FEED_KEYS)}), NULL FROM months

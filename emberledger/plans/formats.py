@@ -61,7 +61,7 @@ class Era:
 
     def identified(self, reports: DataFrame) -> DataFrame:
         """Add the ignition date and ``ics_id``."""
-        dated = compute_once(reports, IGNITION_DATE, parse_timestamp(F.col(self.started)).cast("date"))
+        dated = compute_once(reports, **{IGNITION_DATE: parse_timestamp(F.col(self.started)).cast("date")})
         return dated.withColumn("ics_id", incident_id(IGNITION_DATE, self.number, self.name))
 
     def measured(self, reports: DataFrame) -> DataFrame:
@@ -70,6 +70,7 @@ class Era:
         return reports.withColumns({"era": F.lit(self.letter), "ics_name": F.col(self.name), **measures})
 
     def reported_at(self) -> Column:
+        """A report's time, or null if it is unreadable."""
         return parse_timestamp(F.col(self.reported))
 
     def recency(self, chronological: bool = False) -> list[Column]:

@@ -33,8 +33,10 @@ WHERE data_year >= 2002
 
 ERA_C_REPORTS_SQL = f"""
 SELECT *, 'C' AS era, {sql.timestamp("discovery_date")}::DATE AS ignited,
-    {sql.incident_id("ignited", "incident_number", "incident_name")} AS ics_id, ltrim(incident_number, '0') AS group_key,
-    last_modified_date AS report_text, {sql.timestamp("last_modified_date")} AS reported_at, DATE '2025-01-01' AS cutoff,
+    {sql.incident_id("ignited", "incident_number", "incident_name")} AS ics_id,
+    ltrim(incident_number, '0') AS group_key,
+    last_modified_date AS report_text, {sql.timestamp("last_modified_date")} AS reported_at,
+    DATE '2025-01-01' AS cutoff,
     curr_incident_area * {sql.KM2_PER_ACRE} AS km2, poo_latitude AS lat, -abs(poo_longitude) AS lon
 FROM {ERA_C_ROWS}
 """

@@ -13,7 +13,7 @@ from emberledger.functions.units import yes_or_no
 from emberledger.operators.checks import with_valid_key
 from emberledger.operators.columns import project
 from emberledger.operators.joins import null_safe_join
-from emberledger.operators.sets import row_changes, stack
+from emberledger.operators.sets import stack
 from emberledger.plans import losses
 from emberledger.plans.crosswalk import with_outside_id
 from emberledger.plans.formats import (
@@ -37,12 +37,13 @@ from emberledger.schemas import (
     THREATENED,
     ddl_of,
 )
-from emberledger.scratch import materialize, scratch_path
+from emberledger.scratch import scratch_path
 from emberledger.session import concurrently
 from emberledger.sources.published import PublishedTable
 from emberledger.sources.tables import Archive, read_archive, read_table, read_tables
 
 STORED_COLUMNS = HISTORICAL_COLUMNS | {"era": "string"}
+ALL_ERAS = (ERA_A.letter, ERA_B.letter, ERA_C.letter)
 
 _CASUALTY_COLUMNS = {
     f"ics_wildfire_{kind}_{who}": f"{kind}_{who}" for kind in losses.CASUALTY_KINDS for who in ("civ", "tot")
@@ -69,7 +70,7 @@ def era_a_incidents(
         rows = null_safe_join(rows, losses.era_a_structure_figures(structures), report_key)
     if columns.keys() & _ERA_A_CASUALTY_COLUMNS:
         rows = null_safe_join(rows, losses.era_a_casualty_figures(era_b_reports), report_key)
-    return project(rows, columns, {**_STRUCTURE_COLUMNS, **_ERA_A_CASUALTY_COLUMNS, "ics_state": "un_ustate"})
+    return project(rows, columns, {"ics_state": "un_ustate"} | _STRUCTURE_COLUMNS | _ERA_A_CASUALTY_COLUMNS)
 
 
 def era_b_incidents(
@@ -129,7 +130,7 @@ def historical_incidents(
     as_of: datetime.date,
     corrections: Corrections = NO_CORRECTIONS,
     columns: Sequence[str] = tuple(STORED_COLUMNS),
-    eras: Sequence[str] = "ABC",
+    eras: Sequence[str] = ALL_ERAS,
 ) -> DataFrame:
     """The incidents of ``eras`` together, without placeholder zeros.
 
@@ -155,7 +156,7 @@ def historical_incidents(
             typed,
         ),
     }
-    parts = concurrently(archive.fips_codes.sparkSession, lambda era: builders[era](), eras)
+    parts = concurrently(archive.spark, lambda era: builders[era](), eras)
     incidents = with_valid_key(without_placeholders(stack(parts)), "ics_id")
     if corrections.dedupe_eras:
         newest_first = F.rank().over(Window.partitionBy("ics_id").orderBy(F.desc("era")))
@@ -176,39 +177,6 @@ def read_historical(spark: SparkSession, path: str) -> DataFrame:
     return table.read(ddl_of(STORED_COLUMNS))
 
 
-def add_year(
-    table: PublishedTable, archive: Archive, year: int, corrections: Corrections = NO_CORRECTIONS
-) -> DataFrame:
-    """Update a table built before archive ``year`` arrived, and return the rows that were added and removed.
-
-    A new report can supersede one of any age, so an era that received rows is rebuilt whole. The retired formats
-    rarely do, and then their reports are not read at all. If nothing changes, nothing is written.
-    """
-    stale = "ABC" if corrections.dedupe_eras else [*_retired_eras_with_rows_since(table.spark, archive, year), "C"]
-    stored = read_historical(table.spark, table.path)
-    is_stale = F.col("era").isin(*stale)
-    rebuilt = materialize(historical_incidents(archive, datetime.date(year + 1, 1, 1), corrections, eras=stale))
-    if not row_changes(stored.filter(is_stale), rebuilt).isEmpty():
-        table.replace(stored.filter(~is_stale).unionByName(rebuilt))
-    return row_changes(stored.filter(is_stale).drop("era"), rebuilt.drop("era"))
-
-
-def _retired_eras_with_rows_since(spark: SparkSession, archive: Archive, year: int) -> list[str]:
-    inputs = {
-        "A": (
-            archive.era_a_reports,
-            archive.era_a_structures,
-            archive.era_b_reports.filter(f"data_year <= {schemas.ERA_A_LAST_YEAR}"),
-        ),
-        "B": (archive.era_b_reports, archive.era_b_structures),
-    }
-
-    def received_rows(era: str) -> bool:
-        return not stack(rows.select("data_year") for rows in inputs[era]).filter(f"data_year >= {year:d}").isEmpty()
-
-    return [era for era, received in zip(inputs, concurrently(spark, received_rows, inputs)) if received]
-
-
 def corrected_incidents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The given columns of the historical table with all corrections: one row per ``ics_id``, for analyses."""
     return historical_incidents(
@@ -259,11 +227,3 @@ def build_historical_corrected(spark: SparkSession, data_dir: str, target: str |
     """Publish the historical table with every correction applied: one row per id, with its ``era``."""
     incidents = corrected_incidents(spark, data_dir)
     return historical_table(spark, target or scratch_path(spark, "historical")).replace(incidents)
-
-
-def add_archive_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_AS_OF.year - 1) -> DataFrame:
-    """Publish the table as it stood before archive ``year``, add that year, and list the rows that changed."""
-    archive = read_archive(spark, data_dir)
-    table = historical_table(spark, scratch_path(spark, "historical"))
-    table.replace(historical_incidents(archive.through(year - 1), datetime.date(year, 1, 1)))
-    return add_year(table, archive, year)

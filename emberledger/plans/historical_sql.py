@@ -16,7 +16,6 @@ from emberledger.plans.losses_sql import (
     WORST_STRUCTURE_ROWS_SQL,
 )
 from emberledger.plans.places_sql import REPORT_PLACES_SQL
-from emberledger.schemas import EXPORTED_TABLES
 
 
 def _era_a(order: str) -> str:
@@ -71,7 +70,7 @@ WHERE year(ignited) < {as_of_year}
 """
 
 
-def _all_eras(order: str, as_of_year: int) -> str:
+def all_eras_sql(order: str, as_of_year: int) -> str:
     located = "ics_wildfire_poo_lat <> 0 AND ics_wildfire_poo_lon <> 0"
     return f"""
 SELECT * EXCLUDE (era) REPLACE (
@@ -87,21 +86,9 @@ FROM (SELECT *, 'A' AS era FROM ({_era_a(order)})
 HARMONIZE_ERA_A_SQL = _era_a(BY_TEXT)
 HARMONIZE_ERA_B_SQL = _era_b(BY_TEXT)
 HARMONIZE_ERA_C_SQL = _era_c(BY_TEXT, 2025)
-HISTORICAL_WITH_ERA_SQL = _all_eras(BY_TEXT, 2025)
+HISTORICAL_WITH_ERA_SQL = all_eras_sql(BY_TEXT, 2025)
 BUILD_HISTORICAL_SQL = f"SELECT * EXCLUDE (era) FROM ({HISTORICAL_WITH_ERA_SQL})"
 
 BUILD_HISTORICAL_CORRECTED_SQL = f"""
-SELECT * FROM ({_all_eras(BY_TIME_AND_ID, 2025)}) QUALIFY era = max(era) OVER (PARTITION BY ics_id)
-"""
-
-_ARCHIVE_THROUGH_2023 = ", ".join(
-    f"{table.name} AS (FROM main.{table.name} WHERE data_year <= 2023)" for table in EXPORTED_TABLES
-)
-
-ADD_ARCHIVE_YEAR_SQL = f"""
-WITH earlier AS (WITH {_ARCHIVE_THROUGH_2023} SELECT * EXCLUDE (era) FROM ({_all_eras(BY_TEXT, 2024)})),
-later AS ({BUILD_HISTORICAL_SQL})
-SELECT 'added' AS change, * FROM (FROM later EXCEPT ALL FROM earlier)
-UNION ALL
-SELECT 'removed', * FROM (FROM earlier EXCEPT ALL FROM later)
+SELECT * FROM ({all_eras_sql(BY_TIME_AND_ID, 2025)}) QUALIFY era = max(era) OVER (PARTITION BY ics_id)
 """

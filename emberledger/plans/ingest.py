@@ -13,7 +13,7 @@ from emberledger.plans.formats import DEFAULT_AS_OF, NO_CORRECTIONS, Corrections
 from emberledger.plans.historical import historical_incidents, historical_table
 from emberledger.schemas import Table
 from emberledger.scratch import materialize, scratch_path
-from emberledger.sources import exports
+from emberledger.sources import csv_text, exports
 from emberledger.sources.converted import ConvertedArchive
 from emberledger.sources.tables import read_table
 
@@ -25,6 +25,7 @@ _ERA_B_FIELDS = tuple(name for name in schemas.ERA_B_REPORTS.expected if name !=
 
 
 def manifest(files: DataFrame, after_year: int) -> DataFrame:
+    """Every landed file, whatever it holds, with what its path says about it."""
     return exports.with_origin(files).select(
         "file_path",
         "data_year",
@@ -36,18 +37,15 @@ def manifest(files: DataFrame, after_year: int) -> DataFrame:
 
 
 def file_columns(files: DataFrame) -> DataFrame:
-    """The profile of each column of each well-formed export."""
-    return exports.column_profiles(exports.spread(exports.line_blocks(exports.well_formed(exports.due_exports(files)))))
+    """Each column of each well-formed export, with its number of values."""
+    columns = _cells(files).groupBy("file_path", "column_no", "data_year", "table_name", "column_name")
+    return columns.agg(F.count("value").alias("n_filled"))
 
 
 def column_changes(files: DataFrame) -> DataFrame:
     """Each table's columns and their inferred types per year, compared with the table's previous year."""
-    types = materialize(
-        file_columns(files)
-        .groupBy("table_name", "data_year", "column_name")
-        .agg(exports.inferred_type().alias("column_type")),
-        "types",
-    )
+    columns = _cells(files).groupBy("table_name", "data_year", "column_name")
+    types = materialize(columns.agg(csv_text.inferred_type(F.col("value")).alias("column_type")), "types")
     years = types.select("table_name", "data_year").distinct()
     steps = years.selectExpr("*", "lag(data_year) OVER (PARTITION BY table_name ORDER BY data_year) AS previous_year")
     earlier = types.withColumnsRenamed({"data_year": "previous_year", "column_type": "previous_type"})
@@ -60,7 +58,8 @@ def column_changes(files: DataFrame) -> DataFrame:
 
 
 def header_checks(files: DataFrame) -> DataFrame:
-    feeding = exports.well_formed(exports.due_exports(files).filter("feeds IS NOT NULL"))
+    """What each well-formed export that feeds an input table lacks or has too much of."""
+    feeding = csv_text.well_formed(exports.due_exports(files).filter("feeds IS NOT NULL"))
     return exports.with_column_check(feeding).selectExpr(
         "file_path",
         "feeds",
@@ -75,7 +74,15 @@ def table_records(files: DataFrame, table: Table, years: range, columns: Sequenc
     own = exports.due_exports(files).filter((F.col("feeds") == table.name) & F.col("data_year").isin(*years))
     fields = exports.declared_fields(table)
     wanted = {name: fields[name] for name in columns or table.expected}
-    return exports.typed_records(exports.spread(exports.line_blocks(exports.well_formed(own))), wanted)
+    return csv_text.typed_records(_blocks(own), wanted, keep=["data_year"])
+
+
+def _blocks(due: DataFrame) -> DataFrame:
+    return csv_text.spread(csv_text.line_blocks(csv_text.well_formed(due)))
+
+
+def _cells(files: DataFrame) -> DataFrame:
+    return csv_text.cells(_blocks(exports.due_exports(files)))
 
 
 def rebuild(
@@ -96,6 +103,7 @@ def rebuild(
 def converted_exports(
     spark: SparkSession, data_dir: str, target: str | None = None, after_year: int | None = None
 ) -> ConvertedArchive:
+    """Convert the exports in ``data_dir`` and return the archive that holds them."""
     store = ConvertedArchive(spark, target or scratch_path(spark, "converted"))
     store.convert(exports.read_exports(spark, data_dir), after_year)
     return store
@@ -116,7 +124,7 @@ def convert_archive(
 
 def schema_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every column of every export, with the number of values it holds."""
-    return file_columns(exports.read_exports(spark, data_dir)).drop("n_rows", "all_boolean", "all_number")
+    return file_columns(exports.read_exports(spark, data_dir))
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:

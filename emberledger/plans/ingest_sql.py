@@ -8,13 +8,15 @@ _FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*)'
 _LINE = r'(?:[^"\r\n]|"[^"]*")+'
 
 _FEEDS = " ".join(
-    f"WHEN ends_with(table_name, '{table.source_name}') AND data_year BETWEEN {table.years[0]} AND {table.years[-1]} THEN '{table.name}'"
+    f"WHEN ends_with(table_name, '{table.source_name}')"
+    f" AND data_year BETWEEN {table.years[0]} AND {table.years[-1]} THEN '{table.name}'"
     for table in EXPORTED_TABLES
 )
 
 _FILES = rf"""
 SELECT *, TRY_CAST(regexp_extract(file_path, '\d{{4}}') AS INTEGER) AS data_year,
-    CASE WHEN ends_with(file_path, '.csv') THEN regexp_replace(split_part(file_path, '/', -1), '^\d+_|\.csv$', '', 'g') END AS table_name,
+    CASE WHEN ends_with(file_path, '.csv')
+        THEN regexp_replace(split_part(file_path, '/', -1), '^\d+_|\.csv$', '', 'g') END AS table_name,
     CASE WHEN table_name = 'IMSR_IMSR_209_INCIDENTS_T' AND data_year = 2013 THEN 'era_b_reports' {_FEEDS} END AS feeds
 FROM archive_files
 """
@@ -33,7 +35,8 @@ WITH opened AS (
     SELECT * EXCLUDE (file_text, body), regexp_full_match(body, '{_FIELD}((,|\r?\n){_FIELD})*') AS tidy,
         list_transform(regexp_extract_all(body, '{_LINE}'), lambda line:
             list_transform(regexp_extract_all(',' || line, ',{_FIELD}', 1), lambda field:
-                trim(CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END, ' ' || chr(9)))) AS lines
+                trim(CASE WHEN starts_with(field, '"') THEN replace(field[2:-2], '""', '"') ELSE field END,
+                    ' ' || chr(9)))) AS lines
     FROM opened
 ), headed AS (SELECT * EXCLUDE (lines), lines[1] AS header, lines[2:] AS records FROM split)
 SELECT *, coalesce(tidy AND NOT list_contains(header, '')
@@ -43,12 +46,15 @@ FROM headed
 """
 
 _COLUMNS = f"""
-SELECT * EXCLUDE (records), list_filter(list_transform(records, lambda record: record[column_no]), lambda v: v NOT IN ('', 'NA')) AS filled
-FROM (SELECT *, generate_subscripts(header, 1)::INTEGER AS column_no, unnest(header) AS column_name FROM ({_EXPORTS}) WHERE sound)
+SELECT * EXCLUDE (records),
+    list_filter(list_transform(records, lambda record: record[column_no]), lambda v: v NOT IN ('', 'NA')) AS filled
+FROM (SELECT *, generate_subscripts(header, 1)::INTEGER AS column_no, unnest(header) AS column_name FROM ({_EXPORTS})
+    WHERE sound)
 """
 
 EXPORT_RECORDS_SQL = f"""
-SELECT file_path, data_year, table_name, feeds, header, generate_subscripts(records, 1) AS record_no, unnest(records) AS record
+SELECT file_path, data_year, table_name, feeds, header, generate_subscripts(records, 1) AS record_no,
+    unnest(records) AS record
 FROM ({_EXPORTS})
 WHERE sound
 """
@@ -75,7 +81,8 @@ WITH types AS (
     GROUP BY ALL
 ), years AS (
     SELECT DISTINCT table_name, data_year,
-        (SELECT max(data_year) FROM types o WHERE o.table_name = t.table_name AND o.data_year < t.data_year) AS previous_year
+        (SELECT max(data_year) FROM types o
+            WHERE o.table_name = t.table_name AND o.data_year < t.data_year) AS previous_year
     FROM types t
 ), compared AS (
     SELECT y.table_name, y.data_year, column_name, max(column_type) FILTER (t.data_year = y.data_year) AS column_type,
@@ -101,7 +108,8 @@ WITH checked AS (
 SELECT file_path, feeds, coalesce(array_to_string(missing, ','), '') AS missing_columns,
     coalesce(array_to_string(extra, ','), '') AS extra_columns,
     CASE WHEN feeds <> 'era_b_reports' THEN len(missing) = 0 ELSE data_year > 2002 OR NOT list_has_any(
-        missing, ['INCIDENT_NUMBER', 'REPORT_DATE', 'FATALITIES', 'INJURIES', 'COUNTY', 'EST_FINAL_COSTS']) END AS usable
+        missing, ['INCIDENT_NUMBER', 'REPORT_DATE', 'FATALITIES', 'INJURIES', 'COUNTY',
+            'EST_FINAL_COSTS']) END AS usable
 FROM checked
 """
 
@@ -124,7 +132,8 @@ SCAN_TABLE_FAMILY_SQL = table_records_sql(
 )
 
 _INPUT_TABLES = ", ".join(
-    f"{table.name} AS MATERIALIZED (SELECT row_id, data_year, {_typed(table, list(table.exported))} FROM usable_records WHERE feeds = '{table.name}')"
+    f"{table.name} AS MATERIALIZED (SELECT row_id, data_year, {_typed(table, list(table.exported))}"
+    f" FROM usable_records WHERE feeds = '{table.name}')"
     for table in EXPORTED_TABLES
 )
 

@@ -11,7 +11,8 @@ WITH used AS (
     FROM era_c_casualties GROUP BY ALL
 )
 SELECT used.*,
-    CASE bool_or(code.data_year = used.data_year) WHEN true THEN 'defined' WHEN false THEN 'other_year' ELSE 'unknown' END AS status,
+    CASE bool_or(code.data_year = used.data_year) WHEN true THEN 'defined' WHEN false THEN 'other_year'
+        ELSE 'unknown' END AS status,
     min(code_name) FILTER (code.data_year = used.data_year) AS code_name
 FROM used LEFT JOIN lookup_codes code ON lucodes_identifier = cit_identifier AND code_type = 'CASUALTY_ILLNESS_TYPE'
 GROUP BY 1, 2, 3, 4
@@ -62,5 +63,6 @@ WITH points AS (
 )
 SELECT inc_identifier, problem, NULL::DOUBLE AS distance_km FROM points WHERE problem IS NOT NULL
 UNION ALL
-SELECT inc_identifier, 'far', {sql.distance_km("lat", "lon", "centre_lat", "centre_lon")} AS km FROM centred WHERE km > 150
+SELECT inc_identifier, 'far', {sql.distance_km("lat", "lon", "centre_lat", "centre_lon")} AS km FROM centred
+WHERE km > 150
 """

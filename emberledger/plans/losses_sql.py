@@ -20,7 +20,8 @@ GROUP BY ALL
 """
 
 ERA_B_STRUCTURE_LINES_SQL = f"""
-SELECT im_incident_number AS incident_number, data_year, im_report_date AS report_date, destroyed, threatened, structure_type
+SELECT im_incident_number AS incident_number, data_year, im_report_date AS report_date, destroyed, threatened,
+    structure_type
 FROM {sql.finite_table("era_b_structures", "destroyed", "threatened")}
 WHERE data_year >= 2002
 """

@@ -2,7 +2,7 @@
 
 Fires of 2002, 2013 and late 2024 were filed in two formats, sometimes under another name, number or start year.
 Rows that share their id are known matches. From them and from the other look-alikes, the job learns how much each
-kind of agreement is worth.
+kind of agreement is worth. A fire is all rows that a chain of likely matches connects.
 """
 
 from __future__ import annotations
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from emberledger.functions.geo import distance_km
 from emberledger.functions.text import MISSING_PART, normalized
-from emberledger.operators.groups import first_per_key
-from emberledger.operators.joins import salted_join
+from emberledger.operators.components import component_roots, with_component
+from emberledger.operators.joins import null_safe_join, salted_join
 from emberledger.operators.linkage import Comparison, with_levels, with_match_probability
 from emberledger.operators.ordered import first_after, last_before, with_running
 from emberledger.operators.sets import stack
 from emberledger.plans.current import corrected_current_incidents
-from emberledger.plans.formats import DEFAULT_AS_OF, Corrections
+from emberledger.plans.formats import DEFAULT_AS_OF, ERAS, Corrections
 from emberledger.plans.historical import historical_incidents
 from emberledger.schemas import AREA, HISTORICAL_COLUMNS, IGNITION_DATE, LATITUDE, LONGITUDE
 from emberledger.scratch import materialize
@@ -29,128 +29,123 @@ FEED = "F"
 MATCH_THRESHOLD = 0.5
 MAX_DAYS_APART = 14
 
-_OLDER_FORMATS = "ABC"
+_FORMATS = (*(era.letter for era in ERAS), FEED)
 
+# Records are compared only if they share one of these keys.
+_BLOCKS = (
+    "'id ' || ics_id",
+    "'both ' || number || ' ' || name",
+    "'number ' || number",
+    "'name ' || name",
+    f"'place ' || floor({LATITUDE} * 10) || ' ' || floor({LONGITUDE} * 10)",
+)
 
-def merged_fires(records: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
-    """Merge harmonized rows, each unique in (``era``, ``ics_id``), into one row per fire.
 
-    Each column comes from the newest format that fills it. ``formats`` and ``member_ids`` tell which rows were
-    merged, and ``match_probability`` is that of the weakest link between them.
-    """
+def with_fire(records: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+    """Label harmonized rows, each unique in (``era``, ``ics_id``), with the ``fire_id`` of the fire they describe."""
     stored = materialize(_with_match_fields(records), "records")
-    links = materialize(_best_links(_scored_pairs(stored), threshold), "links")
-    # Every link leads to an older format, so two more steps reach the end of the longest chain.
-    chains = links
-    for _ in _OLDER_FORMATS[1:]:
-        further = links.selectExpr("record AS older", "older AS oldest")
-        chains = chains.join(further, "older", "left").selectExpr(
-            "record", "nvl(oldest, older) AS older", "match_probability"
-        )
+    matches = _scored_pairs(stored).filter(F.col("match_probability") >= threshold)
+    return with_component(stored, "record", component_roots(matches.select("record_a", "record_b")), "fire_id")
+
 
-    best = {name: f"max_by({name}, IF({name} IS NULL, NULL, era))" for name in HISTORICAL_COLUMNS}
-    best["ics_id"] = "max_by(ics_id, struct(day IS NOT NULL AND number IS NOT NULL AND name IS NOT NULL, era))"
-    best["formats"] = "array_join(sort_array(collect_list(era)), '')"
-    best["member_ids"] = "array_join(sort_array(collect_list(record)), ' | ')"
-    best["match_probability"] = "min(match_probability)"
-    fires = stored.join(chains, "record", "left").groupBy(F.nvl("older", "record").alias("fire"))
-    return fires.agg(*(F.expr(f"{value} AS {name}") for name, value in best.items())).drop("fire")
+def best_records(labelled: DataFrame) -> DataFrame:
+    """Merge the rows of each fire. Each column comes from the best row that fills it.
+
+    Rows with a whole id are better than those with an ``NA`` part, and then newer formats are better than older.
+    """
+    merit = "struct(day IS NOT NULL AND number IS NOT NULL AND name IS NOT NULL, record)"
+    return (
+        labelled.withColumn("merit", F.expr(merit))
+        .groupBy("fire_id")
+        .agg(
+            F.expr("array_join(sort_array(collect_set(era)), '') AS formats"),
+            F.count("*").alias("n_records"),
+            *(F.expr(f"max_by({name}, IF({name} IS NULL, NULL, merit)) AS {name}") for name in HISTORICAL_COLUMNS),
+        )
+    )
 
 
 def _with_match_fields(records: DataFrame) -> DataFrame:
+    """Add a unique ``record`` key, the start ``day``, and the bare ``name`` and ``number`` or null."""
     name = normalized("ics_name")
     after_year = F.regexp_replace("ics_id", r"\A[^_]*_", "")
     number = F.left(after_year, F.length(after_year) - F.length(F.nvl(name, F.lit(MISSING_PART))) - 1)
-    bare = {
-        "name": F.regexp_replace(name, r"(?U)\bFIRE\z|[^\p{L}\p{N}]", ""),
-        "number": F.regexp_replace(F.upper(number), rf"\A(?:0+|{MISSING_PART}\z)", ""),
-    }
-    fields = {field: F.nullif(value, F.lit("")) for field, value in bare.items()}
-    return records.withColumns({"record": F.expr("era || ':' || ics_id"), "day": F.unix_date(IGNITION_DATE), **fields})
+    return records.withColumns(
+        {
+            "record": F.expr("era || ':' || ics_id"),
+            "day": F.unix_date(IGNITION_DATE),
+            "name": F.nullif(F.regexp_replace(name, r"(?U)\bFIRE\z|[^\p{L}\p{N}]", ""), F.lit("")),
+            "number": F.nullif(F.regexp_replace(F.upper(number), rf"\A(?:0+|{MISSING_PART}\z)", ""), F.lit("")),
+        }
+    )
 
 
 def _candidates(records: DataFrame) -> DataFrame:
-    """Pair each record with its closest older look-alikes.
+    """Pair each record with its closest look-alikes in other formats.
 
-    Records are sorted by start date within blocks of equal number, name or place, and each is paired with the
-    nearest row of each older format on either side. A block of any size gives a few pairs per row.
+    Within a block, records are sorted by start date, and each is paired with the nearest row of each other format
+    on either side. A block of any size thus gives a few pairs per row.
     """
-    blocks = (
-        "'id ' || ics_id",
-        "'both ' || number || ' ' || name",
-        "'number ' || number",
-        "'name ' || name",
-        f"'place ' || floor({LATITUDE} * 10) || ' ' || floor({LONGITUDE} * 10)",
-    )
-    entries = records.selectExpr(
-        "record", "era", "day", "name", "number", f"explode(array_compact(array({', '.join(blocks)}))) AS block"
-    )
+    keys = f"explode(array_compact(array({', '.join(_BLOCKS)}))) AS block"
+    entries = records.selectExpr("record", "era", "day", "name", "number", keys)
     mixed = entries.groupBy("block").agg(F.expr("min(ascii(era)) < max(ascii(era)) AS is_mixed")).filter("is_mixed")
     entries = materialize(salted_join(entries, mixed, ["block"], spread_by="record", how="inner"), "blocks")
     nearest = {
-        f"{side.__name__}_{era}": side(F.expr(f"IF(era = '{era}', record, NULL)"))
-        for era in _OLDER_FORMATS
-        for side in (last_before, first_after)
+        f"{side}_{era}": look(F.expr(f"IF(era = '{era}', struct(era, record), NULL)"))
+        for era in _FORMATS
+        for side, look in (("before", last_before), ("after", first_after))
     }
-    flanked = with_running(entries, ["block"], ["day", "name", "number", "record"], **nearest)
     return (
-        flanked.selectExpr("record", f"explode(array({', '.join(nearest)})) AS older")
-        .filter("left(older, 1) < left(record, 1)")
+        with_running(entries, ["block"], ["day", "name", "number", "record"], **nearest)
+        .withColumn("other", F.explode(F.array(*nearest)))
+        .filter("other.era != era")
+        .selectExpr("least(record, other.record) AS record_a", "greatest(record, other.record) AS record_b")
         .distinct()
     )
 
 
 def _scored_pairs(records: DataFrame) -> DataFrame:
-    fields = (
-        f"struct(ics_id, day, number, name, ics_state AS state, {AREA} AS area, {LATITUDE} AS lat, {LONGITUDE} AS lon)"
-    )
-    newer = _candidates(records).join(records.selectExpr("record", f"{fields} AS a"), "record")
-    pairs = newer.join(records.selectExpr("record AS older", f"{fields} AS b"), "older").withColumn(
-        "same_id", F.expr("a.ics_id = b.ics_id")
-    )
-    plausible = pairs.filter(
+    fields = F.struct("ics_id", "day", "number", "name", "ics_state", AREA, LATITUDE, LONGITUDE)
+    pairs = _candidates(records)
+    for side in "ab":
+        key = f"record_{side}"
+        pairs = null_safe_join(pairs, records.select(F.col("record").alias(key), fields.alias(side)), [key])
+    plausible = pairs.withColumn("same_id", F.expr("a.ics_id = b.ics_id")).filter(
         f"same_id OR abs(a.day - b.day) <= {MAX_DAYS_APART} OR (a.number = b.number AND a.name = b.name)"
     )
     comparisons = _comparisons()
-    return with_match_probability(
-        materialize(with_levels(plausible, comparisons).drop("a", "b"), "pairs"), comparisons, certain="same_id"
-    )
+    compared = materialize(with_levels(plausible, comparisons).drop("a", "b"), "pairs")
+    return with_match_probability(compared, comparisons, certain="same_id")
 
 
 def _comparisons() -> dict[str, Comparison]:
     def banded(difference: Column, *limits: float) -> Column:
         return sum((difference > limit).cast("int") for limit in limits)
 
-    kilometres = distance_km(*(F.col(f"{side}.{axis}") for side in "ab" for axis in ("lat", "lon")))
-    edits = F.expr("levenshtein(a.name, b.name) / greatest(length(a.name), length(b.name))")
+    kilometres = distance_km(*(F.col(f"{side}.{axis}") for side in "ab" for axis in (LATITUDE, LONGITUDE)))
+    edited_share = F.expr("levenshtein(a.name, b.name) / greatest(length(a.name), length(b.name))")
+    size_ratio = F.expr(f"abs(ln(a.{AREA}) - ln(b.{AREA}))")
     return {
         "number_level": Comparison(F.expr("int(a.number != b.number)"), (0.9, 0.1), (0.05, 0.95)),
-        "name_level": Comparison(banded(edits, 0, 0.5), (0.8, 0.15, 0.05), (0.05, 0.05, 0.9)),
+        "name_level": Comparison(banded(edited_share, 0, 0.5), (0.8, 0.15, 0.05), (0.05, 0.05, 0.9)),
         "day_level": Comparison(banded(F.expr("abs(a.day - b.day)"), 0, 2), (0.8, 0.15, 0.05), (0.2, 0.4, 0.4)),
         "place_level": Comparison(banded(kilometres, 2, 20), (0.8, 0.15, 0.05), (0.2, 0.5, 0.3)),
-        "area_level": Comparison(
-            banded(F.expr("abs(ln(a.area) - ln(b.area))"), 0.2, 1.5), (0.6, 0.3, 0.1), (0.1, 0.3, 0.6)
-        ),
-        "state_level": Comparison(F.expr("int(a.state != b.state)"), (0.95, 0.05), (0.7, 0.3)),
+        "area_level": Comparison(banded(size_ratio, 0.2, 1.5), (0.6, 0.3, 0.1), (0.1, 0.3, 0.6)),
+        "state_level": Comparison(F.expr("int(a.ics_state != b.ics_state)"), (0.95, 0.05), (0.7, 0.3)),
     }
 
 
-def _best_links(pairs: DataFrame, threshold: float) -> DataFrame:
-    """At most one older and one newer partner per record, so that a fire has at most one row of each format."""
-    likeliest = F.desc("match_probability")
-    chosen = first_per_key(
-        pairs.filter(f"match_probability >= {threshold!r}"),
-        ["record"],
-        [F.expr("left(older, 1)").desc(), likeliest, "older"],
-    )
-    return first_per_key(chosen, ["older"], [F.expr("left(record, 1)"), likeliest, "record"]).select(
-        "record", "older", "match_probability"
-    )
+def _records_of_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    one_row_per_id_and_era = Corrections(chronological=True, key_by_id=True)
+    archived = historical_incidents(read_archive(spark, data_dir), DEFAULT_AS_OF, one_row_per_id_and_era)
+    return stack([archived, corrected_current_incidents(spark, data_dir).withColumn("era", F.lit(FEED))])
 
 
 def match_incidents_across_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn which rows of the eras and the feed describe one fire, and merge each set into one best record."""
-    archived = historical_incidents(
-        read_archive(spark, data_dir), DEFAULT_AS_OF, Corrections(chronological=True, key_by_id=True)
-    )
-    return merged_fires(stack([archived, corrected_current_incidents(spark, data_dir).withColumn("era", F.lit(FEED))]))
+    return best_records(with_fire(_records_of_all_formats(spark, data_dir)))
+
+
+def fire_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map each format's incident ids to the fire that they were matched into."""
+    return with_fire(_records_of_all_formats(spark, data_dir)).select("era", "ics_id", "fire_id")

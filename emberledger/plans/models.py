@@ -72,23 +72,17 @@ def loss_forecasts(reports: DataFrame, structures: DataFrame) -> DataFrame:
     ]
     role = F.expr(f"IF(data_year < {FIRST_FORECAST_YEAR}, 'train', 'test') AS role")
     examples = materialize(incidents.select(INCIDENT, role, "had_loss", _features(features)), "examples")
-    return _with_prediction(examples, F.col("had_loss"), "binomial").selectExpr(
-        INCIDENT, "role", "had_loss", "prediction AS loss_probability"
-    )
+    predicted = _with_prediction(examples, F.col("had_loss"), "binomial")
+    return predicted.selectExpr(INCIDENT, "role", "had_loss", "prediction AS loss_probability")
 
 
 def inferred_states(reports: DataFrame, fips: DataFrame) -> DataFrame:
     """Predict each located incident's state from the states of the incidents around its final point of origin."""
     latitude, longitude = F.col("poo_latitude"), western("poo_longitude")
-    located = with_state(
-        final_reports(reports).filter(is_located(latitude, longitude) & is_on_globe(latitude, longitude)), fips
-    )
-    points = materialize(
-        located.select(INCIDENT, _role("state", "data_year"), "state", latitude, longitude).toDF(
-            INCIDENT, "role", "known_state", "latitude", "longitude"
-        ),
-        "points",
-    )
+    located = final_reports(reports).filter(is_located(latitude, longitude) & is_on_globe(latitude, longitude))
+    columns = {"known_state": F.col("state"), "latitude": latitude, "longitude": longitude}
+    labelled = with_state(located, fips).withColumns(columns)
+    points = materialize(labelled.select(INCIDENT, _role("state", "data_year"), *columns), "points")
     voted = with_voted_label(points, points.filter("role = 'train'"), label="known_state", prediction="predicted_state")
     return voted.drop("latitude", "longitude")
 
@@ -111,13 +105,13 @@ def inferred_complex_flags(incidents: DataFrame) -> DataFrame:
 
 
 def ignition_regions(incidents: DataFrame, n_regions: int = N_REGIONS) -> DataFrame:
+    """Give each located incident one of ``n_regions`` compact regions."""
     return with_region(ignitions(incidents).selectExpr("id AS ics_id", "latitude", "longitude"), n_regions)
 
 
 def _role(label: str, year: str) -> Column:
-    return F.expr(
-        f"CASE WHEN {label} IS NULL THEN 'impute' WHEN {year} % {HOLD_OUT_EVERY_YEARS} = 0 THEN 'test' ELSE 'train' END AS role"
-    )
+    held_out = f"{year} % {HOLD_OUT_EVERY_YEARS} = 0"
+    return F.expr(f"CASE WHEN {label} IS NULL THEN 'impute' WHEN {held_out} THEN 'test' ELSE 'train' END AS role")
 
 
 def _log_features(measure: str) -> list[str]:
@@ -137,9 +131,8 @@ def _with_prediction(examples: DataFrame, label: Column, family: str) -> DataFra
     if lowest == highest:
         return rows.withColumn("prediction", F.lit(lowest).cast("double"))
     model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, tol=1e-4).fit(train)
-    return model.transform(rows).withColumn(
-        "prediction", F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
-    )
+    bounded = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
+    return model.transform(rows).withColumn("prediction", bounded)
 
 
 def impute_cost(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,6 +29,7 @@ def state_list(fips: DataFrame) -> DataFrame:
 
 
 def county_list(fips: DataFrame) -> DataFrame:
+    """One county per pair of codes."""
     return drop_matching(fips, "state(_name)?").distinct()
 
 

@@ -4,7 +4,8 @@ from emberledger.functions import values_sql as sql
 
 REPORT_PLACES_SQL = f"""
 SELECT row_id, state_code, county_code, states.state, counties.county
-FROM (SELECT row_id, {sql.whole("poo_state_code")} AS state_code, {sql.whole("poo_county_code")} AS county_code FROM era_c_reports)
+FROM (SELECT row_id, {sql.whole("poo_state_code")} AS state_code, {sql.whole("poo_county_code")} AS county_code
+    FROM era_c_reports)
 LEFT JOIN (SELECT state_code, min(state) AS state FROM fips_codes GROUP BY state_code) states USING (state_code)
 LEFT JOIN (SELECT DISTINCT state_code, county_code, county FROM fips_codes) counties USING (state_code, county_code)
 """
@@ -16,7 +17,8 @@ def _bare(name: str) -> str:
 
 def _one_byte_letters(name: str) -> str:
     """DuckDB counts edits in bytes, so each accented letter of a pair is swapped for an unused lower-case one."""
-    return rf"translate({name}, regexp_replace(bare_text || bare_county, '[\x00-\x7f]', '', 'g'), 'abcdefghijklmnopqrstuvwxyz')"
+    accented = r"regexp_replace(bare_text || bare_county, '[\x00-\x7f]', '', 'g')"
+    return f"translate({name}, {accented}, 'abcdefghijklmnopqrstuvwxyz')"
 
 
 MATCH_COUNTY_NAMES_SQL = f"""
@@ -31,5 +33,6 @@ WITH spellings AS (
     SELECT * FROM candidates WHERE edit_distance <= 2
     QUALIFY row_number() OVER (PARTITION BY state, county_text ORDER BY edit_distance, state_code, county_code) = 1
 )
-SELECT spellings.*, state_code, county_code, county, edit_distance FROM spellings LEFT JOIN best USING (state, county_text)
+SELECT spellings.*, state_code, county_code, county, edit_distance FROM spellings
+LEFT JOIN best USING (state, county_text)
 """

@@ -36,11 +36,9 @@ _IS_HIGH = f"ln(value) > high_fence + {FENCE_TOLERANCE}"
 
 def combined(historical: DataFrame, current: DataFrame) -> DataFrame:
     """Both tables' rows with their ``source``. The columns that the current table lacks are null in its rows."""
-    return stack(
-        [historical.withColumn("source", F.lit("historical")), current.withColumn("source", F.lit("current"))]
-    ).selectExpr(
-        "source", *HISTORICAL_COLUMNS
-    )
+    tables = {"historical": historical, "current": current}
+    labelled = (rows.withColumn("source", F.lit(source)) for source, rows in tables.items())
+    return stack(labelled).selectExpr("source", *HISTORICAL_COLUMNS)
 
 
 def read_incident_rows(spark: SparkSession, historical: str, current: str) -> DataFrame:
@@ -60,6 +58,7 @@ def distribution(values: DataFrame) -> DataFrame:
 
 
 def ranked(counts: DataFrame) -> DataFrame:
+    """The positive values of a ``distribution`` with their ranks."""
     return with_ranks(counts.filter("value IS NOT NULL"), GROUP)
 
 
@@ -74,6 +73,7 @@ def log_quartiles(ranks: DataFrame) -> DataFrame:
 
 
 def box_plots(incidents: DataFrame) -> DataFrame:
+    """Quartiles, whiskers and the number of outliers per measure and ignition year, on the original scale."""
     counts = distribution(measurements(incidents))
     inlier = f"IF({_IS_LOW} OR {_IS_HIGH}, NULL, value)"
     statistics = (
@@ -91,6 +91,7 @@ def box_plots(incidents: DataFrame) -> DataFrame:
 
 
 def outliers(incidents: DataFrame) -> DataFrame:
+    """Each value beyond a fence, with its side and that fence."""
     values = materialize(measurements(incidents).filter(finite(F.col("value")) > 0), "values")
     fences = log_quartiles(ranked(distribution(values)))
     return (
@@ -132,39 +133,23 @@ def trimmed_ranges(incidents: DataFrame) -> DataFrame:
         shrunk = state.filter("n_kept < n_before")
         if shrunk.isEmpty():
             return stack(finished)
-        remaining = (
-            ranks.join(F.broadcast(shrunk), GROUP)
-            .filter("value BETWEEN lowest AND highest")
-            .selectExpr(
-                *GROUP,
-                "value",
-                "n_equal",
-                "n_below - n_dropped_low AS n_below",
-                "n_kept AS n",
-                "n_start",
-                "n_dropped_low",
-            )
-        )
+        kept = ranks.join(F.broadcast(shrunk), GROUP).filter("value BETWEEN lowest AND highest")
+        remaining = kept.withColumns({"n_below": F.expr("n_below - n_dropped_low"), "n": F.col("n_kept")})
 
 
 def yearly_shifts(incidents: DataFrame) -> DataFrame:
     """The two-sample Kolmogorov-Smirnov distance between each year's positive values and the previous year's."""
     counts = distribution(measurements(incidents)).filter("value IS NOT NULL")
-    both_roles = "inline(array(struct(year, n_equal AS now, 0L AS before), struct(year + 1 AS year, 0L AS now, n_equal AS before)))"
-    paired = counts.selectExpr("measure", "value", both_roles)
+    as_this_year = counts.selectExpr(*GROUP, "value", "n_equal AS now", "0L AS before")
+    paired = as_this_year.union(counts.selectExpr("measure", "year + 1", "value", "0L", "n_equal"))
     sizes = (
         paired.groupBy(*GROUP)
         .agg(F.sum("now").alias("n"), F.sum("before").alias("n_previous"))
         .filter("n > 0 AND n_previous > 0")
     )
     steps = paired.groupBy(*GROUP, "value").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
-    cumulative = with_running(
-        materialize(steps, "steps"),
-        GROUP,
-        ["value"],
-        up_to_now=sum_so_far(F.col("now")),
-        up_to_before=sum_so_far(F.col("before")),
-    )
+    totals = {f"up_to_{name}": sum_so_far(F.col(name)) for name in ("now", "before")}
+    cumulative = with_running(materialize(steps, "steps"), GROUP, ["value"], **totals)
     return (
         cumulative.join(F.broadcast(sizes), GROUP)
         .groupBy(*sizes.columns)
@@ -174,6 +159,7 @@ def yearly_shifts(incidents: DataFrame) -> DataFrame:
 
 
 def completeness(incidents: DataFrame) -> DataFrame:
+    """How many rows of each source and year fill each column."""
     columns = [name for name in HISTORICAL_COLUMNS if name not in ("ics_id", IGNITION_DATE)]
     filled = incidents.groupBy("source", F.year(IGNITION_DATE).alias("year")).agg(
         F.count("*").alias("n_rows"), *(F.expr(f"count({name}) AS {name}") for name in columns)

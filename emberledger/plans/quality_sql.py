@@ -27,7 +27,8 @@ FROM (SELECT *, ln(CASE WHEN value > 0 THEN value END) AS x FROM ({MEASUREMENTS_
 """
 
 QUALITY_PROFILE_SQL = f"""
-SELECT measure, year, CASE WHEN year <= 2000 THEN 1 WHEN year <= 2013 THEN 2 WHEN year <= 2023 THEN 3 ELSE 4 END AS period,
+SELECT measure, year,
+    CASE WHEN year <= 2000 THEN 1 WHEN year <= 2013 THEN 2 WHEN year <= 2023 THEN 3 ELSE 4 END AS period,
     count(x) AS n, count(*) - count(x) AS n_excluded,
     exp(min(q[1])) AS q1, exp(min(q[2])) AS median, exp(min(q[3])) AS q3,
     exp(least(min(q[1]), min(x) FILTER (NOT outlier))) AS whisker_low,
@@ -45,11 +46,13 @@ WHERE outlier
 
 PLAUSIBLE_RANGES_SQL = f"""
 WITH RECURSIVE passes AS (
-    SELECT measure, year, 0 AS n_rounds, list(value) AS kept FROM ({MEASUREMENTS_SQL}) WHERE value > 0 GROUP BY measure, year
+    SELECT measure, year, 0 AS n_rounds, list(value) AS kept FROM ({MEASUREMENTS_SQL}) WHERE value > 0
+    GROUP BY measure, year
     UNION ALL
     SELECT measure, year, n_rounds + 1, list_filter(kept, lambda value:
         ln(value) BETWEEN q[1] - 1.5 * (q[2] - q[1]) - 1e-9 AND q[2] + 1.5 * (q[2] - q[1]) + 1e-9) AS remaining
-    FROM (SELECT *, list_aggregate(list_transform(kept, lambda value: ln(value)), 'quantile_cont', [0.25, 0.75]) AS q FROM passes)
+    FROM (SELECT *, list_aggregate(list_transform(kept, lambda value: ln(value)), 'quantile_cont', [0.25, 0.75]) AS q
+        FROM passes)
     WHERE len(remaining) < len(kept)
 )
 SELECT measure, year, max(len(kept)) AS n, min(len(kept)) AS n_kept, max(n_rounds) AS n_rounds,
@@ -62,7 +65,8 @@ FORMAT_BREAKS_SQL = f"""
 WITH positives AS (SELECT measure, year, value FROM ({MEASUREMENTS_SQL}) WHERE value > 0),
 pooled AS (SELECT *, 1 AS own FROM positives UNION ALL SELECT measure, year + 1, value, 0 FROM positives),
 gaps AS (
-    SELECT *, abs(sum(own) OVER rising / sum(own) OVER whole - sum(1 - own) OVER rising / sum(1 - own) OVER whole) AS gap
+    SELECT *, abs(sum(own) OVER rising / sum(own) OVER whole
+        - sum(1 - own) OVER rising / sum(1 - own) OVER whole) AS gap
     FROM pooled
     WINDOW whole AS (PARTITION BY measure, year), rising AS (PARTITION BY measure, year ORDER BY value)
 )
@@ -76,7 +80,8 @@ HAVING n > 0 AND n_previous > 0
 YEARLY_COMPLETENESS_SQL = f"""
 SELECT *, n_filled / n_rows AS filled_share
 FROM (
-    SELECT source, year(ics_wildfire_ignition_date)::INTEGER AS year, unnest({_PROFILED}) AS column_name, count(*) AS n_rows,
+    SELECT source, year(ics_wildfire_ignition_date)::INTEGER AS year, unnest({_PROFILED}) AS column_name,
+        count(*) AS n_rows,
         unnest([{", ".join(f"count({name})" for name in _PROFILED)}]) AS n_filled
     FROM ({ALL_INCIDENT_ROWS_SQL})
     GROUP BY 1, 2

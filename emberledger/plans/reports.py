@@ -14,7 +14,7 @@ from emberledger.operators.ordered import with_positions
 from emberledger.operators.sets import stack
 from emberledger.plans.formats import DEFAULT_AS_OF, ERA_C, ERAS, Era, without_placeholders
 from emberledger.schemas import AREA, ERA_C_REPORTS, IGNITION_DATE, LATITUDE, LONGITUDE
-from emberledger.scratch import scratch_path
+from emberledger.scratch import materialize, scratch_path
 from emberledger.sources.published import PublishedTable
 from emberledger.sources.tables import read_table, read_tables
 
@@ -22,6 +22,7 @@ ReportTables = Mapping[Era, DataFrame]
 
 
 def read_reports(spark: SparkSession, data_dir: str) -> ReportTables:
+    """Each era with its report table."""
     return dict(zip(ERAS, read_tables(spark, data_dir, *(era.table for era in ERAS))))
 
 
@@ -33,6 +34,7 @@ def described(era: Era, reports: DataFrame) -> DataFrame:
 
 
 def logged(tables: ReportTables) -> DataFrame:
+    """The reports of all eras with their id, times, area and point of origin."""
     return stack(
         described(era, reports).selectExpr(
             "era",
@@ -103,11 +105,11 @@ def copies(era: Era, reports: DataFrame) -> DataFrame:
 def shared_numbers(reports: DataFrame) -> DataFrame:
     """The zero-stripped era C numbers that several incidents use, and the incident that the build keeps."""
     last = F.max(F.struct(*ERA_C.recency(), "inc_identifier")).alias("last")
-    incidents = reports.groupBy(
-        without_leading_zeros("incident_number").alias("incident_number"), "inc_identifier"
-    ).agg(
+    numbered = reports.withColumn("incident_number", without_leading_zeros("incident_number"))
+    incidents = numbered.groupBy("incident_number", "inc_identifier").agg(
         F.count("*").alias("n_reports"), F.collect_set("data_year").alias("years"), last
     )
+    # An incident gets a row per year, of which the first carries its counts.
     years = incidents.selectExpr("*", "posexplode(years) AS (index, data_year)")
     numbers = years.groupBy("incident_number").agg(
         F.expr("count_if(index = 0 AND inc_identifier IS NOT NULL) AS n_incidents"),
@@ -130,32 +132,22 @@ def daily_activity(log: DataFrame) -> DataFrame:
         .groupBy("ics_id")
         .agg(F.min(day).alias("opened"), F.max(day).alias("closed"))
     )
-    spans = incidents.filter("opened IS NOT NULL").groupBy("opened", "closed").agg(F.count("*").alias("n"))
-
-    def event(when: str, opened: str = "0L", closed: str = "0L", carried: str = "0L") -> str:
-        return f"struct({when} AS day, {opened} AS n_opened, {closed} AS n_closed, {carried} AS n_carried)"
-
-    new_years = f"transform(slice(sequence(year(opened), year(closed)), 2, year(closed)), y -> {event('make_date(y, 1, 1)', carried='n')})"
-    events = spans.selectExpr(
-        f"inline(array({event('opened', opened='n')}, {event('closed', closed='n')}) || {new_years})"
-    )
+    spans = materialize(incidents.groupBy("opened", "closed").agg(F.count("*").alias("n")), "spans").dropna()
+    new_years = spans.selectExpr("*", "explode(sequence(year(opened), year(closed))) AS year")
+    events = [
+        spans.selectExpr("opened AS day", "n AS n_opened"),
+        spans.selectExpr("closed AS day", "n AS n_closed"),
+        new_years.filter("year > year(opened)").selectExpr("make_date(year, 1, 1) AS day", "n AS n_carried"),
+    ]
     calendar = (
-        spans.agg(F.min("opened").alias("first"), F.max("closed").alias("last"), F.sum("n").alias("n")).filter("n > 0")
-    )
-    days = calendar.selectExpr("first", "explode(sequence(0, datediff(last, first))) AS offset").selectExpr(
-        "date_add(first, offset) AS day"
-    )
-    totals = (
-        stack([events, days])
-        .groupBy("day")
-        .agg(*(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("n_opened", "n_closed", "n_carried")))
-    )
-    return totals.selectExpr(
-        "day",
-        "sum(n_carried + n_opened - n_closed) OVER (PARTITION BY year(day) ORDER BY day) + n_closed AS n_active",
-        "n_opened",
-        "n_closed",
+        spans.agg(F.min("opened").alias("first"), F.max("closed").alias("last"))
+        .selectExpr("first", "explode(sequence(0, datediff(last, first))) AS offset")
+        .selectExpr("date_add(first, offset) AS day")
     )
+    counts = (F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("n_opened", "n_closed", "n_carried"))
+    still_open = "sum(n_carried + n_opened - n_closed) OVER (PARTITION BY year(day) ORDER BY day)"
+    days = stack([*events, calendar]).groupBy("day").agg(*counts)
+    return days.selectExpr("day", f"{still_open} + n_closed AS n_active", "n_opened", "n_closed")
 
 
 def report_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,8 @@ from emberledger.plans.formats_sql import (
 )
 
 ALL_REPORTS_SQL = " UNION ALL ".join(
-    f"SELECT era, row_id, data_year, ics_id, group_key, ignited, cutoff, report_text, reported_at, km2, lat, lon FROM ({reports})"
+    "SELECT era, row_id, data_year, ics_id, group_key, ignited, cutoff, report_text, reported_at, km2, lat, lon"
+    f" FROM ({reports})"
     for reports in (ERA_A_REPORTS_SQL, ERA_B_REPORTS_SQL, ERA_C_REPORTS_SQL)
 )
 
@@ -62,7 +63,8 @@ HAVING n_incidents > 1
 """
 
 SORTED_REPORTS_SQL = """
-SELECT row_id, row_number() OVER (ORDER BY last_modified_date NULLS LAST, row_id) AS position, incident_number, last_modified_date
+SELECT row_id, row_number() OVER (ORDER BY last_modified_date NULLS LAST, row_id) AS position, incident_number,
+    last_modified_date
 FROM era_c_reports
 """
 
@@ -72,7 +74,8 @@ WITH incidents AS (
     WHERE reported_at IS NOT NULL AND ignition_date IS NOT NULL
     GROUP BY ics_id
 ), days AS (SELECT unnest(generate_series(min(opened), max(closed), INTERVAL 1 DAY))::DATE AS day FROM incidents)
-SELECT day, count(opened) AS n_active, count(*) FILTER (opened = day) AS n_opened, count(*) FILTER (closed = day) AS n_closed
+SELECT day, count(opened) AS n_active, count(*) FILTER (opened = day) AS n_opened,
+    count(*) FILTER (closed = day) AS n_closed
 FROM days LEFT JOIN incidents ON day BETWEEN opened AND closed
 GROUP BY day
 """

@@ -52,7 +52,8 @@ FROM ({ERA_A_REPORTS_SQL})
 
 DECODED_CASUALTIES_SQL = f"""
 SELECT data_year, cit_identifier, inc209r_identifier, responder_public_flag, qty_to_date,
-    list_contains(meanings, 'Fatalities') AS is_fatalities, list_contains(meanings, 'With Injuries/Illness') AS is_injuries,
+    list_contains(meanings, 'Fatalities') AS is_fatalities,
+    list_contains(meanings, 'With Injuries/Illness') AS is_injuries,
     list_contains(meanings, 'Evacuated') AS is_evacuation
 FROM {sql.finite_table("era_c_casualties", "qty_to_date")}
 JOIN (

@@ -40,9 +40,8 @@ def state_totals(incidents: DataFrame) -> DataFrame:
 def county_panel(incidents: DataFrame, fips: DataFrame, years: range = CIVILIAN_YEARS) -> DataFrame:
     """Totals for every county and year: 0 where nothing burned, null where fires left a figure unreported."""
     cells = fips.withColumn("year", F.explode(F.lit(list(years))))
-    totals = incidents.groupBy(
-        F.col("ics_state").alias("state"), F.col("ics_county").alias("county"), F.year(IGNITION_DATE).alias("year")
-    ).agg(
+    placed = incidents.selectExpr("*", "ics_state AS state", "ics_county AS county", f"year({IGNITION_DATE}) AS year")
+    totals = placed.groupBy("state", "county", "year").agg(
         F.count("*").alias("n"), *(F.sum(source).alias(name) for name, source in _COUNTY_TOTALS.items())
     )
     return cells.join(totals, ["state", "county", "year"], "left").selectExpr(

@@ -8,7 +8,8 @@ _RANKED = ["ics_wildfire_area", "ics_wildfire_struct_destroyed", "ics_wildfire_f
 STATE_YEAR_SUMMARY_SQL = f"""
 SELECT ['state_year', 'state', 'year', 'all'][grouping(ics_state, year) + 1] AS level, ics_state, year,
     count(*) AS n_incidents, count(*) FILTER (ics_complex) AS n_complexes, sum(ics_wildfire_area) AS area_km2,
-    sum(ics_wildfire_struct_destroyed) AS destroyed, sum(ics_wildfire_fatalities_tot) AS fatalities, sum(ics_wildfire_cost) AS cost
+    sum(ics_wildfire_struct_destroyed) AS destroyed, sum(ics_wildfire_fatalities_tot) AS fatalities,
+    sum(ics_wildfire_cost) AS cost
 FROM ({_INCIDENTS})
 GROUP BY CUBE (ics_state, year)
 HAVING count(*) > 0

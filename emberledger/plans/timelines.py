@@ -28,7 +28,8 @@ TIME_ORDER = ("reported_at", "row_id")
 
 
 def with_report_time(reports: DataFrame) -> DataFrame:
-    return compute_once(reports, "reported_at", ERA_C.reported_at())
+    """Add ``reported_at``, which is null if the report's time is unreadable."""
+    return compute_once(reports, reported_at=ERA_C.reported_at())
 
 
 def timed_reports(reports: DataFrame) -> DataFrame:
@@ -37,6 +38,7 @@ def timed_reports(reports: DataFrame) -> DataFrame:
 
 
 def final_reports(reports: DataFrame) -> DataFrame:
+    """Each incident's whole latest report."""
     return last_per_key(timed_reports(reports), [INCIDENT], TIME_ORDER)
 
 
@@ -45,15 +47,13 @@ def summaries(reports: DataFrame) -> DataFrame:
     # A day has at most 86,400 distinct report times, and an incident at most one row per calendar day.
     days = (
         timed_reports(reports)
-        .withColumn("second", epoch_seconds(F.col("reported_at")))
+        .withColumns({"second": epoch_seconds(F.col("reported_at")), "acres": F.col("curr_incident_area")})
         .groupBy(INCIDENT, F.expr("date(reported_at) AS day"))
         .agg(
             F.count("*").alias("n_reports"),
             F.expr("min(struct(reported_at, row_id)) AS first"),
-            F.expr("max(struct(reported_at, row_id, curr_incident_area AS acres)) AS final"),
-            F.expr(
-                "max(IF(curr_incident_area IS NULL, NULL, struct(curr_incident_area AS acres, -second, reported_at))) AS peak"
-            ),
+            F.expr("max(struct(reported_at, row_id, acres)) AS final"),
+            F.expr("max(IF(acres IS NULL, NULL, struct(acres, -second, reported_at))) AS peak"),
             F.expr("sort_array(collect_set(second)) AS seconds"),
         )
     )
@@ -79,18 +79,14 @@ def summaries(reports: DataFrame) -> DataFrame:
 def gaps_filled(reports: DataFrame) -> DataFrame:
     """Each report with its incident's last known area, cost and location, and how many of them were carried."""
     latitude, longitude = F.col("poo_latitude"), F.col("poo_longitude")
+    point = F.struct(latitude.alias("latitude"), western(longitude).alias("longitude"))
     own = {
         "acres": positive(F.col("curr_incident_area")),
         "cost": positive(F.col("projected_final_im_cost")),
-        "point": F.when(
-            is_located(latitude, longitude), F.struct(latitude.alias("latitude"), western(longitude).alias("longitude"))
-        ),
+        "point": F.when(is_located(latitude, longitude), point),
     }
-    rows = materialize(
-        timed_reports(reports).select(
-            INCIDENT, *TIME_ORDER, *(value.alias(f"own_{name}") for name, value in own.items())
-        )
-    )
+    reported = (value.alias(f"own_{name}") for name, value in own.items())
+    rows = materialize(timed_reports(reports).select(INCIDENT, *TIME_ORDER, *reported), "reports")
     filled = with_running(rows, [INCIDENT], TIME_ORDER, **{name: last_so_far(F.col(f"own_{name}")) for name in own})
     n_filled = " + ".join(f"int(own_{name} IS NULL AND {name} IS NOT NULL)" for name in own)
     return filled.selectExpr(
@@ -100,9 +96,7 @@ def gaps_filled(reports: DataFrame) -> DataFrame:
 
 def daily_growth(reports: DataFrame) -> DataFrame:
     """Each incident's size at the end of every day on which it reported one, and how fast that changed."""
-    sized = (
-        timed_reports(reports).filter("curr_incident_area > 0").withColumn("report_day", F.expr("date(reported_at)"))
-    )
+    sized = timed_reports(reports).filter("curr_incident_area > 0").selectExpr("*", "date(reported_at) AS report_day")
     days = last_per_key(sized, [INCIDENT, "report_day"], TIME_ORDER).selectExpr(
         INCIDENT, "report_day", "unix_date(report_day) AS day", "curr_incident_area AS acres"
     )
@@ -146,9 +140,8 @@ def falling_totals(reports: DataFrame, casualty_figures: DataFrame) -> DataFrame
         .unpivot([INCIDENT, *TIME_ORDER], kinds, "kind", "total")
         .filter("total IS NOT NULL")
     )
-    compared = with_running(
-        materialize(totals), [INCIDENT, "kind"], TIME_ORDER, previous=last_before(F.struct("row_id", "total"))
-    )
+    previous = last_before(F.struct("row_id", "total"))
+    compared = with_running(materialize(totals, "totals"), [INCIDENT, "kind"], TIME_ORDER, previous=previous)
     return compared.filter("total < previous.total").selectExpr(
         "row_id", "kind", INCIDENT, "total", "previous.row_id AS previous_row_id", "previous.total AS previous_total"
     )

@@ -14,9 +14,9 @@ from __future__ import annotations
 import hashlib
 import logging
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emberledger.functions.numbers import plain_digits
@@ -25,8 +25,8 @@ from emberledger.operators.sets import stack
 from emberledger.schemas import EXPORTED_TABLES, Table, ddl_of, typed_columns
 from emberledger.scratch import materialize
 from emberledger.session import concurrently
-from emberledger.sources import exports
-from emberledger.sources.exports import Field
+from emberledger.sources import csv_text, exports
+from emberledger.sources.csv_text import Field
 from emberledger.sources.published import KeyedTable, PublishedTable
 from emberledger.sources.tables import Archive
 
@@ -39,22 +39,19 @@ LOG_COLUMNS = typed_columns(
 )
 _PROVENANCE = typed_columns("file_path string, record_no bigint, data_year int, feeds string, usable boolean")
 _SPARK_TYPES = {"empty": "string", "boolean": "boolean", "number": "double", "text": "string"}
-_BACK_TO_TEXT = {"boolean": lambda flag: F.upper(flag.cast("string")), "double": plain_digits}
 
 # Schemas are the only thing collected. More distinct columns than this is a wrong input, not an archive.
 MAX_SCHEMA_COLUMNS = 200_000
 
 
 class ConvertedArchive:
+    """Converts exports into the folder at ``path`` and reads them back."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._log = KeyedTable(spark, f"{path}/log", keys=["file_path"])
 
-    def log(self) -> DataFrame:
-        """The latest outcome for every file seen so far."""
-        return self._log.read(ddl_of(LOG_COLUMNS))
-
     def convert(self, files: DataFrame, after_year: int | None = None) -> None:
         """Convert the exports of years after ``after_year`` that aren't converted yet.
 
@@ -62,41 +59,30 @@ class ConvertedArchive:
         """
         loads = self._log.versions()
         load = loads[-1].batch + 1 if loads else 1
-        pending = exports.due_exports(files, after_year)
-        if loads:
-            seen = self.log().selectExpr("file_path AS seen_path", "landed_at AS seen_at", "status")
-            settled = F.expr("file_path = seen_path AND (status = 'converted' OR landed_at <= seen_at)")
-            pending = pending.join(seen, settled, "left_anti")
-
-        judged = exports.with_column_check(exports.with_header(pending))
+        due = exports.due_exports(files, after_year)
+        judged = exports.with_column_check(csv_text.with_header(self._unsettled(due) if loads else due))
         # Sorted by table, the staged row groups can be skipped by all but one table's job.
-        blocks = materialize(exports.line_blocks(judged).sortWithinPartitions("table_name"), "blocks")
+        blocks = materialize(csv_text.line_blocks(judged).sortWithinPartitions("table_name"), "blocks")
         if loads and blocks.isEmpty():
             return
-        sound = blocks.filter("error IS NULL")
-        profiles = materialize(exports.column_profiles(exports.spread(sound)), "profiles")
-        layouts = _layouts(profiles)
-        concurrently(self.spark, lambda name: self._store(name, layouts[name], sound, load), layouts)
+        filled = blocks.filter("n_rows > 0")
+        headers = _headers_by_table(filled)
+        concurrently(self.spark, lambda name: self._store(name, headers[name], filled, load), headers)
+        self._write_log(blocks.filter("block_no = 0"), load)
 
-        outcome = Observation()
-        entries = _log_entries(blocks, profiles).observe(outcome, F.count("error").alias("failed"))
-        self._log.upsert(entries, batch=load)
-        if outcome.get["failed"]:
-            logger.warning("%d files could not be converted; see %s", outcome.get["failed"], self._log.path)
+    def log(self) -> DataFrame:
+        """The latest outcome for every file seen so far."""
+        return self._log.read(ddl_of(LOG_COLUMNS))
 
     def read(self, table_name: str) -> DataFrame:
         """All stored columns of one exported table. A column inferred differently by two loads is read as text."""
         table = self._table(table_name)
         loads = [table.read_versions([version]) for version in table.versions()] or [table.read()]
         n_types = Counter(name for name, _ in {column for rows in loads for column in rows.dtypes})
-
-        def aligned(rows: DataFrame) -> DataFrame:
-            drifted = [(name, kind) for name, kind in rows.dtypes if n_types[name] > 1 and kind != "string"]
-            return rows.withColumns(
-                {name: _BACK_TO_TEXT[kind](F.col(f"`{name.replace('`', '``')}`")) for name, kind in drifted}
-            )
-
-        return stack(map(aligned, loads))
+        return stack(
+            rows.withColumns({name: _as_text(name, kind) for name, kind in rows.dtypes if n_types[name] > 1})
+            for rows in loads
+        )
 
     def read_input(self, table: Table) -> DataFrame:
         """An input table's rows from all usable files that feed it, each with its year, file and record."""
@@ -104,35 +90,28 @@ class ConvertedArchive:
 
     def read_archive(self, fips: DataFrame) -> Archive:
         """The historical build's input. ``row_id`` is (year, file, record), which saves numbering all rows."""
-        stored = self._table_names()
+        stored, row_id = self._table_names(), F.struct("data_year", "file_path", "record_no")
 
         def read(table: Table) -> tuple[str, DataFrame]:
-            columns = (
-                "struct(data_year, file_path, record_no) AS row_id" if name == "row_id" else name
-                for name in table.columns
-            )
-            return table.name, self._feeding(table, stored).selectExpr(*columns)
+            return table.name, self._feeding(table, stored).withColumn("row_id", row_id).selectExpr(*table.columns)
 
         return Archive(**dict(concurrently(self.spark, read, EXPORTED_TABLES)), fips_codes=fips)
 
     def stored_rows(self) -> DataFrame:
-        """Where every stored row of every table came from: ``table_name``, ``data_year``, file and record."""
+        """Where every stored row of every table came from: file, record, year and ``table_name``."""
         schema = "file_path string, record_no bigint, data_year int"
         names = self._table_names() or [""]
         return stack(self._table(name).read(schema).withColumn("table_name", F.lit(name)) for name in names)
 
-    def _feeding(self, table: Table, stored: dict[str, list[str]]) -> DataFrame:
-        names = [name for name, feeds in stored.items() if table.name in feeds] or [table.source_name]
-        rows = stack(self._table(name).read(ddl_of(_PROVENANCE | table.exported)) for name in names)
-        return rows.filter(f"usable AND feeds = {table.name!r}").drop("usable", "feeds")
-
-    def _table_names(self) -> dict[str, list[str]]:
-        """The exported tables that have rows, each with the input tables that it feeds."""
-        return dict(self.log().filter("n_rows > 0").groupBy("table_name").agg(F.collect_set("feeds")).collect())
+    def _unsettled(self, files: DataFrame) -> DataFrame:
+        """The files that are new, or that failed and have landed again since."""
+        seen = self.log().selectExpr("file_path AS seen_path", "landed_at AS seen_at", "status")
+        settled = F.expr("file_path = seen_path AND (status = 'converted' OR landed_at <= seen_at)")
+        return files.join(seen, settled, "left_anti")
 
-    def _store(self, table_name: str, fields: dict[str, Field], blocks: DataFrame, load: int) -> None:
+    def _store(self, table_name: str, headers: list[str], blocks: DataFrame, load: int) -> None:
         table = self._table(table_name)
-        own = blocks.filter((F.col("table_name") == table_name) & F.expr("n_rows > 0"))
+        own = blocks.filter(F.col("table_name") == table_name)
         interrupted = [version for version in table.versions() if version.batch == load]
         if interrupted:
             finished = table.read_versions(interrupted, "file_path string").select("file_path").distinct()
@@ -140,7 +119,26 @@ class ConvertedArchive:
             if own.isEmpty():
                 return
         # Rebalancing merges small years into one file each and splits large years among many tasks.
-        table.append(exports.typed_records(own.hint("rebalance", "data_year"), fields, ("feeds", "usable")), load)
+        by_year, fields = own.hint("rebalance", "data_year"), _layout(table_name, headers, own)
+        table.append(csv_text.typed_records(by_year, fields, keep=("data_year", "feeds", "usable")), load)
+
+    def _write_log(self, files: DataFrame, load: int) -> None:
+        outcome = {"status": "IF(error IS NULL, 'converted', 'failed')", "n_columns": "array_size(header)"}
+        tally = Observation()
+        counts = F.count("error").alias("failed"), F.count_if(~F.col("usable")).alias("unusable")
+        self._log.upsert(project(files, LOG_COLUMNS, outcome).observe(tally, *counts), batch=load)
+        failed, unusable = tally.get["failed"], tally.get["unusable"]
+        if failed or unusable:
+            logger.warning("%d files are broken and %d lack a column; see %s", failed, unusable, self._log.path)
+
+    def _feeding(self, table: Table, stored: dict[str, list[str]]) -> DataFrame:
+        names = [name for name, feeds in stored.items() if table.name in feeds] or [table.source_name]
+        rows = stack(self._table(name).read(ddl_of(_PROVENANCE | table.exported)) for name in names)
+        return rows.filter(f"usable AND feeds = '{table.name}'").drop("usable", "feeds")
+
+    def _table_names(self) -> dict[str, list[str]]:
+        """The exported tables that have rows, each with the input tables that it feeds."""
+        return dict(self.log().filter("n_rows > 0").groupBy("table_name").agg(F.collect_set("feeds")).collect())
 
     def _table(self, table_name: str) -> PublishedTable:
         folder = table_name
@@ -150,35 +148,35 @@ class ConvertedArchive:
         return PublishedTable(self.spark, f"{self.path}/tables/{folder}", partition_by=["data_year"])
 
 
-def _layouts(profiles: DataFrame) -> dict[str, dict[str, Field]]:
-    """The stored columns of each exported table: its declared ones, then the others with inferred types."""
-    with_rows = profiles.filter("n_rows > 0")
-    found = with_rows.groupBy("table_name", "column_name").agg(exports.inferred_type()).take(MAX_SCHEMA_COLUMNS + 1)
-    if len(found) > MAX_SCHEMA_COLUMNS:
+def _headers_by_table(blocks: DataFrame) -> dict[str, list[str]]:
+    columns = blocks.select("table_name", F.explode("header")).distinct().limit(MAX_SCHEMA_COLUMNS + 1).collect()
+    if len(columns) > MAX_SCHEMA_COLUMNS:
         raise ValueError(f"the exports have more than {MAX_SCHEMA_COLUMNS} distinct columns")
-    layouts = {name: _declared_layout(name) for name, _, _ in found}
-    for table_name, header, inferred in sorted(found):
-        fields = layouts[table_name]
-        if all(field.header != header for field in fields.values()):
-            name = header.lower()
-            while name in fields or name in _PROVENANCE or name == "version":
-                name += "_"
-            fields[name] = Field(header, _SPARK_TYPES[inferred])
-    return layouts
-
-
-def _declared_layout(table_name: str) -> dict[str, Field]:
-    for table in EXPORTED_TABLES:
-        if table_name.removesuffix("_T").endswith(table.source_name):
-            return exports.declared_fields(table)
-    return {}
-
-
-def _log_entries(blocks: DataFrame, profiles: DataFrame) -> DataFrame:
-    filled = profiles.groupBy("file_path").agg(F.sum("n_filled").alias("n_filled"))
-    outcome = {
-        "status": "IF(error IS NULL, 'converted', 'failed')",
-        "n_columns": "array_size(header)",
-        "n_missing": "n_rows * array_size(header) - n_filled",
-    }
-    return project(blocks.filter("block_no = 0").join(filled, "file_path", "left"), LOG_COLUMNS, outcome)
+    headers = defaultdict(list)
+    for table_name, header in sorted(columns):
+        headers[table_name].append(header)
+    return headers
+
+
+def _layout(table_name: str, headers: list[str], blocks: DataFrame) -> dict[str, Field]:
+    """A table's stored columns: its declared ones, then any others with types inferred from their values."""
+    declared = [table for table in EXPORTED_TABLES if table_name.removesuffix("_T").endswith(table.source_name)]
+    fields = exports.declared_fields(declared[0]) if declared else {}
+    others = sorted(set(headers) - {field.header for field in fields.values()})
+    if not others:
+        return fields
+    cells = csv_text.cells(blocks.filter(F.arrays_overlap("header", F.lit(others))))
+    inferred = dict(cells.groupBy("column_name").agg(csv_text.inferred_type(F.col("value"))).collect())
+    for header in others:
+        name = header.lower()
+        while name in fields or name in _PROVENANCE or name == "version":
+            name += "_"
+        fields[name] = Field(header, _SPARK_TYPES[inferred[header]])
+    return fields
+
+
+def _as_text(name: str, kind: str) -> Column:
+    value = F.col(f"`{name.replace('`', '``')}`")
+    if kind == "boolean":
+        return F.upper(value.cast("string"))
+    return plain_digits(value) if kind == "double" else value

@@ -1,19 +1,12 @@
-"""The offices' yearly CSV exports, each read by its own header.
-
-Spark's CSV reader applies one schema to all files and repairs broken ones silently. These files differ in their
-columns and must be refused when broken, so they are cut up with column expressions instead: files into blocks of
-lines, which can be spread over the cluster, and lines into values.
-"""
+"""The offices' yearly CSV exports: which table and year a file holds, and whether it has the columns needed."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from typing import NamedTuple
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberledger.functions.numbers import parse_as, parse_number
 from emberledger.functions.paths import archive_year, fed_table, table_name
 from emberledger.operators.columns import compute_once
 from emberledger.schemas import (
@@ -24,39 +17,25 @@ from emberledger.schemas import (
     EXPORTED_TABLES,
     Table,
 )
+from emberledger.sources.csv_text import Field
 from emberledger.sources.tables import read_table
 
-LINES_PER_BLOCK = 2000
-
-# Every repetition is possessive, so that Java matches texts of any length without backtracking or recursion.
-_FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
-_LINE = r'(?:[^"\r\n]++|"[^"]*+")++'
-_LINE_END = r"(?:\r?\n)"
-
-_UNQUOTED_FIELD = """btrim(
-    IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field), ' ' || chr(9))"""
-
-
-class Field(NamedTuple):
-    """Where a typed column comes from: its exact name in the header, and its Spark type."""
-
-    header: str
-    kind: str
-
 
 def read_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of landed files, one whole file per row."""
     return read_table(spark, data_dir, ARCHIVE_FILES)
 
 
 def declared_fields(table: Table) -> dict[str, Field]:
+    """A table's columns as its exports name them: in upper case."""
     return {name: Field(name.upper(), kind) for name, kind in table.exported.items()}
 
 
 def with_origin(files: DataFrame) -> DataFrame:
     """Add each file's ``data_year``, ``table_name`` and the input table that it ``feeds``."""
     path = F.col("file_path")
-    named = compute_once(compute_once(files, "data_year", archive_year(path)), "table_name", table_name(path))
-    return compute_once(named, "feeds", fed_table(F.col("table_name"), F.col("data_year")))
+    feeds = fed_table(F.col("table_name"), F.col("data_year"))
+    return compute_once(files, data_year=archive_year(path), table_name=table_name(path), feeds=feeds)
 
 
 def is_due(after_year: int | None) -> Column:
@@ -66,56 +45,20 @@ def is_due(after_year: int | None) -> Column:
 
 
 def due_exports(files: DataFrame, after_year: int | None = None) -> DataFrame:
+    """The files that are due, with their origin."""
     return with_origin(files).filter(is_due(after_year))
 
 
-def with_header(exports: DataFrame) -> DataFrame:
-    """Add each file's ``header`` names or, if it isn't well-formed CSV, an ``error`` that says why."""
-    text, header = F.col("file_text"), F.col("header")
-    unmarked = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
-    equally_long_records = F.format_string(
-        rf"\A{_LINE_END}*+(?:(?!\z){_FIELD}(?:,{_FIELD}){{%d}}+(?:{_LINE_END}++|\z))*+\z",
-        F.greatest(F.size(header) - 1, F.lit(0)),
-    )
-    error = (
-        F.when(text.isNull() | text.rlike(rf"\A{_LINE_END}*+\z"), "the file is empty")
-        .when(F.array_contains(header, ""), "the header has an empty name")
-        .when(F.size(F.array_distinct(F.transform(header, F.upper))) < F.size(header), "the header repeats a name")
-        .when(F.rlike(text, equally_long_records), F.lit(None))
-        .when(
-            text.rlike(rf"\A{_FIELD}(?:(?:,|{_LINE_END}){_FIELD})*+\z"),
-            "a record has more or fewer fields than the header",
-        )
-        .otherwise("a quote or line break is misplaced")
-    )
-    opened = exports.withColumn("file_text", unmarked).withColumn(
-        "_names", _raw_values(F.regexp_extract(text, _LINE, 0))
-    )
-    headed = compute_once(opened, "header", F.expr(f"transform(_names, field -> {_UNQUOTED_FIELD})")).drop("_names")
-    return compute_once(headed, "error", error).withColumn("header", F.expr("IF(error IS NULL, header, NULL)"))
-
-
-def well_formed(exports: DataFrame) -> DataFrame:
-    return with_header(exports).filter("error IS NULL").drop("error")
-
-
 def with_column_check(exports: DataFrame) -> DataFrame:
     """Compare each ``header`` with the table that its file feeds.
 
     Adds the sorted arrays ``missing_columns`` and ``extra_columns``, and ``usable``, which is false if a required
     column is missing. All are null for a file that feeds no table.
     """
-
-    def names(columns) -> str:
-        return f"array({', '.join(repr(name.upper()) for name in columns)})"
-
-    expected = F.expr(
-        f"CASE feeds {' '.join(f'WHEN {table.name!r} THEN {names(table.expected)}' for table in EXPORTED_TABLES)} END"
-    )
-    required = F.expr(
-        f"CASE WHEN feeds = {ERA_B_REPORTS.name!r} AND data_year <= {ERA_A_LAST_YEAR} THEN {names(ERA_A_CASUALTY_COLUMNS)} "
-        f"{' '.join(f'WHEN feeds = {table.name!r} THEN {names(table.required)}' for table in EXPORTED_TABLES)} END"
-    )
+    tables = {f"feeds = '{table.name}'": table for table in EXPORTED_TABLES}
+    serves_era_a = {f"feeds = '{ERA_B_REPORTS.name}' AND data_year <= {ERA_A_LAST_YEAR}": ERA_A_CASUALTY_COLUMNS}
+    expected = _header_names({condition: table.expected for condition, table in tables.items()})
+    required = _header_names(serves_era_a | {condition: table.required for condition, table in tables.items()})
     return exports.withColumns(
         {
             "missing_columns": F.sort_array(F.array_except(expected, "header")),
@@ -125,89 +68,10 @@ def with_column_check(exports: DataFrame) -> DataFrame:
     )
 
 
-def line_blocks(exports: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by numbered blocks of record ``lines``, and add the file's ``n_rows``.
-
-    Every file keeps a block 0, which is empty if it has only a header and null if it has no ``header``.
-    """
-    lines = F.when(F.isnotnull("header"), F.regexp_extract_all("file_text", F.lit(_LINE), 0))
-    blocks = (
-        f"transform(sequence(2, greatest(size(_lines), 2), {LINES_PER_BLOCK}), first -> slice(_lines, first, {LINES_PER_BLOCK}))"
+def _header_names(columns_if: Mapping[str, Iterable[str]]) -> Column:
+    """The upper-cased columns listed under the first condition that holds."""
+    branches = (
+        f"WHEN {condition} THEN array({', '.join(repr(name.upper()) for name in columns)})"
+        for condition, columns in columns_if.items()
     )
-    return (
-        compute_once(exports, "_lines", lines)
-        .withColumn("n_rows", F.expr("array_size(_lines) - 1L"))
-        .selectExpr("*", f"posexplode({blocks}) AS (block_no, lines)")
-        .drop("_lines", "file_text")
-    )
-
-
-def spread(blocks: DataFrame) -> DataFrame:
-    """Deal blocks out evenly, so that the values of one huge file are parsed by many tasks."""
-    return blocks.repartition("file_path", "block_no")
-
-
-def typed_records(blocks: DataFrame, fields: Mapping[str, Field], keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per record: ``file_path``, ``record_no``, ``data_year``, the ``keep`` columns and the ``fields``.
-
-    A field that a file's header lacks is null, as is a missing or unreadable value.
-    """
-    slots = {name: f"_field_{index}" for index, name in enumerate(fields)}
-    places = {slots[name]: F.array_position("header", field.header) for name, field in fields.items()}
-    texts = {slot: F.expr(f"get(_values, int({slot}) - 1)") for slot in slots.values()}
-    typed = (parse_as(F.col(slots[name]), field.kind).alias(name) for name, field in fields.items())
-    records = _split_records(blocks.withColumns(places)).withColumns(texts)
-    return records.select("file_path", "record_no", "data_year", *keep, *typed)
-
-
-def column_profiles(blocks: DataFrame) -> DataFrame:
-    """One row per column of each file: how many values it has, and whether all are booleans or plain numbers.
-
-    Digits that start with a zero are a code, not a number. Both verdicts are null for a column without values.
-    """
-    value = F.col("value")
-    # A file with only a header gets one line of missing values, so that its columns are listed too.
-    padded = blocks.withColumn("lines", F.expr("IF(n_rows = 0, array(repeat(',', size(header) - 1)), lines)"))
-    cells = _split_records(padded).selectExpr("*", "posexplode_outer(_values) AS (_index, value)")
-    return (
-        cells.selectExpr(
-            "file_path",
-            "data_year",
-            "table_name",
-            "n_rows",
-            "_index + 1 AS column_no",
-            "get(header, _index) AS column_name",
-            "value",
-        )
-        .groupBy("file_path", "column_no", "data_year", "table_name", "column_name", "n_rows")
-        .agg(
-            F.count(value).alias("n_filled"),
-            F.bool_and(value.isin("TRUE", "FALSE")).alias("all_boolean"),
-            F.bool_and(F.when(value.isNotNull(), parse_number(value).isNotNull() & ~value.rlike(r"\A0[0-9]"))).alias(
-                "all_number"
-            ),
-        )
-    )
-
-
-def inferred_type() -> Column:
-    """Aggregate over ``column_profiles``: ``empty``, ``boolean``, ``number`` or ``text``."""
-    return F.expr(
-        "CASE WHEN sum(n_filled) = 0 THEN 'empty' WHEN bool_and(all_boolean) THEN 'boolean'"
-        " WHEN bool_and(all_number) THEN 'number' ELSE 'text' END"
-    )
-
-
-def _split_records(blocks: DataFrame) -> DataFrame:
-    """One row per line, with its ``record_no`` and ``_values``. A value that is empty or ``NA`` is null."""
-    lines = blocks.selectExpr("*", "posexplode(lines) AS (_line_no, _line)").drop("lines")
-    numbered = lines.withColumn("record_no", F.expr(f"block_no * {LINES_PER_BLOCK}L + _line_no + 1"))
-    # A plain split is much faster, and right unless quotes hide a comma, in which case it gives too many pieces.
-    fields = F.when(F.expr("size(_pieces) = size(header)"), F.col("_pieces")).otherwise(_raw_values(F.col("_line")))
-    split = numbered.withColumn("_pieces", F.split("_line", ",")).withColumn("_fields", fields)
-    unquoted = f"transform(_fields, field -> {_UNQUOTED_FIELD})"
-    return split.withColumn("_values", F.expr(f"transform({unquoted}, text -> IF(text IN ('', 'NA'), NULL, text))"))
-
-
-def _raw_values(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.expr(f"CASE {' '.join(branches)} END")

@@ -30,6 +30,8 @@ _VERSION_FOLDER = re.compile(
 
 @dataclass(frozen=True)
 class Version:
+    """One write: its folder and what the folder's name says."""
+
     path: str
     number: int
     is_full: bool
@@ -51,6 +53,7 @@ class PublishedTable:
         return finished[start:]
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self.versions())
 
     def obsolete_paths(self) -> list[str]:
@@ -62,13 +65,16 @@ class PublishedTable:
             if live and version.number < live[-1].number and version not in live
         ]
 
+    def newest_batch(self) -> int | None:
+        """The batch number that the last write was given, if any."""
+        versions = self.versions()
+        return versions[-1].batch if versions else None
+
     def holds_batch(self, batch: int) -> bool:
         """Whether a stream's batch is already stored, as when it is replayed after a stop."""
-        newest = max((version.batch for version in self.versions() if version.batch is not None), default=-1)
-        if batch < newest:
-            raise ValueError(
-                f"{self.path} is at batch {newest}, so batch {batch} comes from another stream's checkpoint"
-            )
+        newest = self.newest_batch()
+        if newest is not None and batch < newest:
+            raise ValueError(f"{self.path} is at batch {newest}, so batch {batch} is from another stream's checkpoint")
         return batch == newest
 
     def read(self, schema: StructType | str | None = None) -> DataFrame:
@@ -76,6 +82,7 @@ class PublishedTable:
         return self.read_versions(self.versions(), schema)
 
     def read_versions(self, versions: Sequence[Version], schema: StructType | str | None = None) -> DataFrame:
+        """The rows of the given versions alone."""
         return self._scan(versions, schema).drop("version")
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> DataFrame:
@@ -83,6 +90,7 @@ class PublishedTable:
         return self.spark.read.schema(rows.schema).parquet(self._write(rows, "full", batch))
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add ``rows`` to the table."""
         self._write(rows, "part", batch)
 
     def _write(self, rows: DataFrame, kind: str, batch: int | None) -> str:
@@ -135,6 +143,7 @@ class KeyedTable(PublishedTable):
         self.max_parts = max_parts
 
     def read_versions(self, versions: Sequence[Version], schema: StructType | str | None = None) -> DataFrame:
+        """The rows of the given versions alone."""
         rows = self._scan(versions, schema)
         return self._winners(rows) if len(versions) > 1 else rows.drop("version")
 

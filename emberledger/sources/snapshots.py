@@ -24,6 +24,7 @@ _DECLARED_RESPELT_NUMBER = (
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The table of downloads, one whole response per row."""
     return on_all_cores(read_table(spark, data_dir, FEED_SNAPSHOTS), "snapshot_id")
 
 
@@ -59,7 +60,7 @@ def with_records(snapshots: DataFrame, record_type: str = DECLARED_RECORD) -> Da
         " AND forall(get(_json.downloads, 0), record -> record IS NOT NULL)"
     )
     return (
-        compute_once(snapshots, "_json", F.from_json(enveloped, schema, _STRICT_JSON))
+        compute_once(snapshots, _json=F.from_json(enveloped, schema, _STRICT_JSON))
         .withColumn("records", F.when(readable, F.expr("get(_json.downloads, 0)")))
         .drop("_json", "json_text")
     )

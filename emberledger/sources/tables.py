@@ -30,6 +30,10 @@ class Archive:
     lookup_codes: DataFrame
     fips_codes: DataFrame
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.fips_codes.sparkSession
+
     def through(self, year: int) -> Archive:
         """The archive as it was when ``year`` was its newest yearly delivery."""
         yearly = [field.name for field in fields(self) if field.name != schemas.FIPS_CODES.name]
@@ -37,6 +41,7 @@ class Archive:
 
 
 def table_path(data_dir: str, table: Table) -> str:
+    """Where a table lies in a folder of input tables."""
     return f"{data_dir}/{table.name}.parquet"
 
 
@@ -55,6 +60,7 @@ def read_parquet(spark: SparkSession, path: str, table: Table, also_required: It
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table, also_required: Iterable[str] = ()) -> DataFrame:
+    """Read one table of a folder of input tables."""
     return read_parquet(spark, table_path(data_dir, table), table, also_required)
 
 
@@ -64,6 +70,8 @@ def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[Data
 
 
 def read_archive(spark: SparkSession, data_dir: str) -> Archive:
+    """Read all ten inputs of the historical build, failing if any lacks a required column."""
+
     def read(table: Table) -> tuple[str, DataFrame]:
         also_required = schemas.ERA_A_CASUALTY_COLUMNS if table is schemas.ERA_B_REPORTS else ()
         return table.name, read_table(spark, data_dir, table, also_required)
@@ -81,6 +89,7 @@ def stream_parquet(spark: SparkSession, path: str, table: Table, files_per_batch
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read one table of a folder of input tables as a stream."""
     return stream_parquet(spark, table_path(data_dir, table), table)
 
 

@@ -42,6 +42,7 @@ def read_yearly_table(spark: SparkSession, root: str, table: Table, years: Itera
 
 
 def read_yearly_archive(spark: SparkSession, root: str, fips_path: str) -> Archive:
+    """Read all inputs of the historical build. The county list lies outside the years' folders."""
     tables = {table.name: read_yearly_table(spark, root, table) for table in schemas.EXPORTED_TABLES}
     return Archive(**tables, fips_codes=read_parquet(spark, fips_path, schemas.FIPS_CODES))
 

@@ -30,14 +30,9 @@ _PAIR_COLUMNS = typed_columns(
 
 def follow_damage(reports: DataFrame, structures: DataFrame, job: StreamJob) -> StreamingQuery:
     """Store each pair of a report and one of its lines with buildings destroyed, in the batch that completes it."""
-    arrivals = stack(
-        [
-            with_report_time(reports).withColumnRenamed("row_id", "report_row_id").select(*_REPORT_COLUMNS),
-            structures.filter("qty_destroyed > 0")
-            .withColumnRenamed("row_id", "structure_row_id")
-            .select(*_LOSS_COLUMNS),
-        ]
-    ).filter(f"{REPORT_ID} IS NOT NULL")
+    timed = with_report_time(reports).withColumnRenamed("row_id", "report_row_id").select(*_REPORT_COLUMNS)
+    losses = structures.filter("qty_destroyed > 0").withColumnRenamed("row_id", "structure_row_id")
+    arrivals = stack([timed, losses.select(*_LOSS_COLUMNS)]).filter(f"{REPORT_ID} IS NOT NULL")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         seen, pairs = (PublishedTable(batch.sparkSession, path) for path in (f"{job.checkpoint}/arrivals", job.target))
@@ -54,6 +49,7 @@ def follow_damage(reports: DataFrame, structures: DataFrame, job: StreamJob) ->
 
 
 def read_damage(spark: SparkSession, target: str) -> DataFrame:
+    """The pairs that ``follow_damage`` has stored."""
     return PublishedTable(spark, target).read(ddl_of(_PAIR_COLUMNS))
 
 

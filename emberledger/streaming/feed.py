@@ -19,7 +19,8 @@ from emberledger.streaming.runner import StreamJob, drain
 _REPORT = ["ics_id", "submitted_at"]
 _SIGHTING_ORDER = [*SNAPSHOT_ORDER, "record_no"]
 _SIGHTING_COLUMNS = typed_columns(
-    f"ics_id string, submitted_at timestamp_ntz, fetched_at timestamp_ntz, snapshot_id bigint, record_no int, {AREA} double"
+    f"""ics_id string, submitted_at timestamp_ntz, fetched_at timestamp_ntz, snapshot_id bigint, record_no int,
+    {AREA} double"""
 )
 
 
@@ -57,6 +58,7 @@ def follow_sightings(snapshots: DataFrame, job: StreamJob) -> StreamingQuery:
 
 
 def read_sightings(spark: SparkSession, target: str) -> DataFrame:
+    """The reports that ``follow_sightings`` has stored, each with its delay from submission to first download."""
     delay = seconds_between(F.col("submitted_at"), F.col("fetched_at"))
     stored = _sightings_table(spark, target).read(ddl_of(_SIGHTING_COLUMNS))
     return stored.select(

@@ -60,6 +60,7 @@ def follow_latest_reports(reports: DataFrame, job: StreamJob) -> list[StreamingQ
 
 
 def read_latest_reports(spark: SparkSession, target: str) -> DataFrame:
+    """The table that ``follow_latest_reports`` maintains."""
     return KeyedTable(spark, target, [INCIDENT]).read(ddl_of(_LATEST_COLUMNS))
 
 
@@ -97,6 +98,7 @@ def follow_daily_activity(reports: DataFrame, fips: DataFrame, job: StreamJob) -
 
 
 def read_daily_activity(spark: SparkSession, target: str) -> DataFrame:
+    """The table that ``follow_daily_activity`` maintains."""
     return KeyedTable(spark, target, _ACTIVITY_KEY).read(_ACTIVITY_SCHEMA)
 
 
@@ -120,6 +122,7 @@ def follow_sessions(reports: DataFrame, job: StreamJob, gap_hours: int = SESSION
 
 
 def read_sessions(spark: SparkSession, target: str) -> DataFrame:
+    """The table that ``follow_sessions`` maintains, one row per session."""
     return KeyedTable(spark, target, [INCIDENT]).read(_SESSIONS_SCHEMA).selectExpr(INCIDENT, "inline(sessions)")
 
 

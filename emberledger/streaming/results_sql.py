@@ -9,7 +9,8 @@ from emberledger.plans.timelines_sql import TIMED_REPORTS_SQL
 
 CONVERSION_TOTALS_SQL = f"""
 SELECT data_year, table_name, count(*) FILTER (status = 'converted') AS n_converted,
-    count(*) FILTER (status = 'failed') AS n_failed, coalesce(sum(n_rows), 0)::BIGINT AS n_rows, max(landed_at) AS last_landed_at
+    count(*) FILTER (status = 'failed') AS n_failed, coalesce(sum(n_rows), 0)::BIGINT AS n_rows,
+    max(landed_at) AS last_landed_at
 FROM ({CONVERSION_OUTCOMES_SQL}) JOIN archive_files USING (file_path)
 GROUP BY data_year, table_name
 """
@@ -39,9 +40,11 @@ GROUP BY 1, 2
 
 REPORT_SESSIONS_SQL = f"""
 WITH marked AS (
-    SELECT *, reported_at > lag(reported_at) OVER (PARTITION BY inc_identifier ORDER BY reported_at) + INTERVAL 72 HOUR AS opens
+    SELECT *, reported_at > lag(reported_at) OVER (PARTITION BY inc_identifier ORDER BY reported_at)
+        + INTERVAL 72 HOUR AS opens
     FROM ({TIMED_REPORTS_SQL})
-), numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY inc_identifier ORDER BY reported_at) AS spell FROM marked)
+), numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY inc_identifier ORDER BY reported_at) AS spell
+FROM marked)
 SELECT inc_identifier, min(reported_at) AS started_at, max(reported_at) AS ended_at, count(*) AS n_reports,
     max(curr_incident_area) AS max_acres
 FROM numbered

@@ -24,6 +24,7 @@ class StreamJob:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> StreamJob:
+        """A job whose table and checkpoint last until the application ends."""
         folder = scratch_path(spark, "stream")
         return cls(target=f"{folder}/table", checkpoint=f"{folder}/checkpoint")
 

@@ -166,9 +166,10 @@ class _Maker:
             [table.source_name] * 8
             + [f"12_{table.source_name}", f"X_{table.source_name}", f"{table.source_name}_T", "ü n:*"]
         )
+        folder, extension = self.pick([year] * 20 + ["old"]), self.pick([".csv"] * 20 + [".CSV"])
         office = "".join(chr(ord("a") + int(digit)) for digit in str(number))
         return {
-            "file_path": f"extracts/{self.pick([year] * 20 + ['old'])}/{office}/{name}{self.pick(['.csv'] * 20 + ['.CSV'])}",
+            "file_path": f"extracts/{folder}/{office}/{name}{extension}",
             "landed_at": datetime.datetime(2025, 1, 1 + number % 20),
             "file_text": broken[number // 10] if number % 10 == 0 else text,
         }

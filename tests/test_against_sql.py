@@ -35,6 +35,8 @@ from emberledger.plans import (
     summaries_sql,
     timelines,
     timelines_sql,
+    yearly_update,
+    yearly_update_sql,
 )
 from emberledger.streaming import damage as damage_streams
 from emberledger.streaming import exports as export_streams
@@ -87,7 +89,6 @@ CASES = [
     (historical.harmonize_era_c, historical_sql.HARMONIZE_ERA_C_SQL),
     (historical.build_historical, historical_sql.BUILD_HISTORICAL_SQL),
     (historical.build_historical_corrected, historical_sql.BUILD_HISTORICAL_CORRECTED_SQL),
-    (historical.add_archive_year, historical_sql.ADD_ARCHIVE_YEAR_SQL),
     (ingest.rebuild_from_exports, ingest_sql.REBUILD_FROM_EXPORTS_SQL),
     (ingest.archive_manifest, ingest_sql.ARCHIVE_MANIFEST_SQL),
     (ingest.schema_inventory, ingest_sql.SCHEMA_INVENTORY_SQL),
@@ -156,6 +157,7 @@ CASES = [
     (timelines.falling_casualty_counts, timelines_sql.FALLING_CASUALTY_COUNTS_SQL),
     (timelines.incident_timelines, timelines_sql.INCIDENT_TIMELINES_SQL),
     (timelines.daily_fire_growth, timelines_sql.DAILY_FIRE_GROWTH_SQL),
+    (yearly_update.add_archive_year, yearly_update_sql.ADD_ARCHIVE_YEAR_SQL),
     (damage_streams.stream_report_damage, results_sql.REPORT_DAMAGE_SQL),
     (export_streams.stream_convert_archive, results_sql.CONVERSION_TOTALS_SQL),
     (feed_streams.stream_refresh_current, current_sql.REFRESH_CURRENT_SQL),

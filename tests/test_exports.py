@@ -10,7 +10,7 @@ import pytest
 from emberledger import schemas
 from emberledger.plans import ingest
 from emberledger.plans.ingest_sql import CONVERSION_OUTCOMES_SQL
-from emberledger.sources import exports
+from emberledger.sources import csv_text
 from emberledger.sources.converted import ConvertedArchive
 from emberledger.sources.published import PublishedTable
 from tests.support import assert_matches_sql, assert_rows, frame, rows
@@ -42,7 +42,7 @@ def test_only_well_formed_files_are_accepted(spark):
         "A\r1",
         "A,B\n \n1,2",
     ]
-    judged = exports.with_header(landed(spark, dict(zip(map(str, range(99)), sound + broken))))
+    judged = csv_text.with_header(landed(spark, dict(zip(map(str, range(99)), sound + broken))))
     assert_rows(
         judged.selectExpr("int(file_path)", "error IS NULL"), enumerate([True] * len(sound) + [False] * len(broken))
     )
@@ -52,16 +52,16 @@ def test_a_large_file_survives_a_round_trip_through_csv(spark):
     pick = random.Random(7)
     records = [
         ["".join(pick.choices('ab ,"\r\nñ🔥\\', k=pick.randrange(6))) for _ in "xyz"]
-        for _ in range(2 * exports.LINES_PER_BLOCK + 5)
+        for _ in range(2 * csv_text.LINES_PER_BLOCK + 5)
     ]
     records[9][1] = 'a "long", remark\r\n' * 20_000
     text = io.StringIO()
     csv.writer(text).writerows([list("XYZ"), *records])
-    blocks = exports.line_blocks(
-        exports.well_formed(exports.due_exports(landed(spark, {"2020/T.csv": text.getvalue()})))
+    blocks = csv_text.line_blocks(
+        csv_text.well_formed(landed(spark, {"T.csv": text.getvalue()}))
     )
     assert blocks.count() == 3
-    parsed = exports.typed_records(blocks, {name: exports.Field(name.upper(), "string") for name in "xyz"})
+    parsed = csv_text.typed_records(blocks, {name: csv_text.Field(name.upper(), "string") for name in "xyz"})
     assert_rows(
         parsed.select("record_no", *"xyz"),
         [(number, *(value.strip(" \t") or None for value in record)) for number, record in enumerate(records, start=1)],

@@ -1,15 +1,18 @@
 """The historical build on a tiny made-up archive whose results were worked out by hand."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from emberledger.operators.columns import MissingColumnsError
 from emberledger.plans import historical, reports
 from emberledger.plans.formats import DEFAULT_AS_OF, Corrections
 from emberledger.plans.historical_sql import BUILD_HISTORICAL_SQL
+from emberledger.plans.yearly_update import add_year
 from emberledger.schemas import COST, HISTORICAL_COLUMNS
 from emberledger.sources.tables import read_archive
 from tests.support import assert_matches_sql, assert_rows, rows, write_tables
@@ -139,15 +142,28 @@ def test_a_missing_column_stops_only_the_jobs_that_require_it(spark, tmp_path):
 @pytest.mark.parametrize("folder", ["sample_dir", "hostile_dir"])
 def test_adding_a_year_equals_a_rebuild_and_can_be_repeated(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
-    archive, table = read_archive(spark, data_dir), historical.historical_table(spark, str(tmp_path))
+    archive, table = read_archive(spark, data_dir), historical.historical_table(spark, str(tmp_path / "table"))
     table.replace(historical.historical_incidents(archive.through(2023), date(2024, 1, 1)))
-    assert not historical.add_year(table, archive, 2024).isEmpty()
+    assert not add_year(archive, 2024, table.path).isEmpty()
     assert_matches_sql(historical.read_historical(spark, table.path).drop("era"), data_dir, BUILD_HISTORICAL_SQL)
     published = table.versions()
-    assert historical.add_year(table, archive, 2024).isEmpty()
+    assert add_year(archive, 2024, table.path).isEmpty()
     assert table.versions() == published
 
 
+def test_a_failed_update_is_repeated_without_the_old_reports(spark, sample_dir, tmp_path):
+    archive, target = read_archive(spark, sample_dir), str(tmp_path / "table")
+    add_year(archive.through(2023), 2023, target)
+    before = rows(historical.read_historical(spark, target))
+    delivery = replace(archive, era_c_reports=archive.era_c_reports.filter("data_year >= 2024"))
+    unreadable = archive.era_c_incidents.filter("IF(data_year = 2024, raise_error('bad block'), true)")
+    with pytest.raises(PySparkException, match="bad block"):
+        add_year(replace(delivery, era_c_incidents=unreadable), 2024, target)
+    assert rows(historical.read_historical(spark, target)) == before
+    add_year(delivery, 2024, target)
+    assert_matches_sql(historical.read_historical(spark, target).drop("era"), sample_dir, BUILD_HISTORICAL_SQL)
+
+
 def test_sorted_reports_are_written_whole_and_in_order(spark, hostile_dir, small_slices, tmp_path):
     count = reports.sorted_reports(spark, hostile_dir, str(tmp_path)).count()
     files = [pq.ParquetFile(path).read() for path in sorted(tmp_path.glob("*/*.parquet"))]

@@ -1,7 +1,7 @@
 """Cross-format matching, complex membership and anomaly scores, on made-up rows with a planted truth."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -52,25 +52,26 @@ def test_planted_duplicates_are_matched_and_fires_of_one_storm_are_not(spark):
         filed = [incident("B", str(number), name, day, **facts), incident("C", *pick.choice(respellings), **facts)]
         filed = pick.choice([filed, filed, filed[:1], filed[1:]])
         records += filed
-        truth.add(" | ".join(f"{record['era']}:{record['ics_id']}" for record in filed))
-    found = {
-        members
-        for (members,) in rows(matching.merged_fires(frame(spark, ddl_of(STORED_COLUMNS), records)), "member_ids")
-    }
+        truth.add(frozenset((record["era"], record["ics_id"]) for record in filed))
+    fires = defaultdict(set)
+    labelled = matching.with_fire(frame(spark, ddl_of(STORED_COLUMNS), records))
+    for fire_id, era, ics_id in rows(labelled, "fire_id", "era", "ics_id"):
+        fires[fire_id].add((era, ics_id))
+    found = set(map(frozenset, fires.values()))
     assert len(found & truth) >= 0.98 * max(len(truth), len(found))
 
 
-def test_a_merged_record_takes_each_column_from_the_newest_format_that_has_it(spark):
+def test_a_merged_record_takes_each_column_from_the_best_row_that_has_it(spark):
     records = [
         incident("A", "7", "Oak", **{COST: 1.0, DESTROYED: 1.0, AREA: 1.0}),
         incident("B", "7", "Oak", **{DESTROYED: 2.0, AREA: 1.05}),
-        incident("C", "007", "Oak", **{AREA: 1.1}),
-        incident("F", "7", "oak", day=None),
-    ]
-    merged = matching.merged_fires(frame(spark, ddl_of(STORED_COLUMNS), records))
-    assert rows(merged, "ics_id", "formats", "ics_name", IGNITION_DATE, AREA, DESTROYED, COST) == [
-        ("2013_007_OAK", "ABCF", "oak", JULY, 1.1, 2.0, 1.0)
+        incident("C", "007", "Oak Fire", **{AREA: 1.1}),
+        incident("C", "7", None, **{AREA: 1.0}),
+        incident("F", "7", "oak", day=None, ics_county="Ash"),
     ]
+    merged = matching.best_records(matching.with_fire(frame(spark, ddl_of(STORED_COLUMNS), records)))
+    assert rows(merged, "fire_id", "formats", "n_records") == [("A:2013_7_OAK", "ABCF", 5)]
+    assert rows(merged, "ics_id", AREA, DESTROYED, COST, "ics_county") == [("2013_007_OAK FIRE", 1.1, 2.0, 1.0, "Ash")]
 
 
 def test_nested_complexes_count_each_fire_once(spark):
@@ -153,13 +154,14 @@ class TestNothingIsLostOrRepeated:
         return request.getfixturevalue(folder)
 
     def test_matching(self, spark, data_dir):
-        fires = rows(matching.match_incidents_across_formats(spark, data_dir), "formats", "member_ids")
-        members = Counter(member for _, listed in fires for member in listed.split(" | "))
-        assert set(members.values()) <= {1}
-        assert all(len(set(formats)) == len(formats) for formats, _ in fires)
-        assert {(member[2:],) for member in members} == set(
-            rows(run_sql(data_dir, PUBLISH_ALL_INCIDENTS_SQL), "ics_id")
+        members = matching.fire_id_crosswalk(spark, data_dir).toArrow()
+        assert len(set(rows(members, "era", "ics_id"))) == members.num_rows
+        fire_by_id = set(rows(members, "ics_id", "fire_id"))
+        assert_rows(
+            [(ics_id,) for ics_id, _ in fire_by_id], rows(run_sql(data_dir, PUBLISH_ALL_INCIDENTS_SQL), "ics_id")
         )
+        fires = matching.match_incidents_across_formats(spark, data_dir)
+        assert_rows(fires.select("fire_id", "n_records"), Counter(members["fire_id"].to_pylist()).items())
 
     def test_complexes(self, spark, data_dir):
         result = complexes.assign_complex_members(spark, data_dir).toArrow()

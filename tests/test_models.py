@@ -142,7 +142,8 @@ def test_every_hostile_incident_gets_a_usable_prediction(spark, hostile_dir):
         hostile_dir,
         f"SELECT inc_identifier, {actual} FROM ({FINAL_REPORTS_SQL})",
     )
-    had_loss = f"""SELECT inc_identifier, count(*) FILTER (qty_destroyed > 0 AND isfinite(qty_destroyed)) > 0 AS had_loss
+    had_loss = f"""
+        SELECT inc_identifier, count(*) FILTER (qty_destroyed > 0 AND isfinite(qty_destroyed)) > 0 AS had_loss
         FROM ({TIMED_REPORTS_SQL}) LEFT JOIN era_c_structures USING (inc209r_identifier) GROUP BY ALL"""
     assert_matches_sql(losses.select("inc_identifier", "had_loss"), hostile_dir, had_loss)
     assert all(0 < cost < math.inf for (cost,) in rows(costs, "predicted_cost"))
