@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from emberledger.plans.reports import report_log
@@ -13,8 +13,8 @@ from emberledger.scratch import scratch_path
 from emberledger.sources.published import KeyedTable
 from emberledger.sources.tables import read_table
 
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
+# A KLL sketch of this size misplaces a quantile by less than 0.1% of the rows.
+QUANTILE_SKETCH_SIZE = 4000
 # 2^15 registers give distinct counts a standard error of about 0.6%.
 SKETCH_BITS = 15
 
@@ -22,17 +22,22 @@ PLACEHOLDER_COLUMNS = ("incident_number", "incident_name", "discovery_date")
 PLACEHOLDER_SHARE = 0.0015
 # Tracking this many values keeps a count within 0.03% of the number of rows.
 _TRACKED_VALUES = 10_000
+# Large sketches are merged in two steps, through this many groups, so that no task receives one per input task.
+_MERGE_GROUPS = 256
 
 
 def area_quantiles(log: DataFrame) -> DataFrame:
     """Estimated quantiles of the positive areas per era and archive year, and per era (null year)."""
     shares = {"q1": 0.25, "median": 0.5, "q3": 0.75, "p99": 0.99}
-    groups = log.filter("area_km2 > 0").groupingSets([["era", "data_year"], ["era"]], "era", "data_year")
-    estimates = groups.agg(
-        F.count("*").alias("n"), F.percentile_approx("area_km2", list(shares.values()), QUANTILE_ACCURACY).alias("at")
+    partial = _by_merge_group(log.filter("area_km2 > 0"), "era", "data_year").agg(
+        F.kll_sketch_agg_double("area_km2", QUANTILE_SKETCH_SIZE).alias("sketch")
     )
-    return estimates.selectExpr(
-        "era", "data_year", "n", *(f"at[{index}] AS {name}" for index, name in enumerate(shares))
+    groups = partial.groupingSets([["era", "data_year"], ["era"]], "era", "data_year")
+    return groups.agg(F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")).select(
+        "era",
+        "data_year",
+        F.kll_sketch_get_n_double("sketch").alias("n"),
+        *(F.kll_sketch_get_quantile_double("sketch", F.lit(share)).alias(name) for name, share in shares.items()),
     )
 
 
@@ -64,18 +69,25 @@ def frequent_values(
 ) -> DataFrame:
     """The non-null values that an estimated ``share`` of all rows or more hold in one of ``columns``."""
     at_most = math.ceil(1 / share) * 2
-    tops = reports.agg(
+    partial = _by_merge_group(reports).agg(
         F.count("*").alias("n"),
-        *(F.expr(f"approx_top_k({name}, {at_most}, {_TRACKED_VALUES}) AS {name}") for name in columns),
+        *(F.expr(f"approx_top_k_accumulate({name}, {_TRACKED_VALUES}) AS {name}") for name in columns),
     )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_VALUES}), {at_most}) AS top")
     return (
-        tops.unpivot("n", list(columns), "column_name", "top")
+        partial.unpivot("n", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("n").alias("n"), top)
         .selectExpr("column_name", "n", "inline(top) AS (value, n_rows)")
         .filter(f"value IS NOT NULL AND n_rows >= {share!r}D * n")
         .drop("n")
     )
 
 
+def _by_merge_group(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*keys, "merge_group")
+
+
 def approx_report_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quartiles of reported area per format and archive year, as a check before a full build."""
     return area_quantiles(report_log(spark, data_dir))

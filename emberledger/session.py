@@ -15,10 +15,15 @@ Result = TypeVar("Result")
 # No result depends on these: the jobs also run in any session that the caller brings.
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Spark keeps descriptions of past queries for its web page even when that is off, and these plans are large.
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A row may hold a whole file or download, and the default batch of 4096 of those can fill a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # One build generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes large plans slow to build.

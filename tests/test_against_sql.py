@@ -1,7 +1,10 @@
 """Every query with an exact result gives the same columns, types and rows as its statement in DuckDB SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from emberledger.operators.ordered import MIN_SLICE_ROWS_SETTING
 from emberledger.plans import (
     crosswalk,
     crosswalk_sql,
@@ -167,19 +170,27 @@ CASES = [
     (report_streams.stream_report_sessions, results_sql.REPORT_SESSIONS_SQL),
 ]
 
-each_case = pytest.mark.parametrize(("query", "statement"), CASES, ids=[query.__name__ for query, _ in CASES])
-
 
-@each_case
-def test_on_sample_tables(spark, sample_dir, query, statement):
-    assert assert_matches_sql(query(spark, sample_dir), sample_dir, statement) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, hostile_dir, empty_dir):
+    """The selected comparisons, started side by side: one small query leaves most cores idle."""
+    # On the hostile tables even tiny groups are cut into slices, as large ones are on a cluster.
+    slicing = spark.newSession()
+    slicing.conf.set(MIN_SLICE_ROWS_SETTING, "5")
+    inputs = {"sample": (spark, sample_dir), "hostile": (slicing, hostile_dir), "empty": (spark, empty_dir)}
 
+    def compare(query, statement: str, tables: str) -> int:
+        session, data_dir = inputs[tables]
+        return assert_matches_sql(query(session, data_dir), data_dir, statement)
 
-@each_case
-def test_on_hostile_tables(spark, hostile_dir, small_slices, query, statement):
-    assert_matches_sql(query(spark, hostile_dir), hostile_dir, statement)
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_case
-def test_on_empty_tables(spark, empty_dir, query, statement):
-    assert assert_matches_sql(query(spark, empty_dir), empty_dir, statement) == 0
+@pytest.mark.parametrize("tables", ["sample", "hostile", "empty"])
+@pytest.mark.parametrize(("query", "statement"), CASES, ids=[query.__name__ for query, _ in CASES])
+def test_query_matches_its_sql(request, comparisons, query, statement, tables):
+    n_rows = comparisons[request.node].result()
+    assert (n_rows == 0) == (tables == "empty")

@@ -7,7 +7,7 @@ import pytest
 
 from emberledger.plans import estimates
 from emberledger.plans.reports_sql import REPORT_LOG_SQL
-from tests.support import assert_rows, rows, run_sql
+from tests.support import assert_rows, rows, run_sql, settings
 
 
 @pytest.fixture(params=["sample_dir", "hostile_dir", "empty_dir"])
@@ -44,6 +44,13 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, data_dir):
             assert values[low - 1] <= estimate <= values[high - 1]
 
 
+def test_quantiles_of_more_rows_than_the_sketch_holds(spark):
+    log = spark.range(1, 1_000_001).selectExpr("'C' AS era", "int(id % 2) AS data_year", "double(id) AS area_km2")
+    result = rows(estimates.area_quantiles(log))
+    assert [row[1:3] for row in result] == [(None, 1_000_000), (0, 500_000), (1, 500_000)]
+    assert all(row[3:] == pytest.approx((250_000, 500_000, 750_000, 990_000), abs=5000) for row in result)
+
+
 def test_distinct_counts_are_within_five_percent(spark, data_dir):
     log = rows(run_sql(data_dir, REPORT_LOG_SQL), "data_year", "ics_id")
     result = rows(estimates.approx_distinct_incidents(spark, data_dir))
@@ -73,4 +80,6 @@ def test_placeholders_are_found_among_more_values_than_the_sketch_tracks(spark):
         "IF(id < 801, 'early', string(id)) AS incident_name",
         "IF(id % 2 = 0, NULL, string(id % 1300)) AS discovery_date",
     )
-    check_frequent_values(estimates.frequent_values(reports), reports.toArrow())
+    # Without adaptive execution some of the merging tasks receive no sketch at all.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        check_frequent_values(estimates.frequent_values(reports), reports.toArrow())
