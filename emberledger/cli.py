@@ -11,11 +11,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from emberledger import schemas
+from emberledger.operators.checks import ValidationError
+from emberledger.operators.columns import MissingColumnsError
 from emberledger.plans import current, historical, ingest, quality, yearly_update
 from emberledger.plans.formats import Corrections
 from emberledger.session import build_session
 from emberledger.sources.converted import ConvertedArchive
-from emberledger.sources.files import text_files
+from emberledger.sources.csv_folder import read_csv_folder
+from emberledger.sources.files import file_listing, whole_texts
 from emberledger.sources.published import PublishedTable
 from emberledger.sources.snapshots import read_snapshot_files
 from emberledger.sources.tables import Archive, read_archive, read_parquet, stream_parquet
@@ -30,12 +33,16 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one command, from ``arguments`` or the process's own, in ``spark`` or a new session."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     options = _parser().parse_args(arguments)
-    options.command(spark or build_session(options.master), options)
+    try:
+        options.command(spark or build_session(options.master), options)
+    except (FileNotFoundError, MissingColumnsError, ValidationError) as error:
+        raise SystemExit(f"emberledger: {error}") from error
 
 
 def convert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert the CSV exports that aren't converted yet to typed Parquet."""
-    ConvertedArchive(spark, options.target).convert(_exports(spark, options), options.after_year)
+    files = _exports(spark, options, options.target, options.after_year)
+    ConvertedArchive(spark, options.target).convert(files, options.after_year)
 
 
 def build_historical(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -53,9 +60,8 @@ def add_year(spark: SparkSession, options: argparse.Namespace) -> None:
 def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
     """Convert the CSV exports, then build and publish the historical table from them."""
     fips = read_parquet(spark, options.fips, schemas.FIPS_CODES)
-    ingest.rebuild(
-        _exports(spark, options), fips, options.converted, options.target, options.as_of, _corrections(options)
-    )
+    files = _exports(spark, options, options.converted)
+    ingest.rebuild(files, fips, options.converted, options.target, options.as_of, _corrections(options))
 
 
 def refresh_current(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -85,7 +91,8 @@ def stream_exports(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.parquet:
         files = _landing(spark, options, schemas.ARCHIVE_FILES)
     else:
-        files = text_files(spark, options.source, "*.csv", streaming=True, files_per_batch=options.files_per_batch)
+        listing = file_listing(spark, options.source, "*.csv", streaming=True, files_per_batch=options.files_per_batch)
+        files = whole_texts(listing, options.source)
     drain(exports.follow_exports(files, _job(options)))
 
 
@@ -121,10 +128,13 @@ def stream_damage(spark: SparkSession, options: argparse.Namespace) -> None:
     drain(damage.follow_damage(_landing(spark, options), structures, _job(options)))
 
 
-def _exports(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _exports(
+    spark: SparkSession, options: argparse.Namespace, converted: str, after_year: int | None = None
+) -> DataFrame:
     if options.parquet:
         return read_parquet(spark, options.source, schemas.ARCHIVE_FILES)
-    return text_files(spark, options.source, "*.csv")
+    archive = ConvertedArchive(spark, converted)
+    return read_csv_folder(spark, options.source, wanted=lambda files: archive.pending(files, after_year))
 
 
 def _archive(spark: SparkSession, options: argparse.Namespace) -> Archive:

@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from emberledger.operators.joins import null_safe_join
 
-MIN_SLICE_ROWS_SETTING = "spark.emberledger.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 50_000
+# An input of up to this many rows isn't sliced, as even all of it is little work for one task.
+SLICE_ABOVE_ROWS_SETTING = "spark.emberledger.sliceAboveRows"
+DEFAULT_SLICE_ABOVE_ROWS = 50_000
 MAX_SLICES = 32_768
 SLICES_PER_PARTITION = 4
+_SLICES_AT_THRESHOLD = 16
 _PROBES_PER_SLICE = 20
 
 
@@ -73,7 +75,6 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[Column |
     n_rows = rows.count()
     n_slices = _slice_count(rows, n_rows)
     if n_slices <= 1:
-        # The whole input is smaller than two slices, so no group can be too large for a task.
         nothing = F.lit(None)
         whole = {
             name: run.combine(run.over(run.value, keys, "_place", run.includes_row), nothing)
@@ -150,9 +151,11 @@ def _nearest(value: Column, includes_row: bool, backward: bool) -> Running:
 
 def _slice_count(rows: DataFrame, n_rows: int) -> int:
     settings = rows.sparkSession.conf
-    min_rows = int(settings.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    threshold = int(settings.get(SLICE_ABOVE_ROWS_SETTING, str(DEFAULT_SLICE_ABOVE_ROWS)))
+    if n_rows <= threshold:
+        return 1
     partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    return min(n_rows // min_rows, SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    return min(n_rows * _SLICES_AT_THRESHOLD // threshold, SLICES_PER_PARTITION * partitions, MAX_SLICES)
 
 
 def _cuts(placed: DataFrame, keys: Sequence[str], n_rows: int, n_slices: int) -> DataFrame:

@@ -26,6 +26,7 @@ from emberledger.schemas import EXPORTED_TABLES, Table, ddl_of, typed_columns
 from emberledger.scratch import materialize
 from emberledger.session import concurrently
 from emberledger.sources import csv_text, exports
+from emberledger.sources.csv_folder import rejoined
 from emberledger.sources.csv_text import Field
 from emberledger.sources.published import KeyedTable, PublishedTable
 from emberledger.sources.tables import Archive
@@ -55,20 +56,30 @@ class ConvertedArchive:
     def convert(self, files: DataFrame, after_year: int | None = None) -> None:
         """Convert the exports of years after ``after_year`` that aren't converted yet.
 
-        A broken file is logged and contributes no rows. It is tried again if it lands again.
+        ``files`` holds whole files or the chunks of ``read_csv_folder``. A broken file is logged and contributes no
+        rows. It is tried again if it lands again.
         """
         loads = self._log.versions()
         load = loads[-1].batch + 1 if loads else 1
-        due = exports.due_exports(files, after_year)
-        judged = exports.with_column_check(csv_text.with_header(self._unsettled(due) if loads else due))
+        judged = csv_text.with_header(self.pending(files, after_year))
         # Sorted by table, the staged row groups can be skipped by all but one table's job.
         blocks = materialize(csv_text.line_blocks(judged).sortWithinPartitions("table_name"), "blocks")
         if loads and blocks.isEmpty():
             return
+        blocks = exports.with_column_check(rejoined(blocks) if "chunk_no" in blocks.columns else blocks)
         filled = blocks.filter("n_rows > 0")
         headers = _headers_by_table(filled)
         concurrently(self.spark, lambda name: self._store(name, headers[name], filled, load), headers)
-        self._write_log(blocks.filter("block_no = 0"), load)
+        self._write_log(blocks.filter("is_first"), load)
+
+    def pending(self, files: DataFrame, after_year: int | None = None) -> DataFrame:
+        """The due files that are new, or that failed and have landed again since."""
+        due = exports.due_exports(files, after_year)
+        if not self._log.exists():
+            return due
+        seen = self.log().selectExpr("file_path AS seen_path", "landed_at AS seen_at", "status")
+        settled = F.expr("file_path = seen_path AND (status = 'converted' OR landed_at <= seen_at)")
+        return due.join(seen, settled, "left_anti")
 
     def log(self) -> DataFrame:
         """The latest outcome for every file seen so far."""
@@ -103,12 +114,6 @@ class ConvertedArchive:
         names = self._table_names() or [""]
         return stack(self._table(name).read(schema).withColumn("table_name", F.lit(name)) for name in names)
 
-    def _unsettled(self, files: DataFrame) -> DataFrame:
-        """The files that are new, or that failed and have landed again since."""
-        seen = self.log().selectExpr("file_path AS seen_path", "landed_at AS seen_at", "status")
-        settled = F.expr("file_path = seen_path AND (status = 'converted' OR landed_at <= seen_at)")
-        return files.join(seen, settled, "left_anti")
-
     def _store(self, table_name: str, headers: list[str], blocks: DataFrame, load: int) -> None:
         table = self._table(table_name)
         own = blocks.filter(F.col("table_name") == table_name)

@@ -35,11 +35,16 @@ class Field(NamedTuple):
     kind: str
 
 
+def first_line(text: Column) -> Column:
+    """The first line that isn't empty, with any line breaks that it has inside quotes."""
+    return F.regexp_extract(text, _LINE, 0)
+
+
 def with_header(files: DataFrame) -> DataFrame:
     """Add each file's ``header`` names or, if it isn't well-formed CSV, an ``error`` that says why."""
     text, header = F.col("file_text"), F.col("header")
     unmarked = F.when(text.startswith("\N{BYTE ORDER MARK}"), F.substr(text, F.lit(2))).otherwise(text)
-    names = F.transform(_fields(F.regexp_extract(text, _LINE, 0)), _unquoted)
+    names = F.transform(_fields(first_line(text)), _unquoted)
     like_header = F.format_string(_RECORDS_WITH_N_COMMAS, F.size(header) - 1)
     error = (
         F.when(text.isNull() | text.rlike(_NO_RECORDS), "the file is empty")
@@ -59,9 +64,10 @@ def well_formed(files: DataFrame) -> DataFrame:
 
 
 def line_blocks(files: DataFrame) -> DataFrame:
-    """Replace ``file_text`` by numbered blocks of record ``lines``, with the file's ``n_rows`` and ``n_missing``.
+    """Replace ``file_text`` by blocks of record ``lines``, each with the number of ``rows_before`` it.
 
-    Every file keeps a block 0, which is empty if it has only a header and null if it has no ``header``.
+    All blocks carry their file's ``n_rows`` and ``n_missing``. Every file has a block that ``is_first``, which is
+    empty if the file has only a header and null if it has no ``header``.
     """
     all_lines = F.when(F.isnotnull("header"), F.regexp_extract_all("file_text", F.lit(_LINE), 0))
     all_fields = F.expr("IF(size(_lines) = 1, '', array_join(slice(_lines, 2, size(_lines)), ',') || ',')")
@@ -75,14 +81,15 @@ def line_blocks(files: DataFrame) -> DataFrame:
     return (
         compute_once(files, _lines=all_lines)
         .withColumns(counts)
-        .selectExpr("*", f"posexplode({blocks}) AS (block_no, lines)")
-        .drop("_lines", "file_text")
+        .selectExpr("*", f"posexplode({blocks}) AS (_block, lines)")
+        .selectExpr("*", f"_block * {LINES_PER_BLOCK}L AS rows_before", "_block = 0 AS is_first")
+        .drop("_block", "_lines", "file_text")
     )
 
 
 def spread(blocks: DataFrame) -> DataFrame:
     """Deal blocks out evenly, so that the values of one huge file are parsed by many tasks."""
-    return blocks.repartition("file_path", "block_no")
+    return blocks.repartition("file_path", "rows_before")
 
 
 def typed_records(blocks: DataFrame, fields: Mapping[str, Field], keep: Sequence[str] = ()) -> DataFrame:
@@ -130,7 +137,7 @@ def _records(blocks: DataFrame) -> DataFrame:
     values = F.transform(F.transform(fields, _unquoted), lambda text: F.when(~text.isin("", "NA"), text))
     return (
         blocks.selectExpr("*", "posexplode(lines) AS (_line_no, _line)")
-        .selectExpr("*", f"block_no * {LINES_PER_BLOCK}L + _line_no + 1 AS record_no", "split(_line, ',') AS _pieces")
+        .selectExpr("*", "rows_before + _line_no + 1 AS record_no", "split(_line, ',') AS _pieces")
         .withColumn("_values", values)
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -17,23 +17,29 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def text_files(
-    spark: SparkSession,
-    folder: str,
-    name_pattern: str = "*",
-    streaming: bool = False,
-    files_per_batch: int | None = None,
+def file_listing(
+    spark: SparkSession, folder: str, name_pattern: str, streaming: bool = False, files_per_batch: int | None = None
 ) -> DataFrame:
-    """One row per non-empty file below ``folder``: ``file_path``, ``landed_at`` (UTC) and ``file_text``.
+    """The non-empty files below ``folder`` as binary rows. A query that doesn't use their content doesn't open them."""
+    reader = (file_stream(spark, files_per_batch) if streaming else spark.read).format("binaryFile")
+    return reader.load(folder, schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+
+
+def whole_texts(listing: DataFrame, folder: str) -> DataFrame:
+    """Each listed file's origin and its ``file_text``. Bytes that aren't UTF-8 become U+FFFD."""
+    text = F.expr("make_valid_utf8(string(content)) AS file_text")
+    return listing.select(*file_origin(listing.sparkSession, folder), text)
 
-    The path is relative to ``folder``, so digits in the folder's own name are never taken for a year. Bytes that
-    aren't UTF-8 become U+FFFD. A query that doesn't use the text doesn't open the files.
+
+def file_origin(spark: SparkSession, folder: str) -> tuple[Column, Column]:
+    """The ``file_path`` and ``landed_at`` (UTC) of the file that a scanned row comes from.
+
+    The path is relative to ``folder``, so digits in the folder's own name are never taken for a year.
     """
-    reader = (file_stream(spark, files_per_batch) if streaming else spark.read).format("binaryFile")
-    root = qualified(spark, folder).rstrip("/")
-    files = reader.load(root, schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.expr("TIMESTAMP_NTZ '1970-01-01' + unix_micros(modificationTime) * INTERVAL 1 MICROSECOND AS landed_at"),
-        F.expr("make_valid_utf8(string(content)) AS file_text"),
+    depth = qualified(spark, folder).rstrip("/").count("/") + 1
+    below_folder = f"regexp_replace(replace(_metadata.file_path, ':///', ':/'), '^([^/]*/){{{depth}}}', '')"
+    since_1970 = "unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND"
+    return (
+        F.expr(f"url_decode(replace({below_folder}, '+', '%2B')) AS file_path"),
+        F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_1970} AS landed_at"),
     )

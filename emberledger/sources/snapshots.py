@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from emberledger.operators.columns import compute_once
 from emberledger.schemas import FEED_KEYS, FEED_SNAPSHOTS
-from emberledger.sources.files import text_files
+from emberledger.sources.files import file_listing, whole_texts
 from emberledger.sources.tables import on_all_cores, read_table
 
 DECLARED_RECORD = f"struct<{', '.join(f'{key}: string' for key in FEED_KEYS)}>"
@@ -35,7 +35,7 @@ def read_snapshot_files(
 
     A file's modification time is its fetch time. Its id is a hash of its path and that time.
     """
-    files = text_files(spark, folder, "*.json", streaming, files_per_batch)
+    files = whole_texts(file_listing(spark, folder, "*.json", streaming, files_per_batch), folder)
     return files.selectExpr(
         "xxhash64(file_path, landed_at) AS snapshot_id",
         "landed_at AS fetched_at",

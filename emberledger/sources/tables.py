@@ -53,9 +53,8 @@ def read_parquet(spark: SparkSession, path: str, table: Table, also_required: It
     found = {name.lower(): kind for name, kind in rows.dtypes}
     if not table.columns.keys() <= found.keys():
         # Spark looked at one file only. The others may have the optional columns that this one lacks.
-        rows = spark.read.schema(ddl_of({name: found.get(name, kind) for name, kind in table.columns.items()})).parquet(
-            path
-        )
+        stored = {name: found.get(name, kind) for name, kind in table.columns.items()}
+        rows = spark.read.schema(ddl_of(stored)).parquet(path)
     return conform(rows, table.columns)
 
 

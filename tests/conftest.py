@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from emberledger.operators.ordered import MIN_SLICE_ROWS_SETTING
+from emberledger.operators.ordered import SLICE_ABOVE_ROWS_SETTING
 from emberledger.session import build_session
 from tests.hostile import hostile_tables
 from tests.support import settings, write_tables
@@ -50,5 +50,5 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def small_slices(spark):
     """Cut even tiny groups into slices, as happens to large ones on a cluster."""
-    with settings(spark, {MIN_SLICE_ROWS_SETTING: "5"}):
+    with settings(spark, {SLICE_ABOVE_ROWS_SETTING: "5"}):
         yield

@@ -4,7 +4,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from emberledger.operators.ordered import MIN_SLICE_ROWS_SETTING
+from emberledger.operators.ordered import SLICE_ABOVE_ROWS_SETTING
 from emberledger.plans import (
     crosswalk,
     crosswalk_sql,
@@ -176,7 +176,7 @@ def comparisons(request, spark, sample_dir, hostile_dir, empty_dir):
     """The selected comparisons, started side by side: one small query leaves most cores idle."""
     # On the hostile tables even tiny groups are cut into slices, as large ones are on a cluster.
     slicing = spark.newSession()
-    slicing.conf.set(MIN_SLICE_ROWS_SETTING, "5")
+    slicing.conf.set(SLICE_ABOVE_ROWS_SETTING, "5")
     inputs = {"sample": (spark, sample_dir), "hostile": (slicing, hostile_dir), "empty": (spark, empty_dir)}
 
     def compare(query, statement: str, tables: str) -> int:

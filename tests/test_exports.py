@@ -10,10 +10,10 @@ import pytest
 from emberledger import schemas
 from emberledger.plans import ingest
 from emberledger.plans.ingest_sql import CONVERSION_OUTCOMES_SQL
-from emberledger.sources import csv_text
+from emberledger.sources import csv_folder, csv_text
 from emberledger.sources.converted import ConvertedArchive
 from emberledger.sources.published import PublishedTable
-from tests.support import assert_matches_sql, assert_rows, frame, rows
+from tests.support import assert_matches_sql, assert_rows, frame, rows, settings
 
 INCIDENTS = schemas.ERA_C_INCIDENTS.source_name
 INCIDENT_HEADER = "INCIDENT_IDENTIFIER,INCIDENT_NUMBER,IRWIN_IDENTIFIER"
@@ -68,6 +68,34 @@ def test_a_large_file_survives_a_round_trip_through_csv(spark):
     )
 
 
+def test_files_read_in_chunks_convert_like_whole_files(spark, tmp_path, monkeypatch):
+    pick = random.Random(11)
+    values = ["", "NA", "ñ", '"a,""b"""', '"two\r\nlines"', '"' + "many\n" * 40 + '"']
+    sound = "N,TEXT\n" + "\n".join(f"{number},{pick.choice(values)}" for number in range(400))
+    texts = {
+        "a b+%[1]": "\N{BYTE ORDER MARK}" + sound,
+        "late header": "\r\n" * 700 + sound,
+        "ragged": sound + "\n1,2,3\n",
+        "unclosed": 'N,TEXT\n1,"cut\n' + "2,x\n" * 400,
+        "blank": "\n" * 700,
+        "small": "N,TEXT\n1,x",
+    }
+    for office, text in texts.items():
+        (tmp_path / "in" / "2020" / office).mkdir(parents=True)
+        (tmp_path / "in" / "2020" / office / "T.csv").write_bytes(text.encode())
+    monkeypatch.setattr(csv_folder, "LINES_PER_PIECE", 29)
+    whole, chunked = (ConvertedArchive(spark, str(tmp_path / name)) for name in ("whole", "chunked"))
+    whole.convert(csv_folder.read_csv_folder(spark, str(tmp_path / "in")))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
+        chunks = csv_folder.read_csv_folder(spark, str(tmp_path / "in"), whole_file_bytes=100)
+    assert max(len(text) for (text,) in rows(chunks, "file_text")) < len(sound) / 2
+    chunked.convert(chunks)
+    assert rows(whole.log(), "file_path") == sorted((f"2020/{office}/T.csv",) for office in texts)
+    assert_rows(chunked.log(), whole.log())
+    assert whole.read("T").count() == 801
+    assert_rows(chunked.read("T"), whole.read("T"))
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "hostile_dir", "empty_dir"])
 def test_the_conversion_log_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)

@@ -78,8 +78,8 @@ def test_salted_join_spreads_a_hot_key_without_adaptive_execution(spark):
         assert largest_share(joins.salted_join(left, right, ["key"], "id", rows_per_salt=1000)) < 0.2
 
 
-@pytest.mark.parametrize("min_slice_rows", ["3", "40", "100000"])
-def test_running_values_do_not_depend_on_the_slices(spark, min_slice_rows):
+@pytest.mark.parametrize("threshold", ["3", "400", "100000"])
+def test_running_values_do_not_depend_on_the_slices(spark, threshold):
     data, value = skewed(500), F.col("value")
     expected = []
     for key, place, own in data:
@@ -101,7 +101,7 @@ def test_running_values_do_not_depend_on_the_slices(spark, min_slice_rows):
             )
         )
     makers = (ordered.sum_so_far, ordered.sum_after, ordered.last_so_far, ordered.last_before, ordered.first_after)
-    with settings(spark, {ordered.MIN_SLICE_ROWS_SETTING: min_slice_rows}):
+    with settings(spark, {ordered.SLICE_ABOVE_ROWS_SETTING: threshold}):
         table = frame(spark, "key string, place int, value int", data)
         assert_rows(
             ordered.with_running(table, ["key"], ["place"], **{make.__name__: make(value) for make in makers}), expected
@@ -110,7 +110,7 @@ def test_running_values_do_not_depend_on_the_slices(spark, min_slice_rows):
 
 def test_running_values_spread_one_group_of_equal_times_over_many_tasks(spark):
     table = spark.range(40_000).withColumns({"key": F.lit(1), "time": F.expr("id div 1000000")})
-    with settings(spark, {ordered.MIN_SLICE_ROWS_SETTING: "100", "spark.sql.adaptive.enabled": "false"}):
+    with settings(spark, {ordered.SLICE_ABOVE_ROWS_SETTING: "100", "spark.sql.adaptive.enabled": "false"}):
         counted = ordered.with_running(table, ["key"], ["time", "id"], n=ordered.sum_so_far(F.lit(1)))
         right = counted.filter("n = id + 1")
         assert right.count() == 40_000
