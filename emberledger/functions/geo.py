@@ -14,9 +14,8 @@ _THREE_NUMBERS = r"(?s)\A([0-9]++)[^0-9]++([0-9]++)[^0-9]++([0-9]++).*"
 
 def parse_dms(text: Column) -> Column:
     """Degrees from text that starts with degrees, minutes and seconds, however they are separated."""
-    parts = F.split(F.when(text.rlike(_THREE_NUMBERS), F.regexp_replace(text, _THREE_NUMBERS, "$1 $2 $3")), " ").cast(
-        "array<double>"
-    )
+    spaced = F.when(text.rlike(_THREE_NUMBERS), F.regexp_replace(text, _THREE_NUMBERS, "$1 $2 $3"))
+    parts = F.split(spaced, " ").cast("array<double>")
     return finite(parts[0] + parts[1] / 60 + parts[2] / 3600)
 
 

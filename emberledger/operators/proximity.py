@@ -73,10 +73,8 @@ def spanning_links(events: DataFrame, reach: Reach) -> DataFrame:
 
     # Of two cells, the one whose events are spread wider goes looking for the other.
     leaders = cells.drop("cell", "n_events")
-    candidates = _candidates(leaders, leaders, reach, further="2 * spread")
-    candidates = candidates.filter("(a.spread, a.id) < (b.spread, b.id)").selectExpr(
-        "a.id AS id_a", "b.id AS id_b", "*"
-    )
+    near = _candidates(leaders, leaders, reach, further="2 * spread").filter("(a.spread, a.id) < (b.spread, b.id)")
+    candidates = near.selectExpr("a.id AS id_a", "b.id AS id_b", "*")
     while True:
         tried = _measured(candidates).filter(f"distance_m <= {reach.metres} + ceil(a.spread + b.spread)")
         verdicts = tried.selectExpr("id_a", "id_b", "a.id AS a", "b.id AS b", f"distance_m <= {reach.metres} AS linked")

@@ -23,9 +23,7 @@ def with_ranks(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add to ``value_counts`` the number of smaller values, ``n_below``, and the group's size, ``n``."""
     weight = F.col("n_equal")
     summed = with_running(counts, keys, ["value"], _up_to=sum_so_far(weight), _above=sum_after(weight))
-    return summed.withColumns({"n_below": F.expr("_up_to - n_equal"), "n": F.expr("_up_to + _above")}).drop(
-        "_up_to", "_above"
-    )
+    return summed.selectExpr(*counts.columns, "_up_to - n_equal AS n_below", "_up_to + _above AS n")
 
 
 def quantile(share: float, of: str = "value") -> Column:

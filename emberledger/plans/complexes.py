@@ -41,9 +41,8 @@ def memberships(incidents: DataFrame, reach: Reach = COMPLEX_REACH) -> DataFrame
         "struct(-area AS size, id) AS member", "struct(-parent_area AS size, parent_id AS id) AS parent"
     )
     outermost = component_roots(links).selectExpr("node.id AS ics_id", "root.id AS top_complex_id")
-    placed = incidents.join(parents.withColumnRenamed("id", "ics_id"), "ics_id", "left").join(
-        outermost, "ics_id", "left"
-    )
+    members = parents.withColumnRenamed("id", "ics_id").join(outermost, "ics_id")
+    placed = incidents.join(members, "ics_id", "left")
     absorbed = (
         incidents.join(outermost, "ics_id")
         .groupBy(F.col("top_complex_id").alias("ics_id"))

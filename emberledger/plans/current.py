@@ -7,7 +7,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberledger.operators.checks import assert_all
+from emberledger.operators.checks import ValidationError, assert_all
 from emberledger.operators.columns import project
 from emberledger.operators.groups import last_per_key
 from emberledger.operators.sets import upsert
@@ -71,7 +71,7 @@ def merge_snapshots(snapshots: DataFrame, target: str, strict: bool = False) ->
         if strict:
             assert_all(judged.select("snapshot_id", "status"), F.expr("status = 'accepted'"), "a snapshot was refused")
         fresh = set_refused_aside(judged, target)
-        merged = upsert(table.read(fresh.schema), fresh, ["ics_id"]) if table.exists() else fresh
+        merged = upsert(_stored_like(table, fresh), fresh, ["ics_id"]) if table.exists() else fresh
         return table.replace(merged).drop(*SNAPSHOT_ORDER)
 
 
@@ -87,7 +87,7 @@ def merge_with_actions(snapshots: DataFrame, target: str) -> DataFrame:
 
     with cached(feed.offers_and_verdicts(snapshots)) as judged:
         fresh = set_refused_aside(judged, target)
-        both = packed(table.read(fresh.schema), "old").join(packed(fresh, "new"), "ics_id", "full")
+        both = packed(_stored_like(table, fresh), "old").join(packed(fresh, "new"), "ics_id", "full")
         kept = both.selectExpr("nvl(new, old) AS kept", action).select("kept.values.*", "kept.*", "action")
         merged = materialize(kept.drop("values"), "merged")
     table.replace(merged.drop("action"))
@@ -117,10 +117,18 @@ def merge_records(snapshots: DataFrame, target: str) -> DataFrame:
         report_rejects(bad, rejects_path(target), keys=["snapshot_id", "record_no"], what="bad records and snapshots")
         merged = latest_sound_reports(judged)
         if table.exists():
-            merged = last_per_key(merged.unionByName(table.read(merged.schema)), ["ics_id"], _REPORT_ORDER)
+            merged = last_per_key(merged.unionByName(_stored_like(table, merged)), ["ics_id"], _REPORT_ORDER)
         return table.replace(merged).drop(*SNAPSHOT_ORDER, "record_no")
 
 
+def _stored_like(table: PublishedTable, fresh: DataFrame) -> DataFrame:
+    """The stored rows, if any. The plain and the corrected table follow different rules and must not be mixed."""
+    stored = table.read() if table.exists() else table.read(fresh.schema)
+    if stored.columns != fresh.columns:
+        raise ValidationError(f"{table.path} holds another kind of table than this job maintains")
+    return stored
+
+
 def reconciled(archived: DataFrame, current: DataFrame) -> DataFrame:
     """One row per id of either table. Where both have it, the feed's values win and the archive fills its gaps."""
     shared = [name for name in INCIDENT_COLUMNS if name != "ics_id"]

@@ -85,7 +85,7 @@ def feed_records(snapshots: DataFrame) -> DataFrame:
 
 
 def screened(snapshots: DataFrame) -> DataFrame:
-    """Judge each snapshot. Adds ``records``, ``offers``, ``n_wrong_unit`` and ``status``.
+    """Check each snapshot. Adds ``records``, ``offers``, ``n_wrong_unit`` and ``status``.
 
     A snapshot *offers* each incident's last record, by the text of its submission time, and is accepted only if
     all offered areas are in acres. One download is one row, so this takes no shuffle.

@@ -26,9 +26,8 @@ def departures(snapshots: DataFrame) -> DataFrame:
         missing_since=first_after(F.col("fetched_at")),
         n_missed=sum_after(F.lit(1)),
     )
-    last_seen = last_per_key(sightings.filter("ics_id IS NOT NULL"), ["ics_id"], SNAPSHOT_ORDER).select(
-        "ics_id", "snapshot_id"
-    )
+    offers = sightings.filter("ics_id IS NOT NULL")
+    last_seen = last_per_key(offers, ["ics_id"], SNAPSHOT_ORDER).select("ics_id", "snapshot_id")
     return last_seen.join(downloads.filter("n_missed > 0"), "snapshot_id").selectExpr(
         "ics_id", "dispatch_area", "fetched_at AS last_seen_at", "missing_since", "n_missed"
     )

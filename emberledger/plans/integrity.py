@@ -39,9 +39,8 @@ def code_coverage(casualties: DataFrame, lookup: DataFrame) -> DataFrame:
     used = casualties.groupBy("data_year", "cit_identifier").agg(
         F.count("*").alias("n_lines"), F.count_distinct(REPORT_ID).alias("n_reports")
     )
-    codes = lookup.filter(F.col("code_type") == CASUALTY_CODE_TYPE).withColumnRenamed(
-        "lucodes_identifier", "cit_identifier"
-    )
+    definitions = lookup.filter(F.col("code_type") == CASUALTY_CODE_TYPE)
+    codes = definitions.withColumnRenamed("lucodes_identifier", "cit_identifier")
     that_year = codes.groupBy("data_year", "cit_identifier").agg(
         F.min("code_name").alias("code_name"), F.lit("defined").alias("now")
     )

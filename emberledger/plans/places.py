@@ -35,9 +35,8 @@ def county_list(fips: DataFrame) -> DataFrame:
 
 def with_state(reports: DataFrame, fips: DataFrame) -> DataFrame:
     """Add ``state_code`` and ``state`` to era C reports. ``06``, ``6`` and ``6.0`` are the same code."""
-    return reports.withColumn("state_code", parse_whole(F.col("poo_state_code"))).join(
-        state_list(fips), "state_code", "left"
-    )
+    coded = reports.withColumn("state_code", parse_whole(F.col("poo_state_code")))
+    return coded.join(state_list(fips), "state_code", "left")
 
 
 def with_places(reports: DataFrame, fips: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from emberledger.functions.numbers import finite, positive
 from emberledger.operators.ordered import sum_so_far, with_running
 from emberledger.operators.quantiles import quantile, value_counts, with_ranks
 from emberledger.operators.sets import stack
-from emberledger.plans.current import current_incidents, read_current, refresh_current
+from emberledger.plans.current import current_incidents, current_table, read_current, refresh_current
 from emberledger.plans.formats import DEFAULT_AS_OF
 from emberledger.plans.historical import build_historical, historical_incidents, read_historical
 from emberledger.schemas import HISTORICAL_COLUMNS, IGNITION_DATE, MEASURES
@@ -43,6 +43,8 @@ def combined(historical: DataFrame, current: DataFrame) -> DataFrame:
 
 def read_incident_rows(spark: SparkSession, historical: str, current: str) -> DataFrame:
     """The rows of the historical and current tables published at these paths."""
+    if not current_table(spark, current).exists():
+        raise FileNotFoundError(f"no current table has been published at {current}")
     return combined(read_historical(spark, historical), read_current(spark, current))
 
 

@@ -119,9 +119,8 @@ def final_era_c_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def last_era_c_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the whole last report of each era C incident number, before any date is checked."""
-    return ERA_C.last_reports(read_table(spark, data_dir, ERA_C.table)).select(
-        "row_id", "data_year", *ERA_C.table.expected
-    )
+    last = ERA_C.last_reports(read_table(spark, data_dir, ERA_C.table))
+    return last.select("row_id", "data_year", *ERA_C.table.expected)
 
 
 def unit_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +142,8 @@ def yearly_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def last_era_b_reports_with_structures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach to each last era B report the structure figures of that report alone."""
     rows, structures = read_tables(spark, data_dir, schemas.ERA_B_REPORTS, schemas.ERA_B_STRUCTURES)
-    return losses.with_era_b_structures(ERA_B.last_reports(rows), structures).select(
-        *_IDENTITY, "destroyed", "threatened"
-    )
+    joined = losses.with_era_b_structures(ERA_B.last_reports(rows), structures)
+    return joined.select(*_IDENTITY, "destroyed", "threatened")
 
 
 def figures_by_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,9 +155,8 @@ def figures_by_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """Look up the state of every era C report."""
-    return places.with_state(*read_tables(spark, data_dir, schemas.ERA_C_REPORTS, schemas.FIPS_CODES)).select(
-        "row_id", "state_code", "state"
-    )
+    rows, fips = read_tables(spark, data_dir, schemas.ERA_C_REPORTS, schemas.FIPS_CODES)
+    return places.with_state(rows, fips).select("row_id", "state_code", "state")
 
 
 def last_reports_with_outside_id(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,24 +37,17 @@ def follow_latest_reports(reports: DataFrame, job: StreamJob) -> list[StreamingQ
     whole rows, so writing a batch twice changes nothing.
     """
     report = F.struct(*TIME_ORDER, "incident_name", "curr_incident_area", "projected_final_im_cost")
-    latest = (
-        timed_reports(reports).groupBy(INCIDENT).agg(F.max(report).alias("latest"), F.count("*").alias("n_reports"))
-    )
+    timed = timed_reports(reports)
+    latest = timed.groupBy(INCIDENT).agg(F.max(report).alias("latest"), F.count("*").alias("n_reports"))
     unusable = with_report_time(reports).filter(f"{INCIDENT} IS NULL OR reported_at IS NULL").drop("reported_at")
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        KeyedTable(changed.sparkSession, job.target, [INCIDENT]).upsert(
-            changed.select("*", "latest.*").select(*_LATEST_COLUMNS), batch_id
-        )
+        rows = changed.select("*", "latest.*").select(*_LATEST_COLUMNS)
+        KeyedTable(changed.sparkSession, job.target, [INCIDENT]).upsert(rows, batch_id)
 
     def quarantine(rows: DataFrame, _: int) -> None:
         with cached(rows):
-            report_rejects(
-                rows,
-                rejects_path(job.target),
-                keys=["row_id"],
-                what="reports without an incident id or a readable time",
-            )
+            report_rejects(rows, rejects_path(job.target), keys=["row_id"], what="reports without an id or a time")
 
     return [job.start(latest, store), job.start(unusable, quarantine, name="rejects")]
 
@@ -91,10 +84,11 @@ def follow_daily_activity(reports: DataFrame, fips: DataFrame, job: StreamJob) -
             *maxima("max_acres"),
         )
     )
-    return job.start(
-        activity,
-        lambda changed, batch_id: KeyedTable(changed.sparkSession, job.target, _ACTIVITY_KEY).upsert(changed, batch_id),
-    )
+
+    def store(changed: DataFrame, batch_id: int) -> None:
+        KeyedTable(changed.sparkSession, job.target, _ACTIVITY_KEY).upsert(changed, batch_id)
+
+    return job.start(activity, store)
 
 
 def read_daily_activity(spark: SparkSession, target: str) -> DataFrame:
@@ -105,9 +99,10 @@ def read_daily_activity(spark: SparkSession, target: str) -> DataFrame:
 def follow_sessions(reports: DataFrame, job: StreamJob, gap_hours: int = SESSION_GAP_HOURS) -> StreamingQuery:
     """Keep each incident's spells of reporting, which silences of more than ``gap_hours`` separate.
 
-    Spark's session windows need a watermark to emit anything, and would then drop the late report that joins two
-    sessions. Instead each batch is reduced to spans and merged with the stored sessions of the incidents it
-    touches. An incident has at most one span and one session per gap's length of calendar, however often it reports.
+    Spark's session windows either rewrite every session in each batch or need a watermark, which would drop the late
+    report that joins two sessions. Instead each batch is reduced to spans and merged with the stored sessions of the
+    incidents it touches. However often an incident reports, it has at most one span and one session per gap's length
+    of calendar.
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -165,11 +160,8 @@ def stream_latest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the era C reports and return their counts by day and state."""
     job = StreamJob.temporary(spark)
-    drain(
-        follow_daily_activity(
-            stream_table(spark, data_dir, ERA_C_REPORTS), read_table(spark, data_dir, FIPS_CODES), job
-        )
-    )
+    fips = read_table(spark, data_dir, FIPS_CODES)
+    drain(follow_daily_activity(stream_table(spark, data_dir, ERA_C_REPORTS), fips, job))
     return read_daily_activity(spark, job.target)
 
 

@@ -114,3 +114,8 @@ def test_ready_made_queries_run_by_name(run, hostile_dir, capsys):
     assert "irwin_identifier" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         run("query", "crosswalk.nothing", source=hostile_dir)
+
+
+def test_a_missing_table_is_reported_in_one_line(run, tmp_path):
+    with pytest.raises(SystemExit, match="no current table"):
+        run("profile", historical=tmp_path / "historical", current=tmp_path / "current")

@@ -124,6 +124,13 @@ def test_a_strict_merge_writes_nothing_if_a_snapshot_is_refused(spark, tmp_path)
     assert not list(tmp_path.iterdir())
 
 
+def test_the_plain_and_the_corrected_table_cannot_be_mixed(spark, tmp_path):
+    batch, target = snapshots(spark, [report("a")]), str(tmp_path / "current")
+    current.merge_records(batch, target)
+    with pytest.raises(ValidationError, match="another kind of table"):
+        current.merge_snapshots(batch, target)
+
+
 def test_actions_tell_what_a_merge_did_and_repeating_it_changes_nothing(spark, tmp_path):
     target = str(tmp_path / "current")
     current.merge_snapshots(snapshots(spark, [report("a", 1), report("b", 2), report("c")]), target)
