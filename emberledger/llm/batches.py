@@ -23,22 +23,23 @@ _ROW_BYTES = 512
 def batch_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
-    """A column function that applies ``compute`` to texts or lists, about ``slice_bytes`` of them at a time.
-
-    Values are never cut, so a slice is longer by at most one value.
-    """
+    """A column function that applies ``compute`` to texts or lists, about ``slice_bytes`` of them at a time."""
     ship_library(spark.sparkContext)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
-            before = value_offsets(values)[:-1] + _ROW_BYTES * np.arange(len(values))
-            starts = np.flatnonzero(np.diff(before // slice_bytes, prepend=-1))
-            for start, end in zip(starts, [*starts[1:], len(values)]):
-                yield compute(values[start:end])
+            yield from map(compute, slices_of(values, slice_bytes))
 
     return F.arrow_udf(apply, result_type)
 
 
+def slices_of(values: pa.Array, slice_bytes: int) -> list[pa.Array]:
+    """Runs of consecutive values. A value is never cut, so a run exceeds ``slice_bytes`` by at most its last one."""
+    before = value_offsets(values)[:-1] + _ROW_BYTES * np.arange(len(values))
+    starts = np.flatnonzero(np.diff(before // slice_bytes, prepend=-1))
+    return [values[start:end] for start, end in zip(starts, [*starts[1:], len(values)])]
+
+
 @functools.lru_cache(maxsize=1)
 def ship_library(context: SparkContext) -> None:
     """Have Spark send this package to its Python workers, which may not have it installed."""

@@ -35,9 +35,14 @@ def unused_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. It comes from a generator, so Spark cannot copy its expression into later filters."""
+    return rows.withColumn(name, F.explode_outer(F.array(value)))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Compute a struct once and add its fields as columns, in place of any with the same names."""
     name = unused_name(rows, "_fields")
-    holding = rows.withColumn(name, struct)
+    holding = with_computed(rows, name, struct)
     fields = holding.schema[name].dataType.names
     return holding.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
