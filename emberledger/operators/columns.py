@@ -35,11 +35,10 @@ def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
         name: _converted(name, found.get(name), kind) for name, kind in columns.items() if found.get(name) != kind
     }
     typed = rows.withColumns(repairs) if repairs else rows
+    # As a product, it lets Spark conclude from a filter on the result that the scan may skip nulls.
+    finite = "{0} * IF(abs({0}) < double('Infinity'), 1D, NULL) AS {0}"
     return typed.selectExpr(
-        *(
-            f"IF(abs({name}) < double('Infinity'), {name}, NULL) AS {name}" if kind == "double" else f"{name} AS {name}"
-            for name, kind in columns.items()
-        )
+        *(finite.format(name) if kind == "double" else f"{name} AS {name}" for name, kind in columns.items())
     )
 
 

@@ -13,6 +13,7 @@ from emberledger.operators.sets import stack
 ROWS_PER_SALT = 10_000
 # In a many-to-many join each row meets many others, so a share holds fewer.
 PAIRING_ROWS_PER_SALT = 500
+PAIRS_PER_TILE = 100_000
 MAX_SALTS = 4096
 MAX_HOT_KEYS = 1000
 _PROBES_PER_SALT = 20
@@ -65,6 +66,33 @@ def salted_join(
     return joined.drop("_dealt", "_salt", "_salts")
 
 
+def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join on non-null keys that may have many rows on either side, or on both.
+
+    The pairs of a hot key are cut into a grid of tiles that are as square as its two counts allow, and each row is
+    copied along its band of the grid. The ids should tell each side's rows apart.
+    """
+    keys = list(keys)
+    sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
+    counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS m"), F.expr("count_if(NOT is_left) AS n"))
+    tiled = counts.withColumn("tiles", F.expr(f"least(ceil(m / {PAIRS_PER_TILE} * n), {MAX_SALTS})"))
+    grids = tiled.filter("tiles > 1").orderBy(F.desc("tiles"), *keys).limit(MAX_HOT_KEYS).selectExpr(
+        *keys, "least(tiles, ceil(sqrt(tiles * m / n))) AS _rows", "ceil(tiles / _rows) AS _columns"
+    )
+    # An explicit number of partitions, or adaptive execution would merge tiles whose input is small but output large.
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tile = [*keys, "_row", "_column"]
+
+    def banded(rows: DataFrame, row_id: str, own: str, across: str) -> DataFrame:
+        sized = rows.join(F.broadcast(grids), keys, "left")
+        dealt = sized.withColumn(own, F.expr(f"pmod(xxhash64({row_id}), nvl({own}s, 1))"))
+        copied = dealt.withColumn(across, F.expr(f"explode(sequence(0, nvl({across}s, 1) - 1))"))
+        return copied.drop("_rows", "_columns").repartition(partitions, *tile)
+
+    pairs = banded(left, left_id, "_row", "_column").join(banded(right, right_id, "_column", "_row"), tile)
+    return pairs.drop("_row", "_column")
+
+
 def member_pairs(site_pairs: DataFrame, members: DataFrame) -> DataFrame:
     """Turn unordered pairs (``site_a``, ``site_b``) into the pairs ``id_a`` < ``id_b`` of their members.
 

@@ -58,9 +58,12 @@ def summaries(reports: DataFrame) -> DataFrame:
         )
     )
     within_day = "array_max(transform(seconds, (second, i) -> second - get(seconds, i - 1)))"
-    overnight = f"seconds[0] - lag(array_max(seconds)) OVER (PARTITION BY {INCIDENT} ORDER BY day)"
+    # The times themselves are dropped before an incident's days meet in one task.
+    outlines = days.selectExpr("*", f"{within_day} AS gap", "seconds[0] AS opens", "array_max(seconds) AS closes")
+    overnight = f"opens - lag(closes) OVER (PARTITION BY {INCIDENT} ORDER BY day)"
     return (
-        days.withColumn("gap", F.expr(f"greatest({within_day}, {overnight}, IF(n_reports > 1, 0, NULL))"))
+        outlines.drop("seconds")
+        .withColumn("gap", F.expr(f"greatest(gap, {overnight}, IF(n_reports > 1, 0, NULL))"))
         .groupBy(INCIDENT)
         .agg(
             F.expr("sum(n_reports) AS n_reports"),

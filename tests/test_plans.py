@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from emberledger.operators.joins import null_safe_join
+from emberledger.operators.joins import grid_join, null_safe_join
 from emberledger.plans import feed, historical, ingest, losses, quality, reports, timelines
 from emberledger.plans.duplicates import ORIGIN_COLUMNS
 from tests.support import physical_plan, settings
@@ -74,3 +74,24 @@ def test_adaptive_execution_can_split_a_null_safe_join_with_an_aggregate(spark):
         joined = null_safe_join(left, left.groupBy("key").count(), ["key"])
         joined.toArrow()
         assert "skew=true" in physical_plan(joined)
+
+
+def test_an_incidents_days_meet_without_their_report_times(spark, sample_dir, capsys):
+    timelines.incident_timelines(spark, sample_dir).explain("formatted")
+    exchange = r"Exchange\nInput \[\d+\]: (.*)\nArguments: hashpartitioning\(inc_identifier#\d+L, \d+\)"
+    (shuffled,) = re.findall(exchange, capsys.readouterr().out)
+    assert "seconds" not in shuffled
+
+
+def test_a_filter_on_a_cleaned_number_reaches_the_scan(spark, sample_dir):
+    assert "IsNotNull(qty_destroyed)" in physical_plan(losses.worst_structure_rows(spark, sample_dir))
+
+
+@pytest.mark.parametrize("sizes", [(100, 30_000), (30_000, 100), (2, 1_500_000)])
+def test_no_task_makes_more_than_a_quarter_of_a_hot_keys_pairs(spark, sizes):
+    left, right = (
+        spark.range(-5, size).selectExpr("least(id, 0) AS key", f"id AS {name}") for size, name in zip(sizes, "ab")
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
+        tasks = grid_join(left, right, ["key"], "a", "b").groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) * 4 <= sum(task["count"] for task in tasks) == sizes[0] * sizes[1] + 5
