@@ -1,8 +1,8 @@
 """A queue of reports to check by hand, most implausible first.
 
-Each report is measured in three ways: its area against its incident's neighbouring days, its cost against fires of
-its size, and its point of origin against where its incident usually lies. Each measurement becomes a number of
-robust standard deviations among comparable reports, and the score is the length of the three together.
+A report's area, cost and point of origin are each held against its incident's other days and against similar fires.
+Each comparison becomes a number of robust standard deviations among comparable reports. A field is as implausible as
+its worst comparison, and the score is the length of the three together.
 """
 
 from __future__ import annotations
@@ -22,11 +22,19 @@ from emberledger.scratch import materialize
 IMPOSSIBLE = 10.0
 # The least standard deviation, on a log scale, so that tiny differences among near-identical reports don't stand out.
 MIN_SPREAD = 0.4
+CELL_DEGREES = 2
+# The distance from other fires at which a point starts to look remote.
+REMOTE_KM = 400
 
 _COST_COLUMNS = {"A": "double(NULL)", "B": "est_final_costs", "C": "projected_final_im_cost"}
 _IMPOSSIBLE_IF = {"area": "area_km2 < 0", "cost": "cost < 0", "location": "NOT on_globe"}
+_SIGNALS = {"area": "area", "cost": "cost", "cost_jump": "cost", "displacement": "location", "remoteness": "location"}
+# Fires are common in a cell that has this many, and this share of what the average fire has in its own cell.
+_COMMON_FIRES = 3
+_COMMON_SHARE = 0.02
 # A normal distribution has this many standard deviations between its 10th and 90th percentiles.
 _DECILE_SPAN = 2.563
+_AXES = ("latitude", "longitude")
 _DAY = ["era", "ics_id", "day"]
 
 
@@ -34,14 +42,17 @@ def anomaly_scores(reports: DataFrame) -> DataFrame:
     """Rank reports that have an era, row id, incident id, time, area, cost and coordinates."""
     signals = materialize(_signals(reports), "signals")
     norms = _norms(signals)
-    for name, impossible in _IMPOSSIBLE_IF.items():
+    for name in _SIGNALS:
         peers = norms.filter(f"signal = '{name}'").selectExpr("era", f"peers AS {name}_peers", "centre", "spread")
-        deviation = F.expr(f"IF({impossible}, {IMPOSSIBLE}D, nvl(abs({name}_signal - centre) / spread, 0))")
         signals = (
             signals.join(peers, ["era", f"{name}_peers"], "left")
-            .withColumn(f"{name}_score", deviation)
+            .withColumn(f"{name}_deviation", F.expr(f"abs({name}_signal - centre) / spread"))
             .drop("centre", "spread")
         )
+    for field, impossible in _IMPOSSIBLE_IF.items():
+        deviations = ", ".join(f"{name}_deviation" for name in _SIGNALS if _SIGNALS[name] == field)
+        score = F.expr(f"IF({impossible}, {IMPOSSIBLE}D, greatest({deviations}, 0))")
+        signals = signals.withColumn(f"{field}_score", score)
 
     scores = [f"{name}_score" for name in _IMPOSSIBLE_IF]
     strongest = F.greatest(*(F.expr(f"struct({name}_score AS score, '{name}' AS name)") for name in _IMPOSSIBLE_IF))
@@ -57,41 +68,64 @@ def anomaly_scores(reports: DataFrame) -> DataFrame:
 def _signals(reports: DataFrame) -> DataFrame:
     """Add each ``<name>_signal``, on a log scale, and the class of ``<name>_peers`` to compare it with."""
     latitude, longitude = F.col("latitude"), F.col("longitude")
-    rows = materialize(
-        reports.withColumns({"day": F.expr("date(reported_at)"), "on_globe": is_on_globe(latitude, longitude)})
-    )
+    placed = reports.withColumns({"day": F.expr("date(reported_at)"), "on_globe": is_on_globe(latitude, longitude)})
+    centre = ", ".join(f"round({axis} / {CELL_DEGREES}) * {CELL_DEGREES} AS {axis}" for axis in _AXES)
+    rows = materialize(placed.withColumn("cell", F.expr(f"IF(on_globe, struct({centre}), NULL)")))
     # One row per day bounds an incident's window by the calendar, and keeps a repeated report from vouching for itself.
     days = rows.groupBy(*_DAY).agg(
         F.expr("avg(IF(day IS NULL, NULL, ln(area_km2))) AS size"),
-        *(F.expr(f"avg(IF(on_globe, {axis}, NULL)) AS {axis}") for axis in ("latitude", "longitude")),
+        F.expr("avg(IF(day IS NULL, NULL, ln(cost))) AS price"),
+        *(F.expr(f"avg(IF(on_globe, {axis}, NULL)) AS {axis}") for axis in _AXES),
     )
     incident = "PARTITION BY era, ics_id"
     history = days.selectExpr(
         *_DAY,
-        f"lag(size) IGNORE NULLS OVER ({incident} ORDER BY day) AS before",
-        f"IF(day IS NULL, NULL, lead(size) IGNORE NULLS OVER ({incident} ORDER BY day)) AS after",
-        *(f"median({axis}) OVER ({incident}) AS usual_{axis}" for axis in ("latitude", "longitude")),
+        *(
+            f"IF(day IS NULL, NULL, {look}({name}) IGNORE NULLS OVER ({incident} ORDER BY day)) AS {name}_{side}"
+            for name in ("size", "price")
+            for look, side in (("lag", "before"), ("lead", "after"))
+        ),
+        *(f"median({axis}) OVER ({incident}) AS usual_{axis}" for axis in _AXES),
     )
-    # Any size between those of the neighbouring days is plausible. Without neighbours the size itself is judged.
-    clamped = "least(greatest(ln(area_km2), least(before, after)), greatest(before, after))"
-    expected = f"IF(before IS NULL AND after IS NULL, 0, {clamped})"
+
+    def expected(value: str, name: str) -> str:
+        """Any value between those of the neighbouring days is plausible. Without neighbours, none is expected."""
+        lowest, highest = (f"{extreme}({name}_before, {name}_after)" for extreme in ("least", "greatest"))
+        return f"IF({lowest} IS NULL, NULL, least(greatest({value}, {lowest}), {highest}))"
+
     displacement = distance_km(latitude, longitude, F.col("usual_latitude"), F.col("usual_longitude"))
-    return salted_join(rows, history, _DAY, spread_by="row_id").withColumns(
+    compared = salted_join(rows, history, _DAY, spread_by="row_id").join(F.broadcast(_remoteness(rows)), "cell", "left")
+    return compared.withColumns(
         {
-            "area_signal": F.expr(f"ln(area_km2) - {expected}"),
-            "area_peers": F.expr("2 * int(before IS NULL) + int(after IS NULL)"),
+            "area_signal": F.expr(f"ln(area_km2) - nvl({expected('ln(area_km2)', 'size')}, 0)"),
+            "area_peers": F.expr("2 * int(size_before IS NULL) + int(size_after IS NULL)"),
             "cost_signal": F.expr("ln(cost)"),
             "cost_peers": F.expr("nvl(try_cast(floor(ln(area_km2)) AS int), -1000)"),
-            "location_signal": F.log1p(displacement),
-            "location_peers": F.lit(0),
+            "cost_jump_signal": F.expr(f"ln(cost) - {expected('ln(cost)', 'price')}"),
+            "cost_jump_peers": F.expr("2 * int(price_before IS NULL) + int(price_after IS NULL)"),
+            "displacement_signal": F.log1p(displacement),
+            "displacement_peers": F.lit(0),
+            "remoteness_signal": F.log1p(F.col("remoteness_km") / REMOTE_KM),
+            "remoteness_peers": F.lit(0),
         }
     )
 
 
+def _remoteness(rows: DataFrame) -> DataFrame:
+    """How far each ``cell`` is from the nearest in which fires are common. The grid bounds the number of cells."""
+    cells = rows.filter("on_globe").groupBy("cell").agg(F.count_distinct("ics_id").alias("n"))
+    cells = materialize(cells, "cells")
+    (typical,) = cells.selectExpr("nvl(sum(double(n) * n) / sum(n), 0)").first()
+    common = cells.filter(F.col("n") >= max(_COMMON_FIRES, _COMMON_SHARE * typical)).agg(F.collect_list("cell"))
+    here = F.col("cell.latitude"), F.col("cell.longitude")
+    distances = F.transform("common", lambda other: distance_km(*here, other.latitude, other.longitude))
+    return cells.withColumn("common", common.scalar()).select("cell", F.array_min(distances).alias("remoteness_km"))
+
+
 def _norms(signals: DataFrame) -> DataFrame:
     """Each signal's median and robust spread per era and class. Rounding bounds the distinct values per class."""
-    triples = ", ".join(f"{name!r}, {name}_peers, rint({name}_signal * 100) / 100" for name in _IMPOSSIBLE_IF)
-    values = signals.selectExpr("era", f"stack({len(_IMPOSSIBLE_IF)}, {triples}) AS (signal, peers, value)").dropna()
+    triples = ", ".join(f"{name!r}, {name}_peers, rint({name}_signal * 100) / 100" for name in _SIGNALS)
+    values = signals.selectExpr("era", f"stack({len(_SIGNALS)}, {triples}) AS (signal, peers, value)").dropna()
     deciles = values.groupBy("era", "signal", "peers").agg(F.percentile("value", [0.1, 0.5, 0.9]).alias("at"))
     spread = f"greatest((at[2] - at[0]) / {_DECILE_SPAN}, {MIN_SPREAD}) AS spread"
     return materialize(deciles.selectExpr("era", "signal", "peers", "at[1] AS centre", spread), "norms")

@@ -2,7 +2,7 @@
 
 A complex is several fires managed as one. It reports their joint figures, while their own last reports stay in the
 archive. No table lists the members, so they are inferred: a fire belongs to the nearest larger complex that started
-close by at about the same time, as long as that complex's area has room for it.
+close by at about the same time and whose area still has room for it. A fire that finds one complex full tries the next.
 """
 
 from __future__ import annotations
@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 from emberledger.functions.geo import is_on_globe
 from emberledger.operators.components import component_roots
 from emberledger.operators.groups import first_per_key
+from emberledger.operators.joins import salted_join
 from emberledger.operators.ordered import sum_so_far, with_running
-from emberledger.operators.proximity import Reach, pairs_in_reach, with_cell
+from emberledger.operators.proximity import Reach, pairs_in_reach
+from emberledger.operators.sets import stack
 from emberledger.plans.duplicates import ORIGIN_COLUMNS
 from emberledger.plans.historical import corrected_incidents
 from emberledger.schemas import AREA, COST, DESTROYED, FATALITIES
 from emberledger.scratch import materialize
 
 COMPLEX_REACH = Reach(metres=15_000, days=7)
-# Of the complexes that start on one day in a cell this wide, the largest stands for all. This bounds the number of
-# complexes in reach of a fire, however many were reported there.
-SITE_METRES = 5000
 
 _TOTALS = {"area_km2": AREA, "destroyed": DESTROYED, "fatalities": FATALITIES, "cost": COST}
 
@@ -72,15 +71,31 @@ def _parents(incidents: DataFrame, reach: Reach) -> DataFrame:
         .toDF("id", "day", "latitude", "longitude", "area", "is_complex")
         .filter(is_on_globe(F.col("latitude"), F.col("longitude")))
     )
-    hosts = first_per_key(
-        with_cell(fires.filter("is_complex AND area > 0"), SITE_METRES), ["cell"], [F.desc("area"), "id"]
-    )
-    options = pairs_in_reach(fires, hosts.drop("cell"), reach).filter("b.area > a.area").selectExpr(
+    hosts = fires.filter("is_complex AND area > 0")
+    options = pairs_in_reach(fires, hosts, reach).filter("b.area > a.area").selectExpr(
         "a.id AS id", "a.area AS area", "b.id AS parent_id", "b.area AS parent_area", "distance_m", "days_apart"
     )
-    nearest = materialize(first_per_key(options, ["id"], ["distance_m", "days_apart", "parent_id"]), "nearest")
+    options, rounds = materialize(options.withColumn("room", F.col("parent_area")), "options"), []
+    while not rounds or not options.isEmpty():
+        rounds.append(materialize(_admitted(options), "admitted"))
+        options = materialize(_still_open(options, rounds[-1]), "options")
+    return stack(rounds).drop("room")
+
+
+def _admitted(options: DataFrame) -> DataFrame:
+    """Every fire applies to its nearest complex with room for it, which admits the nearest until one doesn't fit."""
+    # Equally near complexes share their applicants, so that they fill in the same round rather than one by one.
+    preference = ["distance_m", "days_apart", F.xxhash64("id", "parent_id"), "parent_id"]
+    nearest = materialize(first_per_key(options, ["id"], preference), "nearest")
     filling = with_running(nearest, ["parent_id"], ["distance_m", "days_apart", "id"], filled=sum_so_far(F.col("area")))
-    return filling.filter("filled <= parent_area").drop("filled")
+    return filling.filter("filled <= room OR area = 0").drop("filled")
+
+
+def _still_open(options: DataFrame, admitted: DataFrame) -> DataFrame:
+    """The options of the fires that are left, as far as they still fit."""
+    used = admitted.groupBy("parent_id").agg(F.sum("area").alias("used"))
+    waiting = salted_join(options.join(admitted, "id", "left_anti"), used, ["parent_id"], spread_by="id")
+    return waiting.withColumn("room", F.expr("room - nvl(used, 0)")).filter("area <= room").drop("used")
 
 
 def assign_complex_members(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from emberledger.functions.geo import distance_km
 from emberledger.functions.text import MISSING_PART, normalized
 from emberledger.operators.components import component_roots, with_component
-from emberledger.operators.joins import null_safe_join, salted_join
+from emberledger.operators.joins import grid_join
 from emberledger.operators.linkage import Comparison, with_levels, with_match_probability
-from emberledger.operators.ordered import first_after, last_before, with_running
 from emberledger.operators.sets import stack
 from emberledger.plans.current import corrected_current_incidents
 from emberledger.plans.formats import DEFAULT_AS_OF, ERAS, Corrections
@@ -31,19 +30,19 @@ MAX_DAYS_APART = 14
 
 _FORMATS = (*(era.letter for era in ERAS), FEED)
 
-# Records are compared only if they share one of these keys.
-_BLOCKS = (
-    "'id ' || ics_id",
-    "'both ' || number || ' ' || name",
+# Records are compared only if they share one of these keys: the first two at any dates, the others at close ones.
+_TIMELESS_BLOCKS = ("'id ' || ics_id", "'both ' || number || ' ' || name")
+_DATED_BLOCKS = (
     "'number ' || number",
     "'name ' || name",
     f"'place ' || floor({LATITUDE} * 10) || ' ' || floor({LONGITUDE} * 10)",
 )
+_DAYS_PER_PERIOD = 2 * MAX_DAYS_APART + 1
 
 
 def with_fire(records: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Label harmonized rows, each unique in (``era``, ``ics_id``), with the ``fire_id`` of the fire they describe."""
-    stored = materialize(_with_match_fields(records), "records")
+    stored = materialize(with_match_fields(records), "records")
     matches = _scored_pairs(stored).filter(F.col("match_probability") >= threshold)
     return with_component(stored, "record", component_roots(matches.select("record_a", "record_b")), "fire_id")
 
@@ -65,7 +64,7 @@ def best_records(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _with_match_fields(records: DataFrame) -> DataFrame:
+def with_match_fields(records: DataFrame) -> DataFrame:
     """Add a unique ``record`` key, the start ``day``, and the bare ``name`` and ``number`` or null."""
     name = normalized("ics_name")
     after_year = F.regexp_replace("ics_id", r"\A[^_]*_", "")
@@ -80,41 +79,33 @@ def _with_match_fields(records: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(records: DataFrame) -> DataFrame:
-    """Pair each record with its closest look-alikes in other formats.
+def candidate_pairs(records: DataFrame) -> DataFrame:
+    """Records ``a`` and ``b`` of an older and a newer format, once for each block that makes them worth comparing.
 
-    Within a block, records are sorted by start date, and each is paired with the nearest row of each other format
-    on either side. A block of any size thus gives a few pairs per row.
+    The newer format is part of the join key, so records of one format never meet, however many share a block.
     """
-    keys = f"explode(array_compact(array({', '.join(_BLOCKS)}))) AS block"
-    entries = records.selectExpr("record", "era", "day", "name", "number", keys)
-    mixed = entries.groupBy("block").agg(F.expr("min(ascii(era)) < max(ascii(era)) AS is_mixed")).filter("is_mixed")
-    entries = materialize(salted_join(entries, mixed, ["block"], spread_by="record", how="inner"), "blocks")
-    nearest = {
-        f"{side}_{era}": look(F.expr(f"IF(era = '{era}', struct(era, record), NULL)"))
-        for era in _FORMATS
-        for side, look in (("before", last_before), ("after", first_after))
-    }
-    return (
-        with_running(entries, ["block"], ["day", "name", "number", "record"], **nearest)
-        .withColumn("other", F.explode(F.array(*nearest)))
-        .filter("other.era != era")
-        .selectExpr("least(record, other.record) AS record_a", "greatest(record, other.record) AS record_b")
-        .distinct()
-    )
+    fields = f"struct(record, ics_id, day, number, name, ics_state, {AREA}, {LATITUDE}, {LONGITUDE})"
+    keys = [f"named_struct('block', {key}, 'dated', 0)" for key in _TIMELESS_BLOCKS]
+    keys += [f"named_struct('block', {key}, 'dated', day)" for key in _DATED_BLOCKS]
+    entries = records.selectExpr(f"{fields} AS fields", "era", f"inline(array({', '.join(keys)}))").dropna()
+
+    def period(shift: int) -> str:
+        return f"floor((dated + {shift}) / {_DAYS_PER_PERIOD})"
+
+    newer = entries.selectExpr("fields AS b", "block", "era", f"{period(0)} AS period", "dated AS dated_b")
+    older = entries.withColumn("era", F.explode(F.filter(F.lit(list(_FORMATS)), lambda era: era > F.col("era"))))
+    periods = f"explode(sequence({period(-MAX_DAYS_APART)}, {period(MAX_DAYS_APART)})) AS period"
+    older = older.selectExpr("fields AS a", "block", "era", periods, "dated")
+    pairs = grid_join(older, newer, ["block", "era", "period"], "a.record", "b.record")
+    return pairs.filter(f"abs(dated - dated_b) <= {MAX_DAYS_APART}").select("a", "b")
 
 
 def _scored_pairs(records: DataFrame) -> DataFrame:
-    fields = F.struct("ics_id", "day", "number", "name", "ics_state", AREA, LATITUDE, LONGITUDE)
-    pairs = _candidates(records)
-    for side in "ab":
-        key = f"record_{side}"
-        pairs = null_safe_join(pairs, records.select(F.col("record").alias(key), fields.alias(side)), [key])
-    plausible = pairs.withColumn("same_id", F.expr("a.ics_id = b.ics_id")).filter(
-        f"same_id OR abs(a.day - b.day) <= {MAX_DAYS_APART} OR (a.number = b.number AND a.name = b.name)"
+    plausible = candidate_pairs(records).selectExpr(
+        "*", "a.record AS record_a", "b.record AS record_b", "a.ics_id = b.ics_id AS same_id"
     )
     comparisons = _comparisons()
-    compared = materialize(with_levels(plausible, comparisons).drop("a", "b"), "pairs")
+    compared = materialize(with_levels(plausible, comparisons).drop("a", "b").distinct(), "pairs")
     return with_match_probability(compared, comparisons, certain="same_id")
 
 

@@ -30,9 +30,12 @@ from emberledger.sources.tables import read_table, read_tables
 HOLD_OUT_EVERY_YEARS = 4
 FIRST_FORECAST_YEAR = 2022
 N_REGIONS = 12
-NAME_VOCABULARY_SIZE = 32
 
 _RIDGE = 1e-3
+_WORD_FOLDS = 5
+# Every word starts out with this many average names, so that a rare one says little.
+_WORD_PRIOR_NAMES = 10
+_WORD_SUMMARIES = {"strongest_word": F.max, "weakest_word": F.min}
 
 
 def estimated_costs(reports: DataFrame) -> DataFrame:
@@ -88,19 +91,13 @@ def inferred_states(reports: DataFrame, fips: DataFrame) -> DataFrame:
 
 
 def inferred_complex_flags(incidents: DataFrame) -> DataFrame:
-    """Predict whether an incident is a complex from its size and the most common words in training names."""
+    """Predict whether an incident is a complex from its size and from what each word of its name says about that."""
     words = F.array_distinct(F.regexp_extract_all(normalized(F.nvl("ics_name", F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0))
     role = _role("ics_complex", f"year({IGNITION_DATE})")
-    examples = materialize(
-        incidents.select("ics_id", role, "ics_complex", words.alias("words"), _features(_log_features(AREA))),
-        "examples",
-    )
-    counts = examples.filter("role = 'train'").select(F.explode("words").alias("word")).groupBy("word").count()
-    vocabulary = [row.word for row in counts.orderBy(F.desc("count"), "word").take(NAME_VOCABULARY_SIZE)]
-    has_word = F.array(*(F.array_contains("words", word) for word in vocabulary)).cast("array<double>")
-    predicted = _with_prediction(
-        examples.withColumn("features", F.concat("features", has_word)), F.col("ics_complex"), "binomial"
-    )
+    named = materialize(incidents.select("ics_id", role, "ics_complex", words.alias("words"), AREA), "names")
+    features = _features([*_log_features(AREA), *(f"nvl({name}, 0)" for name in _WORD_SUMMARIES)])
+    examples = named.join(_word_evidence(named), "ics_id", "left").select("ics_id", "role", "ics_complex", features)
+    predicted = _with_prediction(materialize(examples, "examples"), F.col("ics_complex"), "binomial")
     return predicted.selectExpr("ics_id", "role", "ics_complex", "prediction AS complex_probability")
 
 
@@ -109,6 +106,26 @@ def ignition_regions(incidents: DataFrame, n_regions: int = N_REGIONS) -> DataFr
     return with_region(ignitions(incidents).selectExpr("id AS ics_id", "latitude", "longitude"), n_regions)
 
 
+def _word_evidence(named: DataFrame) -> DataFrame:
+    """Per incident, the extremes over all its words of how far each raises the log odds of a complex in training.
+
+    A training row is judged by the other folds, or its own label would make its rarest word look decisive.
+    """
+    (share,) = named.filter("role = 'train'").selectExpr("(count_if(ics_complex) + 1) / (count(*) + 2)").first()
+    fold = f"IF(role = 'train', pmod(xxhash64(ics_id), {_WORD_FOLDS}), {_WORD_FOLDS}) AS fold"
+    uses = named.selectExpr("ics_id", "ics_complex", fold, "explode(words) AS word")
+
+    def leaving_out(number: int) -> Column:
+        yes, no = (F.count_if(F.expr(f"fold != {number} AND ics_complex = {flag}")) for flag in (True, False))
+        return F.log((yes / share + _WORD_PRIOR_NAMES) / (no / (1 - share) + _WORD_PRIOR_NAMES))
+
+    by_fold = F.array(*map(leaving_out, range(_WORD_FOLDS + 1))).alias("by_fold")
+    evidence = uses.filter(f"fold < {_WORD_FOLDS}").groupBy("word").agg(by_fold)
+    weight = F.expr("nvl(by_fold[int(fold)], 0)")
+    weighed = salted_join(uses, evidence, ["word"], spread_by="ics_id").groupBy("ics_id")
+    return weighed.agg(*(summary(weight).alias(name) for name, summary in _WORD_SUMMARIES.items()))
+
+
 def _role(label: str, year: str) -> Column:
     held_out = f"{year} % {HOLD_OUT_EVERY_YEARS} = 0"
     return F.expr(f"CASE WHEN {label} IS NULL THEN 'impute' WHEN {held_out} THEN 'test' ELSE 'train' END AS role")

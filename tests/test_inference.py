@@ -74,18 +74,30 @@ def test_a_merged_record_takes_each_column_from_the_best_row_that_has_it(spark):
     assert rows(merged, "ics_id", AREA, DESTROYED, COST, "ics_county") == [("2013_007_OAK FIRE", 1.1, 2.0, 1.0, "Ash")]
 
 
-def test_nested_complexes_count_each_fire_once(spark):
-    def fire(name: str, area: float | None, north_km: float, is_complex=False, day=JULY, destroyed=None) -> dict:
-        return incident(
-            "C",
-            "1",
-            name,
-            day,
-            ics_id=name,
-            ics_complex=is_complex,
-            **{AREA: area, LATITUDE: 40 + north_km / 111.2, DESTROYED: destroyed},
-        )
+def test_all_namesakes_of_two_formats_are_compared_and_no_fires_of_one(spark):
+    records = [incident(era, f"{era}{n}", "Oak", **{LATITUDE: 30.0 + n}) for era in "BC" for n in range(9)]
+    records += [incident("F", f"F{n}", "Oak", JULY + timedelta(n), **{LATITUDE: 1.0}) for n in (-15, -14, 14, 15)]
+    pairs = matching.candidate_pairs(matching.with_match_fields(frame(spark, ddl_of(STORED_COLUMNS), records)))
+    numbers = [f"{era}{n}" for era in "BC" for n in range(9)] + ["F-14", "F14"]
+    expected = {(a, b) for a in numbers for b in numbers if a[0] < b[0]}
+    assert set(rows(pairs.selectExpr("a.number AS a", "b.number AS b"))) == expected
+
+
+def fire(name: str, area: float | None, north_km: float, is_complex=False, day=JULY, destroyed=None) -> dict:
+    facts = {AREA: area, LATITUDE: 40 + north_km / 111.2, DESTROYED: destroyed}
+    return incident("C", "1", name, day, ics_id=name, ics_complex=is_complex, **facts)
 
+
+def test_every_complex_can_have_members_and_a_refused_fire_tries_the_next(spark):
+    records = [fire("near", 100.0, 0, is_complex=True), fire("next", 100.0, -0.2, is_complex=True)]
+    records += [fire("first", 60.0, 1), fire("second", 50.0, 2), fire("small", 1.0, 3), fire("on next", 2.0, -0.2)]
+    records += [fire("left over", 49.0, 4)]
+    result = complexes.memberships(frame(spark, ddl_of(STORED_COLUMNS), records)).filter("complex_id IS NOT NULL")
+    expected = {"first": "near", "second": "next", "small": "near", "on next": "next"}
+    assert dict(rows(result, "ics_id", "complex_id")) == expected
+
+
+def test_nested_complexes_count_each_fire_once(spark):
     records = [
         fire("outer", 100.0, 0, is_complex=True, destroyed=1.0),
         fire("inner", 30.0, 12, is_complex=True, destroyed=2.0),
@@ -138,6 +150,11 @@ def test_planted_errors_rank_first_for_the_right_reason(spark):
     reports[17]["longitude"] = -110.0
     reports[24]["area_km2"] = -1.0
     reports[31]["latitude"] = -120.0
+    # A cost that is ordinary for the fire's size but far above its other days', and a lone report in Antarctica.
+    for row in range(49, 56):
+        reports[row]["cost"] = reports[row]["area_km2"] * (5e5 if row == 52 else 2e4)
+    reports.append(reports[0] | {"row_id": 9999, "ics_id": "lone", "latitude": -80.0, "longitude": -5.0})
+    planted |= {52: "cost", 9999: "location"}
     reports[40] |= dict.fromkeys(["reported_at", "area_km2", "cost", "latitude", "longitude"])
     schema = "era string, row_id bigint, ics_id string, reported_at timestamp_ntz, " + ", ".join(
         f"{name} double" for name in ("area_km2", "cost", "latitude", "longitude")

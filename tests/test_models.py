@@ -201,3 +201,16 @@ def test_a_point_far_from_every_example_still_gets_a_state(spark, hostile_dir):
 )
 def test_empty_tables_give_no_rows(spark, empty_dir, query):
     assert rows(query(spark, empty_dir)) == []
+
+
+def test_a_telling_word_counts_however_many_words_are_commoner(spark):
+    common = "concat_ws(' ', transform(sequence(1, 40), n -> IF(pmod(hash(id, n), 2) = 0, 'word' || n, NULL)))"
+    incidents = spark.range(1200).selectExpr(
+        "string(id) AS ics_id",
+        f"make_date(2000 + id % 4, 7, 1) AS {IGNITION_DATE}",
+        "id % 9 = 0 AS ics_complex",
+        f"{common} || ' name' || id || IF(ics_complex, ' Complex', '') AS ics_name",
+        "1D AS ics_wildfire_area",
+    )
+    _, test = split(models.inferred_complex_flags(incidents))
+    assert area_under_roc(test.ics_complex, test.complex_probability) >= 0.99
