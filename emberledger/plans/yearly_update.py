@@ -30,7 +30,9 @@ def add_year(archive: Archive, year: int, target: str, corrections: Corrections
     """
     table = historical_table(archive.spark, target)
     stored, is_new = table.read(ddl_of(STORED_COLUMNS)), not table.exists()
-    stale = ALL_ERAS if is_new or corrections.dedupe_eras else _eras_to_rebuild(archive, year)
+    # A table from a full build doesn't say which year it has reached.
+    reached = None if corrections.dedupe_eras else table.newest_batch()
+    stale = ALL_ERAS if reached is None else _eras_to_rebuild(archive, min(year, reached + 1))
     condensed = dataclasses.replace(archive, era_c_reports=_last_era_c_reports(archive, year, table, corrections))
     rebuilt = historical_incidents(condensed, datetime.date(year + 1, 1, 1), corrections, eras=stale)
     if is_new:
@@ -43,10 +45,10 @@ def add_year(archive: Archive, year: int, target: str, corrections: Corrections
     return row_changes(outdated.drop("era"), rebuilt.drop("era"))
 
 
-def _eras_to_rebuild(archive: Archive, year: int) -> tuple[str, ...]:
+def _eras_to_rebuild(archive: Archive, first_new_year: int) -> tuple[str, ...]:
     """Era C, whose cutoff moves every year, and the retired eras if any of their tables has new rows."""
     retired = (archive.era_a_reports, archive.era_a_structures, archive.era_b_reports, archive.era_b_structures)
-    late_rows = stack(rows.select("data_year") for rows in retired).filter(F.col("data_year") >= year)
+    late_rows = stack(rows.select("data_year") for rows in retired).filter(F.col("data_year") >= first_new_year)
     return (ERA_C.letter,) if late_rows.isEmpty() else ALL_ERAS
 
 

@@ -169,3 +169,11 @@ def test_sorted_reports_are_written_whole_and_in_order(spark, hostile_dir, small
     files = [pq.ParquetFile(path).read() for path in sorted(tmp_path.glob("*/*.parquet"))]
     assert len(files) > 1 and "remarks" in files[0].column_names
     assert [position for file in files for position in file["position"].to_pylist()] == list(range(1, count + 1))
+
+
+def test_adding_a_year_after_skipping_one_equals_a_rebuild(spark, sample_dir, tmp_path):
+    archive, target = read_archive(spark, sample_dir), str(tmp_path / "table")
+    for year in (2012, 2014):
+        add_year(archive.through(year), year, target)
+    rebuilt = historical.historical_incidents(archive.through(2014), date(2015, 1, 1))
+    assert_rows(historical.read_historical(spark, target), rebuilt)
