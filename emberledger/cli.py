@@ -7,6 +7,7 @@ import datetime
 import importlib
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +15,13 @@ from emberledger import schemas
 from emberledger.operators.checks import ValidationError
 from emberledger.operators.columns import MissingColumnsError
 from emberledger.plans import current, historical, ingest, quality, yearly_update
+from emberledger.plans.feed import snapshot_verdicts
 from emberledger.plans.formats import Corrections
 from emberledger.session import build_session
 from emberledger.sources.converted import ConvertedArchive
 from emberledger.sources.csv_folder import read_csv_folder
-from emberledger.sources.files import file_listing, whole_texts
+from emberledger.sources.downloads import take_new_downloads
 from emberledger.sources.published import PublishedTable
-from emberledger.sources.snapshots import read_snapshot_files
 from emberledger.sources.tables import Archive, read_archive, read_parquet, stream_parquet
 from emberledger.sources.yearly import read_yearly_archive
 from emberledger.streaming import damage, exports, feed, reports
@@ -28,6 +29,14 @@ from emberledger.streaming.runner import StreamJob, drain
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+AUDITS = {
+    "findings": quality.findings,
+    "outliers": quality.outliers,
+    "ranges": quality.trimmed_ranges,
+    "breaks": quality.yearly_shifts,
+    "completeness": quality.completeness,
+}
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, from ``arguments`` or the process's own, in ``spark`` or a new session."""
@@ -40,7 +49,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def convert(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Convert the CSV exports that aren't converted yet to typed Parquet."""
+    """Convert the CSV exports that are new or have been sent again to typed Parquet."""
     files = _exports(spark, options, options.target, options.after_year)
     ConvertedArchive(spark, options.target).convert(files, options.after_year)
 
@@ -65,15 +74,23 @@ def rebuild(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def refresh_current(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Merge downloaded feed snapshots into the current table."""
+    """Merge downloaded feed snapshots into the current table. From a folder, only new downloads are read."""
     if options.parquet:
-        snapshots = read_parquet(spark, options.source, schemas.FEED_SNAPSHOTS)
-    else:
-        snapshots = read_snapshot_files(spark, options.source)
-    if options.corrected:
-        current.merge_records(snapshots, options.target)
-    else:
-        current.merge_snapshots(snapshots, options.target, options.strict)
+        merge = current.merge_records if options.corrected else partial(current.merge_snapshots, strict=options.strict)
+        merge(read_parquet(spark, options.source, schemas.FEED_SNAPSHOTS), options.target)
+        return
+
+    def check(snapshots: DataFrame) -> None:
+        if options.strict:
+            current.require_accepted(snapshot_verdicts(snapshots))
+
+    def store(snapshots: DataFrame, batch: int) -> None:
+        if options.corrected:
+            current.merge_records(snapshots, options.target)
+        else:
+            feed.store_downloads(options.target, snapshots, batch)
+
+    take_new_downloads(spark, options.source, options.target, store, check)
 
 
 def profile(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,29 +98,40 @@ def profile(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(quality.box_plots(quality.read_incident_rows(spark, options.historical, options.current)), options.target)
 
 
+def audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Audit the published historical and current tables, without their raw input."""
+    incidents = quality.read_incident_rows(spark, options.historical, options.current)
+    _deliver(AUDITS[options.report](incidents), options.target)
+
+
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     _deliver(options.query(spark, options.source), options.target)
 
 
 def stream_exports(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Convert CSV exports as they land."""
+    """Convert CSV exports as they land or are corrected."""
     if options.parquet:
-        files = _landing(spark, options, schemas.ARCHIVE_FILES)
+        drain(exports.follow_exports(_landing(spark, options, schemas.ARCHIVE_FILES), _job(options)))
     else:
-        listing = file_listing(spark, options.source, "*.csv", streaming=True, files_per_batch=options.files_per_batch)
-        files = whole_texts(listing, options.source)
-    drain(exports.follow_exports(files, _job(options)))
+        drain(exports.follow_export_folder(spark, options.source, _job(options)))
 
 
 def stream_current(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep the current table up to date as snapshots land."""
-    drain(feed.follow_current(_snapshot_stream(spark, options), _job(options)))
+    """Keep the current table up to date as snapshots land, under new names or over earlier ones."""
+    if options.parquet:
+        drain(feed.follow_current(_landing(spark, options, schemas.FEED_SNAPSHOTS), _job(options)))
+    else:
+        drain(feed.follow_landing_folder(spark, options.source, _job(options)))
 
 
 def stream_sightings(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a log of when each feed report was first seen."""
-    drain(feed.follow_sightings(_snapshot_stream(spark, options), _job(options)))
+    if options.parquet:
+        drain(feed.follow_sightings(_landing(spark, options, schemas.FEED_SNAPSHOTS), _job(options)))
+    else:
+        store = partial(feed.store_sightings, options.target)
+        drain(_job(options).poll(spark, partial(take_new_downloads, spark, options.source, options.target, store)))
 
 
 def stream_latest(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -149,12 +177,6 @@ def _landing(
     return stream_parquet(spark, options.source, table, options.files_per_batch)
 
 
-def _snapshot_stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    if options.parquet:
-        return _landing(spark, options, schemas.FEED_SNAPSHOTS)
-    return read_snapshot_files(spark, options.source, streaming=True, files_per_batch=options.files_per_batch)
-
-
 def _corrections(options: argparse.Namespace) -> Corrections:
     return Corrections(options.chronological, options.key_by_id, options.dedupe_eras)
 
@@ -220,6 +242,8 @@ def _parser() -> argparse.ArgumentParser:
     )
 
     profiling = add(profile, historical=published, current="the current table")
+    auditing = add(audit, historical=published, current="the current table")
+    auditing.add_argument("--report", choices=AUDITS, default="findings", help="what to list (default: findings)")
     querying = add(query, source=tables)
     querying.add_argument("query", type=_ready_made_query, help="module and function, e.g. quality.yearly_outliers")
 
@@ -253,7 +277,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--chronological", action="store_true", help="compare report times as times, not as text")
         options.add_argument("--key-by-id", action="store_true", help="keep apart era C fires that share a number")
         options.add_argument("--dedupe-eras", action="store_true", help="keep only the newest format's row of an id")
-    for options in (profiling, querying):
+    for options in (profiling, auditing, querying):
         options.add_argument(
             "--target", metavar="PATH", help="publish the result here instead of showing its first rows"
         )

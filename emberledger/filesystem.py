@@ -2,10 +2,40 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+_FILE_STATUS = re.compile(r"\{path=(.*?); isDirectory=false; length=(\d+);.*?; modification_time=(-?\d+);", re.DOTALL)
+
+
+class ListedFile(NamedTuple):
+    """A file's path below the listed folder, its size, and when it was modified in milliseconds since 1970."""
+
+    file_path: str
+    length: int
+    millis: int
+
+
+def files_below(spark: SparkSession, folder: str) -> list[ListedFile]:
+    """All files at any depth below a folder, including those that Spark's readers hide."""
+    filesystem, path = _resolve(spark, folder)
+    statuses = spark._jvm.org.apache.hadoop.util.functional.RemoteIterators.toList(filesystem.listFiles(path, True))
+    prefix = qualified(spark, folder).rstrip("/") + "/"
+    # The list is fetched as one text, since asking the JVM for each field would take a millisecond per file.
+    found = _FILE_STATUS.findall(statuses.toString())
+    return [ListedFile(name.removeprefix(prefix), int(length), int(millis)) for name, length, millis in found]
+
+
+def size_in_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below a folder."""
+    filesystem, path = _resolve(spark, folder)
+    return filesystem.getContentSummary(path).getLength()
+
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
@@ -35,6 +65,18 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Create a uniquely named folder in ``parent``, and remove that new folder at the end of the block."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        filesystem, path = _resolve(spark, folder)
+        filesystem.delete(path, True)
+        filesystem.cancelDeleteOnExit(path)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

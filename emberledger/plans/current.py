@@ -61,6 +61,18 @@ def set_refused_aside(judged: DataFrame, target: str) -> DataFrame:
     return last_offers(judged.filter("ics_id IS NOT NULL"))
 
 
+def require_accepted(judged: DataFrame) -> None:
+    """Fail if the ``status`` of any snapshot isn't accepted."""
+    assert_all(judged.select("snapshot_id", "status"), F.expr("status = 'accepted'"), "a snapshot was refused")
+
+
+def upsert_offers(judged: DataFrame, target: str, batch: int) -> None:
+    """Add a batch of ``feed.offers_and_verdicts`` to the table at ``target``, where later snapshots prevail."""
+    table, fresh = current_table(judged.sparkSession, target), set_refused_aside(judged, target)
+    _stored_like(table, fresh)
+    table.upsert(fresh, batch)
+
+
 def merge_snapshots(snapshots: DataFrame, target: str, strict: bool = False) -> DataFrame:
     """Upsert the accepted snapshots into the table at ``target``, creating it if need be, and return it.
 
@@ -69,7 +81,7 @@ def merge_snapshots(snapshots: DataFrame, target: str, strict: bool = False) ->
     table = current_table(snapshots.sparkSession, target)
     with cached(feed.offers_and_verdicts(snapshots)) as judged:
         if strict:
-            assert_all(judged.select("snapshot_id", "status"), F.expr("status = 'accepted'"), "a snapshot was refused")
+            require_accepted(judged)
         fresh = set_refused_aside(judged, target)
         merged = upsert(_stored_like(table, fresh), fresh, ["ics_id"]) if table.exists() else fresh
         return table.replace(merged).drop(*SNAPSHOT_ORDER)

@@ -100,6 +100,17 @@ def rebuild(
     return historical_table(files.sparkSession, target).replace(incidents).drop("era")
 
 
+def reconvert(archive: ConvertedArchive, files: DataFrame) -> DataFrame:
+    """Apply exports that were sent again, and tell for each what was done and how many rows it had before and after."""
+    before = archive.stored_rows().groupBy("file_path").agg(F.count("*").alias("rows_before"))
+    sent = archive.pending(files).select("file_path")
+    archive.convert(files)
+    after = archive.stored_rows().groupBy("file_path").agg(F.count("*").alias("rows_after"))
+    outcomes = archive.log().select("file_path", "data_year", "table_name", "action")
+    counted = outcomes.join(sent, "file_path", "left_semi").join(before, "file_path", "left").join(after, "file_path", "left")
+    return counted.fillna(0, ["rows_before", "rows_after"])
+
+
 def converted_exports(
     spark: SparkSession, data_dir: str, target: str | None = None, after_year: int | None = None
 ) -> ConvertedArchive:

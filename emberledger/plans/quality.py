@@ -25,6 +25,17 @@ from emberledger.sources.tables import read_archive
 # The first years after a change in how incidents were reported.
 FORMAT_CHANGE_YEARS = (2001, 2014, 2024)
 
+# The first and last year in which the casualty measures were recorded. The feed has only the two totals.
+RECORDED_YEARS = {
+    "ics_wildfire_fatalities_tot": (2002, 9999),
+    "ics_wildfire_injuries_tot": (2001, 9999),
+    "ics_wildfire_fatalities_civ": (2014, 2024),
+    "ics_wildfire_injuries_civ": (2014, 2024),
+    "ics_wildfire_evacuation_tot": (2014, 2024),
+    "ics_wildfire_evacuation_civ": (2014, 2024),
+}
+YEAR_WITHOUT_CASUALTY_CODES = 2016
+
 WHISKER_RANGES = 1.5
 # Keeps a value that lies exactly on a fence from becoming an outlier through rounding.
 FENCE_TOLERANCE = 1e-9
@@ -171,6 +182,27 @@ def completeness(incidents: DataFrame) -> DataFrame:
     )
 
 
+def findings(incidents: DataFrame) -> DataFrame:
+    """What deserves a closer look: each ``outlier``, ``value_in_gap`` and ``new_gap``.
+
+    A gap is a year without any value of a measure. The known ones are years whose format didn't record it.
+    """
+    values, known_gap = measurements(incidents), _is_known_gap()
+    gaps = values.filter(~known_gap).groupBy(*GROUP).agg(F.count("value").alias("n")).filter("n = 0")
+    strays = values.filter(known_gap & F.isnotnull("value"))
+    kinds = {"outlier": outliers(incidents), "value_in_gap": strays, "new_gap": gaps}
+    labelled = stack(rows.withColumn("finding", F.lit(kind)) for kind, rows in kinds.items())
+    return labelled.select("finding", *GROUP, "source", "ics_id", "value", "fence")
+
+
+def _is_known_gap() -> Column:
+    outside = (
+        f"measure = '{measure}' AND (year NOT BETWEEN {first} AND {last} OR year = {YEAR_WITHOUT_CASUALTY_CODES})"
+        for measure, (first, last) in RECORDED_YEARS.items()
+    )
+    return F.expr(" OR ".join(outside))
+
+
 def _period() -> Column:
     return F.expr(" + ".join(["1", *(f"int(year >= {year})" for year in FORMAT_CHANGE_YEARS)]))
 
@@ -181,11 +213,22 @@ def all_incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return combined(historical, current_incidents(read_snapshots(spark, data_dir)))
 
 
-def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the historical and current tables and give yearly box plot statistics of their ten measures."""
+def published_incident_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the historical and current tables and read both back."""
     targets = {build_historical: scratch_path(spark, "historical"), refresh_current: scratch_path(spark, "current")}
     concurrently(spark, lambda job: job(spark, data_dir, targets[job]), targets)
-    return box_plots(read_incident_rows(spark, *targets.values()))
+    return read_incident_rows(spark, *targets.values())
+
+
+def quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the historical and current tables and give yearly box plot statistics of their ten measures."""
+    return box_plots(published_incident_rows(spark, data_dir))
+
+
+def audit_published_tables(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish both tables, then store their outliers, undocumented gaps, and values in years known to have none."""
+    report = PublishedTable(spark, target or scratch_path(spark, "findings"))
+    return report.replace(findings(published_incident_rows(spark, data_dir)))
 
 
 def yearly_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

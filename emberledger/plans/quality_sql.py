@@ -44,6 +44,24 @@ FROM ({_FENCED})
 WHERE outlier
 """
 
+AUDIT_FINDINGS_SQL = f"""
+WITH marked AS MATERIALIZED (
+    SELECT *, CASE
+        WHEN measure LIKE '%_civ' OR measure LIKE '%evacuation%' THEN year < 2014 OR year >= 2025 OR year = 2016
+        WHEN measure LIKE '%fatalities%' THEN year <= 2001 OR year = 2016
+        WHEN measure LIKE '%injuries%' THEN year <= 2000 OR year = 2016 ELSE false END AS known_gap
+    FROM ({_FENCED})
+)
+SELECT 'outlier' AS finding, measure, year, source, ics_id, value,
+    exp(CASE WHEN x < low_fence THEN low_fence ELSE high_fence END) AS fence
+FROM marked WHERE outlier
+UNION ALL
+SELECT 'value_in_gap', measure, year, source, ics_id, value, NULL FROM marked WHERE known_gap AND value IS NOT NULL
+UNION ALL
+SELECT 'new_gap', measure, year, NULL, NULL, NULL, NULL FROM marked WHERE NOT known_gap
+GROUP BY measure, year HAVING count(value) = 0
+"""
+
 PLAUSIBLE_RANGES_SQL = f"""
 WITH RECURSIVE passes AS (
     SELECT measure, year, 0 AS n_rounds, list(value) AS kept FROM ({MEASUREMENTS_SQL}) WHERE value > 0

@@ -14,7 +14,8 @@ from emberledger.plans import crosswalk, current, feed, ingest, losses, places,
 from emberledger.plans.formats import ERA_A, ERA_B, ERA_C
 from emberledger.schemas import AREA, IGNITION_DATE, INCIDENT_COLUMNS, LATITUDE, LONGITUDE
 from emberledger.scratch import scratch_path
-from emberledger.sources.exports import read_exports
+from emberledger.sources.converted import ConvertedArchive
+from emberledger.sources.exports import read_exports, with_origin
 from emberledger.sources.published import PublishedTable
 from emberledger.sources.snapshots import read_snapshots
 from emberledger.sources.tables import read_table, read_tables
@@ -22,10 +23,14 @@ from emberledger.sources.tables import read_table, read_tables
 _IDENTITY = ("row_id", "ics_id", IGNITION_DATE)
 
 
-def converted_rows(spark: SparkSession, data_dir: str, first_year: int = 0, last_year: int = 9999) -> DataFrame:
-    """List the converted rows of all tables in a range of years. Only those years' folders are read."""
-    stored = ingest.converted_exports(spark, data_dir).stored_rows()
-    return stored.filter(F.col("data_year").between(first_year, last_year))
+def converted_rows(
+    spark: SparkSession, data_dir: str, first_year: int = 2002, last_year: int = 2013, target: str | None = None
+) -> DataFrame:
+    """List the converted rows of all tables in a range of years. Only those years are converted and read."""
+    in_range = F.col("data_year").between(first_year, last_year)
+    archive = ConvertedArchive(spark, target or scratch_path(spark, "converted"))
+    archive.convert(with_origin(read_exports(spark, data_dir)).filter(in_range))
+    return archive.stored_rows().filter(in_range)
 
 
 def converted_casualty_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,12 +89,10 @@ def harmonized_era_a_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def casualty_codes_in_use(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each year's codes for deaths, injuries and evacuations with the number of lines that use them."""
-    kinds = [f"is_{kind}" for kind in losses.CASUALTY_KINDS]
-    return (
-        decoded_casualties(spark, data_dir)
-        .groupBy("data_year", "cit_identifier", *kinds)
-        .agg(F.count("*").alias("n_lines"))
-    )
+    casualties, lookup = read_tables(spark, data_dir, schemas.ERA_C_CASUALTIES, schemas.LOOKUP_CODES)
+    code = ["data_year", "cit_identifier"]
+    usage = casualties.groupBy(*code).agg(F.count("*").alias("n_lines"))
+    return losses.casualty_codes(lookup).join(usage, code, "left").fillna(0, ["n_lines"])
 
 
 def decoded_casualties(spark: SparkSession, data_dir: str) -> DataFrame:

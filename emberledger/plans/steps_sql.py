@@ -31,7 +31,9 @@ def _last(reports: str) -> str:
     return f"(FROM ({reports}) QUALIFY row_number() OVER ({BY_TEXT}) = 1)"
 
 
-CONVERTED_ROWS_SQL = f"SELECT file_path, record_no, data_year, table_name FROM ({EXPORT_RECORDS_SQL})"
+CONVERTED_ROWS_SQL = f"""
+SELECT file_path, record_no, data_year, table_name FROM ({EXPORT_RECORDS_SQL}) WHERE data_year BETWEEN 2002 AND 2013
+"""
 
 CONVERTED_CASUALTY_LINES_SQL = f"""
 SELECT * FROM ({table_records_sql(ERA_C_CASUALTIES, ERA_C_CASUALTIES.years, ERA_C_CASUALTIES.expected)})
@@ -63,10 +65,14 @@ JOIN (
 WHERE is_fatalities OR is_injuries OR is_evacuation
 """
 
-CASUALTY_CODES_IN_USE_SQL = f"""
-SELECT data_year, cit_identifier, is_fatalities, is_injuries, is_evacuation, count(*) AS n_lines
-FROM ({DECODED_CASUALTIES_SQL})
-GROUP BY ALL
+CASUALTY_CODES_IN_USE_SQL = """
+SELECT data_year, lucodes_identifier AS cit_identifier, bool_or(code_name = 'Fatalities') AS is_fatalities,
+    bool_or(code_name = 'With Injuries/Illness') AS is_injuries, bool_or(code_name = 'Evacuated') AS is_evacuation,
+    (SELECT count(*) FROM era_c_casualties line
+        WHERE line.data_year = code.data_year AND line.cit_identifier = code.lucodes_identifier) AS n_lines
+FROM lookup_codes code
+WHERE code_type = 'CASUALTY_ILLNESS_TYPE' AND code_name IN ('Fatalities', 'With Injuries/Illness', 'Evacuated')
+GROUP BY data_year, lucodes_identifier
 """
 
 COUNTED_STRUCTURES_SQL = f"SELECT * FROM {STRUCTURE_LINES} WHERE qty_destroyed IS NOT NULL"

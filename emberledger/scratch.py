@@ -3,19 +3,36 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emberledger.filesystem import make_temporary_folder
+from emberledger.filesystem import make_temporary_folder, temporary_folder
+
+_enclosing_folder: ContextVar[str | None] = ContextVar("enclosing_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in a new folder below ``spark.checkpoint.dir``. It lasts until the application ends."""
+    """An unused path below ``spark.checkpoint.dir``. It lasts until the application or ``temporary_scratch`` ends."""
+    if folder := _enclosing_folder.get():
+        return f"{folder}/{uuid.uuid4().hex}/{label}"
     return f"{make_temporary_folder(spark, _shared_folder(spark))}/{label}"
 
 
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate tables that this thread makes in the block, so that a long stream leaves none behind."""
+    with temporary_folder(spark, _shared_folder(spark)) as folder:
+        token = _enclosing_folder.set(folder)
+        try:
+            yield
+        finally:
+            _enclosing_folder.reset(token)
+
+
 def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     """Compute ``rows`` once and read them back.
 

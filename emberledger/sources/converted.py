@@ -1,48 +1,56 @@
-"""The converted archive: CSV exports stored as typed Parquet, by table and year, with a log of all files.
+"""The converted archive: CSV exports stored as typed Parquet, by table and year, with a log of all deliveries.
 
 ::
 
-    <path>/tables/<TABLE>/version=.../data_year=<YEAR>/    rows, each with its file_path and record_no
-    <path>/log/version=.../                                one row per file: converted, or failed and why
+    <path>/tables/<FAMILY>/version=.../table=<TABLE>/data_year=<YEAR>/    rows, each with its file and record
+    <path>/log/version=.../                                               one row per delivery of a file
 
-Each call of ``convert`` is a numbered *load*. It commits table by table and writes the log last, so a load that
-was stopped is simply repeated: it keeps the tables that it had finished and adds the rest.
+A *family* is all tables whose names end in one declared table's name, so there is a fixed number of schemas however
+many names and columns arrive. Undeclared columns are stored in a map for each inferred type.
+
+Each call of ``convert`` is a numbered *load*. It writes family by family, and counts once it has written the log. A
+load that was stopped is simply repeated, and keeps the files that it had finished. Stored rows are never rewritten:
+the log says which of them a later delivery ``replaces``, and readers leave those out.
 """
 
 from __future__ import annotations
 
-import hashlib
 import logging
-import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emberledger.functions.numbers import plain_digits
 from emberledger.operators.columns import project
+from emberledger.operators.groups import last_per_key
 from emberledger.operators.sets import stack
 from emberledger.schemas import EXPORTED_TABLES, Table, ddl_of, typed_columns
-from emberledger.scratch import materialize
+from emberledger.scratch import materialize, temporary_scratch
 from emberledger.session import concurrently
 from emberledger.sources import csv_text, exports
 from emberledger.sources.csv_folder import rejoined
-from emberledger.sources.csv_text import Field
 from emberledger.sources.published import KeyedTable, PublishedTable
 from emberledger.sources.tables import Archive
 
 logger = logging.getLogger(__name__)
 
+UNDECLARED = Table("undeclared", {}, source_name="UNDECLARED")
 LOG_COLUMNS = typed_columns(
     """file_path string, data_year int, table_name string, status string, n_rows bigint, n_columns int,
     n_missing bigint, error string, feeds string, usable boolean, missing_columns array<string>,
-    landed_at timestamp_ntz"""
+    landed_at timestamp_ntz, action string, n_stored bigint"""
 )
-_PROVENANCE = typed_columns("file_path string, record_no bigint, data_year int, feeds string, usable boolean")
-_SPARK_TYPES = {"empty": "string", "boolean": "boolean", "number": "double", "text": "string"}
-
-# Schemas are the only thing collected. More distinct columns than this is a wrong input, not an archive.
-MAX_SCHEMA_COLUMNS = 200_000
+_JOURNAL_COLUMNS = LOG_COLUMNS | typed_columns("load int, digest bigint, rows_id bigint, replaces bigint")
+_JOURNAL_COLUMNS["inferred"] = "array<struct<column_no: int, column_name: string, column_type: string>>"
+_ROW_COLUMNS = typed_columns(
+    "table string, table_name string, data_year int, rows_id bigint, feeds string, usable boolean"
+)
+_PROVENANCE = typed_columns("file_path string, record_no bigint") | _ROW_COLUMNS
+_FAMILIES = {table.source_name: table for table in (*EXPORTED_TABLES, UNDECLARED)}
+_DELIVERY = ["file_path", "landed_at", "digest"]
+_DELIVERY_ORDER = ["load", "landed_at", "digest"]
+_STORED = ["file_path", "rows_id"]
 
 
 class ConvertedArchive:
@@ -51,137 +59,200 @@ class ConvertedArchive:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._log = KeyedTable(spark, f"{path}/log", keys=["file_path"])
+        self._journal = KeyedTable(spark, f"{path}/log", keys=())
 
     def convert(self, files: DataFrame, after_year: int | None = None) -> None:
-        """Convert the exports of years after ``after_year`` that aren't converted yet.
+        """Convert the exports of years after ``after_year`` that have landed since their path was last seen.
 
-        ``files`` holds whole files or the chunks of ``read_csv_folder``. A broken file is logged and contributes no
-        rows. It is tried again if it lands again.
+        ``files`` holds whole files or the chunks of ``read_csv_folder``. A well-formed file replaces all rows that its
+        path had. A broken one is logged and leaves them.
         """
-        loads = self._log.versions()
-        load = loads[-1].batch + 1 if loads else 1
-        judged = csv_text.with_header(self.pending(files, after_year))
-        # Sorted by table, the staged row groups can be skipped by all but one table's job.
-        blocks = materialize(csv_text.line_blocks(judged).sortWithinPartitions("table_name"), "blocks")
-        if loads and blocks.isEmpty():
-            return
-        blocks = exports.with_column_check(rejoined(blocks) if "chunk_no" in blocks.columns else blocks)
-        filled = blocks.filter("n_rows > 0")
-        headers = _headers_by_table(filled)
-        concurrently(self.spark, lambda name: self._store(name, headers[name], filled, load), headers)
-        self._write_log(blocks.filter("is_first"), load)
+        load = (self._journal.newest_batch() or 0) + 1
+        with temporary_scratch(self.spark):
+            blocks = _staged_blocks(self.pending(files, after_year))
+            if load > 1 and blocks.isEmpty():
+                return
+            tally = Observation()
+            summary = (
+                "collect_set(IF(is_new AND n_rows > 0, family, NULL)) AS families",
+                "count(error) AS failed",
+                "count_if(NOT usable) AS unusable",
+            )
+            outcomes = materialize(self._outcomes(blocks, load).observe(tally, *map(F.expr, summary)), "outcomes")
+            entries, unwritten = project(outcomes, _JOURNAL_COLUMNS), outcomes.filter("is_new")
+            families = tally.get["families"]
+            if (written := self._written_before_a_stop(load)) is not None:
+                abandoned = written.join(unwritten, _STORED, "left_anti").withColumnRenamed("rows_id", "replaces")
+                entries = entries.union(project(abandoned, _JOURNAL_COLUMNS))
+                unwritten = unwritten.join(written, _STORED, "left_anti")
+                families = unwritten.filter("n_rows > 0").agg(F.collect_set("family")).first()[0]
+            concurrently(self.spark, lambda name: self._store(_FAMILIES[name], blocks, unwritten, load), families)
+            self._journal.upsert(entries, batch=load)
+        if tally.get["failed"] or tally.get["unusable"]:
+            counts = tally.get["failed"], tally.get["unusable"]
+            logger.warning("%d files are broken and %d lack a column; see %s", *counts, self._journal.path)
 
     def pending(self, files: DataFrame, after_year: int | None = None) -> DataFrame:
-        """The due files that are new, or that failed and have landed again since."""
+        """The due files that are new or have landed again."""
         due = exports.due_exports(files, after_year)
-        if not self._log.exists():
+        if not self._journal.exists():
             return due
-        seen = self.log().selectExpr("file_path AS seen_path", "landed_at AS seen_at", "status")
-        settled = F.expr("file_path = seen_path AND (status = 'converted' OR landed_at <= seen_at)")
-        return due.join(seen, settled, "left_anti")
+        seen = self.deliveries().selectExpr("file_path AS seen_path", "landed_at AS seen_at")
+        return due.join(seen, F.expr("file_path = seen_path AND landed_at <= seen_at"), "left_anti")
+
+    def deliveries(self) -> DataFrame:
+        """The outcome of every delivery so far.
+
+        Its ``action`` is ``unchanged`` if it repeats the delivery before it. Otherwise a converted one has ``added``,
+        ``repaired`` or ``replaced`` its path's rows, and a broken one has ``kept`` them or just ``failed``.
+        ``n_stored`` is the number of rows that the path has afterwards.
+        """
+        return self._entries().filter("status IS NOT NULL")
 
     def log(self) -> DataFrame:
-        """The latest outcome for every file seen so far."""
-        return self._log.read(ddl_of(LOG_COLUMNS))
+        """The outcome of the latest delivery of every file."""
+        return last_per_key(self.deliveries(), ["file_path"], _DELIVERY_ORDER).select(*LOG_COLUMNS)
 
     def read(self, table_name: str) -> DataFrame:
-        """All stored columns of one exported table. A column inferred differently by two loads is read as text."""
-        table = self._table(table_name)
-        loads = [table.read_versions([version]) for version in table.versions()] or [table.read()]
-        n_types = Counter(name for name, _ in {column for rows in loads for column in rows.dtypes})
-        return stack(
-            rows.withColumns({name: _as_text(name, kind) for name, kind in rows.dtypes if n_types[name] > 1})
-            for rows in loads
-        )
+        """One exported table with all its columns. A column whose files differ in its inferred type is read as text."""
+        name = F.lit(table_name)
+        family = _FAMILIES[self.spark.range(1).select(_family(name)).first()[0]]
+        converted = self.deliveries().filter((F.col("table_name") == name) & F.isnotnull("rows_id"))
+        inferred = last_per_key(converted, ["file_path"], ["load"]).select(F.inline("inferred"))
+        types = defaultdict(set)
+        for header, kind in sorted(inferred.select("column_name", "column_type").distinct().collect()):
+            types[header].add(kind)
+
+        kept = ("file_path", "record_no", "data_year", "feeds", "usable", *family.exported)
+        columns = {column: F.col(column) for column in kept}
+        for header, kinds in types.items():
+            column = header.lower()
+            while column in columns:
+                column += "_"
+            columns[column] = _undeclared_value(header, kinds).alias(column)
+        own = (F.col("table") == _folder_name(name)) & (F.col("table_name") == name)
+        return self._rows(family, self._replaced()).filter(own).select(*columns.values())
 
     def read_input(self, table: Table) -> DataFrame:
         """An input table's rows from all usable files that feed it, each with its year, file and record."""
-        return self._feeding(table, self._table_names())
+        return self._feeding(table, self._replaced())
 
     def read_archive(self, fips: DataFrame) -> Archive:
         """The historical build's input. ``row_id`` is (year, file, record), which saves numbering all rows."""
-        stored, row_id = self._table_names(), F.struct("data_year", "file_path", "record_no")
+        replaced, row_id = self._replaced(), F.struct("data_year", "file_path", "record_no")
 
         def read(table: Table) -> tuple[str, DataFrame]:
-            return table.name, self._feeding(table, stored).withColumn("row_id", row_id).selectExpr(*table.columns)
+            return table.name, self._feeding(table, replaced).withColumn("row_id", row_id).selectExpr(*table.columns)
 
         return Archive(**dict(concurrently(self.spark, read, EXPORTED_TABLES)), fips_codes=fips)
 
     def stored_rows(self) -> DataFrame:
         """Where every stored row of every table came from: file, record, year and ``table_name``."""
-        schema = "file_path string, record_no bigint, data_year int"
-        names = self._table_names() or [""]
-        return stack(self._table(name).read(schema).withColumn("table_name", F.lit(name)) for name in names)
-
-    def _store(self, table_name: str, headers: list[str], blocks: DataFrame, load: int) -> None:
-        table = self._table(table_name)
-        own = blocks.filter(F.col("table_name") == table_name)
-        interrupted = [version for version in table.versions() if version.batch == load]
-        if interrupted:
-            finished = table.read_versions(interrupted, "file_path string").select("file_path").distinct()
-            own = own.join(finished, "file_path", "left_anti")
-            if own.isEmpty():
-                return
+        replaced, origin = self._replaced(), ("file_path", "record_no", "data_year", "table_name")
+        return stack(self._rows(family, replaced).select(*origin) for family in _FAMILIES.values())
+
+    def _outcomes(self, blocks: DataFrame, load: int) -> DataFrame:
+        """A log entry per delivery. Of a path's converted ones the latest ``is_new``, unless its text is stored."""
+        files = blocks.filter("is_first").drop("lines").join(_inferred_types(blocks), _DELIVERY, "left")
+        sources = {"status": "IF(error IS NULL, 'converted', 'failed')", "n_columns": "array_size(header)"}
+        history = project(files, _JOURNAL_COLUMNS, sources | {"load": str(load)})
+        if load > 1:
+            history = history.union(self.deliveries().join(blocks.filter("is_first"), "file_path", "left_semi"))
+
+        path = f"PARTITION BY file_path ORDER BY {', '.join(_DELIVERY_ORDER)}"
+        earlier = f"OVER ({path} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        action = """CASE WHEN digest = previous THEN 'unchanged'
+            WHEN error IS NOT NULL THEN IF(had_rows, 'kept', 'failed')
+            WHEN had_rows THEN 'replaced' WHEN previous IS NULL THEN 'added' ELSE 'repaired' END"""
+        compared = history.selectExpr(
+            "*",
+            f"lag(digest) OVER ({path}) AS previous",
+            f"count(n_rows) {earlier} > 0 AS had_rows",
+            f"last(IF(rows_id IS NULL, NULL, struct(digest, rows_id)), true) {earlier} AS stored",
+            f"n_rows IS NOT NULL AND lead(n_rows) IGNORE NULLS OVER ({path}) IS NULL AS counts",
+            f"nvl(last(n_rows, true) OVER ({path}), 0) AS rows_left",
+        ).withColumn("is_new", F.expr("counts AND NOT digest <=> stored.digest"))
+        decided = {
+            "action": action,
+            "n_stored": "rows_left",
+            "rows_id": "CASE WHEN is_new THEN xxhash64(digest, load) WHEN counts THEN stored.rows_id END",
+            "replaces": "IF(is_new, stored.rows_id, NULL)",
+            "family": _family(F.col("table_name")),
+        }
+        columns = _JOURNAL_COLUMNS | {"is_new": "boolean", "family": "string"}
+        return project(compared.filter(f"load = {load}"), columns, decided)
+
+    def _written_before_a_stop(self, load: int) -> DataFrame | None:
+        """The deliveries whose rows earlier attempts at this load have stored, if there were any."""
+        written = [
+            table.read_versions(versions, "file_path string, rows_id bigint").select(*_STORED)
+            for table in map(self._table, _FAMILIES.values())
+            if (versions := [version for version in table.versions() if version.batch == load])
+        ]
+        return materialize(stack(written).distinct(), "written") if written else None
+
+    def _store(self, family: Table, blocks: DataFrame, deliveries: DataFrame, load: int) -> None:
+        is_own = F.expr(f"family = '{family.source_name}' AND n_rows > 0")
+        own = blocks.filter(is_own).join(deliveries.filter(is_own).select(*_DELIVERY, "rows_id", "inferred"), _DELIVERY)
         # Rebalancing merges small years into one file each and splits large years among many tasks.
-        by_year, fields = own.hint("rebalance", "data_year"), _layout(table_name, headers, own)
-        table.append(csv_text.typed_records(by_year, fields, keep=("data_year", "feeds", "usable")), load)
-
-    def _write_log(self, files: DataFrame, load: int) -> None:
-        outcome = {"status": "IF(error IS NULL, 'converted', 'failed')", "n_columns": "array_size(header)"}
-        tally = Observation()
-        counts = F.count("error").alias("failed"), F.count_if(~F.col("usable")).alias("unusable")
-        self._log.upsert(project(files, LOG_COLUMNS, outcome).observe(tally, *counts), batch=load)
-        failed, unusable = tally.get["failed"], tally.get["unusable"]
-        if failed or unusable:
-            logger.warning("%d files are broken and %d lack a column; see %s", failed, unusable, self._log.path)
-
-    def _feeding(self, table: Table, stored: dict[str, list[str]]) -> DataFrame:
-        names = [name for name, feeds in stored.items() if table.name in feeds] or [table.source_name]
-        rows = stack(self._table(name).read(ddl_of(_PROVENANCE | table.exported)) for name in names)
-        return rows.filter(f"usable AND feeds = '{table.name}'").drop("usable", "feeds")
-
-    def _table_names(self) -> dict[str, list[str]]:
-        """The exported tables that have rows, each with the input tables that it feeds."""
-        return dict(self.log().filter("n_rows > 0").groupBy("table_name").agg(F.collect_set("feeds")).collect())
-
-    def _table(self, table_name: str) -> PublishedTable:
-        folder = table_name
-        if not re.fullmatch(r"[A-Z][A-Z0-9_]{0,99}", table_name):
-            # The name comes from the data, so it may be unfit for a path or differ from another only in case.
-            folder = "table-" + hashlib.sha256(table_name.encode()).hexdigest()
-        return PublishedTable(self.spark, f"{self.path}/tables/{folder}", partition_by=["data_year"])
-
-
-def _headers_by_table(blocks: DataFrame) -> dict[str, list[str]]:
-    columns = blocks.select("table_name", F.explode("header")).distinct().limit(MAX_SCHEMA_COLUMNS + 1).collect()
-    if len(columns) > MAX_SCHEMA_COLUMNS:
-        raise ValueError(f"the exports have more than {MAX_SCHEMA_COLUMNS} distinct columns")
-    headers = defaultdict(list)
-    for table_name, header in sorted(columns):
-        headers[table_name].append(header)
-    return headers
-
-
-def _layout(table_name: str, headers: list[str], blocks: DataFrame) -> dict[str, Field]:
-    """A table's stored columns: its declared ones, then any others with types inferred from their values."""
-    declared = [table for table in EXPORTED_TABLES if table_name.removesuffix("_T").endswith(table.source_name)]
-    fields = exports.declared_fields(declared[0]) if declared else {}
-    others = sorted(set(headers) - {field.header for field in fields.values()})
-    if not others:
-        return fields
-    cells = csv_text.cells(blocks.filter(F.arrays_overlap("header", F.lit(others))))
-    inferred = dict(cells.groupBy("column_name").agg(csv_text.inferred_type(F.col("value"))).collect())
-    for header in others:
-        name = header.lower()
-        while name in fields or name in _PROVENANCE or name == "version":
-            name += "_"
-        fields[name] = Field(header, _SPARK_TYPES[inferred[header]])
-    return fields
-
-
-def _as_text(name: str, kind: str) -> Column:
-    value = F.col(f"`{name.replace('`', '``')}`")
-    if kind == "boolean":
-        return F.upper(value.cast("string"))
-    return plain_digits(value) if kind == "double" else value
+        placed = own.withColumn("table", _folder_name(F.col("table_name"))).hint("rebalance", "table", "data_year")
+        records = csv_text.typed_records(placed, exports.declared_fields(family), list(_ROW_COLUMNS), "inferred")
+        self._table(family).append(records, load)
+
+    def _entries(self) -> DataFrame:
+        return self._journal.read(ddl_of(_JOURNAL_COLUMNS))
+
+    def _replaced(self) -> DataFrame | None:
+        replaced = self._entries().filter("replaces IS NOT NULL").selectExpr("file_path", "replaces AS rows_id")
+        return None if replaced.isEmpty() else materialize(replaced, "replaced")
+
+    def _rows(self, family: Table, replaced: DataFrame | None) -> DataFrame:
+        table, last_load = self._table(family), self._journal.newest_batch() or 0
+        schema = ddl_of(_PROVENANCE | family.exported | csv_text.VALUE_MAPS)
+        rows = table.read_versions([version for version in table.versions() if version.batch <= last_load], schema)
+        return rows if replaced is None else rows.join(replaced, _STORED, "left_anti")
+
+    def _feeding(self, table: Table, replaced: DataFrame | None) -> DataFrame:
+        usable = self._rows(table, replaced).filter(f"usable AND feeds = '{table.name}'")
+        return usable.select("file_path", "record_no", "data_year", *table.exported)
+
+    def _table(self, family: Table) -> PublishedTable:
+        return PublishedTable(self.spark, f"{self.path}/tables/{family.source_name}", ["table", "data_year"])
+
+
+def _staged_blocks(due: DataFrame) -> DataFrame:
+    """The files judged and cut into blocks of lines, stored once for all that follows."""
+    digest = F.expr("xxhash64(nvl(file_text, ''))")
+    described = due.withColumns({"family": _family(F.col("table_name")), "digest": digest})
+    # Sorted by family, the staged row groups can be skipped by all but one family's job.
+    blocks = materialize(csv_text.line_blocks(csv_text.with_header(described)).sortWithinPartitions("family"), "blocks")
+    return exports.with_column_check(rejoined(blocks) if "chunk_no" in blocks.columns else blocks)
+
+
+def _family(table_name: Column) -> Column:
+    declared = "|".join(table.source_name for table in EXPORTED_TABLES)
+    return F.nvl(F.regexp_substr(table_name, F.lit(rf"(?:{declared})(?=(?:_T)?\z)")), F.lit(UNDECLARED.source_name))
+
+
+def _folder_name(table_name: Column) -> Column:
+    """Names come from the data, so one may be unfit for a path or differ from another only in case."""
+    is_plain = table_name.rlike(r"\A[A-Z][A-Z0-9_]{0,99}\z")
+    return F.when(is_plain, table_name).otherwise(F.concat(F.lit("sha256-"), F.sha2(table_name, 256)))
+
+
+def _inferred_types(blocks: DataFrame) -> DataFrame:
+    """Each delivery's undeclared columns with their types, as the array ``inferred``."""
+    declared = exports.header_names({f"family = '{table.source_name}'": table.exported for table in EXPORTED_TABLES})
+    known = blocks.withColumn("declared", F.coalesce(declared, F.array()))
+    cells = csv_text.cells(known.filter("array_size(array_except(header, declared)) > 0"))
+    columns = cells.filter("NOT array_contains(declared, column_name)").groupBy(*_DELIVERY, "column_no", "column_name")
+    types = columns.agg(csv_text.inferred_type(F.col("value")).alias("column_type"))
+    column = F.struct("column_no", "column_name", "column_type")
+    return types.groupBy(*_DELIVERY).agg(F.collect_list(column).alias("inferred"))
+
+
+def _undeclared_value(header: str, kinds: set[str]) -> Column:
+    values = {kind: F.col(f"{kind}_values")[header] for kind in csv_text.INFERRED_TYPES}
+    if len(filled := kinds & values.keys()) == 1:
+        return values[filled.pop()]
+    return F.coalesce(values["text"], plain_digits(values["number"]), F.upper(values["boolean"].cast("string")))

@@ -17,7 +17,7 @@ from emberledger.operators.ordered import last_so_far, sum_after, sum_so_far, wi
 from emberledger.operators.sets import stack
 from emberledger.scratch import materialize
 from emberledger.sources.csv_text import first_line
-from emberledger.sources.files import file_listing, file_origin, whole_texts
+from emberledger.sources.files import LandingFolder, file_origin
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 # A prime, so that records of equally many lines don't put every cut inside quotes.
@@ -34,26 +34,29 @@ def read_csv_folder(
 ) -> DataFrame:
     """The ``file_path``, ``landed_at`` and ``file_text`` of the CSV files below ``folder``.
 
-    Files larger than ``whole_file_bytes`` are cut up at once, so ``wanted`` may drop some of them beforehand, by
-    path and time. If any remain, all rows also have a ``chunk_no``, which is 1 for a file's first.
+    ``wanted`` may drop files by path and time before any is opened. If a file larger than ``whole_file_bytes``
+    remains, all rows also have a ``chunk_no``, which is 1 for a file's first.
     """
-    listing, is_small = file_listing(spark, folder, "*.csv"), F.col("length") <= whole_file_bytes
-    small = whole_texts(listing.filter(is_small), folder)
-    large = wanted(listing.filter(~is_small).select("path", *file_origin(spark, folder)))
-    paths = [file.path for file in large.select("path").collect()]
+    landing = LandingFolder(spark, folder, ".csv")
+    files = materialize(wanted(landing.listing()), "files")
+    is_large = F.isnotnull("path") & (F.col("length") > whole_file_bytes)
+    small = landing.with_texts(files.filter(~is_large)).select("file_path", "landed_at", "file_text")
+    # Spark's reader takes its paths on the driver, which has just listed these files and all smaller ones.
+    paths = [file.path for file in files.filter(is_large).select("path").collect()]
     return small.withColumn("chunk_no", F.lit(1)).unionByName(_chunks(spark, folder, paths)) if paths else small
 
 
 def rejoined(blocks: DataFrame) -> DataFrame:
     """Make the ``line_blocks`` of chunks look like those of whole files. One broken chunk breaks its file."""
-    chunks = blocks.filter("is_first").select("file_path", "chunk_no", "error", "n_rows", "n_missing")
+    chunks = blocks.filter("is_first").select("file_path", "chunk_no", "error", "n_rows", "n_missing", "digest")
     totals = (f"IF(count(error) = 0, sum({name}), NULL) AS {name}" for name in ("n_rows", "n_missing"))
-    files = chunks.groupBy("file_path").agg(F.min("error").alias("error"), *map(F.expr, totals))
+    digest = "IF(count(*) = 1, max(digest), bit_xor(xxhash64(chunk_no, digest))) AS digest"
+    files = chunks.groupBy("file_path").agg(F.min("error").alias("error"), *map(F.expr, (*totals, digest)))
     counted = with_running(chunks, ["file_path"], ["chunk_no"], rows_so_far=sum_so_far(F.col("n_rows")))
     offsets = counted.selectExpr("file_path", "chunk_no", "rows_so_far - n_rows AS offset")
     verdicts = materialize(salted_join(offsets, files, ["file_path"], spread_by="chunk_no"), "verdicts")
     return (
-        blocks.drop("error", "n_rows", "n_missing")
+        blocks.drop("error", "n_rows", "n_missing", "digest")
         .join(verdicts, ["file_path", "chunk_no"])
         .withColumns({"rows_before": F.expr("offset + rows_before"), "is_first": F.expr("is_first AND chunk_no = 1")})
         .withColumn("header", F.expr("IF(error IS NULL, header, NULL)"))
@@ -62,17 +65,17 @@ def rejoined(blocks: DataFrame) -> DataFrame:
 
 
 def _chunks(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
-    pieces = _stored_with_first_line(_pieces(spark, folder, paths))
+    pieces = materialize(_pieces(spark, folder, paths), "pieces")
     placed = pieces.join(_chunk_numbers(pieces), _PIECE)
+
+    def joined(parts: DataFrame) -> DataFrame:
+        return parts.groupBy("file_path", "landed_at", "chunk_no").agg(_concatenated("text", "piece"))
+
     # Most pieces are a whole chunk already, so only the others are shuffled again.
-    merged = (
-        placed.filter("NOT is_whole").groupBy("file_path", "landed_at", "chunk_no").agg(_concatenated("text", "piece"))
-    )
-    bodies = stack([placed.filter("is_whole"), _stored_with_first_line(merged)])
-    headers = (
-        bodies.filter("first_line != ''")
-        .groupBy("file_path")
-        .agg(F.min("chunk_no").alias("header_chunk"), F.min_by("first_line", "chunk_no").alias("header_line"))
+    bodies = stack([placed.filter("is_whole"), joined(placed.filter("NOT is_whole"))])
+    openings = placed.filter("has_line").groupBy("file_path").agg(F.min("chunk_no").alias("chunk_no"))
+    headers = joined(placed.join(materialize(openings, "openings"), ["file_path", "chunk_no"])).select(
+        "file_path", F.col("chunk_no").alias("header_chunk"), first_line(F.col("text")).alias("header_line")
     )
     return salted_join(bodies, materialize(headers, "headers"), ["file_path"], spread_by="chunk_no").selectExpr(
         "file_path",
@@ -93,8 +96,9 @@ def _pieces(spark: SparkSession, folder: str, paths: list[str]) -> DataFrame:
     )
     piece = F.expr(f"struct(_metadata.file_block_start, line_no div {LINES_PER_PIECE} AS run) AS piece")
     quotes = F.expr("""octet_length(text) - octet_length(replace(text, '"')) AS quotes""")
+    has_line = F.col("text").rlike(r"[^\r\n]").alias("has_line")
     runs = lines.groupBy("_metadata", piece).agg(_concatenated("line", "line_no"))
-    return runs.select(*file_origin(spark, folder), "piece", "text", quotes)
+    return runs.select(*file_origin(spark, folder), "piece", "text", quotes, has_line)
 
 
 def _chunk_numbers(pieces: DataFrame) -> DataFrame:
@@ -116,7 +120,3 @@ def _chunk_numbers(pieces: DataFrame) -> DataFrame:
 
 def _concatenated(text: str, order: str) -> Column:
     return F.expr(f"array_join(sort_array(collect_list(struct({order}, {text}))).{text}, '') AS text")
-
-
-def _stored_with_first_line(texts: DataFrame) -> DataFrame:
-    return materialize(texts.withColumn("first_line", first_line(F.col("text"))), "texts")

@@ -17,6 +17,8 @@ from emberledger.functions.numbers import parse_as, parse_number
 from emberledger.operators.columns import compute_once
 
 LINES_PER_BLOCK = 2000
+INFERRED_TYPES = {"boolean": "boolean", "number": "double", "text": "string"}
+VALUE_MAPS = {f"{name}_values": f"map<string, {kind}>" for name, kind in INFERRED_TYPES.items()}
 
 # Every repetition is possessive, so that Java matches texts of any length without backtracking or recursion.
 _FIELD = r'(?>"(?:[^"]++|"")*+"|[^",\r\n]*+)'
@@ -47,7 +49,8 @@ def with_header(files: DataFrame) -> DataFrame:
     names = F.transform(_fields(first_line(text)), _unquoted)
     like_header = F.format_string(_RECORDS_WITH_N_COMMAS, F.size(header) - 1)
     error = (
-        F.when(text.isNull() | text.rlike(_NO_RECORDS), "the file is empty")
+        F.when(text.isNull(), "the file's text is not available")
+        .when(text.rlike(_NO_RECORDS), "the file is empty")
         .when(F.array_contains(header, ""), "the header has an empty name")
         .when(F.size(F.array_distinct(F.transform(header, F.upper))) < F.size(header), "the header repeats a name")
         .when(F.rlike(text, like_header), F.lit(None))
@@ -92,17 +95,22 @@ def spread(blocks: DataFrame) -> DataFrame:
     return blocks.repartition("file_path", "rows_before")
 
 
-def typed_records(blocks: DataFrame, fields: Mapping[str, Field], keep: Sequence[str] = ()) -> DataFrame:
+def typed_records(
+    blocks: DataFrame, fields: Mapping[str, Field], keep: Sequence[str] = (), others: str | None = None
+) -> DataFrame:
     """One row per record: ``file_path``, ``record_no``, the ``keep`` columns and the ``fields``.
 
-    A field that a file's header lacks is null, as is a missing or unreadable value.
+    A field that a file's header lacks is null, as is a missing or unreadable value. ``others`` may name an array of
+    further columns, each with its ``column_no``, ``column_name`` and ``column_type``, to put in the ``VALUE_MAPS``.
     """
     # Field names come from the data, so they are used only in the last step, where nothing refers to them.
     slots = {name: f"_field_{index}" for index, name in enumerate(fields)}
     places = {slots[name]: F.array_position("header", field.header) for name, field in fields.items()}
     texts = {slot: F.expr(f"get(_values, int({slot}) - 1)") for slot in slots.values()}
     typed = (parse_as(F.col(slots[name]), field.kind).alias(name) for name, field in fields.items())
-    return _records(blocks.withColumns(places)).withColumns(texts).select("file_path", "record_no", *keep, *typed)
+    maps = [_value_map(others, name) for name in INFERRED_TYPES] if others else []
+    records = _records(blocks.withColumns(places)).withColumns(texts)
+    return records.select("file_path", "record_no", *keep, *typed, *maps)
 
 
 def cells(blocks: DataFrame) -> DataFrame:
@@ -142,6 +150,13 @@ def _records(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _value_map(columns: str, inferred: str) -> Column:
+    """A record's values in those of ``columns`` that have one inferred type, by column name."""
+    typed, kind = f"filter({columns}, c -> c.column_type = '{inferred}')", INFERRED_TYPES[inferred]
+    texts = F.expr(f"map_from_entries(transform({typed}, c -> (c.column_name, _values[c.column_no - 1])))")
+    return F.transform_values(texts, lambda _, text: parse_as(text, kind)).alias(f"{inferred}_values")
+
+
 def _fields(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
 

@@ -57,8 +57,8 @@ def with_column_check(exports: DataFrame) -> DataFrame:
     """
     tables = {f"feeds = '{table.name}'": table for table in EXPORTED_TABLES}
     serves_era_a = {f"feeds = '{ERA_B_REPORTS.name}' AND data_year <= {ERA_A_LAST_YEAR}": ERA_A_CASUALTY_COLUMNS}
-    expected = _header_names({condition: table.expected for condition, table in tables.items()})
-    required = _header_names(serves_era_a | {condition: table.required for condition, table in tables.items()})
+    expected = header_names({condition: table.expected for condition, table in tables.items()})
+    required = header_names(serves_era_a | {condition: table.required for condition, table in tables.items()})
     return exports.withColumns(
         {
             "missing_columns": F.sort_array(F.array_except(expected, "header")),
@@ -68,7 +68,7 @@ def with_column_check(exports: DataFrame) -> DataFrame:
     )
 
 
-def _header_names(columns_if: Mapping[str, Iterable[str]]) -> Column:
+def header_names(columns_if: Mapping[str, Iterable[str]]) -> Column:
     """The upper-cased columns listed under the first condition that holds."""
     branches = (
         f"WHEN {condition} THEN array({', '.join(repr(name.upper()) for name in columns)})"

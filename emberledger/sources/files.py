@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from emberledger.filesystem import qualified
+from emberledger.filesystem import files_below, qualified
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LANDED_AT = "TIMESTAMP_NTZ '1970-01-01' + {} * INTERVAL 1 MILLISECOND AS landed_at"
+_IN_HIDDEN_PLACE = re.compile(r"(?:^|/)(?:\.|_[^/]*/)")
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -17,18 +21,44 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def file_listing(
-    spark: SparkSession, folder: str, name_pattern: str, streaming: bool = False, files_per_batch: int | None = None
-) -> DataFrame:
-    """The non-empty files below ``folder`` as binary rows. A query that doesn't use their content doesn't open them."""
-    reader = (file_stream(spark, files_per_batch) if streaming else spark.read).format("binaryFile")
-    return reader.load(folder, schema=_BINARY_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter=name_pattern)
+class LandingFolder:
+    """The files with one extension at any depth below a folder, as they are at this moment."""
+
+    def __init__(self, spark: SparkSession, folder: str, extension: str):
+        self.spark = spark
+        self.folder = folder
+        self.extension = extension
+        self._scan = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=f"*{extension}")
+
+    def listing(self) -> DataFrame:
+        """Each file's ``file_path``, ``landed_at``, ``length`` and full ``path``, without opening any.
+
+        Spark's readers pass over files that are empty or whose name starts with ``_``. Those have a null ``path``.
+        """
+        skipped = [
+            file._asdict()
+            for file in files_below(self.spark, self.folder)
+            if file.file_path.endswith(self.extension) and not _IN_HIDDEN_PLACE.search(file.file_path)
+            if file.length == 0 or file.file_path.rpartition("/")[2].startswith("_")
+        ]
+        parsed = F.from_json(F.lit(json.dumps(skipped)), "array<struct<file_path string, length long, millis long>>")
+        unread = self.spark.range(1, numPartitions=1).select(F.inline(parsed))
+        readable = self._scan.select(*file_origin(self.spark, self.folder), "length", "path")
+        return readable.union(unread.selectExpr("file_path", _LANDED_AT.format("millis"), "length", "NULL"))
 
+    def with_texts(self, files: DataFrame) -> DataFrame:
+        """Add ``file_text`` to stored rows of the listing. Files older or larger than all of them aren't opened.
 
-def whole_texts(listing: DataFrame, folder: str) -> DataFrame:
-    """Each listed file's origin and its ``file_text``. Bytes that aren't UTF-8 become U+FFFD."""
-    text = F.expr("make_valid_utf8(string(content)) AS file_text")
-    return listing.select(*file_origin(listing.sparkSession, folder), text)
+        Bytes that aren't UTF-8 become U+FFFD. A file that Spark won't read has null, unless it is empty anyway.
+        """
+        readable, unread = files.filter("path IS NOT NULL"), files.filter("path IS NULL")
+        oldest = "timestampdiff(MILLISECOND, TIMESTAMP_NTZ '1970-01-01', min(landed_at))"
+        millis, length = readable.selectExpr(f"nvl({oldest}, 0)", "nvl(max(length), 0)").first()
+        opened = self._scan.filter(f"modificationTime >= timestamp_millis({millis}) AND length <= {length}")
+        file_path, _ = file_origin(self.spark, self.folder)
+        texts = opened.select(file_path, F.expr("make_valid_utf8(string(content)) AS file_text"))
+        textless = unread.selectExpr("*", "IF(length = 0, '', NULL) AS file_text")
+        return readable.join(texts, "file_path").unionByName(textless)
 
 
 def file_origin(spark: SparkSession, folder: str) -> tuple[Column, Column]:
@@ -38,8 +68,7 @@ def file_origin(spark: SparkSession, folder: str) -> tuple[Column, Column]:
     """
     depth = qualified(spark, folder).rstrip("/").count("/") + 1
     below_folder = f"regexp_replace(replace(_metadata.file_path, ':///', ':/'), '^([^/]*/){{{depth}}}', '')"
-    since_1970 = "unix_micros(_metadata.file_modification_time) * INTERVAL 1 MICROSECOND"
     return (
         F.expr(f"url_decode(replace({below_folder}, '+', '%2B')) AS file_path"),
-        F.expr(f"TIMESTAMP_NTZ '1970-01-01' + {since_1970} AS landed_at"),
+        F.expr(_LANDED_AT.format("unix_millis(_metadata.file_modification_time)")),
     )

@@ -5,9 +5,10 @@ subfolder, which counts only once Spark has put its ``_SUCCESS`` marker there::
 
     <path>/version=00000001-full/       a whole table
     <path>/version=00000002-part-17/    rows added to it, here by batch 17
+    <path>/version=00000009-from2-24/   rows added by batch 24, together with those of versions 2 to 8
 
-The table is its newest ``full`` version and the parts after it. Nothing is ever overwritten or deleted, and one
-job at a time may write to a table.
+The table is all versions that no later one takes the place of. Nothing is ever overwritten or deleted, and
+one job at a time may write to a table.
 """
 
 from __future__ import annotations
@@ -20,21 +21,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from emberledger.filesystem import matching_paths
+from emberledger.filesystem import matching_paths, size_in_bytes
 from emberledger.operators.groups import first_per_key
 
+MAX_BUCKETS = 4096
+
+_BUCKET = "key_bucket"
 _VERSION_FOLDER = re.compile(
-    r"(?P<path>.*/version=(?P<number>\d+)-(?P<kind>full|part)(?:-(?P<batch>\d+))?)(?:/_SUCCESS)?"
+    r"(?P<path>.*/version=(?P<number>\d+)-(?P<kind>full|part|from(?P<first>\d+))(?:-(?P<batch>\d+))?)(?:/_SUCCESS)?"
 )
 
 
 @dataclass(frozen=True)
 class Version:
-    """One write: its folder and what the folder's name says."""
+    """One write: its folder and what the folder's name says. It takes the place of versions ``first`` and up."""
 
     path: str
     number: int
-    is_full: bool
+    first: int
     batch: int | None
 
 
@@ -48,9 +52,11 @@ class PublishedTable:
 
     def versions(self) -> list[Version]:
         """The finished versions that make up the table now, oldest first."""
-        finished = self._list("version=*/_SUCCESS")
-        start = max((index for index, version in enumerate(finished) if version.is_full), default=0)
-        return finished[start:]
+        live: list[Version] = []
+        for version in reversed(self._list("version=*/_SUCCESS")):
+            if not live or version.number < live[-1].first:
+                live.append(version)
+        return live[::-1]
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -114,7 +120,7 @@ class PublishedTable:
             Version(
                 found["path"],
                 int(found["number"]),
-                found["kind"] == "full",
+                0 if found["kind"] == "full" else int(found["first"] or found["number"]),
                 int(found["batch"]) if found["batch"] else None,
             )
             for found in matches
@@ -126,7 +132,11 @@ class KeyedTable(PublishedTable):
     """A published table with one row per key, for streams that change few keys at a time.
 
     An upsert writes only the changed rows, and readers keep each key's first row in ``precedence`` order, then
-    the most recently written. After ``max_parts`` upserts the next one folds everything into a full version.
+    the most recently written. Without keys, every row stays. Beyond ``max_parts`` an upsert folds the newest versions
+    into its own, and an older one only once they have outgrown it, so a row is rewritten a logarithmic number of times.
+
+    ``bucket`` is a number computed from the columns that lookups use. The table is partitioned by it, modulo
+    ``MAX_BUCKETS``, and a lookup reads only the buckets that it asks for.
     """
 
     def __init__(
@@ -136,34 +146,47 @@ class KeyedTable(PublishedTable):
         keys: Sequence[str],
         precedence: Sequence[Column | str] = (),
         max_parts: int = 16,
+        bucket: Column | None = None,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, partition_by=() if bucket is None else [_BUCKET])
         self.keys = keys
         self.precedence = precedence
         self.max_parts = max_parts
+        self.bucket = None if bucket is None else F.pmod(bucket, F.lit(MAX_BUCKETS)).cast("int")
 
     def read_versions(self, versions: Sequence[Version], schema: StructType | str | None = None) -> DataFrame:
         """The rows of the given versions alone."""
-        rows = self._scan(versions, schema)
-        return self._winners(rows) if len(versions) > 1 else rows.drop("version")
+        return self._winners(self._scan(versions, schema), len(versions))
 
     def lookup(self, wanted: DataFrame, schema: StructType | str) -> DataFrame:
-        """The rows that agree with a row of ``wanted`` in its columns, which must be among the keys."""
+        """The rows that agree with a row of ``wanted`` in its columns, which must be among any keys."""
         versions = self.versions()
-        rows = self._scan(versions, schema).join(wanted, wanted.columns, "left_semi")
-        return self._winners(rows) if len(versions) > 1 else rows.drop("version")
+        rows = self._scan(versions, schema)
+        if self.bucket is not None and _BUCKET in rows.columns:
+            rows = rows.filter(F.col(_BUCKET).isin(wanted.agg(F.collect_set(self.bucket)).first()[0]))
+        return self._winners(rows.join(wanted.distinct(), wanted.columns, "left_semi"), len(versions))
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Store rows, at most one per key."""
         versions = self.versions()
-        if not versions:
-            self._write(rows, "full", batch)
-        elif len(versions) <= self.max_parts:
-            self._write(rows, "part", batch)
-        else:
+        kind = "part" if versions else "full"
+        if len(versions) > self.max_parts:
+            folded = self._worth_folding(versions)
             # Stored version names start with a digit, so a letter sorts after all of them.
-            together = self._scan(versions, rows.schema).unionByName(rows.withColumn("version", F.lit("new")))
-            self._write(self._winners(together), "full", batch)
-
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return first_per_key(rows, self.keys, [*self.precedence, F.desc("version")]).drop("version")
+            newest = rows.withColumn("version", F.lit("new"))
+            rows = self._winners(self._scan(folded, rows.schema).drop(_BUCKET).unionByName(newest), len(folded) + 1)
+            kind = f"from{folded[0].first}"
+        if self.bucket is not None:
+            rows = rows.withColumn(_BUCKET, self.bucket).hint("rebalance", _BUCKET)
+        self._write(rows, kind, batch)
+
+    def _worth_folding(self, versions: list[Version]) -> list[Version]:
+        """All versions from the oldest that is no larger than those after it together, and at least two."""
+        sizes = [size_in_bytes(self.spark, version.path) for version in versions]
+        outgrown = (index for index, size in enumerate(sizes[:-1]) if size <= sum(sizes[index + 1 :]))
+        return versions[next(outgrown, -2) :]
+
+    def _winners(self, rows: DataFrame, n_versions: int) -> DataFrame:
+        if self.keys and n_versions > 1:
+            rows = first_per_key(rows, self.keys, [*self.precedence, F.desc("version")])
+        return rows.drop("version", _BUCKET)

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberledger.operators.columns import compute_once
+from emberledger.operators.ordered import with_positions
 from emberledger.schemas import FEED_KEYS, FEED_SNAPSHOTS
-from emberledger.sources.files import file_listing, whole_texts
+from emberledger.scratch import materialize
+from emberledger.sources.files import LandingFolder
 from emberledger.sources.tables import on_all_cores, read_table
 
 DECLARED_RECORD = f"struct<{', '.join(f'{key}: string' for key in FEED_KEYS)}>"
@@ -15,12 +20,13 @@ ANY_RECORD = "map<string, string>"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
-# The JSON numbers that Spark respells when it reads them as text: 1.50 as 1.5, 1e3 as 1000.0 and -0 as 0.
-# They are put in quotes first, so that a declared key keeps its number as written.
-_RESPELT_NUMBER = r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0)(?=\s*+[,}])"
-_DECLARED_RESPELT_NUMBER = (
-    rf'"(?=\s*+:\s*+{_RESPELT_NUMBER})(?<="(?:{"|".join(FEED_KEYS)})")(\s*+:\s*+)({_RESPELT_NUMBER})'
-)
+# A word that no download can know. It marks what is added to a text before parsing.
+_SEAL = secrets.token_hex(8)
+
+# Spark respells some JSON numbers when it reads them as text: 1.50 as 1.5, 1e3 as 1000.0 and -0 as 0.
+_RESPELT = r"(?:-?(?:0|[1-9][0-9]*+)(?=[.eE])(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?|-0)(?=\s*+[,}\]])"
+_UP_TO_RESPELT = rf'\G((?:"[^"\\]*+(?:\\.[^"\\]*+)*+"|[^"0-9-]++|(?!{_RESPELT})[0-9-][0-9.eE+-]*+)*+)({_RESPELT})'
+_MAY_HAVE_NUMBERS = r"[0-9]\s*+[,\]\x7D]"
 
 
 def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,18 +35,22 @@ def read_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_snapshot_files(
-    spark: SparkSession, folder: str, streaming: bool = False, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, wanted: Callable[[DataFrame], DataFrame] = lambda files: files, last_id: int = 0
 ) -> DataFrame:
-    """Read ``<folder>/<dispatch area>/<name>.json`` files as a table of snapshots.
+    """Read the ``wanted`` of the ``<folder>/<dispatch area>/<name>.json`` files, empty ones too, as snapshots.
 
-    A file's modification time is its fetch time. Its id is a hash of its path and that time.
+    A file's modification time is its fetch time. Ids follow ``last_id`` in order of that time, then of the path. Each
+    row also has its ``file_path`` and ``length``.
     """
-    files = whole_texts(file_listing(spark, folder, "*.json", streaming, files_per_batch), folder)
-    return files.selectExpr(
-        "xxhash64(file_path, landed_at) AS snapshot_id",
+    landing = LandingFolder(spark, folder, ".json")
+    numbered = with_positions(materialize(wanted(landing.listing()), "files"), ["landed_at", "file_path"], "position")
+    return landing.with_texts(materialize(numbered, "numbered")).selectExpr(
+        f"position + {last_id} AS snapshot_id",
         "landed_at AS fetched_at",
         "regexp_extract(file_path, '^(.*)/', 1) AS dispatch_area",
         "file_text AS json_text",
+        "file_path",
+        "length",
     )
 
 
@@ -48,22 +58,32 @@ def with_records(snapshots: DataFrame, record_type: str = DECLARED_RECORD) -> Da
     """Replace ``json_text`` by the array ``records``, which is null unless the text is one strict array of objects.
 
     Alone, ``from_json`` accepts a bare object, ignores whatever follows the first value and keeps the readable
-    part of a broken text. Parsing the text inside an envelope makes each of those an error.
+    part of a broken text. So the text is parsed between two sealed arrays, which must come out as its neighbours.
+    Declared keys keep their numbers as written, at any depth: those pass through the parser as sealed strings.
     """
-    text = F.col("json_text")
+    text, records = F.col("json_text"), F.expr("get(_json.parts, 1)")
     if record_type != ANY_RECORD:
-        text = F.regexp_replace(text, _DECLARED_RESPELT_NUMBER, '"$1"$2"')
-    enveloped = F.concat(F.lit('{"downloads":['), text, F.lit('],"closed":true}'))
-    schema = f"downloads array<array<{record_type}>>, closed boolean, broken string"
-    readable = F.expr(
-        "_json.closed AND _json.broken IS NULL AND array_size(_json.downloads) = 1"
-        " AND forall(get(_json.downloads, 0), record -> record IS NOT NULL)"
-    )
-    return (
-        compute_once(snapshots, _json=F.from_json(enveloped, schema, _STRICT_JSON))
-        .withColumn("records", F.when(readable, F.expr("get(_json.downloads, 0)")))
-        .drop("_json", "json_text")
+        quoted = F.regexp_replace(text, _UP_TO_RESPELT, f'$1"{_SEAL}$2"')
+        snapshots = compute_once(snapshots, _quoted=F.when(text.rlike(_MAY_HAVE_NUMBERS), quoted))
+        records = F.when(F.col("_quoted") != text, F.expr(_with_bare_numbers("get(_json.parts, 1)"))).otherwise(records)
+        text = F.nvl("_quoted", text)
+    sealed = f'[{{"{FEED_KEYS[0]}":"{_SEAL}"}}]'
+    enveloped = F.concat(F.lit(f'{{"parts":[{sealed},'), text, F.lit(f",{sealed}]}}"))
+    schema = f"parts array<array<{record_type}>>, broken string"
+    intact = " AND ".join(f"get(get(_json.parts, {end}), 0)['{FEED_KEYS[0]}'] = '{_SEAL}'" for end in (0, 2))
+    readable = F.expr(f"_json.broken IS NULL AND {intact} AND forall(get(_json.parts, 1), r -> r IS NOT NULL)")
+    parsed = compute_once(snapshots, _json=F.from_json(enveloped, schema, _STRICT_JSON))
+    return compute_once(parsed, records=F.when(readable, records)).drop("_json", "_quoted", "json_text")
+
+
+def _with_bare_numbers(records: str) -> str:
+    """SQL that unseals the numbers of declared records, both whole values and those within nested JSON text."""
+    fields = (
+        f"IF(contains(r.{key}, '{_SEAL}'), "
+        f"""replace(regexp_replace(r.{key}, '"{_SEAL}([^"]*)"', '$1'), '{_SEAL}'), r.{key}) AS {key}"""
+        for key in FEED_KEYS
     )
+    return f"transform({records}, r -> struct({', '.join(fields)}))"
 
 
 def one_row_per_record(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:

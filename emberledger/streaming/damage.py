@@ -2,7 +2,7 @@
 
 Either side may come first by any margin, so Spark's stream-stream join could never evict a row from its state
 store, and it would keep all rows of a hot report id in one task. Here the rows seen so far wait in a Parquet table,
-and each batch is matched against them with an ordinary salted join.
+and each batch is matched against the id ranges that it touches, with hot ids divided on both sides.
 """
 
 from __future__ import annotations
@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from emberledger.operators.joins import salted_join
+from emberledger.operators.joins import grid_join
 from emberledger.operators.sets import stack
 from emberledger.plans.losses import REPORT_ID
 from emberledger.plans.timelines import with_report_time
 from emberledger.schemas import ERA_C_REPORTS, ERA_C_STRUCTURES, ddl_of, typed_columns
-from emberledger.sources.published import PublishedTable
+from emberledger.scratch import cached
+from emberledger.sources.published import KeyedTable, PublishedTable
 from emberledger.sources.tables import stream_table
+from emberledger.streaming.reports import id_range
 from emberledger.streaming.runner import StreamJob, drain
 
 _REPORT_COLUMNS = ("report_row_id", REPORT_ID, "inc_identifier", "incident_name", "reported_at")
@@ -35,15 +37,14 @@ def follow_damage(reports: DataFrame, structures: DataFrame, job: StreamJob) ->
     arrivals = stack([timed, losses.select(*_LOSS_COLUMNS)]).filter(f"{REPORT_ID} IS NOT NULL")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        seen, pairs = (PublishedTable(batch.sparkSession, path) for path in (f"{job.checkpoint}/arrivals", job.target))
-        if pairs.holds_batch(batch_id):
+        seen = KeyedTable(batch.sparkSession, f"{job.checkpoint}/arrivals", keys=(), bucket=id_range(REPORT_ID))
+        pairs = KeyedTable(batch.sparkSession, job.target, keys=())
+        if seen.holds_batch(batch_id):
             return
-        if not seen.holds_batch(batch_id):
-            seen.append(batch, batch_id)
-        *earlier, newest = seen.versions()
-        new = seen.read_versions([newest], batch.schema)
-        completed = _pairs_with_earlier(new, seen.read_versions(earlier, batch.schema)) if earlier else _pairs(new, new)
-        pairs.append(completed, batch_id)
+        with cached(batch) as new:
+            if not pairs.holds_batch(batch_id):
+                pairs.upsert(_completed_pairs(new, seen), batch_id)
+            seen.upsert(new, batch_id)
 
     return job.start(arrivals, store)
 
@@ -53,17 +54,17 @@ def read_damage(spark: SparkSession, target: str) -> DataFrame:
     return PublishedTable(spark, target).read(ddl_of(_PAIR_COLUMNS))
 
 
-def _pairs_with_earlier(new: DataFrame, earlier: DataFrame) -> DataFrame:
-    # Report ids grow with time, so this range lets Parquet skip most of the earlier arrivals.
-    lowest, highest = new.agg(F.min(REPORT_ID), F.max(REPORT_ID)).first()
-    old = earlier.filter(F.col(REPORT_ID).between(lowest, highest))
-    return _pairs(new, old.union(new)).union(_pairs(old, new))
+def _completed_pairs(new: DataFrame, seen: KeyedTable) -> DataFrame:
+    if not seen.exists():
+        return _pairs(new, new)
+    old = seen.lookup(new.select(REPORT_ID), new.schema)
+    return _pairs(new, old.unionByName(new)).union(_pairs(old, new))
 
 
 def _pairs(reports_among: DataFrame, losses_among: DataFrame) -> DataFrame:
     reports = reports_among.filter("report_row_id IS NOT NULL").select(*_REPORT_COLUMNS)
     losses = losses_among.filter("structure_row_id IS NOT NULL").select(*_LOSS_COLUMNS)
-    return salted_join(reports, losses, [REPORT_ID], spread_by="report_row_id", how="inner").select(*_PAIR_COLUMNS)
+    return grid_join(reports, losses, [REPORT_ID], "report_row_id", "structure_row_id").select(*_PAIR_COLUMNS)
 
 
 def stream_report_damage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberledger.schemas import ARCHIVE_FILES
+from emberledger.scratch import temporary_scratch
 from emberledger.sources.converted import ConvertedArchive
+from emberledger.sources.csv_folder import read_csv_folder
 from emberledger.sources.tables import stream_table
 from emberledger.streaming.runner import StreamJob, drain
 
@@ -17,12 +19,23 @@ def follow_exports(files: DataFrame, job: StreamJob) -> StreamingQuery:
     return job.start(files, lambda batch, _: ConvertedArchive(batch.sparkSession, job.target).convert(batch))
 
 
+def follow_export_folder(spark: SparkSession, folder: str, job: StreamJob) -> StreamingQuery:
+    """Convert the CSV files below a folder whenever they land or are overwritten, whatever their size."""
+    archive = ConvertedArchive(spark, job.target)
+
+    def look() -> None:
+        with temporary_scratch(spark):
+            archive.convert(read_csv_folder(spark, folder, archive.pending))
+
+    return job.poll(spark, look)
+
+
 def conversion_totals(archive: ConvertedArchive) -> DataFrame:
     """The files and rows of each year and table so far."""
     return archive.log().groupBy("data_year", "table_name").agg(
         F.expr("count_if(status = 'converted') AS n_converted"),
         F.expr("count_if(status = 'failed') AS n_failed"),
-        F.expr("nvl(sum(n_rows), 0) AS n_rows"),
+        F.expr("sum(n_stored) AS n_rows"),
         F.expr("max(landed_at) AS last_landed_at"),
     )
 

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberledger.functions.times import seconds_between
 from emberledger.operators.groups import first_per_key
-from emberledger.plans.current import SNAPSHOT_ORDER, current_table, read_current, set_refused_aside
+from emberledger.operators.ordered import last_before, sum_so_far, with_running
+from emberledger.plans.current import SNAPSHOT_ORDER, STORED_COLUMNS, current_table, read_current, upsert_offers
 from emberledger.plans.feed import feed_records, offers_and_verdicts
 from emberledger.schemas import AREA, FEED_SNAPSHOTS, ddl_of, typed_columns
-from emberledger.scratch import cached
+from emberledger.scratch import cached, materialize
+from emberledger.sources.downloads import take_new_downloads
 from emberledger.sources.published import KeyedTable
 from emberledger.sources.tables import on_all_cores, stream_table
 from emberledger.streaming.runner import StreamJob, drain
 
+_DOWNLOAD_COLUMNS = typed_columns(
+    "snapshot_id bigint, fetched_at timestamp_ntz, dispatch_area string, file_path string, digest string, status string"
+)
 _REPORT = ["ics_id", "submitted_at"]
 _SIGHTING_ORDER = [*SNAPSHOT_ORDER, "record_no"]
 _SIGHTING_COLUMNS = typed_columns(
@@ -33,28 +40,60 @@ def follow_current(snapshots: DataFrame, job: StreamJob) -> StreamingQuery:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(offers_and_verdicts(on_all_cores(batch, "snapshot_id"))) as judged:
-            current_table(batch.sparkSession, job.target).upsert(set_refused_aside(judged, job.target), batch_id)
+            upsert_offers(judged, job.target, batch_id)
 
     return job.start(snapshots, store)
 
 
+def follow_landing_folder(spark: SparkSession, folder: str, job: StreamJob) -> StreamingQuery:
+    """Keep the current table up to date from a folder in which a download may overwrite the one before it."""
+    return job.poll(spark, lambda: take_new_downloads(spark, folder, job.target, partial(store_downloads, job.target)))
+
+
+def store_downloads(target: str, downloads: DataFrame, batch_id: int) -> None:
+    """Merge snapshots that have a ``file_path`` into the current table, and log each. A repeat changes nothing."""
+    spark = downloads.sparkSession
+    with cached(offers_and_verdicts(on_all_cores(downloads, "snapshot_id"))) as judged:
+        upsert_offers(judged, target, batch_id)
+        digests = downloads.withColumn("digest", F.expr("md5(nvl(json_text, ''))")).drop("json_text")
+        entries = digests.join(judged.select("snapshot_id", "status").distinct(), "snapshot_id")
+        _download_log(spark, target).upsert(entries.select(*_DOWNLOAD_COLUMNS), batch_id)
+
+
+def read_download_log(spark: SparkSession, target: str) -> DataFrame:
+    """Each download's number at its path, whether its text changed, its status, and how many rows it still owns."""
+    entries = materialize(_download_log(spark, target).read(ddl_of(_DOWNLOAD_COLUMNS)), "downloads")
+    running = {"download_no": sum_so_far(F.lit(1)), "previous": last_before(F.col("digest"))}
+    owned = current_table(spark, target).read(ddl_of(STORED_COLUMNS)).groupBy("snapshot_id").count()
+    numbered = with_running(entries, ["file_path"], ["snapshot_id"], **running)
+    return numbered.join(owned, "snapshot_id", "left").selectExpr(
+        "snapshot_id",
+        "dispatch_area",
+        "int(download_no) AS download_no",
+        "NOT digest <=> previous AS changed",
+        "status",
+        "nvl(count, 0) AS n_stored",
+    )
+
+
 def follow_sightings(snapshots: DataFrame, job: StreamJob) -> StreamingQuery:
-    """Keep each distinct report's earliest record. A report that the feed merely repeats is not written again."""
+    """Keep each distinct report's earliest record."""
+    return job.start(snapshots, partial(store_sightings, job.target))
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        table = _sightings_table(batch.sparkSession, job.target)
-        records = feed_records(on_all_cores(batch, "snapshot_id")).selectExpr(*_SIGHTING_COLUMNS)
-        earliest = first_per_key(records, _REPORT, _SIGHTING_ORDER).filter("submitted_at IS NOT NULL")
-        if not table.exists():
-            table.upsert(earliest, batch_id)
-            return
-        with cached(earliest):
-            order = f"struct({', '.join(_SIGHTING_ORDER)})"
-            stored = table.lookup(earliest.select(*_REPORT), earliest.schema).selectExpr(*_REPORT, f"{order} AS stored")
-            news = earliest.join(stored, _REPORT, "left").filter(f"stored IS NULL OR {order} < stored")
-            table.upsert(news.drop("stored"), batch_id)
 
-    return job.start(snapshots, store)
+def store_sightings(target: str, snapshots: DataFrame, batch_id: int) -> None:
+    """Store the reports that are new or were seen earlier than known. Only their months of the table are read."""
+    table = _sightings_table(snapshots.sparkSession, target)
+    records = feed_records(on_all_cores(snapshots, "snapshot_id")).selectExpr(*_SIGHTING_COLUMNS)
+    earliest = first_per_key(records, _REPORT, _SIGHTING_ORDER).filter("submitted_at IS NOT NULL")
+    if not table.exists():
+        table.upsert(earliest, batch_id)
+        return
+    with cached(earliest):
+        order = f"struct({', '.join(_SIGHTING_ORDER)})"
+        stored = table.lookup(earliest.select(*_REPORT), earliest.schema).selectExpr(*_REPORT, f"{order} AS stored")
+        news = earliest.join(stored, _REPORT, "left").filter(f"stored IS NULL OR {order} < stored")
+        table.upsert(news.drop("stored"), batch_id)
 
 
 def read_sightings(spark: SparkSession, target: str) -> DataFrame:
@@ -67,7 +106,12 @@ def read_sightings(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _sightings_table(spark: SparkSession, target: str) -> KeyedTable:
-    return KeyedTable(spark, target, keys=_REPORT, precedence=_SIGHTING_ORDER)
+    month = F.expr("12 * year(submitted_at) + month(submitted_at)")
+    return KeyedTable(spark, target, keys=_REPORT, precedence=_SIGHTING_ORDER, bucket=month)
+
+
+def _download_log(spark: SparkSession, target: str) -> KeyedTable:
+    return KeyedTable(spark, f"{str(target).rstrip('/')}-downloads", keys=["snapshot_id"])
 
 
 def stream_refresh_current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,6 +121,14 @@ def stream_refresh_current(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, job.target)
 
 
+def follow_overwritten_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the snapshots as downloads to one path per dispatch area into a current table, and account for each."""
+    job = StreamJob.temporary(spark)
+    downloads = stream_table(spark, data_dir, FEED_SNAPSHOTS).withColumn("file_path", F.col("dispatch_area"))
+    drain(job.start(downloads, partial(store_downloads, job.target)))
+    return read_download_log(spark, job.target)
+
+
 def stream_first_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reduce the overlapping snapshots to distinct reports, with the delay before each was first seen."""
     job = StreamJob.temporary(spark)

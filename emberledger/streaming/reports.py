@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -19,6 +19,7 @@ from emberledger.sources.tables import read_table, stream_table
 from emberledger.streaming.runner import StreamJob, drain
 
 SESSION_GAP_HOURS = 72
+IDS_PER_RANGE = 1_000_000
 
 _LATEST_COLUMNS = typed_columns(
     f"""{INCIDENT} bigint, row_id bigint, reported_at timestamp_ntz, incident_name string, curr_incident_area double,
@@ -30,6 +31,11 @@ _SESSION_COLUMNS = typed_columns("started_at timestamp_ntz, ended_at timestamp_n
 _SESSIONS_SCHEMA = f"{INCIDENT} bigint, sessions array<struct<{ddl_of(_SESSION_COLUMNS)}>>"
 
 
+def id_range(name: str) -> Column:
+    """A bucket for stored rows. Ids grow with time, so a batch touches few ranges, and a late row only one more."""
+    return F.expr(f"{name} DIV {IDS_PER_RANGE}")
+
+
 def follow_latest_reports(reports: DataFrame, job: StreamJob) -> list[StreamingQuery]:
     """Keep each incident's latest report and number of reports, and quarantine rows without an id or a time.
 
@@ -106,7 +112,7 @@ def follow_sessions(reports: DataFrame, job: StreamJob, gap_hours: int = SESSION
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        table = KeyedTable(batch.sparkSession, job.target, [INCIDENT])
+        table = KeyedTable(batch.sparkSession, job.target, [INCIDENT], bucket=id_range(INCIDENT))
         if table.holds_batch(batch_id):
             return
         with cached(_spans(batch, gap_hours)) as spans:

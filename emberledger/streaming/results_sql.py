@@ -1,6 +1,6 @@
 """What each stream's table holds once all input is drained, in DuckDB SQL."""
 
-from emberledger.plans.feed_sql import FEED_RECORDS_SQL
+from emberledger.plans.feed_sql import ACCEPTED_OFFERS_SQL, FEED_RECORDS_SQL, VALIDATE_SNAPSHOTS_SQL
 from emberledger.plans.formats_sql import ERA_C_REPORTS_SQL
 from emberledger.plans.ingest_sql import CONVERSION_OUTCOMES_SQL
 from emberledger.plans.losses_sql import STRUCTURE_LINES
@@ -15,6 +15,19 @@ FROM ({CONVERSION_OUTCOMES_SQL}) JOIN archive_files USING (file_path)
 GROUP BY data_year, table_name
 """
 
+DOWNLOAD_LOG_SQL = f"""
+WITH stored AS (
+    SELECT snapshot_id FROM ({ACCEPTED_OFFERS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY ics_id ORDER BY fetched_at DESC, snapshot_id DESC) = 1
+)
+SELECT snapshot_id, dispatch_area, (row_number() OVER path)::INTEGER AS download_no,
+    coalesce(json_text, '') IS DISTINCT FROM lag(coalesce(json_text, '')) OVER path AS changed, status,
+    coalesce(n_stored, 0) AS n_stored
+FROM feed_snapshots JOIN ({VALIDATE_SNAPSHOTS_SQL}) USING (snapshot_id)
+LEFT JOIN (SELECT snapshot_id, count(*) AS n_stored FROM stored GROUP BY ALL) USING (snapshot_id)
+WINDOW path AS (PARTITION BY dispatch_area ORDER BY snapshot_id)
+"""
+
 FIRST_SIGHTINGS_SQL = f"""
 SELECT ics_id, submitted_at, snapshot_id, fetched_at AS first_seen_at,
     floor((epoch_us(fetched_at) - epoch_us(submitted_at)) / 1e6)::BIGINT AS delay_seconds, ics_wildfire_area

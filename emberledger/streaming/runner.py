@@ -10,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emberledger.scratch import scratch_path
 
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -29,11 +32,22 @@ class StreamJob:
         return cls(target=f"{folder}/table", checkpoint=f"{folder}/checkpoint")
 
     def start(self, rows: DataFrame, store: Callable[[DataFrame, int], None], name: str = "main") -> StreamingQuery:
-        """Hand each batch of new or changed rows to ``store``, which sees the last batch again after a stop."""
+        """Hand each batch of new or changed rows to ``store``, which sees the last batch again after a stop.
+
+        No row is ever too late, so state never expires. Unless the session has chosen a state store, it is therefore
+        set to RocksDB, which keeps state off the heap. An existing checkpoint stays with the store that it began with.
+        """
+        if rows.sparkSession.conf.get(_STATE_STORE_SETTING, None) is None:
+            rows.sparkSession.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{self.checkpoint}/{name}")
         return writer.foreachBatch(store).trigger(**trigger).start()
 
+    def poll(self, spark: SparkSession, look: Callable[[], None]) -> StreamingQuery:
+        """Call ``look`` at every trigger. This suits folders, where Spark's file source takes a path only once."""
+        ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        return self.start(ticks, lambda *_: look(), name="polling")
+
 
 def drain(*queries: StreamingQuery) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error."""

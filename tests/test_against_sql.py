@@ -164,6 +164,8 @@ CASES = [
     (damage_streams.stream_report_damage, results_sql.REPORT_DAMAGE_SQL),
     (export_streams.stream_convert_archive, results_sql.CONVERSION_TOTALS_SQL),
     (feed_streams.stream_refresh_current, current_sql.REFRESH_CURRENT_SQL),
+    (quality.audit_published_tables, quality_sql.AUDIT_FINDINGS_SQL),
+    (feed_streams.follow_overwritten_feed, results_sql.DOWNLOAD_LOG_SQL),
     (feed_streams.stream_first_sightings, results_sql.FIRST_SIGHTINGS_SQL),
     (report_streams.stream_latest_reports, results_sql.LATEST_REPORTS_SQL),
     (report_streams.stream_daily_activity, results_sql.DAILY_ACTIVITY_SQL),

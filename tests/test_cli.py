@@ -58,6 +58,9 @@ def test_from_files_to_a_quality_profile(spark, run, csv_folder, hostile_dir, tm
     assert_rows(
         PublishedTable(spark, profile).read().filter("n > 0").select("year", "median"), [(2005, 2.0), (2025, 4.04686)]
     )
+    run("audit", historical=historical, current=current, target=tmp_path / "findings")
+    findings = PublishedTable(spark, tmp_path / "findings").read()
+    assert rows(findings.groupBy("finding", "year").count()) == [("new_gap", 2005, 5), ("new_gap", 2025, 5)]
 
 
 def test_file_streams_take_files_however_old(spark, run, csv_folder, tmp_path):

@@ -2,17 +2,21 @@
 
 import csv
 import io
+import os
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from emberledger import schemas
-from emberledger.plans import ingest
+from emberledger.plans import ingest, steps
 from emberledger.plans.ingest_sql import CONVERSION_OUTCOMES_SQL
 from emberledger.sources import csv_folder, csv_text
 from emberledger.sources.converted import ConvertedArchive
 from emberledger.sources.published import PublishedTable
+from emberledger.streaming.exports import follow_export_folder
+from emberledger.streaming.runner import StreamJob, drain
 from tests.support import assert_matches_sql, assert_rows, frame, rows, settings
 
 INCIDENTS = schemas.ERA_C_INCIDENTS.source_name
@@ -118,7 +122,7 @@ def test_declared_columns_get_declared_types_and_others_inferred_ones(spark, tmp
     assert rows(archive.read("UNITS"), "code", "open", "staff", "closed", "data_year_", "data_year") == [
         ("052", True, 3.0, None, 1999.0, 2020)
     ]
-    assert list(tmp_path.glob("tables/UNITS/*/data_year=2020/*.parquet"))
+    assert list(tmp_path.glob("tables/UNDECLARED/*/table=UNITS/data_year=2020/*.parquet"))
     assert archive.read_input(schemas.ERA_C_INCIDENTS).isEmpty()
     assert rows(archive.log().filter("NOT usable"), "missing_columns") == [(["IRWIN_IDENTIFIER"],)]
 
@@ -146,20 +150,88 @@ def test_reruns_add_only_new_and_repaired_files(spark, tmp_path):
 
 def test_a_stopped_conversion_resumes_without_duplicates(spark, tmp_path, monkeypatch):
     archive, append = ConvertedArchive(spark, str(tmp_path)), PublishedTable.append
-    files = {"2020/DONE.csv": "A\n1", "2020/GROWN.csv": "A\n2", "2020/STOPPED.csv": "A\n3"}
+    done, stopped = INCIDENTS, schemas.LOOKUP_CODES.source_name
+    files = {f"2020/{name}.csv": "A,B\n1,2" for name in (done, stopped, "GROWN", "CHANGED", "WITHDRAWN")}
 
     def stop_at_one_table(table, *arguments):
-        if table.path.endswith("STOPPED"):
+        if table.path.endswith(stopped):
             raise InterruptedError
         append(table, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(PublishedTable, "append", stop_at_one_table)
         archive.convert(landed(spark, files))
-    files["2021/GROWN.csv"] = "A\n4"
+    assert rows(archive.stored_rows()) == []
+    del files["2020/WITHDRAWN.csv"]
+    files |= {"2021/GROWN.csv": "A\n4", "2020/CHANGED.csv": "C\n5"}
     archive.convert(landed(spark, files))
     assert rows(archive.stored_rows(), "file_path") == sorted((path,) for path in files)
-    assert len(list((tmp_path / "tables" / "DONE").iterdir())) == 1
+    assert_rows(archive.read("GROWN").select("a", "b"), [(1.0, 2.0), (4.0, None)])
+    assert len(list((tmp_path / "tables" / done).iterdir())) == 1
+
+
+def test_a_file_sent_again_replaces_its_own_rows_and_columns_once(spark, tmp_path):
+    sound = f"{INCIDENT_HEADER}\n1,01,x"
+    deliveries = {
+        f"2020/a/{INCIDENTS}.csv": ("INCIDENT_NUMBER,OLD\n1,2\n3,4", sound, "replaced", 2, 1),
+        "2020/b/T.csv": ("A\n1", "A\n1", "unchanged", 1, 1),
+        "2020/c/T.csv": ("", "A\n2", "repaired", 0, 1),
+        "2020/d/T.csv": ("A\n3", "", "kept", 1, 1),
+        "2020/e/T.csv": ("A\n4", "A\n", "replaced", 1, 0),
+        "2020/f/T.csv": (None, 'A\n"cut', "failed", 0, 0),
+    }
+    first, second = ({path: case[n] for path, case in deliveries.items()} for n in (0, 1))
+    archive = ConvertedArchive(spark, str(tmp_path))
+    archive.convert(landed(spark, first))
+    outcomes = ingest.reconvert(archive, landed(spark, second, day=2))
+    expected = [(path, *case[2:]) for path, case in deliveries.items()]
+    assert rows(outcomes, "file_path", "action", "rows_before", "rows_after") == expected
+    assert archive.deliveries().filter("status = 'failed'").count() == 4
+    archive.convert(landed(spark, first, day=3).union(landed(spark, second, day=4)))
+    assert rows(archive.read("T"), "a") == [(1.0,), (2.0,), (3.0,)]
+    assert rows(archive.read_input(schemas.ERA_C_INCIDENTS), "irwin_identifier") == [("x",)]
+    assert "old" not in archive.read(INCIDENTS).columns
+
+
+def test_a_followed_folder_logs_every_file_takes_corrections_and_leaves_no_scratch(spark, tmp_path):
+    folder, job = tmp_path / "in" / "2020", StreamJob(str(tmp_path / "converted"), str(tmp_path / "checkpoint"))
+    folder.mkdir(parents=True)
+    scratch = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(scratch.iterdir())
+    landings = [{"T": "A\n1", "EMPTY": "", "LATE": "", "_HIDDEN": "A\n1"}, {"T": "A\n2", "LATE": "A"}]
+    for second, texts in enumerate(landings):
+        for name, text in texts.items():
+            (folder / f"{name}.csv").write_text(text)
+            os.utime(folder / f"{name}.csv", (1_750_000_000 + second,) * 2)
+        drain(follow_export_folder(spark, str(folder.parent), job))
+    archive = ConvertedArchive(spark, job.target)
+    expected = [("EMPTY", "failed"), ("LATE", "repaired"), ("T", "replaced"), ("_HIDDEN", "failed")]
+    assert rows(archive.log(), "table_name", "action") == expected
+    assert set(scratch.iterdir()) == before
+    assert rows(archive.read("T"), "a") == [(2.0,)]
+
+
+def test_a_file_of_any_width_is_converted_beside_the_others(spark, tmp_path):
+    archive, names = ConvertedArchive(spark, str(tmp_path)), ",".join(f"C{number}" for number in range(200_001))
+    archive.convert(landed(spark, {"2020/WIDE.csv": f"{names}\n{names}", "2020/T.csv": "A\n1"}))
+    assert rows(archive.log(), "n_columns", "n_stored") == [(1, 1), (200_001, 1)]
+    assert rows(archive.read("T"), "a") == [(1.0,)]
+
+
+def test_the_number_of_jobs_does_not_grow_with_the_number_of_table_names(spark, tmp_path):
+    def jobs(names: int) -> int:
+        files = {f"2020/OFFICE{n}_{table}.csv": "A\n1" for n in range(names) for table in (INCIDENTS, "UNITS")}
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{names} names")
+        ConvertedArchive(spark, str(tmp_path / str(names))).convert(landed(spark, files))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{names} names"))
+
+    assert jobs(2) == jobs(200)
+
+
+def test_a_range_of_years_converts_and_reads_no_others(spark, sample_dir, tmp_path):
+    years = set(rows(steps.converted_rows(spark, sample_dir, 2005, 2006, str(tmp_path)), "data_year"))
+    assert years == set(rows(ConvertedArchive(spark, str(tmp_path)).log(), "data_year")) == {(2005,), (2006,)}
 
 
 def test_any_declared_table_can_be_scanned_over_a_range_of_years(spark):

@@ -1,9 +1,11 @@
 """Reading snapshots and maintaining the current table. All JSON here, the broken texts too, is made up."""
 
 import json
+import os
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from emberledger.operators.checks import ValidationError
 from emberledger.plans import current, feed
@@ -11,7 +13,9 @@ from emberledger.plans.current_sql import REFRESH_CURRENT_CORRECTED_SQL, REFRESH
 from emberledger.schemas import FATALITIES, FEED_SNAPSHOTS
 from emberledger.sources.published import KeyedTable, PublishedTable
 from emberledger.sources.rejects import rejects_path
-from emberledger.sources.snapshots import read_snapshots
+from emberledger.sources.snapshots import read_snapshot_files, read_snapshots
+from emberledger.streaming import feed as feed_streams
+from emberledger.streaming.runner import StreamJob, drain
 from tests.support import assert_matches_sql, assert_rows, frame, rows
 
 
@@ -59,6 +63,12 @@ def test_only_one_strict_array_of_objects_is_readable(spark):
         '[{"a": "\\q"}]',
         '[{"a": "\t"}]',
         "\N{BYTE ORDER MARK}[]",
+        '[{}]],"x":[[]',
+        '[{}]],"closed":true} <html>',
+        '[{}],[{}]]} <html>',
+        '[]],"parts":[[{}],[{}]',
+        '[{"STATE": +1.5}]',
+        "[{1.5: 1.5}]",
     ]
     verdicts = rows(feed.snapshot_verdicts(snapshots(spark, *readable, *unreadable)), "snapshot_id", "status")
     assert (
@@ -74,6 +84,8 @@ def test_values_are_kept_as_written_and_the_last_of_a_repeated_key_counts(spark,
         '"STATE": -0': "-0",
         '"STATE": 123456789012345678901234567890': "123456789012345678901234567890",
         '"STATE": true': "true",
+        '"ST\\u0041TE": 1.50': "1.50",
+        '"STATE": {"STATE":1.50,"b":[1e1,"2.0"]}': '{"STATE":1.50,"b":[1e1,"2.0"]}',
         '"STATE": {"a":[1.5]}': '{"a":[1.5]}',
         '"STATE": " \\u00f1\\n"': " ñ\n",
         '"STATE": "\\"STATE\\": 1.50,"': '"STATE": 1.50,',
@@ -156,3 +168,46 @@ def test_the_corrected_table_does_not_depend_on_the_order_of_merges(spark, hosti
         ("unreadable",),
         ("wrong_unit",),
     }
+
+
+def download(path, second: int, records: list | None) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("" if records is None else json.dumps(records))
+    os.utime(path, (1_750_000_000 + second,) * 2)
+
+
+def test_files_of_equal_time_go_by_path_and_an_empty_one_is_refused(spark, tmp_path):
+    for number in range(1, 10):
+        download(tmp_path / "in" / f"00{number}.json", 0, [report("a", number)])
+    download(tmp_path / "in" / "010.json", 0, None)
+    files, target = read_snapshot_files(spark, str(tmp_path / "in")), str(tmp_path / "current")
+    with pytest.raises(ValidationError, match="unreadable"):
+        current.merge_snapshots(files, target, strict=True)
+    assert deaths(current.merge_snapshots(files, target)) == {"a": 9}
+    assert rows(PublishedTable(spark, rejects_path(target)).read(), "snapshot_id") == [(10,)]
+
+
+def test_downloads_over_one_path_are_each_taken_once_across_a_crash(spark, tmp_path, monkeypatch):
+    job = StreamJob(str(tmp_path / "current"), str(tmp_path / "checkpoint"))
+    path, store = tmp_path / "in" / "north" / "feed.json", feed_streams.store_downloads
+
+    def look_after(second: int, records: list | None) -> None:
+        download(path, second, records)
+        drain(feed_streams.follow_landing_folder(spark, str(tmp_path / "in"), job))
+
+    def store_and_crash(*arguments):
+        store(*arguments)
+        raise InterruptedError("stopped for the test")
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
+        patch.setattr(feed_streams, "store_downloads", store_and_crash)
+        look_after(1, [report("a", 1), report("b", 1)])
+    for second, records in [(2, None), (3, [report("b", 2)]), (4, [report("b", 2)]), (4, [report("b", 2)])]:
+        look_after(second, records)
+    assert deaths(current.read_current(spark, job.target)) == {"a": 1, "b": 2}
+    assert rows(feed_streams.read_download_log(spark, job.target), "download_no", "changed", "status", "n_stored") == [
+        (1, True, "accepted", 1),
+        (2, True, "unreadable", 0),
+        (3, True, "accepted", 0),
+        (4, False, "accepted", 1),
+    ]

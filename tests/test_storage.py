@@ -70,6 +70,18 @@ def test_upserts_give_the_same_table_before_and_after_folding(spark, tmp_path):
     assert_rows(table.lookup(frame(spark, "key int", [(4,), (9,)]), PAIRS), [(4, 4)])
 
 
+def test_folding_spares_a_large_old_version_and_lookups_open_only_their_buckets(spark, tmp_path):
+    table = KeyedTable(spark, tmp_path, ["key"], max_parts=2, bucket=F.expr("key DIV 10000"))
+    table.upsert(spark.range(50_000).selectExpr("int(id) AS key", "hash(id) AS value"))
+    for value in range(6):
+        table.upsert(frame(spark, PAIRS, [(value % 3, value)]))
+    assert table.versions()[0].number == 1 and len(table.versions()) <= 3
+    assert table.read().count() == 50_000
+    for file in tmp_path.glob("*/key_bucket=[1-4]/*.parquet"):
+        file.write_text("corrupted on purpose")
+    assert rows(table.lookup(frame(spark, "key int", [(0,), (2,)]), PAIRS)) == [(0, 3), (2, 5)]
+
+
 def test_precedence_beats_the_order_of_writing(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["key"], precedence=[F.desc("value")], max_parts=1)
     for value in (5, 3, 4):

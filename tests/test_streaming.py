@@ -11,6 +11,7 @@ from emberledger.plans.current import read_current
 from emberledger.plans.current_sql import REFRESH_CURRENT_SQL
 from emberledger.schemas import ARCHIVE_FILES, ERA_C_REPORTS, ERA_C_STRUCTURES, FEED_SNAPSHOTS, FIPS_CODES
 from emberledger.sources.converted import ConvertedArchive
+from emberledger.sources.published import PublishedTable
 from emberledger.sources.tables import read_table, stream_parquet
 from emberledger.streaming import damage, exports, feed, reports, results_sql
 from emberledger.streaming.runner import StreamJob, drain
@@ -76,6 +77,7 @@ def test_conversion(spark, hostile_dir, rough_ride):
 
 def test_latest_reports_account_for_every_row(spark, hostile_dir, rough_ride):
     target = rough_ride(reports.follow_latest_reports, ERA_C_REPORTS)
+    assert "RocksDB" in (Path(target).parent / "checkpoint" / "main" / "offsets" / "0").read_text()
     latest = reports.read_latest_reports(spark, target)
     assert assert_matches_sql(latest, hostile_dir, results_sql.LATEST_REPORTS_SQL)
     counted = sum(count for (count,) in rows(latest, "n_reports"))
@@ -107,3 +109,14 @@ def test_a_late_report_exactly_one_gap_from_two_sessions_joins_them(spark, tmp_p
         write_rows(tmp_path / "landing" / f"{days[0]}.parquet", ERA_C_REPORTS, arrivals)
         drain(reports.follow_sessions(stream_parquet(spark, str(tmp_path / "landing"), ERA_C_REPORTS), job))
         assert rows(reports.read_sessions(spark, job.target), "n_reports") == sizes
+
+
+def test_twenty_batches_of_both_sides_give_the_batch_result_from_few_versions(spark, hostile_dir, tmp_path):
+    tables, job = (ERA_C_REPORTS, ERA_C_STRUCTURES), StreamJob(str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    for table in tables:
+        data = pq.read_table(Path(hostile_dir) / f"{table.name}.parquet").to_pylist()
+        for part in range(20):
+            write_rows(tmp_path / table.name / f"{part}.parquet", table, data[part::20])
+    drain(damage.follow_damage(*(stream_parquet(spark, str(tmp_path / table.name), table, 1) for table in tables), job))
+    assert assert_matches_sql(damage.read_damage(spark, job.target), hostile_dir, results_sql.REPORT_DAMAGE_SQL)
+    assert len(PublishedTable(spark, f"{job.checkpoint}/arrivals").versions()) < 10
