@@ -1,23 +1,26 @@
 """From raw documents to packed training sequences: filter by quality, drop near duplicates, mask personal data, pack.
 
 Each stage takes the session, the documents that its predecessor kept and the folder of input tables. The two quality
-stages learn from that folder's labelled documents, because after the first of them few bad examples are left.
+stages learn from that folder's labelled documents, because after the first of them few bad examples are left. Every
+stage but the last passes extra columns on, whatever their names, and turns an empty table into an empty table.
 """
 
 from __future__ import annotations
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberledger.llm.corpus import quality_examples, read_documents
-from emberledger.llm.packing import packing_plan
+from emberledger.llm.packing import assemble_sequences, pack_documents
 from emberledger.llm.pii import find_personal_data, mask_spans
 from emberledger.llm.quality_classifier import fit_quality_classifier, score_quality
 from emberledger.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from emberledger.llm.simhash import drop_near_duplicates
 from emberledger.scratch import materialize
+from emberledger.session import build_session
 
 
 def keep_well_scored(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +50,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence. A null text is packed as an empty one."""
-    return packing_plan(docs)
+    """Give the tokens of each piece and their place in a training sequence. A null text is packed as an empty one."""
+    return pack_documents(docs)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -68,6 +71,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline and write one row per training sequence."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--source", required=True, metavar="PATH", help="folder with documents and labels")
+    parser.add_argument("--target", required=True, metavar="PATH", help="new folder for the sequences")
+    parser.add_argument("--master", help="Spark master, if not set by spark-submit")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(options.master), options.source)).write.parquet(options.target)
+
+
 def _boxed(docs: DataFrame) -> DataFrame:
     """The id and text beside the whole row as ``document``, where no operator's results can replace its columns."""
     return docs.select("doc_id", "text", F.struct("*").alias("document"))
+
+
+if __name__ == "__main__":
+    main()

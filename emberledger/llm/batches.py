@@ -33,6 +33,11 @@ def batch_function(
     return F.arrow_udf(apply, result_type)
 
 
+def utf8_text(text_col: str) -> Column:
+    """A text that numpy code can rely on: null is empty, and bytes that aren't UTF-8 are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(text_col, F.lit("")))
+
+
 def slices_of(values: pa.Array, slice_bytes: int) -> list[pa.Array]:
     """Runs of consecutive values. A value is never cut, so a run exceeds ``slice_bytes`` by at most its last one."""
     before = value_offsets(values)[:-1] + _ROW_BYTES * np.arange(len(values))
@@ -42,7 +47,10 @@ def slices_of(values: pa.Array, slice_bytes: int) -> list[pa.Array]:
 
 @functools.lru_cache(maxsize=1)
 def ship_library(context: SparkContext) -> None:
-    """Have Spark send this package to its Python workers, which may not have it installed."""
+    """Have Spark send this package to its Python workers, which may not have it installed.
+
+    The archive lies in Spark's own folder for such files, from where Spark serves it and removes it in the end.
+    """
     package = Path(emberledger.__file__).parent
     if not package.is_dir():
         return  # It was imported from an archive that was submitted with the application.

@@ -20,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberledger.llm.batches import batch_function, byte_strings, flat_bytes, value_offsets
+from emberledger.llm.batches import batch_function, byte_strings, flat_bytes, utf8_text, value_offsets
 from emberledger.llm.corpus import read_documents
 from emberledger.llm.expressions import with_fields
 from emberledger.llm.pretokenizer import slice_offsets
@@ -44,7 +44,8 @@ def encode_texts(
     tokens maps back to its text. ``decoded`` adds the bytes that the ids decode to, without a second pass.
 
     A null or empty text has no tokens, and a long one is encoded whole. Of pairs with equal rank the leftmost merges
-    first. Every row is kept, repeated or not, and columns named like the new ones are replaced.
+    first. Every row is kept, repeated or not, so an empty table stays empty. Columns named like the new ones are
+    replaced.
     """
     vocabulary = share_vocabulary(documents.sparkSession, ranks_path, RANKS_FILE)
     fields = ["ids array<int>", *["offsets array<int>"] * offsets, *["decoded binary"] * decoded]
@@ -62,7 +63,7 @@ def encode_texts(
         return pa.StructArray.from_arrays(columns.values(), list(columns))
 
     encoded = batch_function(documents.sparkSession, encode, ", ".join(fields))
-    return with_fields(documents, encoded(F.coalesce(text_col, F.lit(""))))
+    return with_fields(documents, encoded(utf8_text(text_col)))
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str | None = None, ids_col: str = "ids") -> DataFrame:

@@ -113,10 +113,11 @@ def _candidates(histogram: list[Row], statistics: Sequence[str]) -> Iterator[tup
 
 
 def _plain_number_between(low: float, high: float) -> float:
-    """A number with few digits in the middle half of an interval."""
-    middle = (low + high) / 2
-    rounded = (float(f"{middle:.{digits}g}") for digits in range(1, 18))
-    return next(number for number in rounded if abs(number - middle) <= (high - low) / 4)
+    """A number with few digits in the middle half of an interval, on the logarithmic scale of the bins."""
+    start, end = (math.asinh(value / _RESOLUTION) for value in (low, high))
+    least, middle, most = (_RESOLUTION * math.sinh(start + (end - start) * share) for share in (0.25, 0.5, 0.75))
+    rounded = (float(f"{middle:.{digits}g}") for digits in range(1, 16))
+    return next((number for number in rounded if least <= number <= most and low <= number < high), low)
 
 
 def _prune(examples: DataFrame, rule: Rule, min_precision: float) -> Rule | None:

@@ -46,14 +46,15 @@ def near_duplicate_vectors(
     to) and whether it is ``kept`` because that id is its own. A row links with nothing if its group is null, or its
     vector is null, empty, zero or has a null or non-finite component. Vectors of different lengths never link.
     Repeated rows are copies that link with each other. A row with a null id links but is never kept. Other columns
-    are ignored. ``max_pivots`` and ``tile_rows`` change the speed and never the result.
+    are ignored, and an empty table stays empty. ``max_pivots`` and ``tile_rows`` change the speed and never the result.
     """
     group = F.col(group_col) if group_col else F.lit(0)
     rows = vectors.select(F.col(id_col).alias("id"), group.alias("label"), F.col(vector_col).alias("vector"))
     finite = F.forall("vector", lambda value: F.abs(value) < float("inf"))
     usable = (F.isnotnull("label") & finite & F.exists("vector", lambda value: value != 0)).eqNullSafe(True)
 
-    copies = rows.filter(usable).groupBy("label", "vector").agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
+    alike = rows.filter(usable).groupBy("label", "vector")
+    copies = alike.agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
     # The numbers are stored before anything reads them, so a task that runs again cannot change them.
     nodes = materialize(copies.withColumn("node", F.monotonically_increasing_id()), "vectors")
     join_tile = functools.partial(_tile_links, min_cosine=min_cosine)

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberledger.llm.batches import batch_function, code_points, flat_bytes, ship_library, slices_of
+from emberledger.llm.batches import batch_function, code_points, flat_bytes, ship_library, slices_of, utf8_text
 from emberledger.llm.corpus import is_held_out, labelled_sample, read_corpus_table, read_documents
 from emberledger.llm.expressions import with_fields
 from emberledger.operators.groups import top_per_key
@@ -104,7 +104,7 @@ def fit_language_model(
     """
     labels = documents.select("doc_id", F.col("lang").alias("label"))
     drawn = labelled_sample(documents, labels, rows_per_language, per_label=True)
-    sample = materialize(drawn.filter(_has_letter("text")), "examples")
+    sample = materialize(drawn.filter(_has_letter("text")).withColumn("text", utf8_text("text")), "examples")
     languages = tuple(sorted(row.label for row in sample.select("label").distinct().collect()))
     if not languages:
         return LanguageModel((UNDETERMINED,), order, np.zeros(0, np.uint64), np.zeros((0, 1)))
@@ -128,13 +128,14 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text_col: str
     """Add ``lang_pred``, the likeliest language of the whole text, and a ``score`` from 0 to 1.
 
     A text that is null or has no letter is ``und`` with score 0. Of tied languages the first in alphabetical order
-    wins. Every row is kept, repeated or not, and columns named like the new ones are replaced.
+    wins. Every row is kept, repeated or not, so an empty table stays empty. Columns named like the new ones are
+    replaced.
     """
     spark = documents.sparkSession
     shared = spark.sparkContext.broadcast(model)
     result_type = "lang_pred string, score double"
     predict = batch_function(spark, lambda texts: shared.value.predict(texts), result_type, _SLICE_BYTES)
-    return with_fields(documents, predict(F.when(_has_letter(text_col), F.col(text_col))))
+    return with_fields(documents, predict(F.when(_has_letter(text_col), utf8_text(text_col))))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

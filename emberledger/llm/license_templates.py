@@ -57,8 +57,8 @@ GNU_NOTICE = """This program is free software: you can redistribute it and/or mo
 Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version."""
 
-MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
-was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
 _GNU_LICENSES = {
     "GPL-2.0": ("General", "2"),

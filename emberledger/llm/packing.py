@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from emberledger.llm.batches import batch_function, byte_strings, ship_library
+from emberledger.llm.batches import batch_function, byte_strings, ship_library, utf8_text
 from emberledger.llm.bpe import ID_BYTES, SliceEncoder, share_vocabulary
 from emberledger.llm.corpus import read_documents
 from emberledger.llm.expressions import unused_name
@@ -45,7 +45,7 @@ def cut_pieces(
     There is one row per piece: the id, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
     and ``ids`` (little-endian 32-bit integers). All pieces but a document's first are full. A null or empty text is
     just ``end_id``, and the spelling of a special token is ordinary text. Rows with null or repeated ids are
-    documents like any other. Other columns are ignored.
+    documents like any other. Other columns are ignored, and an empty table has no pieces.
     """
     definition = share_vocabulary(documents.sparkSession, tokenizer_path, TOKENIZER_FILE)
 
@@ -62,7 +62,7 @@ def cut_pieces(
         return pa.ListArray.from_arrays(piece_bounds, pa.StructArray.from_arrays(columns.values(), list(columns)))
 
     result_type = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
-    pieces = batch_function(documents.sparkSession, cut, result_type)(F.coalesce(text_col, F.lit("")))
+    pieces = batch_function(documents.sparkSession, cut, result_type)(utf8_text(text_col))
     return documents.select(id_col, F.inline_outer(pieces))
 
 
@@ -102,14 +102,15 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(ids.alias("ids"), parts["offset"].alias("offsets"))
 
 
-def packing_plan(documents: DataFrame) -> DataFrame:
-    """Where each piece of each document goes. A checksum stands for its ids, so that no tokens are shuffled."""
-    return pack_pieces(cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def pack_documents(documents: DataFrame, with_ids: bool = True) -> DataFrame:
+    """Cut and pack documents, adding the checksum ``ids_crc32``. Without the ``ids``, no token is shuffled."""
+    pieces = cut_pieces(documents).withColumn("ids_crc32", F.crc32("ids"))
+    return pack_pieces(pieces if with_ids else pieces.drop("ids"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1,024 tokens, and give the place of each piece."""
-    return packing_plan(read_documents(spark, data_dir))
+    return pack_documents(read_documents(spark, data_dir), with_ids=False)
 
 
 class OpenBins:

@@ -29,8 +29,8 @@ def archive_pages(
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, that with the smallest id is a response and the
     others are revisits of it. Null ids come last and equal ids go by record id. A row that repeats another in full
-    repeats its record. Null html is empty and a null url is ``about:blank``. Other columns are ignored.
-    ``captured_at`` defaults to now.
+    repeats its record. Null html is empty and a null url is ``about:blank``. Other columns are ignored, and an empty
+    table gives no archive. ``captured_at`` defaults to now.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha2("payload", 256)).withColumn("record_id", _record_id())

@@ -90,12 +90,12 @@ def find_personal_data(
     marked wherever it occurs, with ``context_`` before the kind that it resembles. ``seeds`` may give more known
     identifiers, as ``value`` and ``kind``. Spans are in order of start, then of ``KINDS``, with discovered ones last.
 
-    A null or empty text has no spans, and a long one is searched whole. Every row is kept, whatever its id. Copies of
-    a text add no evidence, since a pattern counts each distinct identifier once.
+    A null or empty text has no spans, and a long one is searched whole. Every row is kept, whatever its id, so an
+    empty table stays empty. Copies of a text add no evidence, since a pattern counts each distinct identifier once.
     """
     key, extra = unused_name(documents, "_document"), unused_name(documents, "_discovered")
     keyed = documents.withColumn(key, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
-    mentions = materialize(_mentions(keyed.select(F.col(key).alias("document"), F.col(text_col).alias("text"))), "mentions")
+    mentions = materialize(_mentions(keyed.select(key, text_col).toDF("document", "text")), "mentions")
     found = discover_identifiers(mentions, seeds, min_confidence, max_rounds)
 
     located = salted_join(mentions.select("document", "start", "end", "value"), found, ["value"], "document", "inner")

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberledger.llm.batches import all_characters, batch_function, code_points
+from emberledger.llm.batches import all_characters, batch_function, code_points, utf8_text
 from emberledger.llm.corpus import is_held_out, labelled_sample, quality_examples, read_documents
 from emberledger.llm.expressions import with_computed
 from emberledger.llm.trees import Boosting, TreeEnsemble, fit_trees
@@ -44,7 +44,7 @@ def fit_quality_classifier(
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array(text_statistics(texts).tolist(), pa.list_(pa.float64()))
 
-    statistics = batch_function(documents.sparkSession, measure, "array<double>")(F.col("text"))
+    statistics = batch_function(documents.sparkSession, measure, "array<double>")(utf8_text("text"))
     examples = sorted(labelled_sample(documents, labels, max_rows).select("doc_id", "label", statistics).collect())
     rows = np.array([values for _, _, values in examples]).reshape(-1, len(STATISTICS))
     return fit_trees(rows, np.array([label == 1 for _, label, _ in examples], float), boosting)
@@ -55,14 +55,15 @@ def score_quality(
 ) -> DataFrame:
     """Add ``score``, the probability that the whole text is good, and ``predicted``: 1 from ``min_score`` up, else 0.
 
-    Only the text counts, and a null one is scored as an empty one. Every row is kept, repeated or not, and columns
-    named like the new ones are replaced.
+    Only the text counts, and a null one is scored as an empty one. Every row is kept, repeated or not, so an empty
+    table stays empty. Columns named like the new ones are replaced.
     """
 
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(model.probability(text_statistics(texts)))
 
-    scored = with_computed(documents, "score", batch_function(documents.sparkSession, score, "double")(F.col(text_col)))
+    probability = batch_function(documents.sparkSession, score, "double")(utf8_text(text_col))
+    scored = with_computed(documents, "score", probability)
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 

@@ -64,7 +64,7 @@ def with_statistics(documents: DataFrame, text_col: str = "text") -> DataFrame:
 def learn_quality_rules(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> list[Rule]:
     """Rules that reject what the fixed ones let through although its ``label`` isn't 1.
 
-    They are learned on at most ``max_rows`` documents drawn by ``labelled_sample``. With no such example there are none.
+    They are learned on at most ``max_rows`` documents drawn by ``labelled_sample``. No examples give no rules.
     """
     measured = with_statistics(labelled_sample(documents, labels, max_rows))
     statistics = ["n_words", *RATIOS]
@@ -78,16 +78,18 @@ def apply_quality_rules(documents: DataFrame, rules: Sequence[Rule], text_col: s
     """Add the columns of ``with_statistics``, the first of ``rules`` that rejects the text, and whether it is ``kept``.
 
     A text is kept if it passes the fixed rules and ``failed_rule`` is null, so a null or empty one never is. A value
-    equal to a threshold is not above it. Every row comes back, repeated or not, and columns named like the new ones
-    are replaced.
+    equal to a threshold is not above it. Every row comes back, repeated or not, so an empty table stays empty. Columns
+    named like the new ones are replaced.
     """
-    judged = with_fields(with_statistics(documents, text_col), F.struct("base_failed", first_match(rules).alias("failed_rule")))
+    verdicts = F.struct("base_failed", first_match(rules).alias("failed_rule"))
+    judged = with_fields(with_statistics(documents, text_col), verdicts)
     return judged.withColumn("kept", ~F.col("base_failed") & F.isnull("failed_rule"))
 
 
 def document_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure every document and judge it by the fixed rules and those learned from the quality labels."""
-    judged = apply_quality_rules(read_documents(spark, data_dir), learn_quality_rules(*quality_examples(spark, data_dir)))
+    rules = learn_quality_rules(*quality_examples(spark, data_dir))
+    judged = apply_quality_rules(read_documents(spark, data_dir), rules)
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", "failed_rule")
 
 
@@ -105,6 +107,7 @@ def _repeated_words(windows: Column) -> Column:
 
     def positions(window: Column, place: Column) -> Column:
         starts = window.position, F.get(windows, place - 1).position
-        return F.when(repeats_previous(window, place), F.array(*(start + step for start in starts for step in range(3))))
+        covered = F.array(*(start + step for start in starts for step in range(3)))
+        return F.when(repeats_previous(window, place), covered)
 
     return F.size(F.array_distinct(F.flatten(F.array_compact(F.transform(windows, positions)))))

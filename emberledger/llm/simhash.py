@@ -15,7 +15,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberledger.llm.batches import batch_function
@@ -59,7 +59,8 @@ def near_duplicate_classes(
 
     Words are separated by ASCII white space and lower-cased in A-Z. A text shorter than a shingle is one shingle, and
     a long one is used whole. A bit is set if more than half of the shingles' hashes have it, so a tie leaves it clear.
-    Null and wordless texts have fingerprint 0 and are linked like any other. Other columns are ignored.
+    Null and wordless texts have fingerprint 0 and are linked like any other. Every row comes back, repeated or
+    not, so an empty table stays empty. Other columns are ignored.
     """
 
     def fingerprints(texts: pa.Array) -> pa.Array:
@@ -100,8 +101,7 @@ def drop_near_duplicates(
     Rows that share an id are told apart by their texts. Of rows that repeat both, any one stays.
     """
     key = unused_name(documents, "_document")
-    identity = F.struct(F.isnull(id_col).alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
-    keyed = documents.withColumn(key, identity)
+    keyed = documents.withColumn(key, F.struct(F.isnull(id_col), id_col, F.xxhash64(text_col)))
     classes = near_duplicate_classes(keyed, shingle_words, max_distance, key, text_col)
     firsts = classes.filter(F.col(key) == F.col("component_id")).select(key)
     return keyed.dropDuplicates([key]).join(firsts.distinct(), key).drop(key)
@@ -148,7 +148,7 @@ def _ball(bits: int, radius: int) -> list[int]:
 def _placed(nodes: DataFrame, number: int, segment: _Segment) -> DataFrame:
     """Each fingerprint in its own cell and as a visitor of the nearby cells above it, so that a pair meets once."""
     home = F.shiftrightunsigned("node", segment.shift + segment.key_bits).bitwiseAND((1 << segment.cell_bits) - 1)
-    masks: Column = F.lit(_ball(segment.cell_bits, segment.radius))
+    masks = F.lit(_ball(segment.cell_bits, segment.radius))
     target = home.bitwiseXOR(F.col("mask"))
     reached = nodes.select("node", F.explode(masks).alias("mask")).filter(target >= home)
     return reached.select(

@@ -1,4 +1,4 @@
-"""Histogram gradient-boosted trees for two classes, stored as flat arrays that numpy traverses for many rows at once."""
+"""Histogram gradient-boosted trees for two classes, as flat arrays that numpy traverses for many rows at once."""
 
 from __future__ import annotations
 

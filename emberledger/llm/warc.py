@@ -27,7 +27,8 @@ from pyspark.sql.types import StructType
 from emberledger.filesystem import qualified
 from emberledger.llm.batches import ship_library
 
-CHUNK_BYTES = 1 << 20
+# Small enough that the thousands of rows which Spark's readers hold at once fit in a task.
+CHUNK_BYTES = 1 << 16
 ARCHIVE_BYTES = 1 << 28
 CHUNK_COLUMNS = ("record_id", "chunk_no", "headers", "http_head", "payload_bytes", "data")
 _READ_SCHEMA = (
@@ -184,7 +185,7 @@ def _record_chunks(file: BinaryIO, chunk_bytes: int) -> Iterator[dict]:
     is_http = known.get("content-type", "").startswith("application/http")
     http_head = _read_head(file, min(block_bytes, _LONGEST_HEAD)) if is_http else b""
     remaining = block_bytes - len(http_head)
-    record = {"record_id": known["warc-record-id"], "headers": headers, "http_head": http_head, "payload_bytes": remaining}
+    record = dict(record_id=known["warc-record-id"], headers=headers, http_head=http_head, payload_bytes=remaining)
     digest = hashlib.sha256()
     for number in count():
         data = file.read(max(0, min(remaining, chunk_bytes)))

@@ -71,3 +71,9 @@ def test_the_round_trip_of_the_sample(spark, sample_dir, library):
         digests = (hashlib.sha256(part.encode()).hexdigest() for part in (" ".join(map(str, ids)), text))
         expected.append((doc_id, len(ids), *digests))
     assert_rows(bpe.token_round_trip(spark, sample_dir), expected)
+
+
+def test_bytes_that_are_not_utf8_are_encoded_as_replacement_characters(spark):
+    # The text is corrupted on purpose.
+    encoded = bpe.encode_texts(spark.sql("SELECT string(X'61FF62') AS text"), decoded=True)
+    assert rows(encoded.select("decoded")) == [("a\N{REPLACEMENT CHARACTER}b".encode(),)]

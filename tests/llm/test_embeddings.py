@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from emberledger.llm.embeddings import near_duplicate_vectors
+from emberledger.llm.embeddings import embedding_classes, near_duplicate_vectors
 from tests.llm.support import smallest_reachable, with_clashes
 from tests.support import assert_rows, frame, rows
 
@@ -42,3 +42,10 @@ def test_a_cosine_equal_to_the_threshold_links(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert rows(near_duplicate_vectors(frame(spark, VECTORS, []), group_col="label")) == []
+
+
+def test_a_stored_table_of_floats_is_grouped_by_label(spark, tmp_path):
+    vectors = [(1, [1.0, 0.0], 1), (2, [1.0, 0.2], 1), (3, [1.0, 0.4], 1), (4, [1.0, -0.0], 1), (5, [1.0, 0.0], 2)]
+    frame(spark, VECTORS.replace("double", "float"), vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
+    expected = [(1, 2, 1, True), (2, 3, 1, False), (3, 1, 1, False), (4, 2, 1, False), (5, 0, 5, True)]
+    assert rows(embedding_classes(spark, str(tmp_path))) == expected

@@ -74,7 +74,7 @@ def test_many_streams_waste_little_and_ignore_the_partitioning(spark):
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert rows(packing.packing_plan(frame(spark, DOCUMENTS, []))) == []
+    assert rows(packing.pack_documents(frame(spark, DOCUMENTS, []))) == []
 
 
 def test_the_sample_needs_hardly_more_sequences_than_its_tokens_fill(spark, sample_dir):

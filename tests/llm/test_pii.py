@@ -23,7 +23,8 @@ def is_valid(kind, value):
     if kind == "ip":
         return all(int(part) <= 255 for part in value.split("."))
     if kind == "card":
-        return 12 <= len(digits) <= 19 and sum([*digits[::-2], *(sum(divmod(2 * d, 10)) for d in digits[-2::-2])]) % 10 == 0
+        luhn_sum = sum(digits[::-2]) + sum(sum(divmod(2 * digit, 10)) for digit in digits[-2::-2])
+        return 12 <= len(digits) <= 19 and luhn_sum % 10 == 0
     return kind == "email" or 9 <= len(digits) <= 15
 
 
@@ -42,7 +43,7 @@ def masked(result):
 
 
 def test_fixed_kinds_equal_plain_regular_expressions(spark):
-    parts = ["a@b.c", "_", "@", "1.2.3.4", "256", "0", ".", " ", "-", "+1 (555) 010-0000", "4111111111111111", "😀", "é", "\n"]
+    parts = ["a@b.c", "1.2.3.4", "256", "+1 (555) 010-0000", "4111111111111111", *"_@0. -😀é\n"]
     chance = random.Random(1)
     texts = [*ODD_TEXTS, *("".join(chance.choices(parts, k=chance.randint(1, 14))) for _ in range(1500))]
     texts += ["0000000000001.2.3.4", "99999999999.2.3.4", "a@b.c_d@e.f"]
@@ -60,7 +61,8 @@ def test_patterns_learned_from_seeds_find_other_shapes_and_those_teach_more_patt
     known = [f"{prose(n, 5)}. Ring me on +1 (555) 010-{n:04d}" for n in range(300)]
     local = [f"{prose(n, 5)}. Ring me on 555 01{n:02d}" for n in range(30)]
     elsewhere = [f"Pager: 555 01{n:02d}" for n in range(30)]
-    unrelated = [f"Order number {70000 + n} shipped" for n in range(30)] + ["Order number +1 (555) 010-0001 shipped"] * 50
+    unrelated = [f"Order number {70000 + n} shipped" for n in range(30)]
+    unrelated += ["Order number +1 (555) 010-0001 shipped"] * 50
     table = documents(spark, ["Pager: PX-99120.", *local, *elsewhere, *unrelated, *known])
     texts = masked(pii.find_personal_data(table))
     assert texts[0] == "Pager: [CONTEXT_PHONE]."
@@ -76,7 +78,7 @@ def test_given_seeds_start_a_kind_of_their_own(spark):
 
 
 def test_overlapping_spans_are_masked_as_one_in_every_row(spark):
-    texts = [(1, "é +378282246310005 x 1.2.3.4@b.cd!"), (2, None), (3, ""), (3, "10.0.0.1"), (3, "10.0.0.1"), (None, "x@y.z")]
+    texts = [(1, "é +378282246310005 x 1.2.3.4@b.cd!"), (2, None), (3, ""), *[(3, "10.0.0.1")] * 2, (None, "x@y.z")]
     expected = ["[EMAIL]", "é [PHONE] x [EMAIL]!", None, "", "[IP]", "[IP]"]
     assert masked(pii.find_personal_data(frame(spark, DOCUMENTS, texts))) == expected
 

@@ -33,7 +33,8 @@ def test_trees_learn_an_interaction_and_their_arrays_equal_a_walk_of_each_tree()
 
 def test_statistics_worked_by_hand_do_not_depend_on_the_neighbours():
     text = "Go go go 12!\nété.\nété."
-    expected = [1 / 22, 11 / 22, 2 / 22, 5 / 22, 2 / 22, 1 / 22, np.log(7), 17 / 6, 4 / 6, 4 / 6, 2 / 6, 2 / 5, 1, 2, 2 / 3]
+    expected = [1 / 22, 11 / 22, 2 / 22, 5 / 22, 2 / 22, 1 / 22]
+    expected += [np.log(7), 17 / 6, 4 / 6, 4 / 6, 2 / 6, 2 / 5, 1, 2, 2 / 3]
     found = classifier.text_statistics(pa.array(["Go Go", None, text, "été.", ""]))
     assert found[2] == pytest.approx(expected) and len(expected) == len(classifier.STATISTICS)
     assert not found[1].any() and not found[4].any()

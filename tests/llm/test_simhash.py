@@ -27,7 +27,8 @@ def plain_classes(ids, codes, distance=4):
 
 def test_odd_texts_get_the_defined_fingerprints_and_classes(spark):
     long = prose(1, 40_000)
-    texts = [*enumerate([*ODD_TEXTS, "ONE two", "a b c d e", long, f"{long} more"]), (3, "one"), (None, "ONE"), (3, "z")]
+    texts = [*enumerate([*ODD_TEXTS, "ONE two", "a b c d e", long, f"{long} more"])]
+    texts += [(3, "one"), (None, "ONE"), (3, "z")]
     result = simhash.near_duplicate_classes(with_clashes(frame(spark, DOCUMENTS, texts), "fingerprint", "id", "node"))
     assert_rows(result, plain_classes([row[0] for row in texts], [plain_fingerprint(row[1]) for row in texts]))
 

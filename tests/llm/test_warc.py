@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import PythonException
 
 from emberledger.llm import warc
-from emberledger.llm.page_archive import archive_pages, archived_pages
+from emberledger.llm.page_archive import archive_pages, archived_pages, page_round_trip
 from tests.llm.support import prose, with_clashes
 from tests.support import assert_rows, frame, rows
 
@@ -45,7 +45,7 @@ def test_pages_come_back_with_each_large_payload_stored_once(spark, tmp_path):
         (15, "u", None, None),
         (16, "", "", None),
     ]
-    pages = with_clashes(frame(spark, PAGES, [case[:3] for case in cases]), "payload", "digest", "record_id", "refers_to")
+    pages = with_clashes(frame(spark, PAGES, [case[:3] for case in cases]), "payload", "record_id", "refers_to")
     manifest = archive_pages(pages, str(tmp_path / "my archives"), chunk_bytes=4096)
     expected = [
         (page_id, len(data := (html or "").encode()), digest(data), "revisit" if first else "response", first)
@@ -100,3 +100,9 @@ def test_files_of_a_failed_attempt_are_not_read(spark, tmp_path):
 
 def test_an_empty_table_stays_empty(spark, tmp_path):
     assert rows(archived_pages(archive_pages(frame(spark, PAGES, []), str(tmp_path)))) == []
+
+
+def test_the_round_trip_of_the_sample(spark, sample_dir):
+    pages = rows(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id", "html", "url")
+    expected = [(n, len(html.encode()), digest(html.encode()), "response", None, url) for n, html, url in pages]
+    assert rows(page_round_trip(spark, sample_dir)) == expected
