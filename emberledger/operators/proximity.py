@@ -86,7 +86,8 @@ def spanning_links(events: DataFrame, reach: Reach) -> DataFrame:
 
         width /= _SUBDIVISIONS
         opened = cells.join(undecided.selectExpr("explode(array(a, b)) AS id"), "id", "left_semi")
-        members = members.drop("parent").join(opened.selectExpr("cell", "id AS parent"), "cell")
+        parents = opened.selectExpr("cell", "id AS parent")
+        members = salted_join(members.drop("parent"), parents, ["cell"], spread_by="id", how="inner")
         members = with_cell(materialize(members, "members"), width)
         cells = _leaders(members, ["parent", "cell"])
         candidates = undecided.withColumnsRenamed({"a": "parent_a", "b": "parent_b"})
