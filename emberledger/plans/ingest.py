@@ -107,8 +107,8 @@ def reconvert(archive: ConvertedArchive, files: DataFrame) -> DataFrame:
     archive.convert(files)
     after = archive.stored_rows().groupBy("file_path").agg(F.count("*").alias("rows_after"))
     outcomes = archive.log().select("file_path", "data_year", "table_name", "action")
-    counted = outcomes.join(sent, "file_path", "left_semi").join(before, "file_path", "left").join(after, "file_path", "left")
-    return counted.fillna(0, ["rows_before", "rows_after"])
+    counted = outcomes.join(before, "file_path", "left").join(after, "file_path", "left")
+    return counted.join(sent, "file_path", "left_semi").fillna(0, ["rows_before", "rows_after"])
 
 
 def converted_exports(

@@ -8,7 +8,6 @@ and each batch is matched against the id ranges that it touches, with hot ids di
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from emberledger.operators.joins import grid_join
