@@ -1,22 +1,21 @@
 """The licence of every file in a set of repositories, from its own notice or else the nearest licence file above it.
 
 Passages are compared with templates by the cosine of sparse TF-IDF vectors. Term rarity is measured among the
-templates, so a file's result doesn't depend on what else is scanned.
+templates, so each file is scored where it lies and no text is shuffled.
 """
 
 from __future__ import annotations
 
-import json
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberledger.llm.expressions import bind, with_computed
+from emberledger.llm.expressions import bind
 from emberledger.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
-from emberledger.operators.joins import null_safe_join, salted_join
+from emberledger.operators.joins import salted_join
 from emberledger.scratch import materialize
 
 MIN_COSINE = 0.75
@@ -27,8 +26,8 @@ LICENSE_FILE = r"(?i)(?:\A|/)(?:(?:un)?licen[sc]e|copying)(?:-[\w.-]+|\.(?:txt|m
 COPYRIGHT_STATEMENT = r"copyright\W{1,4}(?:c\W{1,3})?[0-9]{4}[^\n.]{0,80}?(?=all rights|[\n.]|\z)"
 
 _FILE = ("id", "repository", "path")
-# A vector's squared length is summed like a dot product, under this template number.
-_ITSELF = -1
+# Words so common that they would let almost any text through a filter. The list affects only the speed.
+_COMMON_WORDS = frozenset("a an and are as at be by for from in is it of on or that the this to was with".split())
 
 
 def scan_licenses(
@@ -54,13 +53,11 @@ def scan_licenses(
     """
     named = (id_col, repository_col, path_col, text_col)
     rows = files.select(*named).toDF(*_FILE, "text").withColumn("dedicated", F.col("path").rlike(LICENSE_FILE))
-    matches = materialize(_best_matches(rows, templates, min_cosine), "matches")
+    matched = _Matcher(files.sparkSession, templates, min_cosine).best_finding(F.col("text"), F.col("dedicated"))
     unmatched = F.when(F.col("dedicated"), _finding(F.lit(2), F.lit(None), F.lit(None), F.lit(UNRECOGNIZED)))
     steps = F.array_remove(F.split("path", "/"), "")
-    stated = null_safe_join(rows.drop("text"), matches, _FILE).withColumns(
-        {"own": F.coalesce("own", unmatched), "folder": F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))}
-    )
-    stated = materialize(stated, "stated")
+    folder = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
+    stated = materialize(rows.withColumns({"own": F.coalesce(matched, unmatched), "folder": folder}).drop("text"))
 
     resolved = salted_join(stated, _nearest_license_files(stated), ["repository", "folder"], "struct(id, path)")
     finding, is_own = F.coalesce("own", "above.own"), F.isnotnull("own")
@@ -98,14 +95,13 @@ def _terms(text: Column) -> Column:
 
 
 def _frequencies(terms: Column) -> Column:
-    """Each distinct ``term`` with its damped ``frequency``, and whether it is the ``first`` of them."""
+    """Each distinct ``term`` with its damped ``frequency``."""
 
     def runs(ordered: Column) -> Column:
         def counted(starts: Column) -> Column:
             def describe(start: Column, place: Column) -> Column:
                 count = F.coalesce(F.get(starts, place + 1), F.size(ordered)) - start
-                frequency = (1 + F.log(count)).alias("frequency")
-                return F.struct(ordered[start].alias("term"), frequency, (place == 0).alias("first"))
+                return F.struct(ordered[start].alias("term"), (1 + F.log(count)).alias("frequency"))
 
             return F.transform(starts, describe)
 
@@ -139,7 +135,7 @@ def _anchors(vectors: list[dict[str, float]], min_cosine: float) -> list[str]:
     anchors = set()
     for vector in vectors:
         remaining = 1.0
-        for term in sorted(vector, key=len, reverse=True):
+        for term in sorted(vector, key=lambda term: (term in _COMMON_WORDS, -len(term))):
             if remaining < min_cosine**2 - 1e-6:
                 break
             anchors.add(term)
@@ -147,41 +143,63 @@ def _anchors(vectors: list[dict[str, float]], min_cosine: float) -> list[str]:
     return sorted(anchors)
 
 
-def _inverted_index(spark: SparkSession, vectors: list[dict[str, float]], rarity: dict[str, float]) -> DataFrame:
-    """Each term of the templates with its ``rarity`` and its ``postings``: a map from templates to its weight there."""
-    entries = [
-        {"term": term, "rarity": value, "postings": {n: vector[term] for n, vector in enumerate(vectors) if term in vector}}
-        for term, value in rarity.items()
-    ]
-    parsed = F.from_json(F.lit(json.dumps(entries)), "array<struct<term string, rarity double, postings map<string, double>>>")
-    index = spark.range(1, numPartitions=1).select(F.inline(parsed))
-    return index.withColumn("postings", F.col("postings").cast("map<int, double>"))
-
-
-def _best_matches(rows: DataFrame, templates: Sequence[tuple[str, str]], min_cosine: float) -> DataFrame:
-    """The best finding, as ``own``, of each file that has a passage close enough to a template."""
-    spark = rows.sparkSession
-    names, wordings = map(list, zip(*templates))
-    vectors, rarity = _template_vectors(spark, wordings)
-    anchors = F.split(F.lit(" ".join(_anchors(vectors, min_cosine))), " ")
-
-    parts = F.split("text", "\n"), F.split("text", r"\n[ \t\r]*+\n"), F.array(F.when(F.col("dedicated"), F.col("text")))
-    passages = rows.filter(F.arrays_overlap(_terms(F.col("text")), anchors))
-    passages = passages.select(*_FILE, F.explode(F.array_distinct(F.concat(*parts))).alias("passage"))
-    anchored = with_computed(passages, "terms", _terms(F.col("passage"))).filter(F.arrays_overlap("terms", anchors))
-    terms = anchored.select(*_FILE, F.xxhash64("passage").alias("passage"), F.inline(_frequencies(F.col("terms"))))
-
-    weighted = terms.join(F.broadcast(_inverted_index(spark, vectors, rarity)), "term", "left")
-    weighted = weighted.withColumn("weight", F.col("frequency") * F.nvl("rarity", F.lit(_rarity(0, len(templates)))))
-    factors = f"explode(map_concat(map({_ITSELF}, weight), nvl(postings, map()))) AS (template, factor)"
-    products = weighted.selectExpr("*", factors).groupBy(*_FILE, "passage", "template")
-    products = products.agg(F.expr("sum(weight * factor) AS product"), F.count_if("first").alias("copies"))
-    # Repeated rows multiply every product by their number, which ``copies`` takes out again.
-    nearest = products.groupBy(*_FILE, "passage").agg(
-        F.expr(f"min(struct(-round(product, 9) AS loss, template)) FILTER (WHERE template != {_ITSELF}) AS best"),
-        F.expr(f"sqrt(max(product * copies) FILTER (WHERE template = {_ITSELF})) AS length"),
-    )
-    scored = nearest.selectExpr(*_FILE, "best.template", "round(-best.loss / length, 6) AS cosine")
-    name = F.lit(names)[F.col("template")]
-    finding = _finding((name == ALL_RIGHTS_RESERVED).cast("int"), F.col("cosine"), F.col("template"), name)
-    return scored.filter(F.col("cosine") >= min_cosine).groupBy(*_FILE).agg(F.min(finding).alias("own"))
+def _total(entries: Column, value: Callable[[Column], Column]) -> Column:
+    return F.aggregate(entries, F.lit(0.0), lambda so_far, entry: so_far + value(entry))
+
+
+def _term_map(weights: dict[str, float]) -> Column:
+    """A constant map. Terms hold only letters, digits and points, so they need no escaping."""
+    entries = ", ".join(f"'{term}', {weight!r}D" for term, weight in weights.items())
+    return F.expr(f"CAST(map({entries}) AS map<string, double>)")
+
+
+class _Matcher:
+    """The templates as constants of the plan, and the expressions that compare a text with them."""
+
+    def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]], min_cosine: float) -> None:
+        names, wordings = map(list, zip(*templates))
+        vectors, rarity = _template_vectors(spark, wordings)
+        self._min_cosine = min_cosine
+        self._names = F.lit(names)
+        self._vectors = F.array(*map(_term_map, vectors))
+        self._rarity = _term_map(rarity)
+        self._unknown_rarity = _rarity(0, len(templates))
+        self._anchors = F.split(F.lit(" ".join(_anchors(vectors, min_cosine))), " ")
+
+    def best_finding(self, text: Column, also_whole: Column) -> Column:
+        """The best finding among a text's lines and paragraphs, or null if none is close enough to a template."""
+        parts = F.split(text, "\n"), F.split(text, r"\n[ \t\r]*+\n"), F.array(F.when(also_whole, text))
+        findings = F.transform(F.transform(F.array_distinct(F.concat(*parts)), _terms), self._finding_of)
+        return F.when(F.arrays_overlap(_terms(text), self._anchors), F.array_min(findings))
+
+    def _finding_of(self, terms: Column) -> Column:
+        def judge(nearest: Column) -> Column:
+            name = self._names[nearest.template]
+            finding = _finding((name == ALL_RIGHTS_RESERVED).cast("int"), -nearest.loss, nearest.template, name)
+            return F.when(-nearest.loss >= self._min_cosine, finding)
+
+        return F.when(F.arrays_overlap(terms, self._anchors), bind(bind(_frequencies(terms), self._nearest), judge))
+
+    def _nearest(self, counted: Column) -> Column:
+        """The closest ``template`` and its negated cosine, as ``loss``."""
+
+        def vector_of(shared: Column) -> Column:
+            """A passage's ``length``, and the entries of its vector that are ``known`` to some template."""
+
+            def weight(entry: Column) -> Column:
+                rarity = F.when(F.array_contains(shared, entry.term), self._rarity[entry.term])
+                return entry.frequency * rarity.otherwise(self._unknown_rarity)
+
+            known = F.filter(counted, lambda entry: F.array_contains(shared, entry.term))
+            entries = F.transform(known, lambda entry: F.struct(entry.term.alias("term"), weight(entry).alias("value")))
+            length = F.sqrt(_total(counted, lambda entry: weight(entry) ** 2))
+            return F.struct(entries.alias("known"), length.alias("length"))
+
+        def compare(passage: Column) -> Column:
+            def with_template(vector: Column, number: Column) -> Column:
+                product = _total(passage.known, lambda entry: entry.value * F.coalesce(vector[entry.term], F.lit(0.0)))
+                return F.struct(F.round(-product / passage.length, 6).alias("loss"), number.alias("template"))
+
+            return F.array_min(F.transform(self._vectors, with_template))
+
+        return bind(bind(F.array_intersect(counted["term"], F.map_keys(self._rarity)), vector_of), compare)
