@@ -2,7 +2,7 @@
 
 Fixed patterns find e-mail addresses, IP addresses, card numbers and phone numbers. These then seed a bootstrap in the
 manner of Snowball (Agichtein and Gravano, 2000): the words around known identifiers become patterns, patterns and
-identifiers score each other over a few rounds, and the patterns that prove reliable reveal identifiers of other shapes.
+identifiers score each other over a few passes, and the patterns that prove reliable reveal identifiers of other shapes.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from emberledger.operators.joins import null_safe_join, salted_join
 from emberledger.scratch import materialize
 
 MIN_CONFIDENCE = 0.5
-MAX_ROUNDS = 4
+MAX_PASSES = 4
 MIN_IDENTIFIER_CHARS = 5
 DISCOVERED_PREFIX = "context_"
 _CONTEXT_CHARS = 64
@@ -80,7 +80,7 @@ def find_personal_data(
     documents: DataFrame,
     seeds: DataFrame | None = None,
     min_confidence: float = MIN_CONFIDENCE,
-    max_rounds: int = MAX_ROUNDS,
+    max_passes: int = MAX_PASSES,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -96,7 +96,7 @@ def find_personal_data(
     key, extra = unused_name(documents, "_document"), unused_name(documents, "_discovered")
     keyed = documents.withColumn(key, F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text")))
     mentions = materialize(_mentions(keyed.select(key, text_col).toDF("document", "text")), "mentions")
-    found = discover_identifiers(mentions, seeds, min_confidence, max_rounds)
+    found = discover_identifiers(mentions, seeds, min_confidence, max_passes)
 
     located = salted_join(mentions.select("document", "start", "end", "value"), found, ["value"], "document", "inner")
     span = _span(F.col("start"), len(KINDS), F.col("end"), F.concat(F.lit(DISCOVERED_PREFIX), "kind"))
@@ -107,7 +107,7 @@ def find_personal_data(
 
 
 def discover_identifiers(
-    mentions: DataFrame, seeds: DataFrame | None, min_confidence: float, max_rounds: int
+    mentions: DataFrame, seeds: DataFrame | None, min_confidence: float, max_passes: int
 ) -> DataFrame:
     """The ``value``, ``kind`` and ``reliability`` of the identifiers that have none of the fixed shapes.
 
@@ -120,7 +120,7 @@ def discover_identifiers(
         seeds = graph.selectExpr("value", "fixed_kind AS kind").limit(0)
     given = seeds.select("value", "kind", F.lit(1.0).alias("reliability")).dropna()
     found, size = _most_reliable(given), None
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         trusted = _pattern_confidence(graph, found).filter(F.col("reliability") >= min_confidence)
         proposed = salted_join(graph.filter("fixed_kind IS NULL"), trusted, ["pattern"], "value", "inner")
         found = materialize(_most_reliable(given.unionByName(proposed.select(given.columns))), "identifiers")

@@ -68,7 +68,7 @@ def test_patterns_learned_from_seeds_find_other_shapes_and_those_teach_more_patt
     assert texts[0] == "Pager: [CONTEXT_PHONE]."
     assert all(text.endswith(" [CONTEXT_PHONE]") for text in texts[1:61])
     assert texts[61:91] == unrelated[:30] and all(text.endswith(" on [PHONE]") for text in texts[-300:])
-    assert masked(pii.find_personal_data(table, max_rounds=1))[0] == "Pager: PX-99120."
+    assert masked(pii.find_personal_data(table, max_passes=1))[0] == "Pager: PX-99120."
 
 
 def test_given_seeds_start_a_kind_of_their_own(spark):
