@@ -219,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument(
             "--every", metavar="INTERVAL", help="keep running, e.g. '5 minutes'; by default stop when caught up"
         )
-        options.add_argument("--files-per-batch", type=int, metavar="N")
+        options.add_argument("--files-per-batch", type=int, metavar="N", help="applies to Parquet sources")
         return options
 
     csv_folder, json_folder, tables = "folder of CSV exports", "folder of JSON snapshots", "folder of input tables"

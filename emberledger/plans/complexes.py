@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from emberledger.functions.geo import is_on_globe
 from emberledger.operators.components import component_roots
 from emberledger.operators.groups import first_per_key
-from emberledger.operators.joins import salted_join
 from emberledger.operators.ordered import sum_so_far, with_running
 from emberledger.operators.proximity import Reach, pairs_in_reach
 from emberledger.operators.sets import stack
@@ -24,6 +23,7 @@ from emberledger.scratch import materialize
 
 COMPLEX_REACH = Reach(metres=15_000, days=7)
 
+_NEARNESS = ("distance_m", "days_apart")
 _TOTALS = {"area_km2": AREA, "destroyed": DESTROYED, "fatalities": FATALITIES, "cost": COST}
 
 
@@ -71,31 +71,31 @@ def _parents(incidents: DataFrame, reach: Reach) -> DataFrame:
         .toDF("id", "day", "latitude", "longitude", "area", "is_complex")
         .filter(is_on_globe(F.col("latitude"), F.col("longitude")))
     )
-    hosts = fires.filter("is_complex AND area > 0")
-    options = pairs_in_reach(fires, hosts, reach).filter("b.area > a.area").selectExpr(
-        "a.id AS id", "a.area AS area", "b.id AS parent_id", "b.area AS parent_area", "distance_m", "days_apart"
+    waiting, hosts, admitted = fires, fires.filter("is_complex AND area > 0").withColumn("room", F.col("area")), []
+    while True:
+        applications = _applications(waiting, hosts, reach)
+        admitted.append(applications.filter("admitted").drop("admitted", "fire"))
+        waiting = applications.filter("NOT admitted").select("fire.*")
+        if waiting.isEmpty():
+            return stack(admitted)
+        used = admitted[-1].groupBy(F.col("parent_id").alias("id")).agg(F.sum("area").alias("used"))
+        hosts = hosts.join(used, "id", "left").withColumn("room", F.expr("greatest(room - nvl(used, 0), 0)"))
+        hosts = materialize(hosts.drop("used"), "hosts")
+
+
+def _applications(fires: DataFrame, hosts: DataFrame, reach: Reach) -> DataFrame:
+    """Every fire applies to its nearest complex with room for it, which admits the nearest until one doesn't fit.
+
+    All complexes in reach are weighed, but only a fire's best leaves the task that found it.
+    """
+    options = pairs_in_reach(fires, hosts, reach).filter("a.area < b.area AND a.area <= b.room").selectExpr(
+        "a AS fire", "a.id", "a.area", "b.id AS parent_id", "b.area AS parent_area", "b.room", *_NEARNESS
     )
-    options, rounds = materialize(options.withColumn("room", F.col("parent_area")), "options"), []
-    while not rounds or not options.isEmpty():
-        rounds.append(materialize(_admitted(options), "admitted"))
-        options = materialize(_still_open(options, rounds[-1]), "options")
-    return stack(rounds).drop("room")
-
-
-def _admitted(options: DataFrame) -> DataFrame:
-    """Every fire applies to its nearest complex with room for it, which admits the nearest until one doesn't fit."""
-    # Equally near complexes share their applicants, so that they fill in the same round rather than one by one.
-    preference = ["distance_m", "days_apart", F.xxhash64("id", "parent_id"), "parent_id"]
+    # Equally near complexes share their applicants, so that they fill together rather than one by one.
+    preference = [*_NEARNESS, F.xxhash64("id", "parent_id"), "parent_id"]
     nearest = materialize(first_per_key(options, ["id"], preference), "nearest")
-    filling = with_running(nearest, ["parent_id"], ["distance_m", "days_apart", "id"], filled=sum_so_far(F.col("area")))
-    return filling.filter("filled <= room OR area = 0").drop("filled")
-
-
-def _still_open(options: DataFrame, admitted: DataFrame) -> DataFrame:
-    """The options of the fires that are left, as far as they still fit."""
-    used = admitted.groupBy("parent_id").agg(F.sum("area").alias("used"))
-    waiting = salted_join(options.join(admitted, "id", "left_anti"), used, ["parent_id"], spread_by="id")
-    return waiting.withColumn("room", F.expr("room - nvl(used, 0)")).filter("area <= room").drop("used")
+    filling = with_running(nearest, ["parent_id"], [*_NEARNESS, "id"], filled=sum_so_far(F.col("area")))
+    return materialize(filling.withColumn("admitted", F.expr("filled <= room")).drop("filled", "room"), "applications")
 
 
 def assign_complex_members(spark: SparkSession, data_dir: str) -> DataFrame:

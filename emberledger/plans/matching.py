@@ -80,14 +80,18 @@ def with_match_fields(records: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Records ``a`` and ``b`` of an older and a newer format, once for each block that makes them worth comparing.
+    """Every pair of records ``a`` and ``b`` from an older and a newer format that some block makes worth comparing.
 
-    The newer format is part of the join key, so records of one format never meet, however many share a block.
+    The newer format is part of the join key, so records of one format never meet, however many share a block. A pair
+    counts only in the first block that it shares, so pairs are neither shuffled nor stored.
     """
-    fields = f"struct(record, ics_id, day, number, name, ics_state, {AREA}, {LATITUDE}, {LONGITUDE})"
-    keys = [f"named_struct('block', {key}, 'dated', 0)" for key in _TIMELESS_BLOCKS]
-    keys += [f"named_struct('block', {key}, 'dated', day)" for key in _DATED_BLOCKS]
-    entries = records.selectExpr(f"{fields} AS fields", "era", f"inline(array({', '.join(keys)}))").dropna()
+    fields = f"struct(record, ics_id, day, number, name, ics_state, {AREA}, {LATITUDE}, {LONGITUDE}, blocks) AS fields"
+    entries = (
+        records.withColumn("blocks", F.array(*map(F.expr, _TIMELESS_BLOCKS + _DATED_BLOCKS)))
+        .selectExpr(fields, "era", "posexplode(blocks) AS (kind, block)")
+        .withColumn("dated", F.expr(f"IF(kind < {len(_TIMELESS_BLOCKS)}, 0, fields.day)"))
+        .dropna()
+    )
 
     def period(shift: int) -> str:
         return f"floor((dated + {shift}) / {_DAYS_PER_PERIOD})"
@@ -95,9 +99,11 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     newer = entries.selectExpr("fields AS b", "block", "era", f"{period(0)} AS period", "dated AS dated_b")
     older = entries.withColumn("era", F.explode(F.filter(F.lit(list(_FORMATS)), lambda era: era > F.col("era"))))
     periods = f"explode(sequence({period(-MAX_DAYS_APART)}, {period(MAX_DAYS_APART)})) AS period"
-    older = older.selectExpr("fields AS a", "block", "era", periods, "dated")
+    older = older.selectExpr("fields AS a", "block", "era", periods, "dated", "kind")
     pairs = grid_join(older, newer, ["block", "era", "period"], "a.record", "b.record")
-    return pairs.filter(f"abs(dated - dated_b) <= {MAX_DAYS_APART}").select("a", "b")
+    shared = (f"WHEN a.blocks[{n}] = b.blocks[{n}] THEN {n}" for n in range(len(_TIMELESS_BLOCKS + _DATED_BLOCKS)))
+    first_shared = f"CASE {' '.join(shared)} END"
+    return pairs.filter(f"abs(dated - dated_b) <= {MAX_DAYS_APART} AND kind = {first_shared}").select("a", "b")
 
 
 def _scored_pairs(records: DataFrame) -> DataFrame:
@@ -105,8 +111,7 @@ def _scored_pairs(records: DataFrame) -> DataFrame:
         "*", "a.record AS record_a", "b.record AS record_b", "a.ics_id = b.ics_id AS same_id"
     )
     comparisons = _comparisons()
-    compared = materialize(with_levels(plausible, comparisons).drop("a", "b").distinct(), "pairs")
-    return with_match_probability(compared, comparisons, certain="same_id")
+    return with_match_probability(with_levels(plausible, comparisons), comparisons, certain="same_id")
 
 
 def _comparisons() -> dict[str, Comparison]:

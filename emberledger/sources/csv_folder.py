@@ -41,7 +41,7 @@ def read_csv_folder(
     files = materialize(wanted(landing.listing()), "files")
     is_large = F.isnotnull("path") & (F.col("length") > whole_file_bytes)
     small = landing.with_texts(files.filter(~is_large)).select("file_path", "landed_at", "file_text")
-    # Spark's reader takes its paths on the driver, which has just listed these files and all smaller ones.
+    # Spark's reader takes a list of paths. This one is shorter than the listing that Spark has just made itself.
     paths = [file.path for file in files.filter(is_large).select("path").collect()]
     return small.withColumn("chunk_no", F.lit(1)).unionByName(_chunks(spark, folder, paths)) if paths else small
 

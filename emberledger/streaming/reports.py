@@ -19,7 +19,7 @@ from emberledger.sources.tables import read_table, stream_table
 from emberledger.streaming.runner import StreamJob, drain
 
 SESSION_GAP_HOURS = 72
-IDS_PER_RANGE = 1_000_000
+IDS_PER_RANGE = 10_000
 
 _LATEST_COLUMNS = typed_columns(
     f"""{INCIDENT} bigint, row_id bigint, reported_at timestamp_ntz, incident_name string, curr_incident_area double,
@@ -32,7 +32,7 @@ _SESSIONS_SCHEMA = f"{INCIDENT} bigint, sessions array<struct<{ddl_of(_SESSION_C
 
 
 def id_range(name: str) -> Column:
-    """A bucket for stored rows. Ids grow with time, so a batch touches few ranges, and a late row only one more."""
+    """A bucket for stored rows. A batch touches at most one per id, and only a few where ids grow with time."""
     return F.expr(f"{name} DIV {IDS_PER_RANGE}")
 
 

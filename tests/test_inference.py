@@ -80,7 +80,7 @@ def test_all_namesakes_of_two_formats_are_compared_and_no_fires_of_one(spark):
     pairs = matching.candidate_pairs(matching.with_match_fields(frame(spark, ddl_of(STORED_COLUMNS), records)))
     numbers = [f"{era}{n}" for era in "BC" for n in range(9)] + ["F-14", "F14"]
     expected = {(a, b) for a in numbers for b in numbers if a[0] < b[0]}
-    assert set(rows(pairs.selectExpr("a.number AS a", "b.number AS b"))) == expected
+    assert_rows(pairs.selectExpr("a.number AS a", "b.number AS b"), expected)
 
 
 def fire(name: str, area: float | None, north_km: float, is_complex=False, day=JULY, destroyed=None) -> dict:
