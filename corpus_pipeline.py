@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberledger.llm.corpus import quality_examples, read_documents
+from emberledger.llm.corpus import quality_examples, read_corpus_table, spread_if_small
 from emberledger.llm.packing import assemble_sequences, pack_documents
 from emberledger.llm.pii import find_personal_data, mask_spans
 from emberledger.llm.quality_classifier import fit_quality_classifier, score_quality
@@ -65,9 +65,9 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written to the checkpoint folder and read back from there."""
-    docs = read_documents(spark, sf_dir)
+    docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        docs = materialize(stage(spark, spread_if_small(docs, "doc_id"), sf_dir), name)
     return docs
 
 

@@ -20,8 +20,8 @@ MAX_RULES = 12
 MAX_CONDITIONS = 3
 MIN_PRECISION = 0.75
 _BINS_PER_DOUBLING = 32
-# Values closer to zero than this share a bin.
-_RESOLUTION = 1e-3
+# Bins are evenly spaced up to about this distance from zero, and grow geometrically beyond it.
+_LINEAR_RANGE = 0.05
 
 
 @dataclass(frozen=True)
@@ -84,7 +84,7 @@ def learn_rules(
 def _grow(examples: DataFrame, statistics: Sequence[str], max_conditions: int) -> Rule:
     """Add the condition with the greatest information gain while there is one."""
     values = F.expr(f"posexplode(array({', '.join(f'double({name})' for name in statistics)})) AS (statistic, value)")
-    bin_number = F.expr(f"floor(asinh(value / {_RESOLUTION}) * {_BINS_PER_DOUBLING} / ln(2)) AS bin")
+    bin_number = F.expr(f"floor(asinh(value / {_LINEAR_RANGE}) * {_BINS_PER_DOUBLING} / ln(2)) AS bin")
     summary = ("min(value) AS least", "max(value) AS most", "count_if(target) AS hits", "count(*) AS rows")
     rule = Rule()
     while len(rule.conditions) < max_conditions:
@@ -113,9 +113,9 @@ def _candidates(histogram: list[Row], statistics: Sequence[str]) -> Iterator[tup
 
 
 def _plain_number_between(low: float, high: float) -> float:
-    """A number with few digits in the middle half of an interval, on the logarithmic scale of the bins."""
-    start, end = (math.asinh(value / _RESOLUTION) for value in (low, high))
-    least, middle, most = (_RESOLUTION * math.sinh(start + (end - start) * share) for share in (0.25, 0.5, 0.75))
+    """A number with few digits in the middle half of an interval, on the scale of the bins."""
+    start, end = (math.asinh(value / _LINEAR_RANGE) for value in (low, high))
+    least, middle, most = (_LINEAR_RANGE * math.sinh(start + (end - start) * share) for share in (0.25, 0.5, 0.75))
     rounded = (float(f"{middle:.{digits}g}") for digits in range(1, 16))
     return next((number for number in rounded if least <= number <= most and low <= number < high), low)
 
