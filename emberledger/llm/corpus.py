@@ -9,6 +9,7 @@ from emberledger.operators.groups import top_per_key, unambiguous
 
 FOLDS = 4
 HELD_OUT_FOLD = 2
+MAX_LABELS = 2000
 _SMALL_BYTES_PER_CORE = 4 << 20
 
 
@@ -43,12 +44,24 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, limit: int, per_lab
     """
     known = unambiguous(labels.filter(F.col("doc_id").isNotNull()), ["doc_id"], "label")
     draw = [F.xxhash64("doc_id"), "doc_id"]
-    chosen = top_per_key(known, ["label"], draw, limit, "place") if per_label else known.orderBy(*draw).limit(limit)
+    if per_label:
+        chosen = top_per_key(_front_runners(known, limit), ["label"], draw, limit, "place")
+    else:
+        chosen = known.orderBy(*draw).limit(limit)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     cores = documents.sparkSession.sparkContext.defaultParallelism
     return texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")).repartition(cores, "doc_id")
 
 
+def _front_runners(known: DataFrame, limit: int) -> DataFrame:
+    """Each label's rows with the smallest hashes: amply more than ``limit``, yet few enough for one task to rank."""
+    sizes = dict(known.groupBy("label").count().limit(MAX_LABELS + 1).collect())
+    if len(sizes) > MAX_LABELS:
+        raise ValueError(f"cannot draw a sample for each of more than {MAX_LABELS} labels")
+    size = F.lit(list(sizes.values()))[F.array_position(F.lit(list(sizes)), F.col("label")) - 1]
+    return known.filter((F.xxhash64("doc_id") / 2.0**64 + 0.5) * size <= 2 * limit + 100) if sizes else known
+
+
 def quality_examples(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """A folder's documents, and those of their quality labels (1 is good) that may be learned from."""
     labels = read_corpus_table(spark, data_dir, "labels").filter(~is_held_out())
