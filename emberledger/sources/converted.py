@@ -31,7 +31,7 @@ from emberledger.session import concurrently
 from emberledger.sources import csv_text, exports
 from emberledger.sources.csv_folder import rejoined
 from emberledger.sources.published import KeyedTable, PublishedTable
-from emberledger.sources.tables import Archive
+from emberledger.sources.tables import Archive, on_all_cores
 
 logger = logging.getLogger(__name__)
 
@@ -223,7 +223,7 @@ class ConvertedArchive:
 def _staged_blocks(due: DataFrame) -> DataFrame:
     """The files judged and cut into blocks of lines, stored once for all that follows."""
     digest = F.expr("xxhash64(nvl(file_text, ''))")
-    described = due.withColumns({"family": _family(F.col("table_name")), "digest": digest})
+    described = on_all_cores(due, "file_path").withColumns({"family": _family(F.col("table_name")), "digest": digest})
     # Sorted by family, the staged row groups can be skipped by all but one family's job.
     blocks = materialize(csv_text.line_blocks(csv_text.with_header(described)).sortWithinPartitions("family"), "blocks")
     return exports.with_column_check(rejoined(blocks) if "chunk_no" in blocks.columns else blocks)
