@@ -26,7 +26,7 @@ from emberledger.schemas import (
 )
 from emberledger.scratch import materialize, scratch_path
 from emberledger.sources.rejects import report_rejects
-from emberledger.sources.snapshots import ANY_RECORD, key_usage, one_row_per_record, read_snapshots, with_records
+from emberledger.sources.snapshots import key_usage, one_row_per_record, read_snapshots, with_records
 
 FEED_AREA_UNIT = "Acres"
 COMPLEX_MARK = "X"
@@ -160,7 +160,7 @@ def monthly_key_usage(snapshots: DataFrame) -> DataFrame:
 
     Records are counted by their pattern of keys first, and only the few distinct patterns are taken apart.
     """
-    records = one_row_per_record(with_records(snapshots, ANY_RECORD))
+    records = one_row_per_record(with_records(snapshots, keys=None))
     month, usage = month_of(F.col("fetched_at")), key_usage(F.col("record"))
     patterns = records.groupBy(month.alias("month"), usage.alias("usage")).count()
     # Of a repeated key the last counts. Every pattern also gets an entry with a null ``filled`` per declared key,

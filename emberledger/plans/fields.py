@@ -161,6 +161,5 @@ def _beside(spark: SparkSession, data_dir: str, table: Table, *raw: str, **clean
 
 
 def _feed_fields(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
-    record = f"struct<{', '.join(f'{name.upper()}: string' for name in names)}>"
-    records = one_row_per_record(with_records(read_snapshots(spark, data_dir), record))
+    records = one_row_per_record(with_records(read_snapshots(spark, data_dir), [name.upper() for name in names]))
     return records.selectExpr("snapshot_id", "record_no", *(f"record.{name.upper()} AS {name}" for name in names))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,6 @@ from emberledger.scratch import materialize
 from emberledger.sources.files import LandingFolder
 from emberledger.sources.tables import on_all_cores, read_table
 
-DECLARED_RECORD = f"struct<{', '.join(f'{key}: string' for key in FEED_KEYS)}>"
-ANY_RECORD = "map<string, string>"
-
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 
 # A word that no download can know. It marks what is added to a text before parsing.
@@ -54,36 +51,40 @@ def read_snapshot_files(
     )
 
 
-def with_records(snapshots: DataFrame, record_type: str = DECLARED_RECORD) -> DataFrame:
+def with_records(snapshots: DataFrame, keys: Sequence[str] | None = FEED_KEYS) -> DataFrame:
     """Replace ``json_text`` by the array ``records``, which is null unless the text is one strict array of objects.
 
+    A record is a struct of ``keys`` or, without any, a map of all that it has.
+
     Alone, ``from_json`` accepts a bare object, ignores whatever follows the first value and keeps the readable
     part of a broken text. So the text is parsed between two sealed arrays, which must come out as its neighbours.
-    Declared keys keep their numbers as written, at any depth: those pass through the parser as sealed strings.
+    A struct keeps its numbers as written, at any depth: those pass through the parser as sealed strings.
     """
     text, records = F.col("json_text"), F.expr("get(_json.parts, 1)")
-    if record_type != ANY_RECORD:
+    record_type, seal_key = "map<string, string>", "seal"
+    if keys:
+        record_type, seal_key = f"struct<{', '.join(f'{key}: string' for key in keys)}>", keys[0]
         quoted = F.regexp_replace(text, _UP_TO_RESPELT, f'$1"{_SEAL}$2"')
         snapshots = compute_once(snapshots, _quoted=F.when(text.rlike(_MAY_HAVE_NUMBERS), quoted))
-        records = F.when(F.col("_quoted") != text, F.expr(_with_bare_numbers("get(_json.parts, 1)"))).otherwise(records)
+        records = F.when(F.col("_quoted") != text, _with_bare_numbers("get(_json.parts, 1)", keys)).otherwise(records)
         text = F.nvl("_quoted", text)
-    sealed = f'[{{"{FEED_KEYS[0]}":"{_SEAL}"}}]'
+    sealed = f'[{{"{seal_key}":"{_SEAL}"}}]'
     enveloped = F.concat(F.lit(f'{{"parts":[{sealed},'), text, F.lit(f",{sealed}]}}"))
     schema = f"parts array<array<{record_type}>>, broken string"
-    intact = " AND ".join(f"get(get(_json.parts, {end}), 0)['{FEED_KEYS[0]}'] = '{_SEAL}'" for end in (0, 2))
+    intact = " AND ".join(f"get(get(_json.parts, {end}), 0)['{seal_key}'] = '{_SEAL}'" for end in (0, 2))
     readable = F.expr(f"_json.broken IS NULL AND {intact} AND forall(get(_json.parts, 1), r -> r IS NOT NULL)")
     parsed = compute_once(snapshots, _json=F.from_json(enveloped, schema, _STRICT_JSON))
     return compute_once(parsed, records=F.when(readable, records)).drop("_json", "_quoted", "json_text")
 
 
-def _with_bare_numbers(records: str) -> str:
-    """SQL that unseals the numbers of declared records, both whole values and those within nested JSON text."""
+def _with_bare_numbers(records: str, keys: Sequence[str]) -> Column:
+    """Unseal the numbers in an array of records, both whole values and those within nested JSON text."""
     fields = (
         f"IF(contains(r.{key}, '{_SEAL}'), "
         f"""replace(regexp_replace(r.{key}, '"{_SEAL}([^"]*)"', '$1'), '{_SEAL}'), r.{key}) AS {key}"""
-        for key in FEED_KEYS
+        for key in keys
     )
-    return f"transform({records}, r -> struct({', '.join(fields)}))"
+    return F.expr(f"transform({records}, r -> struct({', '.join(fields)}))")
 
 
 def one_row_per_record(snapshots: DataFrame, keep_empty: bool = False) -> DataFrame:
@@ -97,7 +98,7 @@ def one_row_per_record(snapshots: DataFrame, keep_empty: bool = False) -> DataFr
 
 
 def key_usage(record: Column) -> Column:
-    """Which keys an ``ANY_RECORD`` has and whether each is filled, in the order sent. Few records differ in this."""
+    """Which keys a record read as a map has and whether each is filled, in the order sent. Few differ in this."""
     return F.transform(
         F.map_entries(record), lambda entry: F.struct(entry.key.alias("key"), entry.value.isNotNull().alias("filled"))
     )
