@@ -103,8 +103,10 @@ def drop_near_duplicates(
     key = unused_name(documents, "_document")
     keyed = documents.withColumn(key, F.struct(F.isnull(id_col), id_col, F.xxhash64(text_col)))
     classes = near_duplicate_classes(keyed, shingle_words, max_distance, key, text_col)
-    firsts = classes.filter(F.col(key) == F.col("component_id")).select(key)
-    return keyed.dropDuplicates([key]).join(firsts.distinct(), key).drop(key)
+    # As a string the key has one type on both sides, so the texts are shuffled once for both of the last steps.
+    spelled = F.col(key).cast("string").alias(key)
+    firsts = classes.filter(F.col(key) == F.col("component_id")).select(spelled)
+    return keyed.withColumn(key, spelled).dropDuplicates([key]).join(firsts.distinct(), key).drop(key)
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
