@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 import emberledger
 
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Counted for each row, so that a slice of empty values is bounded too.
 _ROW_BYTES = 512
 
@@ -23,8 +24,14 @@ _ROW_BYTES = 512
 def batch_function(
     spark: SparkSession, compute: Callable[[pa.Array], pa.Array], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
-    """A column function that applies ``compute`` to texts or lists, about ``slice_bytes`` of them at a time."""
+    """A column function that applies ``compute`` to texts or lists, about ``slice_bytes`` of them at a time.
+
+    Unless the session has chosen a size for the batches that Spark sends to Python, they are made small too. Each is
+    held several times over outside the heap, and nothing here gains from large ones.
+    """
     ship_library(spark.sparkContext)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import functools
 import math
+import os
 from collections.abc import Callable, Iterator
 from itertools import chain
 from struct import pack
@@ -160,6 +161,7 @@ def _batch_encoder(definition: bytes) -> Callable[[pa.Array], tuple[np.ndarray,
 
     A plain byte-level tokenizer never merges across slices, so it is asked only for slices that it hasn't seen.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core, so threads would only add memory.
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
