@@ -81,8 +81,11 @@ def pack_pieces(
     waves = max(1, math.ceil(stored.count() / open_sequences))
     wave, stream = unused_name(stored, "_wave"), unused_name(stored, "_stream")
     dealt = stored.withColumn(wave, F.pmod(F.xxhash64(id_col, "piece", "length"), F.lit(waves)))
-    dealt = dealt.withColumn(stream, F.col(wave) % math.ceil(waves / WAVES_PER_STREAM))
-    ordered = dealt.repartition(stream).sortWithinPartitions(stream, wave, F.desc("length"), id_col, "piece")
+    streams = math.ceil(waves / WAVES_PER_STREAM)
+    # Streams are few and large, so they are dealt out in turn. A hash would give some tasks several and others none.
+    tasks = min(streams, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = dealt.withColumn(stream, (F.col(wave) % streams).cast("int")).repartitionById(tasks, stream)
+    ordered = dealt.sortWithinPartitions(stream, wave, F.desc("length"), id_col, "piece")
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bins_of = functools.lru_cache(maxsize=1)(lambda number: OpenBins(capacity, open_sequences, number << 32))
