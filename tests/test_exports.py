@@ -224,9 +224,12 @@ def test_the_number_of_jobs_does_not_grow_with_the_number_of_table_names(spark,
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", f"{names} names")
         ConvertedArchive(spark, str(tmp_path / str(names))).convert(landed(spark, files))
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"{names} names"))
 
-    assert jobs(2) == jobs(200)
+    # Adaptive execution adds or saves a job depending on which stage happens to finish first.
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert jobs(2) == jobs(200) > 0
 
 
 def test_a_range_of_years_converts_and_reads_no_others(spark, sample_dir, tmp_path):
