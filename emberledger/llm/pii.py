@@ -1,8 +1,9 @@
 """Finding and masking personal data with column expressions and joins.
 
-Fixed patterns find e-mail addresses, IP addresses, card numbers and phone numbers. These then seed a bootstrap in the
-manner of Snowball (Agichtein and Gravano, 2000): the words around known identifiers become patterns, patterns and
-identifiers score each other over a few passes, and the patterns that prove reliable reveal identifiers of other shapes.
+Fixed patterns find e-mail addresses, IP addresses, card numbers and phone numbers. These, and values that a text calls
+a credential, seed a bootstrap in the manner of Snowball (Agichtein and Gravano, 2000): the words around known
+identifiers become patterns, patterns and identifiers score each other over a few passes, and the patterns that prove
+reliable reveal identifiers of other shapes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ MIN_CONFIDENCE = 0.5
 MAX_PASSES = 4
 MIN_IDENTIFIER_CHARS = 5
 DISCOVERED_PREFIX = "context_"
+# Words that announce a credential. Without one of them, a long run of letters and digits may be a mere checksum.
+CREDENTIAL_WORDS = ("apikey", "bearer", "key", "passwd", "password", "secret", "token")
+_OPAQUE = r"\A(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9._+-]{20,}\z"
 _CONTEXT_CHARS = 64
 _CONFIDENCE_Z = 1.96
 _BLOCK_CHARS = 1024
@@ -70,8 +74,12 @@ KINDS = (
 # What could be an identifier: digits in groups, or a run of word characters with a digit, "@" or "_" among them.
 _MARK = "[0-9@_]"
 _INNER = r"[\p{L}\p{N}._%+@-]"
+_END = rf"(?!{_INNER}*?[\p{{L}}\p{{N}}])"
+# A card number or an address is complete by itself, so other digits beside it are candidates of their own.
+_COMPLETE = r"(?:[0-9]{12,19}|[3-6][0-9]{3}(?:[\x20-][0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})" + _END
 _CANDIDATE = (
-    rf"(?<!{_INNER})(?:\+?\(?[0-9][0-9\x20().-]*[0-9](?!{_INNER}*?[\p{{L}}\p{{N}}])"
+    rf"(?<!{_INNER})(?:{_COMPLETE}"
+    rf"|\+?\(?[0-9](?:[0-9\x20().-]*?(?<=[0-9])(?=\.?\x20{_COMPLETE})|[0-9\x20().-]*[0-9]{_END})"
     rf"|(?={_INNER}*?{_MARK}){_INNER}*[\p{{L}}\p{{N}}])"
 )
 
@@ -87,8 +95,10 @@ def find_personal_data(
     """Add or replace ``spans``: the ``start``, exclusive ``end`` and ``kind`` of each find, in code points.
 
     The fixed kinds are matched leftmost and without overlap, each on its own. An identifier found by its context is
-    marked wherever it occurs, with ``context_`` before the kind that it resembles. ``seeds`` may give more known
+    marked wherever it occurs, with ``context_`` before the kind that it resembles. So is a credential, as ``secret``,
+    and a seed that its fixed pattern misses because other digits stand next to it. ``seeds`` may give more known
     identifiers, as ``value`` and ``kind``. Spans are in order of start, then of ``KINDS``, with discovered ones last.
+    A ``min_confidence`` above 1 leaves only the fixed kinds.
 
     A null or empty text has no spans, and a long one is searched whole. Every row is kept, whatever its id, so an
     empty table stays empty. Copies of a text add no evidence, since a pattern counts each distinct identifier once.
@@ -99,11 +109,14 @@ def find_personal_data(
     found = discover_identifiers(mentions, seeds, min_confidence, max_passes)
 
     located = salted_join(mentions.select("document", "start", "end", "value"), found, ["value"], "document", "inner")
+    crowded = mentions.filter("crowded AND fixed_kind IS NOT NULL")
+    crowded = crowded.withColumns({"kind": F.col("fixed_kind"), "reliability": F.lit(1.0)}).select(located.columns)
+    trusted = located.union(crowded).filter(F.col("reliability") >= min_confidence)
     span = _span(F.col("start"), len(KINDS), F.col("end"), F.concat(F.lit(DISCOVERED_PREFIX), "kind"))
-    discovered = located.groupBy(F.col("document").alias(key)).agg(F.collect_set(span).alias(extra))
+    discovered = trusted.groupBy(F.col("document").alias(key)).agg(F.collect_set(span).alias(extra))
     joined = null_safe_join(keyed, materialize(discovered, "discovered"), [key])
     spans = F.sort_array(F.concat(_fixed_spans(F.col(text_col)), F.coalesce(extra, F.array())))
-    return with_computed(joined, "spans", F.transform(spans, lambda each: each.dropFields("rank"))).drop(key, extra)
+    return with_computed(joined, "spans", bind(spans, _without_rediscoveries)).drop(key, extra)
 
 
 def discover_identifiers(
@@ -116,15 +129,14 @@ def discover_identifiers(
     """
     pairs = mentions.select(F.explode("patterns").alias("pattern"), "value", "fixed_kind")
     graph = materialize(pairs.distinct(), "graph")
-    if seeds is None:
-        seeds = graph.selectExpr("value", "fixed_kind AS kind").limit(0)
-    given = seeds.select("value", "kind", F.lit(1.0).alias("reliability")).dropna()
+    known = _credentials(graph) if seeds is None else _credentials(graph).union(seeds.select("value", "kind"))
+    given = known.withColumn("reliability", F.lit(1.0)).dropna()
     found, size = _most_reliable(given), None
     for _ in range(max_passes):
         trusted = _pattern_confidence(graph, found).filter(F.col("reliability") >= min_confidence)
         proposed = salted_join(graph.filter("fixed_kind IS NULL"), trusted, ["pattern"], "value", "inner")
         found = materialize(_most_reliable(given.unionByName(proposed.select(given.columns))), "identifiers")
-        previous, size = size, found.count()
+        previous, size = size, found.filter("reliability < 1").count()
         if size in (0, previous):
             break
     return found.filter(_fixed_kind(F.col("value")).isNull())
@@ -171,12 +183,13 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _matches(text: Column, pattern: str) -> Column:
-    """Each match's ``start``, ``end`` and ``value``, and the text ``before`` and ``after`` it up to the next match."""
+    """Each match's ``start``, ``end`` and ``value``, the gaps ``before`` and ``after`` it, and the ``previous`` one."""
 
     def locate(values: Column, gaps: Column) -> Column:
         def describe(end: Column, place: Column) -> Column:
             value = values[place]
-            around = gaps[place].alias("before"), gaps[place + 1].alias("after")
+            previous = F.get(values, place - 1).alias("previous")
+            around = previous, gaps[place].alias("before"), gaps[place + 1].alias("after")
             return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"), *around)
 
         steps = F.transform(values, lambda value, place: F.length(gaps[place]) + F.length(value))
@@ -192,6 +205,15 @@ def _span(start: Column, rank: int, end: Column, kind: Column) -> Column:
     return F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), kind.alias("kind"))
 
 
+def _without_rediscoveries(ordered: Column) -> Column:
+    """Sorted spans without their rank, and without the discovered ones that lie within the span before them."""
+
+    def is_new(span: Column, place: Column) -> Column:
+        return (span.rank < len(KINDS)) | (span.end > F.coalesce(F.get(ordered, place - 1).end, F.lit(0)))
+
+    return F.transform(F.filter(ordered, is_new), lambda span: span.dropFields("rank"))
+
+
 def _fixed_spans(text: Column) -> Column:
     def spans_of(rank: int, kind: Kind) -> Column:
         valid = F.filter(_matches(text, kind.pattern), lambda match: kind.valid(match.value))
@@ -207,11 +229,17 @@ def _fixed_kind(value: Column) -> Column:
 
 
 def _mentions(texts: DataFrame) -> DataFrame:
-    """Every candidate identifier with its place and its ``patterns``: nearby words, with ``_`` where it stands."""
+    """Every candidate identifier with its place and its ``patterns``: nearby words, with ``_`` where it stands.
+
+    It is ``crowded`` if, on either side, nothing but the punctuation of numbers keeps it from the next candidate.
+    """
     matches = texts.filter(F.col("text").rlike(_MARK)).select("document", F.inline(_matches(F.col("text"), _CANDIDATE)))
-    sides = {"before": F.right("before", F.lit(_CONTEXT_CHARS)), "after": F.left("after", F.lit(_CONTEXT_CHARS))}
+    # A name such as API_KEY is a candidate itself, but its words are also the context of the value that it is given.
+    lead = F.concat_ws("", F.when(~F.col("previous").rlike("[0-9@]"), F.col("previous")), "before")
+    sides = {"before": F.right(lead, F.lit(_CONTEXT_CHARS)), "after": F.left("after", F.lit(_CONTEXT_CHARS))}
     words = {name: F.regexp_extract_all(F.lower(side), F.lit(r"\p{L}+"), 0) for name, side in sides.items()}
-    candidates = matches.filter(F.length("value") >= MIN_IDENTIFIER_CHARS).withColumns(words)
+    crowded = F.exists(F.array(*sides), lambda gap: ~gap.rlike(r"[^\x20().-]"))
+    candidates = matches.filter(F.length("value") >= MIN_IDENTIFIER_CHARS).withColumns({**words, "crowded": crowded})
 
     def pattern(before: int, after: int) -> Column:
         spelled = F.concat_ws(" ", F.slice("before", -max(before, 1), before), F.lit("_"), F.slice("after", 1, after))
@@ -219,7 +247,13 @@ def _mentions(texts: DataFrame) -> DataFrame:
 
     patterns = F.array_compact(F.array(pattern(1, 0), pattern(2, 0), pattern(3, 0), pattern(1, 1), pattern(0, 2)))
     kind = _fixed_kind(F.col("value")).alias("fixed_kind")
-    return candidates.select("document", "start", "end", "value", kind, patterns.alias("patterns"))
+    return candidates.select("document", "start", "end", "value", "crowded", kind, patterns.alias("patterns"))
+
+
+def _credentials(graph: DataFrame) -> DataFrame:
+    """The ``value`` and ``kind`` of the long, opaque candidates that somewhere follow one of ``CREDENTIAL_WORDS``."""
+    announced = graph.filter(F.col("pattern").isin([f"{word} _" for word in CREDENTIAL_WORDS]))
+    return announced.filter(F.col("value").rlike(_OPAQUE)).select("value", F.lit("secret").alias("kind"))
 
 
 def _pattern_confidence(graph: DataFrame, found: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Every address, number and identifier in these tests is made up."""
+"""Every address, number, credential and identifier in these tests is made up."""
 
 import hashlib
 import random
@@ -77,6 +77,32 @@ def test_given_seeds_start_a_kind_of_their_own(spark):
     assert spans_of(pii.find_personal_data(table, seeds)) == [[(15, 21, "context_badge")]] * 10
 
 
+def test_identifiers_next_to_other_digits_are_masked_although_their_fixed_match_fails(spark):
+    card, phone = "4111111111111111", "+1 (555) 010-0000"
+    cases = {
+        f"a {card} 5555555555554444 b": "a [CONTEXT_CARD] [CONTEXT_CARD] b",
+        f"a {phone} 192.0.2.204 b": "a [CONTEXT_PHONE] [IP] b",
+        f"a {phone}. {card} b": "a [CONTEXT_PHONE]. [CARD] b",
+        f"a 192.0.2.17 {card} 192.0.2.18": "a [IP] [CONTEXT_CARD] [IP]",
+        f"row 7 {card}": "row 7 [CONTEXT_CARD]",
+        "4111 1111 1111 1111 12/25": "[CONTEXT_CARD] 12/25",
+        "4111111111111112 4111111111111113 in 1999 2000 2001 2002 2003": None,
+    }
+    result = pii.find_personal_data(documents(spark, cases))
+    assert masked(result) == [after or before for before, after in cases.items()]
+    assert list(map(len, spans_of(result))) == [(after or "").count("[") for after in cases.values()]
+
+
+def test_announced_credentials_seed_patterns_and_checksums_are_left_alone(spark):
+    values = [hashlib.sha1(bytes(n)).hexdigest() for n in range(24)]
+    announced = [f"API_KEY={value}\nSign in with {value}" for value in values[:12]]
+    harmless = [f"Fixed in commit {value}, see key 20250" for value in values[12:]]
+    harmless += [f"Press key F-{n}000" for n in range(20)]
+    texts = masked(pii.find_personal_data(documents(spark, ["Sign in with hunter22!", *announced, *harmless])))
+    assert texts[0] == "Sign in with [CONTEXT_SECRET]!"
+    assert set(texts[1:13]) == {"API_KEY=[CONTEXT_SECRET]\nSign in with [CONTEXT_SECRET]"} and texts[13:] == harmless
+
+
 def test_overlapping_spans_are_masked_as_one_in_every_row(spark):
     texts = [(1, "é +378282246310005 x 1.2.3.4@b.cd!"), (2, None), (3, ""), *[(3, "10.0.0.1")] * 2, (None, "x@y.z")]
     expected = ["[EMAIL]", "é [PHONE] x [EMAIL]!", None, "", "[IP]", "[IP]"]
@@ -87,12 +113,25 @@ def test_an_empty_table_stays_empty(spark):
     assert rows(pii.find_personal_data(frame(spark, DOCUMENTS, []))) == []
 
 
+def plain_additions(text, spans):
+    """The sample's credentials, and the cards and phone numbers in it that a fixed match runs past."""
+    shapes = {"secret": r'(?i)token\W+"([0-9a-f]{40})', "card": r"\b([0-9]{16})\b", "phone": r"(\+1 \(\d+\) \d+-\d+)"}
+    for kind, shape in shapes.items():
+        for match in re.finditer(shape, text):
+            is_covered = any(start <= match.start(1) and match.end(1) <= end for start, end, _ in spans)
+            if not is_covered and (kind == "secret" or is_valid(kind, match[1])):
+                yield *match.span(1), f"context_{kind}"
+
+
 def test_the_sample_with_column_expressions_alone(spark, sample_dir):
+    def spelled(spans):
+        return ",".join(f"{kind}:{start}:{end}" for start, end, kind in sorted(spans, key=lambda span: span[0]))
+
     expected = []
     for doc_id, text in rows(spark.read.parquet(f"{sample_dir}/documents.parquet"), "doc_id", "text"):
         spans = plain_spans(text)
-        spelled = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
         counts = [sum(span[2] == kind for span in spans) for kind in PATTERNS]
-        expected.append((doc_id, *counts, hashlib.sha256(spelled.encode()).hexdigest(), spelled))
+        digest = hashlib.sha256(spelled(spans).encode()).hexdigest()
+        expected.append((doc_id, *counts, digest, spelled([*spans, *plain_additions(text, spans)])))
     result = pii.document_personal_data(spark, sample_dir)
     assert rows(result) == expected and not uses_python(result)
