@@ -49,8 +49,8 @@ def write_tables(folder, **tables: list[dict]) -> str:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect(config={"temp_directory": tempfile.gettempdir()}) as connection:
-        for table in ALL_TABLES:
-            connection.execute(f"CREATE VIEW {table.name} AS FROM read_parquet('{data_dir}/{table.name}.parquet')")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{table}')")
         return connection.sql(statement).to_arrow_table()
 
 
