@@ -8,7 +8,6 @@ returns a count and at most one link per vector, never its pairs.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 
 from emberledger.llm.batches import ship_library
 from emberledger.llm.corpus import read_corpus_table
-from emberledger.llm.neighbours import Forest, join_cells, with_component_id
+from emberledger.llm.neighbours import PROBES_PER_STORED_ROW, Forest, join_cells, with_component_id
 from emberledger.operators.joins import salted_join
 from emberledger.scratch import materialize
 
@@ -57,9 +56,9 @@ def near_duplicate_vectors(
     copies = alike.agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
     # The numbers are stored before anything reads them, so a task that runs again cannot change them.
     nodes = materialize(copies.withColumn("node", F.monotonically_increasing_id()), "vectors")
+    placed = _placed(nodes, min_cosine, max_pivots, tile_rows * PROBES_PER_STORED_ROW)
     join_tile = functools.partial(_tile_links, min_cosine=min_cosine)
-    found = join_cells(_placed(nodes, min_cosine, max_pivots), join_tile, "node long, root long, links long", tile_rows)
-    found = materialize(found, "links")
+    found = materialize(join_cells(placed, join_tile, "node long, root long, links long", tile_rows), "links")
 
     counted = nodes.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     components = with_component_id(nodes.select("node", "first_id"), found.select("node", "root"))
@@ -79,40 +78,47 @@ def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), group_col="label")
 
 
-def _placed(nodes: DataFrame, min_cosine: float, max_pivots: int) -> DataFrame:
-    """Each vector in its own cell and in those that it visits. All groups share the first of a list of pivots."""
-    context = nodes.sparkSession.sparkContext
-    ship_library(context)
-    drawn = nodes.select("vector").orderBy(F.xxhash64("vector")).limit(max_pivots).collect()
-    pivots = context.broadcast([_unit(np.array([row.vector], np.float64))[0] for row in drawn])
-    radius = np.sqrt(max(0.0, 2 - 2 * min_cosine)) + _SLACK
+def _placed(nodes: DataFrame, min_cosine: float, max_pivots: int, share_rows: int) -> DataFrame:
+    """Each vector in its own cell and in those that it visits.
 
-    cells = F.least(F.ceil(F.sqrt(F.count("*")) * _CELLS_PER_ROOT), F.lit(len(drawn)))
-    groups = materialize(nodes.groupBy("label").agg(cells.alias("cells")), "groups")
-    sized = salted_join(nodes, groups, ["label"], "node").select(
-        "label", "node", "copies", "vector", "cells", F.size("vector").cast("long").alias("width")
+    A group draws its pivots from its own vectors, since those of other groups may all lie far to one side of it. It is
+    dealt into shares of about ``share_rows``, and each share gets a copy of the pivots.
+    """
+    ship_library(nodes.sparkSession.sparkContext)
+    shaped = nodes.select("label", F.size("vector").alias("width"), "node", "copies", "vector")
+    groups = materialize(shaped.groupBy("label", "width").agg(F.count("*").alias("members")), "groups")
+    cells = F.least(F.floor(F.sqrt("members") * _CELLS_PER_ROOT), F.lit(max_pivots))
+    shares = F.ceil(F.col("members") / share_rows)
+    roles = {"is_pivot": F.pmod(F.xxhash64("vector"), "members") < cells, "own": F.pmod(F.xxhash64("node"), shares)}
+    sized = salted_join(shaped, groups, ["label", "width"], "node").withColumns(roles)
+    receivers = F.when(F.col("is_pivot"), F.sequence(F.lit(0), shares - 1)).otherwise(F.array("own"))
+    dealt = sized.withColumn("share", F.explode(receivers)).selectExpr(
+        *shaped.columns, "share", "is_pivot", "share = own AS is_own"
     )
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shapes = np.column_stack([batch["cells"].to_numpy(), batch["width"].to_numpy()])
-            for count, width in np.unique(shapes, axis=0):
-                alike = batch.filter((shapes == (count, width)).all(axis=1))
-                # Any points will do as pivots, so those of another length are just cut or repeated to fit.
-                centres = np.array([np.resize(pivot, width) for pivot in pivots.value[:count]])
-                gaps = np.sqrt(_squared_distances(centres, centres))
-                for start in range(0, len(alike), _ROWS_AT_ONCE):
-                    part = alike.slice(start, _ROWS_AT_ONCE)
-                    home, reached = _reach(_unit(_matrix(part["vector"])), centres, gaps, radius)
-                    lists = pa.ListArray.from_arrays(np.append(0, reached.sum(axis=1).cumsum()), reached.nonzero()[1])
-                    yield part.append_column("home", pa.array(home)).append_column("reached", lists)
-
-    schema = sized.selectExpr("*", "bigint(NULL) AS home", "CAST(NULL AS array<bigint>) AS reached").schema
-    visits = sized.mapInArrow(place, schema).withColumn("pivot", F.explode("reached"))
+    radius = np.sqrt(max(0.0, 2 - 2 * min_cosine)) + _SLACK
+    schema = dealt.selectExpr("*", "bigint(NULL) AS home", "CAST(NULL AS array<bigint>) AS reached").schema
+    located = dealt.groupBy("label", "width", "share").applyInArrow(lambda share: _with_cells(share, radius), schema)
+    visits = located.withColumn("pivot", F.explode("reached"))
     cell = F.struct("label", "width", "pivot").alias("cell")
     return visits.select(cell, "node", (F.col("pivot") == F.col("home")).alias("resident"), "copies", "vector")
 
 
+def _with_cells(share: pa.Table, radius: float) -> pa.Table:
+    """A share's own rows with their ``home`` and all cells ``reached``. A group that drew no pivot is one cell."""
+    pivots = share.filter(share["is_pivot"]).sort_by("node")["vector"].combine_chunks()
+    centres = _unit(_matrix(pivots)) if len(pivots) else np.zeros((1, share["width"][0].as_py()))
+    gaps = np.sqrt(_squared_distances(centres, centres))
+    own, homes, lists = share.filter(share["is_own"]), [], []
+    for start in range(0, len(own), _ROWS_AT_ONCE):
+        vectors = own["vector"].slice(start, _ROWS_AT_ONCE).combine_chunks()
+        home, reached = _reach(_unit(_matrix(vectors)), centres, gaps, radius)
+        homes.append(home)
+        lists.append(pa.ListArray.from_arrays(np.append(0, reached.sum(axis=1).cumsum()), reached.nonzero()[1]))
+    located = own.append_column("home", pa.chunked_array(homes, pa.int64()))
+    return located.append_column("reached", pa.chunked_array(lists, pa.list_(pa.int64())))
+
+
 def _reach(points: np.ndarray, centres: np.ndarray, gaps: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre, and a mask of the cells that it must be in."""
     squared = _squared_distances(points, centres)
@@ -131,13 +137,17 @@ def _tile_links(tile: pa.Table, min_cosine: float) -> pa.Table:
     nodes, copies, resident = (tile[name].to_numpy() for name in ("node", "copies", "resident"))
     stored, probing = (np.flatnonzero(tile[name].to_numpy()) for name in ("stored", "probing"))
     points = _scaled(_matrix(tile["vector"].combine_chunks()))
-    squares, table = np.einsum("ij,ij->i", points, points), points[stored].T
+    squares, rough = np.einsum("ij,ij->i", points, points), _unit(points).astype(np.float32)
+    # Single precision only screens the pairs, with a margin that exceeds all its rounding errors together.
+    table, least = rough[stored].T, min_cosine - (points.shape[1] + 4) * np.finfo(np.float32).eps
     forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
     for start in range(0, len(probing), _ROWS_AT_ONCE):
         probes = probing[start : start + _ROWS_AT_ONCE]
-        cosines = points[probes] @ table / np.sqrt(np.outer(squares[probes], squares[stored]))
+        near = rough[probes] @ table >= least
+        probes, partners = probes[near.any(axis=1)], stored[near.any(axis=0)]
+        cosines = points[probes] @ points[partners].T / np.sqrt(np.outer(squares[probes], squares[partners]))
         asking, found = (cosines >= min_cosine).nonzero()
-        left, right = probes[asking], stored[found]
+        left, right = probes[asking], partners[found]
         # Two residents probe each other, and each one itself.
         once = ~resident[left] | (left < right)
         left, right = left[once], right[once]

@@ -3,9 +3,10 @@ import math
 import numpy as np
 import pytest
 
-from emberledger.llm.embeddings import embedding_classes, near_duplicate_vectors
+from emberledger.llm.embeddings import _placed, embedding_classes, near_duplicate_vectors
+from emberledger.llm.embeddings_sql import EMBEDDING_CLASSES_SQL
 from tests.llm.support import smallest_reachable, with_clashes
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, rows, run_sql
 
 VECTORS = "vec_id long, embedding array<double>, label int"
 
@@ -40,6 +41,26 @@ def test_a_cosine_equal_to_the_threshold_links(spark):
     assert rows(near_duplicate_vectors(table, 0.8), "vec_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
 
 
+def test_cosines_that_single_precision_cannot_tell_apart_are_decided_exactly(spark):
+    axes = np.linalg.qr(np.random.default_rng(1).normal(size=(256, 200)))[0].T
+    cosines = [0.98 + (1e-12 if pair % 2 else -1e-12) for pair in range(100)]
+    partners = [cosine * axes[n] + math.sqrt(1 - cosine**2) * axes[100 + n] for n, cosine in enumerate(cosines)]
+    table = frame(spark, VECTORS, [(n, point.tolist(), 1) for n, point in enumerate([*axes[:100], *partners])])
+    assert rows(near_duplicate_vectors(table), "vec_id", "n_links") == [(n, n % 2) for n in range(200)]
+
+
+def test_groups_that_lie_far_apart_are_each_divided_by_pivots_of_their_own(spark):
+    groups, members = 16, 2500
+    points = np.zeros((groups, members, groups, 4))
+    points[range(groups), :, range(groups)] = np.random.default_rng(1).normal(size=(groups, members, 4))
+    values = [(n // members, n, 1, point) for n, point in enumerate(points.reshape(groups * members, -1).tolist())]
+    nodes = frame(spark, "label int, node long, copies long, vector array<double>", values)
+    cells = _placed(nodes, 0.98, max_pivots=64, share_rows=1000).selectExpr("cell", "int(resident) AS resident")
+    sizes = rows(cells.groupBy("cell").agg({"resident": "sum", "*": "count"}), "sum(resident)", "count(1)")
+    assert sum(residents for residents, _ in sizes) == groups * members
+    assert sum(residents * present for residents, present in sizes) < groups * members**2 / 3
+
+
 def test_an_empty_table_stays_empty(spark):
     assert rows(near_duplicate_vectors(frame(spark, VECTORS, []), group_col="label")) == []
 
@@ -49,3 +70,4 @@ def test_a_stored_table_of_floats_is_grouped_by_label(spark, tmp_path):
     frame(spark, VECTORS.replace("double", "float"), vectors).write.parquet(str(tmp_path / "embeddings.parquet"))
     expected = [(1, 2, 1, True), (2, 3, 1, False), (3, 1, 1, False), (4, 2, 1, False), (5, 0, 5, True)]
     assert rows(embedding_classes(spark, str(tmp_path))) == expected
+    assert rows(run_sql(str(tmp_path), EMBEDDING_CLASSES_SQL)) == expected
