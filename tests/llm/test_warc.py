@@ -9,8 +9,9 @@ from pyspark.errors import PythonException
 
 from emberledger.llm import warc
 from emberledger.llm.page_archive import archive_pages, archived_pages, page_round_trip
+from emberledger.llm.page_archive_sql import PAGE_RECORDS_SQL
 from tests.llm.support import prose, with_clashes
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, rows, run_sql
 
 PAGES = "page_id long, url string, html string"
 RECORDS = "record_id string, headers map<string, string>, http_head binary, payload binary"
@@ -105,4 +106,4 @@ def test_an_empty_table_stays_empty(spark, tmp_path):
 def test_the_round_trip_of_the_sample(spark, sample_dir):
     pages = rows(spark.read.parquet(f"{sample_dir}/pages.parquet"), "page_id", "html", "url")
     expected = [(n, len(html.encode()), digest(html.encode()), "response", None, url) for n, html, url in pages]
-    assert rows(page_round_trip(spark, sample_dir)) == expected
+    assert rows(page_round_trip(spark, sample_dir)) == rows(run_sql(sample_dir, PAGE_RECORDS_SQL)) == expected
