@@ -19,8 +19,9 @@ from emberledger.llm.pii import find_personal_data, mask_spans
 from emberledger.llm.quality_classifier import fit_quality_classifier, score_quality
 from emberledger.llm.quality_rules import apply_quality_rules, learn_quality_rules
 from emberledger.llm.simhash import drop_near_duplicates
-from emberledger.scratch import materialize
+from emberledger.scratch import scratch_path
 from emberledger.session import build_session
+from emberledger.sources.published import PublishedTable
 
 
 def keep_well_scored(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,11 +64,21 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the checkpoint folder and read back from there."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, workspace: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written as Parquet and read back for the next stage.
+
+    Results go to the checkpoint folder and last as long as the application. In a ``workspace`` they stay, and a run
+    that was stopped goes on after its last finished stage. A workspace belongs to one input: use a new one for another.
+    """
+    workspace = workspace or scratch_path(spark, "pipeline")
+    docs, resuming = read_corpus_table(spark, sf_dir, "documents"), True
     for name, stage in STAGES:
-        docs = materialize(stage(spark, spread_if_small(docs, "doc_id"), sf_dir), name)
+        result = PublishedTable(spark, f"{workspace}/{name}")
+        resuming = resuming and result.exists()
+        if resuming:
+            docs = spark.read.parquet(result.versions()[-1].path)
+        else:
+            docs = result.replace(stage(spark, spread_if_small(docs, "doc_id"), sf_dir))
     return docs
 
 
@@ -76,9 +87,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("--source", required=True, metavar="PATH", help="folder with documents and labels")
     parser.add_argument("--target", required=True, metavar="PATH", help="new folder for the sequences")
+    parser.add_argument("--workspace", metavar="PATH", help="folder that keeps finished stages, so a run can resume")
     parser.add_argument("--master", help="Spark master, if not set by spark-submit")
     options = parser.parse_args()
-    assemble_sequences(run(build_session(options.master), options.source)).write.parquet(options.target)
+    packed = run(build_session(options.master), options.source, options.workspace)
+    assemble_sequences(packed).write.parquet(options.target)
 
 
 def _boxed(docs: DataFrame) -> DataFrame:
