@@ -36,6 +36,28 @@ def test_no_documents_give_no_sequences(spark, sample_dir):
     assert [docs.count() for docs in through_stages(spark, frame(spark, COLUMNS, []), sample_dir)] == [0] * 5
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def keep(spark, docs, sf_dir):
+            started.append(name)
+            return docs.filter(condition)
+
+        return name, keep
+
+    source, workspace = str(tmp_path), str(tmp_path / "stages")
+    docs = frame(spark, "doc_id long, version string", [(n, "own") for n in range(4)])
+    docs.write.parquet(f"{source}/documents.parquet")
+    first, failing = stage("first", "doc_id > 0"), stage("second", "assert_true(doc_id < 3, 'stopped') IS NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, source, workspace)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id < 3")])
+    assert rows(corpus_pipeline.run(spark, source, workspace)) == [(1, "own"), (2, "own")]
+    assert started == ["first", "second", "second"]
+
+
 def test_most_of_the_sample_is_packed(spark, sample_dir):
     packed = corpus_pipeline.run(spark, sample_dir).select("doc_id").distinct().count()
     assert packed / spark.read.parquet(f"{sample_dir}/documents.parquet").count() == pytest.approx(0.72, abs=0.1)
