@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from emberledger.llm.batches import ship_library
 from emberledger.llm.corpus import read_corpus_table
-from emberledger.llm.neighbours import PROBES_PER_STORED_ROW, Forest, join_cells, with_component_id
+from emberledger.llm.neighbours import Forest, join_cells, with_component_id
 from emberledger.operators.joins import salted_join
 from emberledger.scratch import materialize
 
@@ -25,6 +25,9 @@ MAX_PIVOTS = 1024
 TILE_ROWS = 4096
 # A group of n vectors gets about sqrt(n) / 8 cells: more cells mean fewer comparisons but more visitors.
 _CELLS_PER_ROOT = 1 / 8
+# Shares are as small as they can be while their copies of the pivots add little to the shuffle.
+_SHARE_ROWS_PER_PIVOT = 16
+_LEAST_SHARE_ROWS = 1024
 # Rounding must never keep a vector out of a cell.
 _SLACK = 1e-6
 _ROWS_AT_ONCE = 256
@@ -56,7 +59,7 @@ def near_duplicate_vectors(
     copies = alike.agg(F.count("*").alias("copies"), F.min("id").alias("first_id"))
     # The numbers are stored before anything reads them, so a task that runs again cannot change them.
     nodes = materialize(copies.withColumn("node", F.monotonically_increasing_id()), "vectors")
-    placed = _placed(nodes, min_cosine, max_pivots, tile_rows * PROBES_PER_STORED_ROW)
+    placed = _placed(nodes, min_cosine, max_pivots)
     join_tile = functools.partial(_tile_links, min_cosine=min_cosine)
     found = materialize(join_cells(placed, join_tile, "node long, root long, links long", tile_rows), "links")
 
@@ -78,17 +81,17 @@ def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"), group_col="label")
 
 
-def _placed(nodes: DataFrame, min_cosine: float, max_pivots: int, share_rows: int) -> DataFrame:
+def _placed(nodes: DataFrame, min_cosine: float, max_pivots: int) -> DataFrame:
     """Each vector in its own cell and in those that it visits.
 
     A group draws its pivots from its own vectors, since those of other groups may all lie far to one side of it. It is
-    dealt into shares of about ``share_rows``, and each share gets a copy of the pivots.
+    dealt into shares of bounded size, and each share gets a copy of the pivots.
     """
     ship_library(nodes.sparkSession.sparkContext)
     shaped = nodes.select("label", F.size("vector").alias("width"), "node", "copies", "vector")
     groups = materialize(shaped.groupBy("label", "width").agg(F.count("*").alias("members")), "groups")
     cells = F.least(F.floor(F.sqrt("members") * _CELLS_PER_ROOT), F.lit(max_pivots))
-    shares = F.ceil(F.col("members") / share_rows)
+    shares = F.ceil(F.col("members") / F.greatest(cells * _SHARE_ROWS_PER_PIVOT, F.lit(_LEAST_SHARE_ROWS)))
     roles = {"is_pivot": F.pmod(F.xxhash64("vector"), "members") < cells, "own": F.pmod(F.xxhash64("node"), shares)}
     sized = salted_join(shaped, groups, ["label", "width"], "node").withColumns(roles)
     receivers = F.when(F.col("is_pivot"), F.sequence(F.lit(0), shares - 1)).otherwise(F.array("own"))
@@ -99,7 +102,7 @@ def _placed(nodes: DataFrame, min_cosine: float, max_pivots: int, share_rows: in
     radius = np.sqrt(max(0.0, 2 - 2 * min_cosine)) + _SLACK
     schema = dealt.selectExpr("*", "bigint(NULL) AS home", "CAST(NULL AS array<bigint>) AS reached").schema
     located = dealt.groupBy("label", "width", "share").applyInArrow(lambda share: _with_cells(share, radius), schema)
-    visits = located.withColumn("pivot", F.explode("reached"))
+    visits = materialize(located, "located").withColumn("pivot", F.explode("reached"))
     cell = F.struct("label", "width", "pivot").alias("cell")
     return visits.select(cell, "node", (F.col("pivot") == F.col("home")).alias("resident"), "copies", "vector")
 

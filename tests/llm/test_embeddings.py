@@ -55,7 +55,7 @@ def test_groups_that_lie_far_apart_are_each_divided_by_pivots_of_their_own(spark
     points[range(groups), :, range(groups)] = np.random.default_rng(1).normal(size=(groups, members, 4))
     values = [(n // members, n, 1, point) for n, point in enumerate(points.reshape(groups * members, -1).tolist())]
     nodes = frame(spark, "label int, node long, copies long, vector array<double>", values)
-    cells = _placed(nodes, 0.98, max_pivots=64, share_rows=1000).selectExpr("cell", "int(resident) AS resident")
+    cells = _placed(nodes, 0.98, max_pivots=64).selectExpr("cell", "int(resident) AS resident")
     sizes = rows(cells.groupBy("cell").agg({"resident": "sum", "*": "count"}), "sum(resident)", "count(1)")
     assert sum(residents for residents, _ in sizes) == groups * members
     assert sum(residents * present for residents, present in sizes) < groups * members**2 / 3
