@@ -27,7 +27,7 @@ MIN_IDENTIFIER_CHARS = 5
 DISCOVERED_PREFIX = "context_"
 # Words that announce a credential. Without one of them, a long run of letters and digits may be a mere checksum.
 CREDENTIAL_WORDS = ("apikey", "bearer", "key", "passwd", "password", "secret", "token")
-_OPAQUE = r"\A(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9._+-]{20,}\z"
+_OPAQUE = r"\A(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9._+/-]{20,}={0,2}\z"
 _CONTEXT_CHARS = 64
 _CONFIDENCE_Z = 1.96
 _BLOCK_CHARS = 1024
@@ -71,14 +71,18 @@ KINDS = (
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
 )
 
-# What could be an identifier: digits in groups, or a run of word characters with a digit, "@" or "_" among them.
+# What could be an identifier: digits in groups, Base64, or word characters with a digit, "@" or "_" among them.
 _MARK = "[0-9@_]"
 _INNER = r"[\p{L}\p{N}._%+@-]"
 _END = rf"(?!{_INNER}*?[\p{{L}}\p{{N}}])"
 # A card number or an address is complete by itself, so other digits beside it are candidates of their own.
 _COMPLETE = r"(?:[0-9]{12,19}|[3-6][0-9]{3}(?:[\x20-][0-9]{4}){3}|[0-9]{1,3}(?:\.[0-9]{1,3}){3})" + _END
+# Only in Base64 is a slash part of a candidate, so the steps of a URL or an ordinary path stay candidates of their own.
+_SEXTET = "[A-Za-z0-9+/]"
+_MIXED = "".join(f"(?={_SEXTET}*?[{characters}])" for characters in ("A-Z", "a-z", "0-9"))
+_BASE64 = f"(?<!/)(?={_SEXTET}{{20}}){_MIXED}{_SEXTET}++={{0,2}}+{_END}"
 _CANDIDATE = (
-    rf"(?<!{_INNER})(?:{_COMPLETE}"
+    rf"(?<!{_INNER})(?:{_BASE64}|{_COMPLETE}"
     rf"|\+?\(?[0-9](?:[0-9\x20().-]*?(?<=[0-9])(?=\.?\x20{_COMPLETE})|[0-9\x20().-]*[0-9]{_END})"
     rf"|(?={_INNER}*?{_MARK}){_INNER}*[\p{{L}}\p{{N}}])"
 )

@@ -1,5 +1,6 @@
 """Every address, number, credential and identifier in these tests is made up."""
 
+import base64
 import hashlib
 import random
 import re
@@ -53,6 +54,7 @@ def test_fixed_kinds_equal_plain_regular_expressions(spark):
 
 def test_long_runs_and_many_finds_take_neither_the_stack_nor_quadratic_time(spark):
     runs = ["1" * 200_000, "1 " * 100_000, "a" * 200_000 + "@", "+1" + "(" * 200_000, "1" * 200_000 + "x"]
+    runs += ["a/" * 100_000, "Aa1/" * 50_000]
     texts = [*runs, "a@" + "b." * 100_000 + "c", "😀 a@b.cd " * 20_000]
     assert masked(pii.find_personal_data(documents(spark, texts))) == [*runs, "[EMAIL]", "😀 [EMAIL] " * 20_000]
 
@@ -103,6 +105,21 @@ def test_announced_credentials_seed_patterns_and_checksums_are_left_alone(spark)
     assert set(texts[1:13]) == {"API_KEY=[CONTEXT_SECRET]\nSign in with [CONTEXT_SECRET]"} and texts[13:] == harmless
 
 
+def test_base64_credentials_are_masked_whole_wherever_they_occur(spark):
+    values = [base64.b64encode(random.Random(n).randbytes(45 + n % 3)).decode() for n in range(40)]
+    values += ["/" + values[0], "12/" + values[3], values[6] + "+", values[9] + "/"]
+    table = documents(spark, [f'ACCESS_KEY="{value}"\n{prose(n, 9)} {value}.' for n, value in enumerate(values)])
+    expected = [f'ACCESS_KEY="[CONTEXT_SECRET]"\n{prose(n, 9)} [CONTEXT_SECRET].' for n in range(len(values))]
+    assert masked(pii.find_personal_data(table)) == expected
+
+
+def test_an_identifier_is_found_as_one_step_of_a_url_or_path(spark):
+    seeds = frame(spark, "value string, kind string", [("B77120", "badge")])
+    texts = ["https://staff.example/People/Current/B77120/Photo", "/srv/people/current/B77120/photo.png"]
+    result = pii.find_personal_data(documents(spark, texts), seeds)
+    assert masked(result) == [text.replace("B77120", "[CONTEXT_BADGE]") for text in texts]
+
+
 def test_overlapping_spans_are_masked_as_one_in_every_row(spark):
     texts = [(1, "é +378282246310005 x 1.2.3.4@b.cd!"), (2, None), (3, ""), *[(3, "10.0.0.1")] * 2, (None, "x@y.z")]
     expected = ["[EMAIL]", "é [PHONE] x [EMAIL]!", None, "", "[IP]", "[IP]"]
