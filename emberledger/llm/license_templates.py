@@ -76,7 +76,7 @@ _CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
-TEMPLATES = (
+_GRANTS = (
     ("MIT", MIT),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
@@ -99,5 +99,10 @@ TEMPLATES = (
     ),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+)
+
+TEMPLATES = (
+    *_GRANTS,
+    *((name, f"SPDX-License-Identifier: {name}") for name in dict(_GRANTS)),
     (ALL_RIGHTS_RESERVED, "All rights reserved."),
 )

@@ -70,6 +70,14 @@ def test_a_file_has_its_own_notice_or_the_nearest_licence_file(spark):
     assert not uses_python(result)
 
 
+def test_spdx_tags_name_their_licence_and_unknown_ones_are_not_mistaken(spark):
+    tags = {name: name for name, _ in texts.TEMPLATES if name != texts.ALL_RIGHTS_RESERVED}
+    tags |= {f"{name}-{scope}": name for name in tags if "GPL" in name for scope in ("only", "or-later")}
+    tags |= dict.fromkeys(["Zlib", "Apache-1.1", "BSD-4-Clause", "EPL-2.0", "GPL-1.0"])
+    files = [("r", f"{n}.c", f"/* SPDX-License-Identifier: {tag} */\n{prose(n)}") for n, tag in enumerate(tags)]
+    assert rows(scan(spark, files), "doc_id", "license") == list(enumerate(tags.values()))
+
+
 def test_repeated_rows_and_clashing_columns(spark):
     files = frame(spark, FILES, [(None, "r", "x", "Released under the MIT License.")] * 3)
     result = scan_licenses(with_clashes(files, "id", "license", "own", "folder", "cosine"))
