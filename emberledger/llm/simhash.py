@@ -35,7 +35,9 @@ CELL_ROWS = 512
 # With more fingerprints than this, the buckets of three segments fill up and two longer ones are cheaper.
 TWO_SEGMENTS_ABOVE = 1 << 32
 _SHINGLES_AT_ONCE = 1 << 15
-_PAIRS_AT_ONCE = 1 << 20
+_PAIRS_AT_ONCE = 1 << 16
+# The share of a lookup's pairs that must be connected already before they are set apart from the others.
+_WORTH_SKIPPING = 0.25
 
 
 @dataclass(frozen=True)
@@ -172,21 +174,35 @@ def _spanning_links(tile: pa.Table, layout: list[_Segment], max_distance: int) -
     forest = Forest(len(nodes))
     for mask in _ball(segment.key_bits, segment.radius):
         probes = np.flatnonzero(probing & (flipped + mask.bit_count() <= segment.radius))
-        for asking, found in _equal_keys(keys[probes] ^ mask, keys[stored]):
-            left, right = probes[asking], stored[found]
+        for left, right in _table_matches(probes, stored, keys, mask, forest):
             close = np.bitwise_count(codes[left] ^ codes[right]) <= max_distance
             forest.link(left[close], right[close])
     linked = forest.roots != np.arange(len(nodes))
     return pa.table({"node": nodes[linked], "root": nodes[forest.roots[linked]]})
 
 
-def _equal_keys(wanted: np.ndarray, table: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Positions in ``wanted`` and in the sorted ``table`` that hold the same key, a bounded number at a time."""
-    first = np.searchsorted(table, wanted)
-    counts = np.searchsorted(table, wanted, side="right") - first
-    hits = np.flatnonzero(counts)
-    step = max(1, _PAIRS_AT_ONCE // counts.max(initial=1))
-    for start in range(0, len(hits), step):
-        part = hits[start : start + step]
-        sizes = counts[part]
-        yield np.repeat(part, sizes), np.repeat(first[part] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+def _table_matches(
+    probes: np.ndarray, stored: np.ndarray, keys: np.ndarray, mask: int, forest: Forest
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The pairs of rows whose keys differ by ``mask``, a bounded number at a time. ``stored`` is in key order.
+
+    A crowded lookup is halved until it is small. The caller links each part before the next is made, so a crowd of
+    near copies soon is one tree of ``forest``, and the pairs within that tree, which could add nothing, are skipped.
+    """
+    pending = [(probes, stored)]
+    while pending:
+        probes, stored = pending.pop()
+        first, end = (np.searchsorted(keys[stored], keys[probes] ^ mask, side) for side in ("left", "right"))
+        sizes = end - first
+        if (pairs := sizes.sum()) <= _PAIRS_AT_ONCE:
+            yield np.repeat(probes, sizes), stored[np.repeat(end - np.cumsum(sizes), sizes) + np.arange(pairs)]
+            continue
+        probes = probes[sizes > 0]
+        largest = np.bincount(forest.roots[probes]).argmax()
+        probe_joined, stored_joined = forest.roots[probes] == largest, forest.roots[stored] == largest
+        if probe_joined.mean() * stored_joined.mean() >= _WORTH_SKIPPING:
+            pending += [(probes[probe_joined], stored[~stored_joined]), (probes[~probe_joined], stored)]
+        elif len(probes) > sizes.max():
+            pending += [(probes[half::2], stored) for half in (0, 1)]
+        else:
+            pending += [(probes, stored[half::2]) for half in (0, 1)]

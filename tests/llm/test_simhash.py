@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
 import pytest
 import xxhash
 
 from emberledger.llm import simhash
+from emberledger.llm.neighbours import Forest
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, prose, smallest_reachable, with_clashes
 from tests.support import assert_rows, frame, rows
 
@@ -50,6 +52,30 @@ def test_no_link_is_lost_however_the_search_is_laid_out(spark, distance, segment
     assert_rows(simhash.fingerprint_classes(table, distance, segments, tile_rows), plain_classes(ids, codes, distance))
 
 
+def test_crowds_that_share_a_bucket_keep_their_fringes_and_stay_apart(spark):
+    chance = random.Random(1)
+    centres = [0] * 1200 + [0xFFF << 52] * 600
+    codes = [centre ^ sum(1 << bit for bit in range(32, 52) if chance.random() < 0.2) for centre in centres]
+    codes += [code ^ sum(1 << bit for bit in chance.sample(range(22, 64), chance.randint(4, 5))) for code in codes[::4]]
+    ids = chance.sample(range(10**6), len(codes))
+    table = frame(spark, "id long, fingerprint long", list(zip(ids, map(signed, codes))))
+    assert_rows(simhash.fingerprint_classes(table), plain_classes(ids, codes))
+
+
+@pytest.mark.parametrize("all_close", [True, False])
+def test_pairs_of_a_bucket_are_skipped_only_once_they_are_connected(all_close):
+    members, fetched = np.arange(3000), 0
+    forest = Forest(len(members))
+    for left, right in simhash._table_matches(members, members, np.zeros_like(members), 0, forest):
+        fetched += len(left)
+        if all_close:
+            forest.link(left, right)
+    if all_close:
+        assert fetched < len(members) ** 2 / 8 and not forest.roots.any()
+    else:
+        assert fetched == len(members) ** 2
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     texts = [(5, prose(1)), (2, prose(1).upper()), (2, prose(1).upper()), (None, prose(1)), (2, prose(2)), (None, None)]
     kept = simhash.drop_near_duplicates(with_clashes(frame(spark, DOCUMENTS, texts), "_document", "component_id"))
