@@ -1,5 +1,7 @@
 """Wordings of common licences and of the notices that refer to them, under their SPDX identifiers."""
 
+from emberledger.llm.license_texts import CC0, LGPL_3
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
@@ -57,12 +59,25 @@ GNU_NOTICE = """This program is free software: you can redistribute it and/or mo
 Public License as published by the Free Software Foundation, either version {} of the License, or (at your option) any
 later version."""
 
+# Every GNU licence gets both endings, so that its name and version decide between them and an address never does.
+WHOLE_GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+{0} Public License as published by the Free Software Foundation, either version {1} of the License, or (at your option)
+any later version.
+
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
+warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {0} Public License for more details.
+
+You should have received a copy of the GNU {0} Public License along with this program. If not, see
+<https://www.gnu.org/licenses/>, or write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor,
+Boston, MA 02110-1301 USA."""
+
 MPL_NOTICE = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
 MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."""
 
 _GNU_LICENSES = {
     "GPL-2.0": ("General", "2"),
     "GPL-3.0": ("General", "3"),
+    "LGPL-2.0": ("Lesser General", "2"),
     "LGPL-2.1": ("Lesser General", "2.1"),
     "LGPL-3.0": ("Lesser General", "3"),
     "AGPL-3.0": ("Affero General", "3"),
@@ -87,6 +102,8 @@ _GRANTS = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Apache License, Version 2.0, January 2004, http://www.apache.org/licenses/"),
     ("MPL-2.0", MPL_NOTICE),
+    ("LGPL-3.0", LGPL_3),
+    *((name, WHOLE_GNU_NOTICE.format(*title)) for name, title in _GNU_LICENSES.items()),
     *((name, GNU_NOTICE.format(*title)) for name, title in _GNU_LICENSES.items()),
     *(
         (name, f"This work is licensed under the GNU {family} Public License, version {version}.")
@@ -97,6 +114,7 @@ _GRANTS = (
         (f"CC-{code}-4.0", f"This work is licensed under a Creative Commons {title} 4.0 International License.")
         for code, title in _CREATIVE_COMMONS.items()
     ),
+    ("CC0-1.0", CC0),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )

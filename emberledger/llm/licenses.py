@@ -6,14 +6,17 @@ templates, so each file is scored where it lies and no text is shuffled.
 
 from __future__ import annotations
 
+import json
 import math
+import re
+import zlib
 from collections import Counter
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emberledger.llm.expressions import bind
+from emberledger.llm.expressions import bind, with_computed
 from emberledger.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from emberledger.operators.joins import salted_join
 from emberledger.scratch import materialize
@@ -24,7 +27,14 @@ TERM = r"\p{L}+|[0-9]+(?:\.[0-9]+)?"
 LICENSE_FILE = r"(?i)(?:\A|/)(?:(?:un)?licen[sc]e|copying)(?:-[\w.-]+|\.(?:txt|md|rst|lesser))?\z"
 # Years and names say nothing about a licence, so such statements are left out of the comparison.
 COPYRIGHT_STATEMENT = r"copyright\W{1,4}(?:c\W{1,3})?[0-9]{4}[^\n.]{0,80}?(?=all rights|[\n.]|\z)"
-
+# The Lesser GPL was first the Library GPL. Elsewhere in a notice, "library" does not tell one licence from another.
+FORMER_LGPL_NAME = r"library(?=\W++general\W++public)"
+# A line that is blank or holds only comment marks.
+PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*+(?=\n)"
+# The comment marks of batch files and m4, which would otherwise count as words.
+COMMENT_WORD = r"(?im)^[ \t@]*+(?:rem|dnl)\b"
+
+_ROUNDING = 1e-6
 _FILE = ("id", "repository", "path")
 # Words so common that they would let almost any text through a filter. The list affects only the speed.
 _COMMON_WORDS = frozenset("a an and are as at be by for from in is it of on or that the this to was with".split())
@@ -41,10 +51,11 @@ def scan_licenses(
 ) -> DataFrame:
     """Give each row's id, repository and path, its ``license``, and the evidence for that.
 
-    ``templates`` are pairs of a licence and one of its wordings. A header is any line or paragraph of a text, wherever
-    it stands, and a licence file is also compared as a whole. ``origin`` is ``header``, ``license_file`` or
-    ``inherited``; ``license_path`` is the file that states the licence, and ``cosine`` says how closely. All four are
-    null if nothing applies. A licence file that matches no template is ``NOASSERTION`` and hides those further up.
+    ``templates`` are pairs of a licence and one of its wordings. A header is any line, paragraph or run of adjacent
+    paragraphs of a text, wherever it stands and however long it is. A line that is blank or holds only comment marks
+    ends a paragraph. ``origin`` is ``header``, ``license_file`` or ``inherited``; ``license_path`` is the file that
+    states the licence, and ``cosine`` says how closely. All four are null if nothing applies. A licence file that
+    matches no template is ``NOASSERTION`` and hides those further up.
 
     Among a file's notices, or a folder's licence files, a grant beats "all rights reserved", then the higher cosine
     wins, then the earlier template, then the smaller path. A null text is empty. A file with a null path inherits
@@ -53,11 +64,12 @@ def scan_licenses(
     """
     named = (id_col, repository_col, path_col, text_col)
     rows = files.select(*named).toDF(*_FILE, "text").withColumn("dedicated", F.col("path").rlike(LICENSE_FILE))
-    matched = _Matcher(files.sparkSession, templates, min_cosine).best_finding(F.col("text"), F.col("dedicated"))
+    matched = _Matcher(files.sparkSession, templates, min_cosine).with_best_finding(rows)
     unmatched = F.when(F.col("dedicated"), _finding(F.lit(2), F.lit(None), F.lit(None), F.lit(UNRECOGNIZED)))
     steps = F.array_remove(F.split("path", "/"), "")
     folder = F.slice(steps, 1, F.greatest(F.size(steps) - 1, F.lit(0)))
-    stated = materialize(rows.withColumns({"own": F.coalesce(matched, unmatched), "folder": folder}).drop("text"))
+    own = F.coalesce("finding", unmatched)
+    stated = materialize(matched.withColumns({"own": own, "folder": folder}).drop("finding"))
 
     resolved = salted_join(stated, _nearest_license_files(stated), ["repository", "folder"], "struct(id, path)")
     finding, is_own = F.coalesce("own", "above.own"), F.isnotnull("own")
@@ -91,6 +103,7 @@ def _nearest_license_files(stated: DataFrame) -> DataFrame:
 
 def _terms(text: Column) -> Column:
     plain = F.regexp_replace(F.lower(text), COPYRIGHT_STATEMENT, " ")
+    plain = F.regexp_replace(plain, FORMER_LGPL_NAME, "lesser")
     return F.regexp_extract_all(F.replace(plain, F.lit("licenc"), F.lit("licens")), F.lit(TERM), 0)
 
 
@@ -143,14 +156,32 @@ def _anchors(vectors: list[dict[str, float]], min_cosine: float) -> list[str]:
     return sorted(anchors)
 
 
+def _other_version_tag(names: Sequence[str]) -> str:
+    """A pattern for SPDX identifiers that differ from a known one only in a number, which a cosine hardly notices."""
+    known = "|".join(map(re.escape, sorted(set(names))))
+    return rf"(?i)(spdx-license-identifier:[ \t(]*+)(?!{known})(?:{re.sub('[0-9]+', '[0-9]+', known)})"
+
+
 def _total(entries: Column, value: Callable[[Column], Column]) -> Column:
     return F.aggregate(entries, F.lit(0.0), lambda so_far, entry: so_far + value(entry))
 
 
-def _term_map(weights: dict[str, float]) -> Column:
-    """A constant map. Terms hold only letters, digits and points, so they need no escaping."""
-    entries = ", ".join(f"'{term}', {weight!r}D" for term, weight in weights.items())
-    return F.expr(f"CAST(map({entries}) AS map<string, double>)")
+def _term_table(weights: dict[str, float]) -> list[dict[str, float]]:
+    """A hash table of small maps, since Spark searches a map from its start."""
+    slots = [{} for _ in range(len(weights) // 4 + 1)]
+    for term, weight in weights.items():
+        slots[zlib.crc32(term.encode()) % len(slots)][term] = weight
+    return slots
+
+
+def _look_up(table: Column, term: Column, default: float) -> Column:
+    slot = F.crc32(term.cast("binary")) % F.size(table).cast("long")
+    return F.coalesce(table[slot.cast("int")][term], F.lit(default))
+
+
+def _run(paragraphs: Column, first: Column, last: Column) -> Column:
+    """The terms of the paragraphs from ``first`` to ``last``, counted from 0."""
+    return F.flatten(F.slice(paragraphs, first + 1, F.greatest(last - first + 1, F.lit(0))))
 
 
 class _Matcher:
@@ -159,47 +190,124 @@ class _Matcher:
     def __init__(self, spark: SparkSession, templates: Sequence[tuple[str, str]], min_cosine: float) -> None:
         names, wordings = map(list, zip(*templates))
         vectors, rarity = _template_vectors(spark, wordings)
-        self._min_cosine = min_cosine
+        table = "array<map<string, double>>"
+        self._min_cosine = F.lit(float(min_cosine))
         self._names = F.lit(names)
-        self._vectors = F.array(*map(_term_map, vectors))
-        self._rarity = _term_map(rarity)
+        self._vectors = F.from_json(F.lit(json.dumps(list(map(_term_table, vectors)))), f"array<{table}>")
+        self._rarity = F.from_json(F.lit(json.dumps(_term_table(rarity))), table)
         self._unknown_rarity = _rarity(0, len(templates))
+        self._other_version_tag = _other_version_tag(names)
         self._anchors = F.split(F.lit(" ".join(_anchors(vectors, min_cosine))), " ")
 
-    def best_finding(self, text: Column, also_whole: Column) -> Column:
-        """The best finding among a text's lines and paragraphs, or null if none is close enough to a template."""
-        parts = F.split(text, "\n"), F.split(text, r"\n[ \t\r]*+\n"), F.array(F.when(also_whole, text))
-        findings = F.transform(F.transform(F.array_distinct(F.concat(*parts)), _terms), self._finding_of)
-        return F.when(F.arrays_overlap(_terms(text), self._anchors), F.array_min(findings))
+    def with_best_finding(self, rows: DataFrame) -> DataFrame:
+        """Replace ``text`` by the best ``finding`` among its lines, paragraphs and runs of paragraphs, if any is close.
+
+        The steps are columns of their own, as Spark cannot analyze them nested in one expression.
+        """
+        text, found, templates = F.col("text"), F.col("found"), F.col("templates")
+        paragraphs = F.col("parts.paragraphs")
+        passages = F.array_distinct(F.concat("parts.lines", paragraphs))
+        plain = F.regexp_replace(F.regexp_replace(text, COMMENT_WORD, ""), self._other_version_tag, "$1")
+
+        def split_at(separator: str) -> Column:
+            return F.filter(F.transform(F.split(plain, separator), _terms), lambda terms: F.size(terms) > 0)
+
+        def within_reach(whole: Column) -> Column:
+            numbers = F.sequence(F.lit(0), F.size(self._names) - 1)
+            return F.filter(numbers, lambda template: self._shares_enough(whole, template, self._min_cosine))
+
+        parts = F.struct(split_at("\n").alias("lines"), split_at(PARAGRAPH_BREAK).alias("paragraphs"))
+        vocabulary = self._vector(F.array_distinct(F.flatten(F.concat("parts.lines", paragraphs))))
+        to_beat = F.when(found.weakness == 0, -found.shortfall).otherwise(self._min_cosine)
+        singles = F.transform(passages, lambda terms: self._finding_of(terms, templates))
+        runs = F.transform("runs", lambda run: self._finding_of(_run(paragraphs, run.first, run.last), templates))
+        steps = {
+            "parts": F.when(F.arrays_overlap(_terms(text), self._anchors), parts),
+            "templates": F.when(F.isnotnull("parts"), bind(vocabulary, within_reach)),
+            "found": F.when(F.size(templates) > 0, F.array_min(singles)),
+            "runs": F.when(F.size(templates) > 0, self._runs_reaching(paragraphs, templates, to_beat)),
+            "finding": F.least(found, F.array_min(runs)),
+        }
+        for name, value in steps.items():
+            rows = with_computed(rows, name, value)
+        return rows.drop("text", "parts", "templates", "found", "runs")
+
+    def _runs_reaching(self, paragraphs: Column, templates: Column, cosine: Column) -> Column:
+        """The ``first`` and ``last`` paragraph of every run of two or more that reaches ``cosine`` with a template.
+
+        Runs are searched in groups: those that start within ``width`` paragraphs from ``first`` and end within as many
+        from ``last``. Neither a product nor a length shrinks as a run grows, so no cosine in a group exceeds its
+        longest run's product over its shortest run's length. Groups that fall short go, and the others are quartered.
+        """
+        count = F.size(paragraphs)
+
+        def group_at(first: Column, last: Column) -> Column:
+            return F.struct(first.alias("first"), last.alias("last"))
+
+        def narrow(groups: Column, level: Column) -> Column:
+            width = F.call_function("shiftleft", F.lit(1), level)
+
+            def quarters(group: Column) -> Column:
+                steps = ((0, 0), (0, 1), (1, 0), (1, 1))
+                return F.array(*(group_at(group.first + i * width, group.last + j * width) for i, j in steps))
+
+            def is_promising(group: Column) -> Column:
+                longest = _run(paragraphs, group.first, group.last + width - 1)
+                shortest = _run(paragraphs, group.first + width - 1, group.last)
+                has_runs = (group.first < group.last + width - 1) & (group.last < count)
+                return F.when(has_runs, self._may_reach(longest, shortest, templates, cosine)).otherwise(False)
+
+            return F.filter(F.flatten(F.transform(groups, quarters)), is_promising)
+
+        levels = F.sequence(F.length(F.bin(count - 1)) - 1, F.lit(0), F.lit(-1))
+        return F.when(count > 1, F.aggregate(levels, F.array(group_at(F.lit(0), F.lit(0))), narrow))
+
+    def _may_reach(self, longest: Column, shortest: Column, templates: Column, cosine: Column) -> Column:
+        """Whether a passage that lies within ``longest`` and holds ``shortest`` could reach ``cosine``."""
+
+        def judge(vectors: Column) -> Column:
+            def is_near(template: Column) -> Column:
+                large_enough = self._product(vectors[0], template) >= (cosine - _ROUNDING) * vectors[1].length
+                return self._shares_enough(vectors[0], template, cosine) & large_enough
+
+            return F.exists(templates, is_near)
+
+        vectors = F.transform(F.array(longest, shortest), self._vector)
+        return F.arrays_overlap(longest, self._anchors) & bind(vectors, judge)
+
+    def _shares_enough(self, passage: Column, template: Column, cosine: Column) -> Column:
+        """Whether a passage has enough of a template's terms for it, or any part of it, to reach ``cosine``."""
+        shared = _total(passage.known, lambda entry: _look_up(self._vectors[template], entry.term, 0.0) ** 2.0)
+        return F.sqrt(shared) >= cosine - _ROUNDING
+
+    def _product(self, passage: Column, template: Column) -> Column:
+        return _total(passage.known, lambda entry: entry.value * _look_up(self._vectors[template], entry.term, 0.0))
+
+    def _finding_of(self, terms: Column, templates: Column) -> Column:
+        def nearest_to(passage: Column) -> Column:
+            def compare(template: Column) -> Column:
+                loss = F.round(-self._product(passage, template) / passage.length, 6)
+                return F.struct(loss.alias("loss"), template.alias("template"))
+
+            return F.array_min(F.transform(templates, compare))
 
-    def _finding_of(self, terms: Column) -> Column:
         def judge(nearest: Column) -> Column:
             name = self._names[nearest.template]
             finding = _finding((name == ALL_RIGHTS_RESERVED).cast("int"), -nearest.loss, nearest.template, name)
             return F.when(-nearest.loss >= self._min_cosine, finding)
 
-        return F.when(F.arrays_overlap(terms, self._anchors), bind(bind(_frequencies(terms), self._nearest), judge))
-
-    def _nearest(self, counted: Column) -> Column:
-        """The closest ``template`` and its negated cosine, as ``loss``."""
-
-        def vector_of(shared: Column) -> Column:
-            """A passage's ``length``, and the entries of its vector that are ``known`` to some template."""
-
-            def weight(entry: Column) -> Column:
-                rarity = F.when(F.array_contains(shared, entry.term), self._rarity[entry.term])
-                return entry.frequency * rarity.otherwise(self._unknown_rarity)
+        return F.when(F.arrays_overlap(terms, self._anchors), bind(bind(self._vector(terms), nearest_to), judge))
 
-            known = F.filter(counted, lambda entry: F.array_contains(shared, entry.term))
-            entries = F.transform(known, lambda entry: F.struct(entry.term.alias("term"), weight(entry).alias("value")))
-            length = F.sqrt(_total(counted, lambda entry: weight(entry) ** 2))
-            return F.struct(entries.alias("known"), length.alias("length"))
+    def _vector(self, terms: Column) -> Column:
+        """A passage's ``length``, and the entries of its vector that are ``known`` to some template."""
 
-        def compare(passage: Column) -> Column:
-            def with_template(vector: Column, number: Column) -> Column:
-                product = _total(passage.known, lambda entry: entry.value * F.coalesce(vector[entry.term], F.lit(0.0)))
-                return F.struct(F.round(-product / passage.length, 6).alias("loss"), number.alias("template"))
+        def weigh(entry: Column) -> Column:
+            rarity = _look_up(self._rarity, entry.term, self._unknown_rarity)
+            value, is_known = entry.frequency * rarity, rarity < self._unknown_rarity
+            return F.struct(entry.term.alias("term"), value.alias("value"), is_known.alias("is_known"))
 
-            return F.array_min(F.transform(self._vectors, with_template))
+        def describe(entries: Column) -> Column:
+            length = F.sqrt(_total(entries, lambda entry: entry.value**2.0))
+            return F.struct(F.filter(entries, lambda entry: entry.is_known).alias("known"), length.alias("length"))
 
-        return bind(bind(F.array_intersect(counted["term"], F.map_keys(self._rarity)), vector_of), compare)
+        return bind(F.transform(_frequencies(terms), weigh), describe)

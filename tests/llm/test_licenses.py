@@ -15,6 +15,34 @@ from tests.support import assert_rows, frame, rows
 
 FILES = "doc_id long, repository string, path string, text string"
 
+GPL_2_HEADER = """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program; if not, write to the Free Software
+Foundation, Inc., 59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"""
+
+LGPL_2_1_HEADER = """The GNU C Library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+
+The GNU C Library is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the GNU
+Lesser General Public License for more details.
+
+You should have received a copy of the GNU Lesser General Public
+License along with the GNU C Library; if not, see
+<https://www.gnu.org/licenses/>."""
+
 
 def scan(spark, files, **options):
     return scan_licenses(frame(spark, FILES, [(n, *file) for n, file in enumerate(files)]), **options)
@@ -70,6 +98,53 @@ def test_a_file_has_its_own_notice_or_the_nearest_licence_file(spark):
     assert not uses_python(result)
 
 
+def commented(text, mark):
+    return "\n".join(f"{mark} {line}".rstrip() for line in text.split("\n"))
+
+
+def test_commented_headers_of_several_paragraphs_beat_the_folders_licence(spark):
+    headers = [
+        ("GPL-2.0", GPL_2_HEADER),
+        ("GPL-2.0", GPL_2_HEADER.partition("write to")[0] + "see <https://www.gnu.org/licenses/>."),
+        ("GPL-3.0", GPL_2_HEADER.replace("version 2", "version 3")),
+        ("GPL-3.0", GPL_2_HEADER.replace("version 2", "version 3").replace("program", "library")),
+        ("AGPL-3.0", GPL_2_HEADER.replace("version 2", "version 3").replace("GNU", "GNU Affero")),
+        ("LGPL-2.0", GPL_2_HEADER.replace("program", "library").replace("GNU", "GNU Library")),
+        ("LGPL-2.1", LGPL_2_1_HEADER),
+        ("LGPL-3.0", LGPL_2_1_HEADER.replace("2.1", "3")),
+        ("BSD-2-Clause", texts.BSD_2_CLAUSE),
+        ("BSD-3-Clause", texts.BSD_3_CLAUSE),
+        ("Apache-2.0", texts.APACHE_NOTICE),
+    ]
+    styles = [("#", "\n"), (" *", "\n"), ("//", "\r\n"), ("dnl", "\n"), ("", "\n")]
+    cases = [
+        (name, f"{commented(f'{prose(1)}\n\n{header}\n', mark)}\n{prose(2)}".replace("\n", newline))
+        for name, header in headers
+        for mark, newline in styles
+    ]
+    files = [*(("r", f"{n}.c", text) for n, (_, text) in enumerate(cases)), ("r", "LICENSE", texts.MIT)]
+    found = rows(scan(spark, files), "doc_id", "license", "origin")
+    assert found[:-1] == [(n, name, "header") for n, (name, _) in enumerate(cases)]
+
+
+def test_licence_files_without_a_notice_are_known_by_their_whole_text(spark):
+    files = [("a", "COPYING.LESSER", texts.LGPL_3), ("b", "LICENSE", texts.CC0)]
+    assert rows(scan(spark, files), "doc_id", "license", "cosine") == [(0, "LGPL-3.0", 1.0), (1, "CC0-1.0", 1.0)]
+
+
+def test_the_best_run_equals_scoring_every_run_on_its_own(spark):
+    # Made up for the test: notices garbled and broken up at random, so that some fall short of the threshold.
+    chance, whole, runs = random.Random(2), [], []
+    for n, wording in enumerate([GPL_2_HEADER, texts.BSD_3_CLAUSE, texts.MIT, texts.ISC] * 3):
+        words = [word if chance.random() < 0.95 else prose(chance.random(), 1) for word in wording.split()]
+        parts = textwrap.wrap(" ".join([prose(n, 20), *words, prose(-n, 20)]), chance.randrange(60, 300))
+        whole.append((str(n), "x", "\n#\n".join(parts)))
+        runs += [(str(n), "x", " ".join(parts[i:j])) for j in range(len(parts) + 1) for i in range(j)]
+    expected = rows(scan(spark, runs).groupBy("repository").max("cosine"))
+    assert rows(scan(spark, whole), "repository", "cosine") == expected
+    assert sum(cosine is not None for _, cosine in expected) > len(expected) / 2
+
+
 def test_spdx_tags_name_their_licence_and_unknown_ones_are_not_mistaken(spark):
     tags = {name: name for name, _ in texts.TEMPLATES if name != texts.ALL_RIGHTS_RESERVED}
     tags |= {f"{name}-{scope}": name for name in tags if "GPL" in name for scope in ("only", "or-later")}
