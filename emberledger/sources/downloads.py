@@ -3,6 +3,9 @@
 A download is new if its path is, or if that path's time or size has changed. New downloads are first copied to
 ``<target>-inbox``, where they keep their ids and outlive the next overwrite. ``<target>-seen`` holds the last download
 of each path that the job has dealt with.
+
+Downloads may also come as rows that have their ids already. Those can come in any order, and two at one path can agree
+in time and size, so a row is new if its id is, and ``<target>-seen`` holds them all. A target takes one kind of source.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emberledger.scratch import temporary_scratch
 from emberledger.sources.published import KeyedTable, PublishedTable
@@ -20,17 +24,24 @@ _SEEN_SCHEMA = "file_path string, fetched_at timestamp_ntz, length bigint, snaps
 
 def take_new_downloads(
     spark: SparkSession,
-    folder: str,
+    source: str | DataFrame,
     target: str,
     store: Callable[[DataFrame, int], object],
     check: Callable[[DataFrame], None] = lambda snapshots: None,
 ) -> None:
     """Hand the downloads that the table at ``target`` hasn't had to ``store``, with a batch number.
 
+    ``source`` is a landing folder, or snapshots with a ``file_path``, which keep their ids and times.
     After a stop, ``store`` sees its last batch again. If ``check`` raises, nothing is taken or written.
     """
     prefix = str(target).rstrip("/")
-    inbox, seen = PublishedTable(spark, f"{prefix}-inbox"), KeyedTable(spark, f"{prefix}-seen", ["file_path"])
+    has_ids = isinstance(source, DataFrame)
+    identity = ["snapshot_id"] if has_ids else ["file_path", "landed_at", "length"]
+    inbox, seen = PublishedTable(spark, f"{prefix}-inbox"), KeyedTable(spark, f"{prefix}-seen", identity[:1])
+
+    def unseen(downloads: DataFrame) -> DataFrame:
+        known = seen.read(_SEEN_SCHEMA).withColumnRenamed("fetched_at", "landed_at")
+        return downloads.join(known, identity, "left_anti")
 
     def empty_inbox() -> None:
         if (batch := inbox.newest_batch()) != seen.newest_batch():
@@ -40,10 +51,11 @@ def take_new_downloads(
 
     with temporary_scratch(spark):
         empty_inbox()
-        known = seen.read(_SEEN_SCHEMA).withColumnRenamed("fetched_at", "landed_at")
-        (last_id,) = known.selectExpr("nvl(max(snapshot_id), 0)").first()
-        state = ["file_path", "landed_at", "length"]
-        new = read_snapshot_files(spark, folder, lambda files: files.join(known, state, "left_anti"), last_id)
+        if has_ids:
+            new = unseen(source).withColumn("length", F.expr("bigint(nvl(octet_length(json_text), 0))"))
+        else:
+            (last_id,) = seen.read(_SEEN_SCHEMA).selectExpr("nvl(max(snapshot_id), 0)").first()
+            new = read_snapshot_files(spark, source, unseen, last_id)
         if not new.isEmpty():
             check(new)
             inbox.replace(new, (inbox.newest_batch() or 0) + 1)

@@ -50,6 +50,12 @@ def follow_landing_folder(spark: SparkSession, folder: str, job: StreamJob) -> S
     return job.poll(spark, lambda: take_new_downloads(spark, folder, job.target, partial(store_downloads, job.target)))
 
 
+def follow_downloads(downloads: DataFrame, job: StreamJob) -> StreamingQuery:
+    """Keep the current table up to date from a stream of snapshots with a ``file_path``, taking each only once."""
+    store = partial(store_downloads, job.target)
+    return job.start(downloads, lambda batch, _: take_new_downloads(batch.sparkSession, batch, job.target, store))
+
+
 def store_downloads(target: str, downloads: DataFrame, batch_id: int) -> None:
     """Merge snapshots that have a ``file_path`` into the current table, and log each. A repeat changes nothing."""
     spark = downloads.sparkSession
@@ -125,7 +131,7 @@ def follow_overwritten_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the snapshots as downloads to one path per dispatch area into a current table, and account for each."""
     job = StreamJob.temporary(spark)
     downloads = stream_table(spark, data_dir, FEED_SNAPSHOTS).withColumn("file_path", F.col("dispatch_area"))
-    drain(job.start(downloads, partial(store_downloads, job.target)))
+    drain(follow_downloads(downloads, job))
     return read_download_log(spark, job.target)
 
 

@@ -11,12 +11,13 @@ from emberledger.operators.checks import ValidationError
 from emberledger.plans import current, feed
 from emberledger.plans.current_sql import REFRESH_CURRENT_CORRECTED_SQL, REFRESH_CURRENT_SQL
 from emberledger.schemas import FATALITIES, FEED_SNAPSHOTS
+from emberledger.sources.downloads import take_new_downloads
 from emberledger.sources.published import KeyedTable, PublishedTable
 from emberledger.sources.rejects import rejects_path
 from emberledger.sources.snapshots import read_snapshot_files, read_snapshots
 from emberledger.streaming import feed as feed_streams
 from emberledger.streaming.runner import StreamJob, drain
-from tests.support import assert_matches_sql, assert_rows, frame, rows
+from tests.support import assert_matches_sql, assert_rows, frame, rows, write_tables
 
 
 def report(number: str, deaths=None, submitted="07/01/2025 10:00:00", unit="Acres") -> dict:
@@ -211,3 +212,23 @@ def test_downloads_over_one_path_are_each_taken_once_across_a_crash(spark, tmp_p
         (3, True, "accepted", 0),
         (4, False, "accepted", 1),
     ]
+
+
+def test_rows_of_downloads_are_taken_once_even_if_late_or_equal_in_time_and_size(spark, tmp_path):
+    taken = []
+    for numbers in ([2, 4], [1, 2, 3], [4]):
+        batch = frame(spark, FEED_SNAPSHOTS.ddl, [(n, datetime(2025, 7, 1), "north", "[]") for n in numbers])
+        downloads, target = batch.selectExpr("*", "dispatch_area AS file_path"), str(tmp_path / "current")
+        take_new_downloads(spark, downloads, target, lambda new, _: taken.append(rows(new, "snapshot_id")))
+    assert taken == [[(2,), (4,)], [(1,), (3,)]]
+
+
+def test_following_a_table_again_from_its_start_takes_no_download_twice(spark, tmp_path, monkeypatch):
+    snapshot = {"snapshot_id": 7, "fetched_at": datetime(2025, 7, 1), "dispatch_area": "north", "json_text": None}
+    data_dir, taken = write_tables(tmp_path / "data", feed_snapshots=[snapshot]), []
+    jobs = (StreamJob(str(tmp_path / "current"), str(tmp_path / f"checkpoint{number}")) for number in range(2))
+    monkeypatch.setattr(StreamJob, "temporary", lambda _: next(jobs))
+    monkeypatch.setattr(feed_streams, "store_downloads", lambda _, new, batch: taken.extend(rows(new, "snapshot_id")))
+    for _ in range(2):
+        feed_streams.follow_overwritten_feed(spark, data_dir)
+    assert taken == [(7,)]
