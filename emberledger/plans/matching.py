@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from emberledger.functions.geo import distance_km
 from emberledger.functions.text import MISSING_PART, normalized
 from emberledger.operators.components import component_roots, with_component
-from emberledger.operators.joins import grid_join
+from emberledger.operators.joins import grid_join, salted_join
 from emberledger.operators.linkage import Comparison, with_levels, with_match_probability
 from emberledger.operators.sets import stack
 from emberledger.plans.current import corrected_current_incidents
@@ -86,26 +86,66 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     counts only in the first block that it shares, so pairs are neither shuffled nor stored.
     """
     fields = f"struct(record, ics_id, day, number, name, ics_state, {AREA}, {LATITUDE}, {LONGITUDE}, blocks) AS fields"
-    entries = (
-        records.withColumn("blocks", F.array(*map(F.expr, _TIMELESS_BLOCKS + _DATED_BLOCKS)))
-        .selectExpr(fields, "era", "posexplode(blocks) AS (kind, block)")
-        .withColumn("dated", F.expr(f"IF(kind < {len(_TIMELESS_BLOCKS)}, 0, fields.day)"))
-        .dropna()
+    met = records.withColumn("record_hash", F.xxhash64("record")).join(_meetings(records), "record_hash")
+    packed = met.withColumn("blocks", _blocks()).selectExpr(fields, "era", "kind", "period", "newer_era")
+    entries = materialize(packed, "entries").withColumns(
+        {"block": F.expr("fields.blocks[kind]"), "dated": _day_in_block("fields.day")}
     )
-
-    def period(shift: int) -> str:
-        return f"floor((dated + {shift}) / {_DAYS_PER_PERIOD})"
-
-    newer = entries.selectExpr("fields AS b", "block", "era", f"{period(0)} AS period", "dated AS dated_b")
-    older = entries.withColumn("era", F.explode(F.filter(F.lit(list(_FORMATS)), lambda era: era > F.col("era"))))
-    periods = f"explode(sequence({period(-MAX_DAYS_APART)}, {period(MAX_DAYS_APART)})) AS period"
-    older = older.selectExpr("fields AS a", "block", "era", periods, "dated", "kind")
-    pairs = grid_join(older, newer, ["block", "era", "period"], "a.record", "b.record")
+    keys = ["block", "newer_era", "period"]
+    older = entries.filter("era < newer_era").selectExpr("fields AS a", *keys, "dated", "kind")
+    newer = entries.filter(f"era = newer_era AND period = {_period(0)}")
+    pairs = grid_join(older, newer.selectExpr("fields AS b", *keys, "dated AS dated_b"), keys, "a.record", "b.record")
     shared = (f"WHEN a.blocks[{n}] = b.blocks[{n}] THEN {n}" for n in range(len(_TIMELESS_BLOCKS + _DATED_BLOCKS)))
     first_shared = f"CASE {' '.join(shared)} END"
     return pairs.filter(f"abs(dated - dated_b) <= {MAX_DAYS_APART} AND kind = {first_shared}").select("a", "b")
 
 
+def _meetings(records: DataFrame) -> DataFrame:
+    """Each ``kind`` of block, ``period`` and ``newer_era`` under which a ``record_hash`` finds a partner.
+
+    Most blocks hold one format only. Hashes are enough to find the others, so whole records need to travel only to
+    those. Where hashes collide, a record is sent somewhere in vain, and no pair is lost or added.
+    """
+    bits = {era: 1 << place for place, era in enumerate(_FORMATS)}
+    own_bit = " ".join(f"WHEN {era!r} THEN {bit}" for era, bit in bits.items())
+    visits = (
+        records.select("record", "era", "day", F.posexplode(_blocks()).alias("kind", "block"))
+        .filter("block IS NOT NULL")
+        .withColumn("dated", _day_in_block("day"))
+        .withColumn("period", F.expr(f"explode(sequence({_period(-MAX_DAYS_APART)}, {_period(MAX_DAYS_APART)}))"))
+        .selectExpr(
+            "xxhash64(record) AS record_hash",
+            "xxhash64(block, period) AS spot",
+            "kind",
+            "period",
+            f"CASE era {own_bit} END AS visitor",
+            f"IF(period = {_period(0)}, visitor, 0) AS host",
+        )
+    )
+    spots = visits.groupBy("spot").agg(F.min("visitor").alias("oldest"), F.bit_or("host").alias("hosts"))
+    formats = ", ".join(f"struct({era!r} AS newer_era, {bit} AS newer)" for era, bit in bits.items())
+    return (
+        salted_join(visits, spots.filter("hosts > oldest"), ["spot"], spread_by="record_hash", how="inner")
+        .selectExpr("*", f"inline(array({formats}))")
+        .filter("(hosts & newer) > visitor OR (host = newer AND host > oldest)")
+        .select("record_hash", "kind", "period", "newer_era")
+        .distinct()
+    )
+
+
+def _blocks() -> Column:
+    return F.array(*map(F.expr, _TIMELESS_BLOCKS + _DATED_BLOCKS))
+
+
+def _day_in_block(day: str) -> Column:
+    """In a timeless ``kind`` of block, all records count as of one day in the middle of a period."""
+    return F.expr(f"IF(kind < {len(_TIMELESS_BLOCKS)}, {MAX_DAYS_APART}, {day})")
+
+
+def _period(shift: int) -> str:
+    return f"floor((dated + {shift}) / {_DAYS_PER_PERIOD})"
+
+
 def _scored_pairs(records: DataFrame) -> DataFrame:
     plausible = candidate_pairs(records).selectExpr(
         "*", "a.record AS record_a", "b.record AS record_b", "a.ics_id = b.ics_id AS same_id"

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from emberledger.operators.joins import grid_join
 from emberledger.plans import anomalies, complexes, matching
 from emberledger.plans.current_sql import PUBLISH_ALL_INCIDENTS_SQL
 from emberledger.plans.historical import STORED_COLUMNS
@@ -83,6 +84,53 @@ def test_all_namesakes_of_two_formats_are_compared_and_no_fires_of_one(spark):
     assert_rows(pairs.selectExpr("a.number AS a", "b.number AS b"), expected)
 
 
+@pytest.fixture
+def sent_to_pairing(monkeypatch) -> list[str]:
+    """The key of each whole record that is shuffled to find its partners, once per copy."""
+    sent = []
+
+    def watched(older, newer, *arguments):
+        sent.extend(record for (record,) in rows(older.select("a.record").union(newer.select("b.record"))))
+        return grid_join(older, newer, *arguments)
+
+    monkeypatch.setattr(matching, "grid_join", watched)
+    return sent
+
+
+def test_a_record_is_shuffled_only_to_blocks_with_another_format(spark, sent_to_pairing):
+    records = [
+        incident(era, f"{era}{n}", f"Elm {era}", **{LATITUDE: 30.0 + place})
+        for place, era in enumerate("ABCF")
+        for n in range(20)
+    ]
+    records += [incident("B", "1", "Oak", **{LATITUDE: 50.0}), incident("C", "2", "Oak", **{LATITUDE: 51.0})]
+    pairs = matching.candidate_pairs(matching.with_match_fields(frame(spark, ddl_of(STORED_COLUMNS), records)))
+    assert_rows(pairs.selectExpr("a.record AS a", "b.record AS b"), [("B:2013_1_OAK", "C:2013_2_OAK")])
+    assert sent_to_pairing == ["B:2013_1_OAK", "C:2013_2_OAK"]
+
+
+def test_candidates_are_exactly_the_pairs_that_share_a_block(spark):
+    pick = random.Random(11)
+    drawn = (
+        incident(
+            pick.choice("ABCF"),
+            pick.choice(["NA", *map(str, range(40))]),
+            pick.choice([None, *(f"Oak {n}" for n in range(15))]),
+            pick.choice([None, *(JULY + timedelta(n) for n in range(0, 400, 7))]),
+            **{LATITUDE: pick.choice([None, *map(float, range(30, 45))])},
+        )
+        for _ in range(400)
+    )
+    unique = {(record["era"], record["ics_id"]): record for record in drawn}
+    records = matching.with_match_fields(frame(spark, ddl_of(STORED_COLUMNS), unique.values()))
+    worth_comparing = f"""a.era < b.era AND (a.ics_id = b.ics_id OR a.number = b.number AND a.name = b.name
+        OR abs(a.day - b.day) <= 14 AND (a.number = b.number OR a.name = b.name OR a.{LATITUDE} = b.{LATITUDE}))"""
+    keys = ("a.record AS a", "b.record AS b")
+    expected = rows(records.alias("a").crossJoin(records.alias("b")).filter(worth_comparing).selectExpr(*keys))
+    assert expected
+    assert_rows(matching.candidate_pairs(records).selectExpr(*keys), expected)
+
+
 def fire(name: str, area: float | None, north_km: float, is_complex=False, day=JULY, destroyed=None) -> dict:
     facts = {AREA: area, LATITUDE: 40 + north_km / 111.2, DESTROYED: destroyed}
     return incident("C", "1", name, day, ics_id=name, ics_complex=is_complex, **facts)
