@@ -13,7 +13,7 @@ from emberledger.plans.historical import STORED_COLUMNS
 from emberledger.plans.historical_sql import BUILD_HISTORICAL_CORRECTED_SQL
 from emberledger.plans.reports_sql import REPORT_LOG_SQL
 from emberledger.schemas import AREA, COST, DESTROYED, IGNITION_DATE, LATITUDE, LONGITUDE, ddl_of
-from tests.support import assert_matches_sql, assert_rows, frame, rows, run_sql
+from tests.support import assert_matches_sql, assert_rows, frame, rows, run_sql, write_tables
 
 JULY = date(2013, 7, 1)
 
@@ -131,6 +131,23 @@ def test_candidates_are_exactly_the_pairs_that_share_a_block(spark):
     assert_rows(matching.candidate_pairs(records).selectExpr(*keys), expected)
 
 
+def test_the_crosswalk_keeps_incidents_that_are_never_sent_to_pairing(spark, tmp_path, sent_to_pairing):
+    def reports(started: str, *numbers: str) -> list[dict]:
+        filed = {"data_year": 2013, started: "07/01/13 12:00:00"}
+        return [filed | {"row_id": int(n), "incident_number": n, "incident_name": f"Oak {n}"} for n in numbers]
+
+    data_dir = write_tables(
+        tmp_path, era_b_reports=reports("start_date", "1", "2"), era_c_reports=reports("discovery_date", "2", "3")
+    )
+    assert rows(matching.fire_id_crosswalk(spark, data_dir)) == [
+        ("B", "2013_1_OAK 1", "B:2013_1_OAK 1"),
+        ("B", "2013_2_OAK 2", "B:2013_2_OAK 2"),
+        ("C", "2013_2_OAK 2", "B:2013_2_OAK 2"),
+        ("C", "2013_3_OAK 3", "C:2013_3_OAK 3"),
+    ]
+    assert set(sent_to_pairing) == {"B:2013_2_OAK 2", "C:2013_2_OAK 2"}
+
+
 def fire(name: str, area: float | None, north_km: float, is_complex=False, day=JULY, destroyed=None) -> dict:
     facts = {AREA: area, LATITUDE: 40 + north_km / 111.2, DESTROYED: destroyed}
     return incident("C", "1", name, day, ics_id=name, ics_complex=is_complex, **facts)
