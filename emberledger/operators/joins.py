@@ -66,7 +66,14 @@ def salted_join(
     return joined.drop("_dealt", "_salt", "_salts")
 
 
-def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+def grid_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    left_id: str,
+    right_id: str,
+    pairs_per_tile: int = PAIRS_PER_TILE,
+) -> DataFrame:
     """An inner join on non-null keys that may have many rows on either side, or on both.
 
     The pairs of a hot key are cut into a grid of tiles that are as square as its two counts allow, and each row is
@@ -75,7 +82,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: s
     keys = list(keys)
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS m"), F.expr("count_if(NOT is_left) AS n"))
-    tiled = counts.withColumn("tiles", F.expr(f"least(ceil(m / {PAIRS_PER_TILE} * n), {MAX_SALTS})"))
+    tiled = counts.withColumn("tiles", F.expr(f"least(ceil(m / {pairs_per_tile} * n), {MAX_SALTS})"))
     grids = tiled.filter("tiles > 1").orderBy(F.desc("tiles"), *keys).limit(MAX_HOT_KEYS).selectExpr(
         *keys, "least(tiles, ceil(sqrt(tiles * m / n))) AS _rows", "ceil(tiles / _rows) AS _columns"
     )

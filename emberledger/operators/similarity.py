@@ -2,6 +2,9 @@
 
 If two sets overlap enough, then under any one ordering of all tokens they share one of their first few. Ordering
 tokens from rare to common keeps the likes of "CREEK" out of the join keys without losing a pair.
+
+Joining on tokens shuffles a text once per rare token, which pays only where a block is crowded. Elsewhere texts meet
+by block and period alone, and the bitmap filter of Sandes et al. (Information Systems 2020) rules out unlike ones.
 """
 
 from __future__ import annotations
@@ -11,9 +14,15 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberledger.operators.joins import PAIRING_ROWS_PER_SALT, member_pairs, salted_join
+from emberledger.operators.joins import grid_join
 from emberledger.scratch import materialize
 
+_CELL = ["period", "block"]
+# A cell with more texts than this is joined on tokens.
+CROWDED_ABOVE_TEXTS = 5000
+# Nearly all pairs are ruled out by a few machine instructions, so a tile may hold many.
+_PAIRS_PER_TILE = 10_000_000
+
 # Only this many trigrams get a frequency. The rest count as equally rare, which is still one ordering of all.
 _COMMON_TRIGRAMS = 1000
 
@@ -22,44 +31,49 @@ _TRIGRAMS = """array_distinct(transform(sequence(1, length(text) - 2), i ->
     shiftleft(bigint(ascii(substr(text, i, 1))), 42)
     + shiftleft(bigint(ascii(substr(text, i + 1, 1))), 21)
     + ascii(substr(text, i + 2, 1))))"""
+# Each token sets one bit, so two sets differ in at least as many tokens as their bitmaps differ in bits.
+_BITMAP = "aggregate(tokens, 0L, (bits, token) -> bits | shiftleft(1L, pmod(hash(token), 64)))"
 
 
-def similar_pairs(texts: DataFrame, threshold: float, max_days: int) -> DataFrame:
+def similar_pairs(
+    texts: DataFrame, threshold: float, max_days: int, crowded_above: int = CROWDED_ABOVE_TEXTS
+) -> DataFrame:
     """Every pair ``id_a`` < ``id_b`` of one ``block`` whose days are close and whose texts are alike.
 
     Input rows have an ``id``, ``block``, ``day`` and ``text``. ``similarity`` is the Jaccard index of the texts'
-    trigram sets and is at least ``threshold``. Equal texts of one block and day are compared as a single site.
+    trigram sets and is at least ``threshold``. Pairs are neither shuffled nor stored. ``crowded_above`` affects only
+    the speed.
     """
     members = texts.filter("length(text) >= 3")
-    sites = members.groupBy("block", "day", "text").count().withColumn("tokens", F.expr(_TRIGRAMS))
-    rare_first = f"sort_array(transform(tokens, token -> struct({_commonness(members)}, token AS token))).token"
-    sites = materialize(sites.withColumn("tokens", F.expr(rare_first)), "tokens")
+    rare_first = f"sort_array(transform({_TRIGRAMS}, token -> struct({_commonness(members)}, token AS token))).token"
+    # Within a struct, a missing block is a join key like any other.
+    sets = members.selectExpr("id", "struct(block) AS block", "day", "text", f"{rare_first} AS tokens")
+    sets = materialize(sets.selectExpr("*", "size(tokens) AS n_tokens", f"{_BITMAP} AS bitmap"), "tokens")
 
+    hosts, visitors = (_by_period(sets, days, period=2 * max_days + 1) for days in (0, max_days))
+    counts = hosts.groupBy(*_CELL).agg((F.count("*") > crowded_above).alias("crowded"))
+    crowded = materialize(counts.filter("crowded"), "crowded")
     # A pair shares at least this part of its larger set, and this greater part of its smaller set.
-    larger = _by_rare_token(sites, "a", threshold, days=0, period=2 * max_days + 1)
-    smaller = _by_rare_token(sites, "b", 2 * threshold / (1 + threshold), days=max_days, period=2 * max_days + 1)
-    keys = ["block", "token", "period"]
-    sizes, shared = "(size(a.tokens) + size(b.tokens))", "size(array_intersect(a.tokens, b.tokens))"
-    needed = f"{sizes} * {threshold / (1 + threshold)!r}D - 1e-9"
+    larger = _by_rare_token(hosts, crowded, "a", threshold)
+    smaller = _by_rare_token(visitors, crowded, "b", 2 * threshold / (1 + threshold))
+    sizes, shared = "(n_tokens_a + n_tokens_b)", "size(array_intersect(a.tokens, b.tokens))"
+    needed = f"({sizes} * {threshold / (1 + threshold)!r}D - 1e-9)"
+    similarity = f"{shared} / ({sizes} - {shared})"
     conditions = (
+        f"{sizes} - bit_count(bitmap_a ^ bitmap_b) >= 2 * {needed}",
         f"abs(datediff(a.day, b.day)) <= {max_days}",
-        f"least(size(a.tokens) - a.place, size(b.tokens) - b.place) >= {needed}",
-        "(size(b.tokens), b.day, b.text) <= (size(a.tokens), a.day, a.text)",
-        "a.count > 1 OR a.day != b.day OR a.text != b.text",
+        f"least(n_tokens_a - a.place, n_tokens_b - b.place) >= {needed}",
+        "(n_tokens_b, b.day, b.text) <= (n_tokens_a, a.day, a.text)",
+        "a.day != b.day OR a.text != b.text OR a.id < b.id",
         # A pair meets under each rare token that it shares. Only the first of them counts.
         "NOT arrays_overlap(slice(a.tokens, 1, a.place), slice(b.tokens, 1, b.place))",
+        f"{similarity} >= {threshold!r}D",
     )
-    alike = (
-        salted_join(larger, smaller, keys, spread_by="a.text", how="inner", rows_per_salt=PAIRING_ROWS_PER_SALT)
+    return (
+        grid_join(larger, smaller, [*_CELL, "token"], "a.id", "b.id", _PAIRS_PER_TILE)
         .filter(" AND ".join(f"({condition})" for condition in conditions))
-        .selectExpr(
-            "struct(block, a.day, a.text) AS site_a",
-            "struct(block, b.day, b.text) AS site_b",
-            f"{shared} / ({sizes} - {shared}) AS similarity",
-        )
-        .filter(F.col("similarity") >= threshold)
+        .selectExpr("least(a.id, b.id) AS id_a", "greatest(a.id, b.id) AS id_b", f"{similarity} AS similarity")
     )
-    return member_pairs(materialize(alike, "texts"), members.selectExpr("id", "struct(block, day, text) AS site"))
 
 
 def _commonness(texts: DataFrame) -> str:
@@ -72,13 +86,20 @@ def _commonness(texts: DataFrame) -> str:
     return f"CASE {branches} ELSE 0 END" if branches else "0"
 
 
-def _by_rare_token(sites: DataFrame, name: str, overlap: float, days: int, period: int) -> DataFrame:
-    """Each site under the tokens of which a match must share one, in every period within ``days`` of its day."""
-    n_rare = f"int(size(tokens) - ceil(size(tokens) * {overlap!r}D - 1e-9) + 1)"
+def _by_period(sets: DataFrame, days: int, period: int) -> DataFrame:
+    """Each set in every ``period`` within ``days`` of its day."""
     first, last = (f"floor((unix_date(day) {sign} {days}) / {period})" for sign in "-+")
-    return sites.selectExpr("*", f"posexplode(slice(tokens, 1, {n_rare})) AS (place, token)").selectExpr(
-        "block",
+    return sets.withColumn("period", F.expr(f"explode(sequence({first}, {last}))"))
+
+
+def _by_rare_token(sets: DataFrame, crowded: DataFrame, name: str, overlap: float) -> DataFrame:
+    """In a crowded cell, each set under the tokens of which a match must share one. In others, all under one token."""
+    n_rare = f"int(n_tokens - ceil(n_tokens * {overlap!r}D - 1e-9) + 1)"
+    tokens = f"posexplode(IF(crowded, slice(tokens, 1, {n_rare}), array(0L))) AS (place, token)"
+    return sets.join(crowded, _CELL, "left").selectExpr("*", tokens).selectExpr(
+        *_CELL,
         "token",
-        f"explode(sequence({first}, {last})) AS period",
-        f"struct(day, text, count, tokens, place) AS {name}",
+        f"bitmap AS bitmap_{name}",
+        f"n_tokens AS n_tokens_{name}",
+        f"struct(id, day, text, tokens, place) AS {name}",
     )

@@ -10,7 +10,7 @@ import pytest
 from emberledger.operators import components
 from emberledger.operators.proximity import Reach, neighbour_pairs, spanning_links
 from emberledger.operators.similarity import similar_pairs
-from tests.support import assert_rows, frame, rows
+from tests.support import assert_rows, frame, physical_plan, rows, settings
 
 EVENT = "id int, day date, latitude double, longitude double"
 REACH = Reach(metres=5000, days=2)
@@ -123,6 +123,33 @@ def test_similar_pairs_are_exactly_all_alike_pairs(spark, threshold):
     )
 
 
+@pytest.mark.parametrize(("threshold", "crowded_above"), [(0.3, 0), (0.5, 0), (1.0, 0), (0.5, 50)])
+def test_crowded_blocks_give_the_same_pairs_as_others(spark, threshold, crowded_above):
+    pick = random.Random(7)
+    values = [
+        (
+            number,
+            pick.choice(["x", "x", None]),
+            NEW_YEAR + timedelta(pick.randrange(12)),
+            "".join(pick.choices("ABÑ🔥", k=pick.randrange(8))) + pick.choice(["", " CREEK"]),
+        )
+        for number in range(400)
+    ]
+    texts = frame(spark, "id int, block string, day date, text string", values)
+    expected = rows(similar_pairs(texts.fillna("y", ["block"]), threshold, max_days=3))
+    assert expected
+    assert_rows(similar_pairs(texts, threshold, max_days=3, crowded_above=crowded_above), expected)
+
+
+def test_similar_pairs_are_neither_stored_nor_shuffled(spark):
+    values = [(number, "x", NEW_YEAR, f"COTTONWOOD CREEK {number}") for number in range(100)]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        pairs = similar_pairs(frame(spark, "id int, block string, day date, text string", values), 0.5, max_days=3)
+        assert "Exchange" not in physical_plan(pairs).partition("Join")[0]
+        assert_rows(pairs.select("id_a", "id_b"), combinations(range(100), 2))
+    assert spark.read.parquet(*pairs.inputFiles()).count() == len(values)
+
+
 @pytest.mark.parametrize("salt_above", [0, components.SALT_ABOVE_EDGES])
 def test_components_of_long_chains_stars_and_random_links(spark, salt_above):
     pick = random.Random(6)
