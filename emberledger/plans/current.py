@@ -15,7 +15,7 @@ from emberledger.plans import feed
 from emberledger.plans.formats import without_placeholders
 from emberledger.plans.historical import corrected_incidents
 from emberledger.schemas import HISTORICAL_COLUMNS, INCIDENT_COLUMNS, LONGITUDE, ddl_of
-from emberledger.scratch import cached, materialize, scratch_path
+from emberledger.scratch import materialize, scratch_path, staged
 from emberledger.sources.published import KeyedTable, PublishedTable
 from emberledger.sources.rejects import rejects_path, report_rejects
 from emberledger.sources.snapshots import one_row_per_record, read_snapshots, with_records
@@ -79,7 +79,7 @@ def merge_snapshots(snapshots: DataFrame, target: str, strict: bool = False) ->
     With ``strict``, one refused snapshot fails the run before anything is written.
     """
     table = current_table(snapshots.sparkSession, target)
-    with cached(feed.offers_and_verdicts(snapshots)) as judged:
+    with staged(feed.offers_and_verdicts(snapshots)) as judged:
         if strict:
             require_accepted(judged)
         fresh = set_refused_aside(judged, target)
@@ -97,7 +97,7 @@ def merge_with_actions(snapshots: DataFrame, target: str) -> DataFrame:
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.selectExpr("ics_id", f"struct({values} AS values, {', '.join(SNAPSHOT_ORDER)}) AS {name}")
 
-    with cached(feed.offers_and_verdicts(snapshots)) as judged:
+    with staged(feed.offers_and_verdicts(snapshots)) as judged:
         fresh = set_refused_aside(judged, target)
         both = packed(_stored_like(table, fresh), "old").join(packed(fresh, "new"), "ics_id", "full")
         kept = both.selectExpr("nvl(new, old) AS kept", action).select("kept.values.*", "kept.*", "action")
@@ -124,7 +124,7 @@ def latest_sound_reports(judged: DataFrame) -> DataFrame:
 def merge_records(snapshots: DataFrame, target: str) -> DataFrame:
     """Merge sound records into the corrected table at ``target``, quarantine the others, and return the table."""
     table = PublishedTable(snapshots.sparkSession, target)
-    with cached(judged_records(snapshots)) as judged:
+    with staged(judged_records(snapshots)) as judged:
         bad = judged.filter("problem IS NOT NULL")
         report_rejects(bad, rejects_path(target), keys=["snapshot_id", "record_no"], what="bad records and snapshots")
         merged = latest_sound_reports(judged)

@@ -39,10 +39,19 @@ def materialize(rows: DataFrame, label: str = "rows") -> DataFrame:
     This cuts lineage, gives later steps column pruning, and tells the planner the table's true size, so that
     it is broadcast only if it really is small.
     """
+    return _written(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows in an intermediate table while a few actions use them.
+
+    This suits rows that are far larger than the files they were parsed from. A cached partition is read whole by one
+    task, however large it has become, whereas a table is compressed, split by size and read by column.
+    """
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with temporary_folder(spark, _shared_folder(spark)) as folder:
+        yield _written(rows, f"{folder}/staged")
 
 
 @contextmanager
@@ -55,6 +64,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

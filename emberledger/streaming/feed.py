@@ -14,7 +14,7 @@ from emberledger.operators.ordered import last_before, sum_so_far, with_running
 from emberledger.plans.current import SNAPSHOT_ORDER, STORED_COLUMNS, current_table, read_current, upsert_offers
 from emberledger.plans.feed import feed_records, offers_and_verdicts
 from emberledger.schemas import AREA, FEED_SNAPSHOTS, ddl_of, typed_columns
-from emberledger.scratch import cached, materialize
+from emberledger.scratch import cached, materialize, staged
 from emberledger.sources.downloads import take_new_downloads
 from emberledger.sources.published import KeyedTable
 from emberledger.sources.tables import on_all_cores, stream_table
@@ -39,7 +39,7 @@ def follow_current(snapshots: DataFrame, job: StreamJob) -> StreamingQuery:
     """
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        with cached(offers_and_verdicts(on_all_cores(batch, "snapshot_id"))) as judged:
+        with staged(offers_and_verdicts(on_all_cores(batch, "snapshot_id"))) as judged:
             upsert_offers(judged, job.target, batch_id)
 
     return job.start(snapshots, store)
@@ -59,7 +59,7 @@ def follow_downloads(downloads: DataFrame, job: StreamJob) -> StreamingQuery:
 def store_downloads(target: str, downloads: DataFrame, batch_id: int) -> None:
     """Merge snapshots that have a ``file_path`` into the current table, and log each. A repeat changes nothing."""
     spark = downloads.sparkSession
-    with cached(offers_and_verdicts(on_all_cores(downloads, "snapshot_id"))) as judged:
+    with staged(offers_and_verdicts(on_all_cores(downloads, "snapshot_id"))) as judged:
         upsert_offers(judged, target, batch_id)
         digests = downloads.withColumn("digest", F.expr("md5(nvl(json_text, ''))")).drop("json_text")
         entries = digests.join(judged.select("snapshot_id", "status").distinct(), "snapshot_id")

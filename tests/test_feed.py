@@ -6,8 +6,10 @@ from datetime import datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from emberledger.operators.checks import ValidationError
+from emberledger.operators.groups import last_per_key
 from emberledger.plans import current, feed
 from emberledger.plans.current_sql import REFRESH_CURRENT_CORRECTED_SQL, REFRESH_CURRENT_SQL
 from emberledger.schemas import FATALITIES, FEED_SNAPSHOTS
@@ -17,7 +19,7 @@ from emberledger.sources.rejects import rejects_path
 from emberledger.sources.snapshots import read_snapshot_files, read_snapshots
 from emberledger.streaming import feed as feed_streams
 from emberledger.streaming.runner import StreamJob, drain
-from tests.support import assert_matches_sql, assert_rows, frame, rows, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, rows, settings, write_tables
 
 
 def report(number: str, deaths=None, submitted="07/01/2025 10:00:00", unit="Acres") -> dict:
@@ -171,6 +173,21 @@ def test_the_corrected_table_does_not_depend_on_the_order_of_merges(spark, hosti
     }
 
 
+@pytest.mark.parametrize("merge", [current.merge_records, current.merge_snapshots, current.merge_with_actions])
+def test_the_records_that_one_task_parsed_are_read_back_by_many(spark, tmp_path, monkeypatch, merge):
+    shares = []
+
+    def watched(records, *arguments):
+        shares.extend(count for (count,) in rows(records.groupBy(F.spark_partition_id()).count(), "count"))
+        return last_per_key(records, *arguments)
+
+    monkeypatch.setattr(current, "last_per_key", watched)
+    batch = snapshots(spark, [report(str(number), number) for number in range(4000)])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k", "parquet.block.size": "8192"}):
+        assert deaths(merge(batch, str(tmp_path / "current"))) == {str(number): number for number in range(4000)}
+    assert max(shares) * 2 <= sum(shares) == 4000
+
+
 def download(path, second: int, records: list | None) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("" if records is None else json.dumps(records))
