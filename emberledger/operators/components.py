@@ -5,7 +5,9 @@ The number of passes grows with the logarithm of the longest chain, and the numb
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from emberledger.operators.joins import null_safe_join, salted_join
@@ -13,6 +15,8 @@ from emberledger.scratch import materialize
 
 # With fewer edges than this, not even a node that has them all can hold a task up.
 SALT_ABOVE_EDGES = 500_000
+# One pass turns a fully linked group into a tree. The others serve groups in which some links are missing.
+_THINNING_PASSES = 3
 
 
 def component_roots(links: DataFrame, salt_above: int = SALT_ABOVE_EDGES) -> DataFrame:
@@ -27,6 +31,20 @@ def component_roots(links: DataFrame, salt_above: int = SALT_ABOVE_EDGES) -> Dat
     return edges
 
 
+def thinned_links(links: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Two columns of links that connect exactly what ``links`` connect, but about one per node where those are dense.
+
+    Besides its two columns of nodes, ``links`` has the columns ``within``. Small-star steps run in each of their
+    groups, which takes no shuffle if the links are already partitioned by them.
+    """
+    one, other = links.drop(*within).columns
+    edges = links.selectExpr(*within, f"greatest({one}, {other}) AS node", f"least({one}, {other}) AS root")
+    for _ in range(_THINNING_PASSES):
+        stars = edges.withColumn("lowest", F.min("root").over(Window.partitionBy(*within, "node")))
+        edges = stars.selectExpr(*within, "IF(root = lowest, node, root) AS node", "lowest AS root").distinct()
+    return edges.drop(*within)
+
+
 def with_component(nodes: DataFrame, key: str, roots: DataFrame, component: str) -> DataFrame:
     """Label each node with the smallest ``key`` of its component. A node without links is its own."""
     return nodes.join(roots.toDF(key, component), key, "left").withColumn(component, F.nvl(component, key))

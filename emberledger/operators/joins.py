@@ -73,11 +73,15 @@ def grid_join(
     left_id: str,
     right_id: str,
     pairs_per_tile: int = PAIRS_PER_TILE,
+    position: Sequence[str] = (),
 ) -> DataFrame:
     """An inner join on non-null keys that may have many rows on either side, or on both.
 
     The pairs of a hot key are cut into a grid of tiles that are as square as its two counts allow, and each row is
     copied along its band of the grid. The ids should tell each side's rows apart.
+
+    ``position`` may name two columns to add for the row and the column of each pair's tile. Grouping the pairs by
+    those and the keys takes no further shuffle.
     """
     keys = list(keys)
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
@@ -97,7 +101,7 @@ def grid_join(
         return copied.drop("_rows", "_columns").repartition(partitions, *tile)
 
     pairs = banded(left, left_id, "_row", "_column").join(banded(right, right_id, "_column", "_row"), tile)
-    return pairs.drop("_row", "_column")
+    return pairs.withColumnsRenamed(dict(zip(("_row", "_column"), position))).drop("_row", "_column")
 
 
 def member_pairs(site_pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from emberledger.functions.geo import distance_km
 from emberledger.functions.text import MISSING_PART, normalized
-from emberledger.operators.components import component_roots, with_component
-from emberledger.operators.joins import grid_join, salted_join
+from emberledger.operators.components import component_roots, thinned_links, with_component
+from emberledger.operators.joins import PAIRS_PER_TILE, grid_join, salted_join
 from emberledger.operators.linkage import Comparison, with_levels, with_match_probability
 from emberledger.operators.sets import stack
 from emberledger.plans.current import corrected_current_incidents
@@ -38,13 +38,21 @@ _DATED_BLOCKS = (
     f"'place ' || floor({LATITUDE} * 10) || ' ' || floor({LONGITUDE} * 10)",
 )
 _DAYS_PER_PERIOD = 2 * MAX_DAYS_APART + 1
+_TILE_POSITION = ("tile_row", "tile_column")
+
+# All that matching needs of a harmonized row.
+_MATCHED_COLUMNS = ("era", "ics_id", "ics_name", IGNITION_DATE, "ics_state", AREA, LATITUDE, LONGITUDE)
 
 
 def with_fire(records: DataFrame, threshold: float = MATCH_THRESHOLD) -> DataFrame:
     """Label harmonized rows, each unique in (``era``, ``ics_id``), with the ``fire_id`` of the fire they describe."""
     stored = materialize(with_match_fields(records), "records")
-    matches = _scored_pairs(stored).filter(F.col("match_probability") >= threshold)
-    return with_component(stored, "record", component_roots(matches.select("record_a", "record_b")), "fire_id")
+    pairs = candidate_pairs(stored)
+    tile = pairs.drop("a", "b").columns
+    matches = _scored(pairs).filter(F.col("match_probability") >= threshold)
+    # A fire's matches grow with the square of its records, so they are thinned out in the task that finds them.
+    links = thinned_links(matches.select("record_a", "record_b", *tile), within=tile)
+    return with_component(stored, "record", component_roots(links), "fire_id")
 
 
 def best_records(labelled: DataFrame) -> DataFrame:
@@ -83,7 +91,8 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     """Every pair of records ``a`` and ``b`` from an older and a newer format that some block makes worth comparing.
 
     The newer format is part of the join key, so records of one format never meet, however many share a block. A pair
-    counts only in the first block that it shares, so pairs are neither shuffled nor stored.
+    counts only in the first block that it shares, so pairs are neither shuffled nor stored. The other columns name the
+    pair's tile of the join, by which the result is partitioned.
     """
     fields = f"struct(record, ics_id, day, number, name, ics_state, {AREA}, {LATITUDE}, {LONGITUDE}, blocks) AS fields"
     met = records.withColumn("record_hash", F.xxhash64("record")).join(_meetings(records), "record_hash")
@@ -94,10 +103,12 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     keys = ["block", "newer_era", "period"]
     older = entries.filter("era < newer_era").selectExpr("fields AS a", *keys, "dated", "kind")
     newer = entries.filter(f"era = newer_era AND period = {_period(0)}")
-    pairs = grid_join(older, newer.selectExpr("fields AS b", *keys, "dated AS dated_b"), keys, "a.record", "b.record")
+    newer = newer.selectExpr("fields AS b", *keys, "dated AS dated_b")
+    pairs = grid_join(older, newer, keys, "a.record", "b.record", PAIRS_PER_TILE, _TILE_POSITION)
     shared = (f"WHEN a.blocks[{n}] = b.blocks[{n}] THEN {n}" for n in range(len(_TIMELESS_BLOCKS + _DATED_BLOCKS)))
     first_shared = f"CASE {' '.join(shared)} END"
-    return pairs.filter(f"abs(dated - dated_b) <= {MAX_DAYS_APART} AND kind = {first_shared}").select("a", "b")
+    counted = pairs.filter(f"abs(dated - dated_b) <= {MAX_DAYS_APART} AND kind = {first_shared}")
+    return counted.select("a", "b", *keys, *_TILE_POSITION)
 
 
 def _meetings(records: DataFrame) -> DataFrame:
@@ -146,10 +157,8 @@ def _period(shift: int) -> str:
     return f"floor((dated + {shift}) / {_DAYS_PER_PERIOD})"
 
 
-def _scored_pairs(records: DataFrame) -> DataFrame:
-    plausible = candidate_pairs(records).selectExpr(
-        "*", "a.record AS record_a", "b.record AS record_b", "a.ics_id = b.ics_id AS same_id"
-    )
+def _scored(pairs: DataFrame) -> DataFrame:
+    plausible = pairs.selectExpr("*", "a.record AS record_a", "b.record AS record_b", "a.ics_id = b.ics_id AS same_id")
     comparisons = _comparisons()
     return with_match_probability(with_levels(plausible, comparisons), comparisons, certain="same_id")
 
@@ -184,4 +193,5 @@ def match_incidents_across_formats(spark: SparkSession, data_dir: str) -> DataFr
 
 def fire_id_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map each format's incident ids to the fire that they were matched into."""
-    return with_fire(_records_of_all_formats(spark, data_dir)).select("era", "ics_id", "fire_id")
+    records = _records_of_all_formats(spark, data_dir).select(*_MATCHED_COLUMNS)
+    return with_fire(records).select("era", "ics_id", "fire_id")

@@ -6,6 +6,7 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
+from emberledger.operators.components import component_roots
 from emberledger.operators.joins import grid_join
 from emberledger.plans import anomalies, complexes, matching
 from emberledger.plans.current_sql import PUBLISH_ALL_INCIDENTS_SQL
@@ -13,7 +14,7 @@ from emberledger.plans.historical import STORED_COLUMNS
 from emberledger.plans.historical_sql import BUILD_HISTORICAL_CORRECTED_SQL
 from emberledger.plans.reports_sql import REPORT_LOG_SQL
 from emberledger.schemas import AREA, COST, DESTROYED, IGNITION_DATE, LATITUDE, LONGITUDE, ddl_of
-from tests.support import assert_matches_sql, assert_rows, frame, rows, run_sql, write_tables
+from tests.support import assert_matches_sql, assert_rows, frame, physical_plan, rows, run_sql, write_tables
 
 JULY = date(2013, 7, 1)
 
@@ -148,6 +149,23 @@ def test_the_crosswalk_keeps_incidents_that_are_never_sent_to_pairing(spark, tmp
     assert set(sent_to_pairing) == {"B:2013_2_OAK 2", "C:2013_2_OAK 2"}
 
 
+def test_the_matches_of_a_fire_filed_many_times_are_thinned_before_any_shuffle(spark, monkeypatch):
+    linked = []
+
+    def watched(links):
+        linked.append(links)
+        return component_roots(links)
+
+    monkeypatch.setattr(matching, "component_roots", watched)
+    records = [incident(era, str(n), "Oak", **{AREA: 1.0}) for era in "BC" for n in range(100, 500)]
+    labelled = matching.with_fire(frame(spark, ddl_of(STORED_COLUMNS), records))
+    assert rows(labelled, "fire_id") == [("B:2013_100_OAK",)] * len(records)
+    (links,) = linked
+    assert links.count() <= 3 * len(records)
+    after_pairing, join, _ = physical_plan(links).partition("Join")
+    assert join and "Exchange" not in after_pairing
+
+
 def fire(name: str, area: float | None, north_km: float, is_complex=False, day=JULY, destroyed=None) -> dict:
     facts = {AREA: area, LATITUDE: 40 + north_km / 111.2, DESTROYED: destroyed}
     return incident("C", "1", name, day, ics_id=name, ics_complex=is_complex, **facts)

@@ -164,3 +164,19 @@ def test_components_of_long_chains_stars_and_random_links(spark, salt_above):
         (802, 801),
     ]
     assert_rows(components.component_roots(frame(spark, "a int, b int", links), salt_above), smallest_connected(links))
+
+
+@pytest.mark.parametrize("density", [0.01, 0.3, 1])
+def test_thinned_links_connect_the_same_nodes_with_about_one_link_each(spark, density):
+    pick = random.Random(12)
+    groups = {"first": range(150), "overlapping": range(149, 299), None: range(400, 550)}
+    links = [
+        (*pick.sample(pair, 2), group)
+        for group, nodes in groups.items()
+        for pair in combinations(nodes, 2)
+        if pick.random() < density
+    ]
+    links += [(600, 600, "first"), (601, 602, "first"), (602, 601, "first")]
+    thinned = rows(components.thinned_links(frame(spark, "a int, b int, part string", links), within=["part"]))
+    assert_rows(smallest_connected(thinned), smallest_connected([link[:2] for link in links]))
+    assert len(thinned) <= min(len(links), 1.1 * sum(map(len, groups.values())))
