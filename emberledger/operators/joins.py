stream_report_damage: compute a batch's shared inputs once

Symptom: Each batch read part of its files more than once and counted its report ids again for each side of the join; later batches also repeated the lookup of earlier arrivals.
Evidence: On 1,727,021 input rows, six stages filled the same cache side by side and reread 375,846 rows; the id counts were shuffled twice and finished four times.
Fix: Fill the cache before the join branches, keep the hot ids and the earlier arrivals in intermediate tables that go with the batch, and pick the hot ids without a global sort. On a cluster the stream now needs spark.checkpoint.dir.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 538 -> 470 s, shuffle 0.95 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 2.91 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 1538 -> 1383 s, shuffle 5.73 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 31.67 -> 17.51 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 548 -> 487 s, shuffle 0.93 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 5.19 -> 2.88 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from emberledger.operators.groups import maxima
 from emberledger.operators.sets import stack
+from emberledger.scratch import materialize
 
 ROWS_PER_SALT = 10_000
 # In a many-to-many join each row meets many others, so a share holds fewer.
@@ -74,6 +75,7 @@ def grid_join(
     right_id: str,
     pairs_per_tile: int = PAIRS_PER_TILE,
     position: Sequence[str] = (),
+    store_grids: bool = False,
 ) -> DataFrame:
     """An inner join on non-null keys that may have many rows on either side, or on both.
 
@@ -82,14 +84,21 @@ def grid_join(
 
     ``position`` may name two columns to add for the row and the column of each pair's tile. Grouping the pairs by
     those and the keys takes no further shuffle.
+
+    ``store_grids`` counts the keys right away and keeps the hot ones' grids in an intermediate table. That suits cached
+    inputs: Spark reuses no shuffle of those, so it would count the keys again for each side.
     """
     keys = list(keys)
     sides = left.select(*keys, F.lit(True).alias("is_left")).union(right.select(*keys, F.lit(False)))
     counts = sides.groupBy(*keys).agg(F.expr("count_if(is_left) AS m"), F.expr("count_if(NOT is_left) AS n"))
     tiled = counts.withColumn("tiles", F.expr(f"least(ceil(m / {pairs_per_tile} * n), {MAX_SALTS})"))
-    grids = tiled.filter("tiles > 1").orderBy(F.desc("tiles"), *keys).limit(MAX_HOT_KEYS).selectExpr(
-        *keys, "least(tiles, ceil(sqrt(tiles * m / n))) AS _rows", "ceil(tiles / _rows) AS _columns"
+    shaped = tiled.filter("tiles > 1").selectExpr(
+        *keys, "tiles", "least(tiles, ceil(sqrt(tiles * m / n))) AS _rows", "ceil(tiles / _rows) AS _columns"
     )
+    # The limit comes last, or Spark would plan a global sort and finish the counts once more to sample them for it.
+    grids = shaped.orderBy(F.desc("tiles"), *keys).limit(MAX_HOT_KEYS).drop("tiles")
+    if store_grids:
+        grids = materialize(grids, "grids")
     # An explicit number of partitions, or adaptive execution would merge tiles whose input is small but output large.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     tile = [*keys, "_row", "_column"]

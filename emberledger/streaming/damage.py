@@ -15,7 +15,7 @@ from emberledger.operators.sets import stack
 from emberledger.plans.losses import REPORT_ID
 from emberledger.plans.timelines import with_report_time
 from emberledger.schemas import ERA_C_REPORTS, ERA_C_STRUCTURES, ddl_of, typed_columns
-from emberledger.scratch import cached
+from emberledger.scratch import cached, materialize, temporary_scratch
 from emberledger.sources.published import KeyedTable, PublishedTable
 from emberledger.sources.tables import stream_table
 from emberledger.streaming.reports import id_range
@@ -40,7 +40,7 @@ def follow_damage(reports: DataFrame, structures: DataFrame, job: StreamJob) ->
         pairs = KeyedTable(batch.sparkSession, job.target, keys=())
         if seen.holds_batch(batch_id):
             return
-        with cached(batch) as new:
+        with cached(batch) as new, temporary_scratch(batch.sparkSession):
             if not pairs.holds_batch(batch_id):
                 pairs.upsert(_completed_pairs(new, seen), batch_id)
             seen.upsert(new, batch_id)
@@ -54,16 +54,19 @@ def read_damage(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _completed_pairs(new: DataFrame, seen: KeyedTable) -> DataFrame:
+    # Fill the cache first. Otherwise every branch of the join starts to, and they read the same files side by side.
+    new.count()
     if not seen.exists():
         return _pairs(new, new)
-    old = seen.lookup(new.select(REPORT_ID), new.schema)
+    old = materialize(seen.lookup(new.select(REPORT_ID), new.schema), "earlier")
     return _pairs(new, old.unionByName(new)).union(_pairs(old, new))
 
 
 def _pairs(reports_among: DataFrame, losses_among: DataFrame) -> DataFrame:
     reports = reports_among.filter("report_row_id IS NOT NULL").select(*_REPORT_COLUMNS)
     losses = losses_among.filter("structure_row_id IS NOT NULL").select(*_LOSS_COLUMNS)
-    return grid_join(reports, losses, [REPORT_ID], "report_row_id", "structure_row_id").select(*_PAIR_COLUMNS)
+    pairs = grid_join(reports, losses, [REPORT_ID], "report_row_id", "structure_row_id", store_grids=True)
+    return pairs.select(*_PAIR_COLUMNS)
 
 
 def stream_report_damage(spark: SparkSession, data_dir: str) -> DataFrame:

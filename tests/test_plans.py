@@ -5,10 +5,10 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from emberledger.operators.joins import grid_join, null_safe_join
+from emberledger.operators.joins import MAX_HOT_KEYS, grid_join, null_safe_join
 from emberledger.plans import feed, historical, ingest, losses, quality, reports, timelines
 from emberledger.plans.duplicates import ORIGIN_COLUMNS
-from tests.support import physical_plan, settings
+from tests.support import assert_rows, physical_plan, settings
 
 LAZY_QUERIES = [
     quality.all_incident_rows,
@@ -95,3 +95,18 @@ def test_no_task_makes_more_than_a_quarter_of_a_hot_keys_pairs(spark, sizes):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
         tasks = grid_join(left, right, ["key"], "a", "b").groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) * 4 <= sum(task["count"] for task in tasks) == sizes[0] * sizes[1] + 5
+
+
+def test_the_hottest_keys_are_picked_without_a_global_sort(spark):
+    left, right = (spark.range(2 * MAX_HOT_KEYS).selectExpr("id % 3 AS key", f"id AS {name}") for name in "ab")
+    assert "rangepartitioning" not in physical_plan(grid_join(left, right, ["key"], "a", "b"))
+
+
+def test_stored_grids_spread_a_hot_key_without_counting_again(spark):
+    left, right = (spark.range(-5, 100).selectExpr("least(id, 0) AS key", f"id AS {name}") for name in "ab")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "16"}):
+        pairs = grid_join(left, right, ["key"], "a", "b", pairs_per_tile=100, store_grids=True)
+        assert "Aggregate" not in physical_plan(pairs)
+        assert_rows(pairs, left.join(right, "key"))
+        tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
+    assert max(task["count"] for task in tasks) * 4 <= 100 * 100

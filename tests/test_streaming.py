@@ -1,5 +1,6 @@
 """Every stream reaches its batch result although input arrives shuffled, over restarts, crashes and replays."""
 
+import itertools
 import random
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from emberledger.operators.joins import grid_join
 from emberledger.plans.current import read_current
 from emberledger.plans.current_sql import REFRESH_CURRENT_SQL
 from emberledger.schemas import ARCHIVE_FILES, ERA_C_REPORTS, ERA_C_STRUCTURES, FEED_SNAPSHOTS, FIPS_CODES
@@ -15,7 +17,7 @@ from emberledger.sources.published import PublishedTable
 from emberledger.sources.tables import read_table, stream_parquet
 from emberledger.streaming import damage, exports, feed, reports, results_sql
 from emberledger.streaming.runner import StreamJob, drain
-from tests.support import assert_matches_sql, assert_rows, rows, write_rows
+from tests.support import assert_matches_sql, assert_rows, physical_plan, rows, write_rows
 
 
 class CrashingJob(StreamJob):
@@ -120,3 +122,48 @@ def test_twenty_batches_of_both_sides_give_the_batch_result_from_few_versions(sp
     drain(damage.follow_damage(*(stream_parquet(spark, str(tmp_path / table.name), table, 1) for table in tables), job))
     assert assert_matches_sql(damage.read_damage(spark, job.target), hostile_dir, results_sql.REPORT_DAMAGE_SQL)
     assert len(PublishedTable(spark, f"{job.checkpoint}/arrivals").versions()) < 10
+
+
+@pytest.fixture
+def damage_batch(spark, tmp_path):
+    """Land reports (row_id, id) and lines (row_id, id, destroyed) as one batch, and return all pairs stored so far."""
+    job, numbers = StreamJob(str(tmp_path / "table"), str(tmp_path / "checkpoint")), itertools.count()
+
+    def arrive(report_rows: list[tuple], lines: list[tuple]) -> list[tuple]:
+        tables = {ERA_C_REPORTS: report_rows, ERA_C_STRUCTURES: lines}
+        for table, values in tables.items():
+            records = [dict(zip(("row_id", "inc209r_identifier", "qty_destroyed"), row)) for row in values]
+            write_rows(tmp_path / table.name / f"{next(numbers)}.parquet", table, records)
+        streams = (stream_parquet(spark, str(tmp_path / table.name), table) for table in tables)
+        drain(damage.follow_damage(*streams, job))
+        return rows(damage.read_damage(spark, job.target), "report_row_id", "structure_row_id")
+
+    return arrive
+
+
+def test_damage_pairs_repeated_rows_but_no_missing_ids_across_empty_batches(damage_batch):
+    assert damage_batch([], []) == []
+    idle_lines = [(11, None, 1.0), (12, 7, 0.0), (13, 7, None), (14, 7, float("nan"))]
+    assert damage_batch([(1, 7), (2, None)], [(10, 7, 1.0), (15, 8, 2.0), (15, 8, 2.0), *idle_lines]) == [(1, 10)]
+    pairs = damage_batch([(3, 7), (4, 8), (5, None)], [(16, 7, 3.0)])
+    assert pairs == [(1, 10), (1, 16), (3, 10), (3, 16), (4, 15), (4, 15)] == damage_batch([], [])
+
+
+def test_a_damage_batch_computes_what_its_joins_share_once_and_leaves_no_scratch(spark, damage_batch, monkeypatch):
+    scratch, plans, cache_filled = Path(spark.conf.get("spark.checkpoint.dir")), [], []
+
+    def watched(left, *arguments, **options):
+        source = left._jdf.queryExecution().withCachedData().collectLeaves().head()
+        if source.nodeName() == "InMemoryRelation":
+            cache_filled.append(source.cacheBuilder().isCachedColumnBuffersLoaded())
+        pairs = grid_join(left, *arguments, **options)
+        plans.append(physical_plan(pairs))
+        return pairs
+
+    monkeypatch.setattr(damage, "grid_join", watched)
+    other_folders = set(scratch.iterdir())
+    damage_batch([(1, 7)], [(10, 8, 1.0)])
+    assert damage_batch([(2, 8)], [(11, 7, 1.0)]) == [(1, 11), (2, 10)]
+    assert cache_filled == [True, True]
+    assert not any("Aggregate" in plan or "LeftSemi" in plan for plan in plans)
+    assert set(scratch.iterdir()) == other_folders
