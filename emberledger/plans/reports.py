distinct_reports: shuffle one digest per report

Symptom: Collapsing copies shuffled three times as many bytes as the report tables hold.
Evidence: 1,656,582 of 1,685,045 rows outlast the partial aggregate, and each carried all its short fields and a digest of its remarks as the grouping key: 200 MB for 66 MB of input.
Fix: Group by one SHA-256 digest of all compared fields. Text still counts byte by byte, null differs from empty text, and -0.0 equals 0.0.
Effect: at 1 GB of input CPU 357 -> 287 s, shuffle 2.10 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 302 -> 235 MB; at 6 GB of input CPU 1096 -> 960 s, shuffle 12.58 -> 4.25 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 3.96 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 604 -> 268 MB; with hot keys, at 1 GB of input CPU 342 -> 324 s, shuffle 2.09 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 235 MB.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emberledger.functions.text import without_leading_zeros
@@ -86,9 +86,8 @@ def misordered_groups(era: Era, reports: DataFrame) -> DataFrame:
 def copies(era: Era, reports: DataFrame) -> DataFrame:
     """One row per set of reports that differ only in where the archives hold them.
 
-    Remarks are most of a report's bytes, so their SHA-256 digest is shuffled in their place.
+    Few reports are copies, so nearly all reach the shuffle. One digest of a report's fields travels in their place.
     """
-    fields = (F.unhex(F.sha2(name, 256)) if name == "remarks" else name for name in era.table.exported)
     summary = (
         "min(row_id) AS row_id",
         "count(*) AS n_copies",
@@ -96,12 +95,26 @@ def copies(era: Era, reports: DataFrame) -> DataFrame:
         "max(data_year) AS last_year",
     )
     return (
-        reports.groupBy(*fields)
+        reports.groupBy(_digest(era.table.exported))
         .agg(*map(F.expr, summary))
         .selectExpr(f"{era.letter!r} AS era", "row_id", "n_copies", "first_year", "last_year")
     )
 
 
+def _digest(columns: Mapping[str, str]) -> Column:
+    """The SHA-256 digest of a row's typed ``columns``, which tells rows apart just as grouping by them would."""
+
+    def comparable(name: str, kind: str) -> Column:
+        if kind == "string":
+            # As text, JSON would replace all bytes that aren't valid UTF-8 by the same character.
+            return F.col(name).cast("binary")
+        # Adding zero turns -0.0 into 0.0, which it equals.
+        return F.col(name) + 0.0 if kind == "double" else F.col(name)
+
+    fields = F.struct(*(comparable(name, kind) for name, kind in columns.items()))
+    return F.unhex(F.sha2(F.to_json(fields), 256))
+
+
 def shared_numbers(reports: DataFrame) -> DataFrame:
     """The zero-stripped era C numbers that several incidents use, and the incident that the build keeps."""
     last = F.max(F.struct(*ERA_C.recency(), "inc_identifier")).alias("last")

@@ -110,3 +110,9 @@ def test_stored_grids_spread_a_hot_key_without_counting_again(spark):
         assert_rows(pairs, left.join(right, "key"))
         tasks = pairs.groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) * 4 <= 100 * 100
+
+
+def test_copies_meet_by_one_digest_without_their_fields(spark, sample_dir, capsys):
+    reports.distinct_reports(spark, sample_dir).explain("formatted")
+    # Each era shuffles the digest, a row id, a count and two years.
+    assert re.findall(r"Exchange\nInput \[(\d+)\]", capsys.readouterr().out) == ["5"] * 3

@@ -4,8 +4,13 @@ import json
 import math
 from datetime import date, datetime
 
+import pytest
+from pyspark.sql import functions as F
+
 from emberledger import schemas
 from emberledger.plans import feed_history, ingest, integrity, places, quality, steps, timelines
+from emberledger.plans.formats import ERA_A, ERAS
+from emberledger.plans.reports import copies
 from emberledger.schemas import AREA, FATALITIES, HISTORICAL_COLUMNS, IGNITION_DATE, ddl_of
 from tests.support import assert_rows, frame, rows, write_tables
 
@@ -139,3 +144,38 @@ def test_a_casualty_code_is_listed_even_if_no_line_uses_it(spark, tmp_path):
     ]
     folder = write_tables(tmp_path, lookup_codes=codes, era_c_casualties=[{"data_year": 2020, "cit_identifier": 0}] * 2)
     assert rows(steps.casualty_codes_in_use(spark, folder), "cit_identifier", "n_lines") == [(0, 2), (1, 0)]
+
+
+@pytest.mark.parametrize("era", ERAS, ids=lambda era: era.letter)
+def test_reports_that_differ_in_any_one_field_are_no_copies(spark, era):
+    values = {
+        "string": ["", " ", "a", "A", "a ", "null"],
+        "double": [0.0, 0.3, 0.1 + 0.2, 5e-324],
+        "bigint": [0, 2**53, 2**53 + 1],
+    }
+    contents = [{}, *({name: value} for name, kind in era.table.exported.items() for value in values[kind])]
+    records = [
+        {"row_id": 2 * place + late, "data_year": 2001 + late, **content}
+        for place, content in enumerate(contents)
+        for late in (1, 0)
+    ]
+    expected = [(era.letter, 2 * place, 2, 2001, 2002) for place in range(len(contents))]
+    assert_rows(copies(era, frame(spark, era.table.ddl, records)), expected)
+
+
+def test_copies_ignore_the_sign_of_zero_but_not_where_a_field_ends(spark):
+    records = [
+        {"row_id": 1, "data_year": 2000, "acres": 0.0},
+        {"row_id": 2, "data_year": None, "acres": -0.0},
+        *[{"row_id": 3, "data_year": 2001, "event_id": "a,b", "repdate": "c"}] * 2,
+        {"row_id": 3, "data_year": None, "event_id": "a", "repdate": "b,c"},
+    ]
+    expected = [("A", 1, 2, 2000, 2000), ("A", 3, 2, 2001, 2001), ("A", 3, 1, None, None)]
+    assert_rows(copies(ERA_A, frame(spark, ERA_A.table.ddl, records)), expected)
+
+
+def test_copies_compare_broken_text_byte_by_byte(spark):
+    # Names in hexadecimal, made up for the test: bytes that aren't valid UTF-8, and the character that replaces those.
+    records = [{"row_id": place, "ename": name} for place, name in enumerate(["FE", "FF", "EFBFBD", "FE"])]
+    broken = frame(spark, ERA_A.table.ddl, records).withColumn("ename", F.unhex("ename").cast("string"))
+    assert rows(copies(ERA_A, broken), "row_id", "n_copies") == [(0, 2), (1, 1), (2, 1)]
