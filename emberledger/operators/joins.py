orphan_children: shuffle report keys once

Symptom: Counting lines without a report shuffled every report key twice, once to drop repeats and once more for the null-safe join.
Evidence: Report keys made 36 of the 57 MB written; Spark cannot use the partitioning of a distinct for a null-safe comparison, so 19 MB were the same keys sent again.
Fix: null_safe_join can now drop repeated right keys in each task and within the join's own shuffle, and the orphan count uses that. Lines are still counted first, so a hot key stays small, and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 355 -> 323 s, shuffle 0.63 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 1011 -> 874 s, shuffle 3.79 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 470 -> 436 MB; with hot keys, at 1 GB of input CPU 338 -> 335 s, shuffle 0.62 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from emberledger.operators.groups import maxima
+from emberledger.operators.groups import first_per_key, maxima
 from emberledger.operators.sets import stack
 from emberledger.scratch import materialize
 
@@ -20,12 +20,20 @@ MAX_HOT_KEYS = 1000
 _PROBES_PER_SALT = 20
 
 
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def null_safe_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left", distinct_right: bool = False
+) -> DataFrame:
     """Join on equally named keys, null matching null. Each key appears once in the result.
 
     Both sides get a shuffle of their own, which is the shape that adaptive execution needs to split a skewed
     partition.
+
+    With ``distinct_right``, right rows that share a key are taken for copies and count once. They are dropped before
+    and after the join's shuffle, which saves the shuffle of a ``distinct``. Such a join cannot be split, so the left
+    side should have few rows per key. Its keys must be texts or numbers.
     """
+    if distinct_right:
+        return _join_distinct(left, right, keys, how)
     aliases = {key: f"_right_{key}" for key in keys}
     condition = F.expr(" AND ".join(f"{key} <=> {alias}" for key, alias in aliases.items()))
     joined = left.join(right.withColumnsRenamed(aliases), condition, how)
@@ -128,6 +136,25 @@ def member_pairs(site_pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def _join_distinct(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A null-safe join with one right row per key, chosen in the join's own shuffle.
+
+    Spark shuffles anew for ``<=>`` even if a side is partitioned by the keys. So nulls are filled in for a plain
+    join, and ``_nulls`` says which keys were null. It is one column for all keys, to keep the sorted rows narrow.
+    """
+
+    def without_nulls(rows: DataFrame) -> DataFrame:
+        nulls = sum(F.isnull(key).cast("int") * 2**place for place, key in enumerate(keys))
+        filled = {key: F.nvl(key, F.lit(0).cast(rows.schema[key].dataType)) for key in keys}
+        return rows.withColumn("_nulls", nulls).withColumns(filled)
+
+    # This shares the join's sort, whereas an aggregate would hold all keys a second time in the same task.
+    distinct = first_per_key(without_nulls(right), [*keys, "_nulls"], keys)
+    joined = without_nulls(left).join(distinct, [*keys, "_nulls"], how)
+    restored = {key: F.expr(f"IF(getbit(_nulls, {place}) = 1, NULL, {key})") for place, key in enumerate(keys)}
+    return joined.withColumns(restored).drop("_nulls")
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], spread_by: str, rows_per_salt: int) -> DataFrame:
     """At most ``MAX_HOT_KEYS`` keys with the number of shares each needs, estimated from a repeatable probe."""
     stride = max(1, rows_per_salt // _PROBES_PER_SALT)

@@ -54,11 +54,12 @@ def code_coverage(casualties: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def orphan_counts(lines: DataFrame, reports: DataFrame, keys: dict[str, str]) -> DataFrame:
     """Per archive year: a child table's lines, those that match no report, and those with a null in their key."""
+    # Counted first, a hot key brings only one row per year to the join.
     counted = lines.groupBy(*keys, "data_year").count()
-    known = reports.selectExpr(*(f"{parent} AS {child}" for child, parent in keys.items()), "true AS known").distinct()
+    known = reports.selectExpr(*(f"{parent} AS {child}" for child, parent in keys.items()), "true AS known")
     has_null = " OR ".join(f"{key} IS NULL" for key in keys)
     return (
-        null_safe_join(counted, known, list(keys))
+        null_safe_join(counted, known, list(keys), distinct_right=True)
         .groupBy("data_year")
         .agg(
             F.expr("sum(count) AS n_rows"),

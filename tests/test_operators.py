@@ -59,6 +59,15 @@ def test_side_by_side_is_a_null_safe_full_join(spark):
     assert_rows(joins.side_by_side(tables, ["key"]), [(1, 1, None, None), (None, 2, 3, None), (4, None, None, None)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "full", "left_anti"])
+def test_dropping_copies_within_a_null_safe_join_equals_dropping_them_first(spark, how):
+    keys = [(text, number) for text in (None, "", "0", "a") for number in (None, 0, 1)]
+    left = frame(spark, "text string, number bigint, place int", [(*key, n) for key in keys[:-2] for n in (1, 2)])
+    right = frame(spark, "text string, number bigint, extra int", [(*key, 7) for key in keys[::2]] * 3)
+    joined = joins.null_safe_join(left, right, ["text", "number"], how, distinct_right=True)
+    assert_rows(joined, joins.null_safe_join(left, right.distinct(), ["text", "number"], how))
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "full"])
 @pytest.mark.parametrize("rows_per_salt", [1, 40])
 def test_salted_join_equals_a_plain_join(spark, how, rows_per_salt):

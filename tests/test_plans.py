@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emberledger.operators.joins import MAX_HOT_KEYS, grid_join, null_safe_join
-from emberledger.plans import feed, historical, ingest, losses, quality, reports, timelines
+from emberledger.plans import feed, historical, ingest, integrity, losses, quality, reports, timelines
 from emberledger.plans.duplicates import ORIGIN_COLUMNS
 from tests.support import assert_rows, physical_plan, settings
 
@@ -116,3 +116,14 @@ def test_copies_meet_by_one_digest_without_their_fields(spark, sample_dir, capsy
     reports.distinct_reports(spark, sample_dir).explain("formatted")
     # Each era shuffles the digest, a row id, a count and two years.
     assert re.findall(r"Exchange\nInput \[(\d+)\]", capsys.readouterr().out) == ["5"] * 3
+
+
+def test_report_keys_are_thinned_in_each_task_and_shuffled_once_to_meet_their_lines(spark):
+    lines = spark.range(100).selectExpr("nullif(id % 7, 0) AS report", "id % 3 AS data_year")
+    parents = spark.range(100).selectExpr("nullif(id % 5, 0) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(integrity.orphan_counts(lines, parents, {"report": "key"}))
+    line_side, report_side, _ = plan.split("Range (")
+    assert report_side.count("Exchange") == 1
+    assert re.search(r"Exchange .*\n.*WindowGroupLimit.*Partial", report_side)
+    assert re.search(r"Exchange .*\n.*partial_count", line_side)

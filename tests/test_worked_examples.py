@@ -179,3 +179,27 @@ def test_copies_compare_broken_text_byte_by_byte(spark):
     records = [{"row_id": place, "ename": name} for place, name in enumerate(["FE", "FF", "EFBFBD", "FE"])]
     broken = frame(spark, ERA_A.table.ddl, records).withColumn("ename", F.unhex("ename").cast("string"))
     assert rows(copies(ERA_A, broken), "row_id", "n_copies") == [(0, 2), (1, 1), (2, 1)]
+
+
+def test_orphans_match_null_with_null_in_any_year_however_often_a_report_repeats(spark, tmp_path):
+    def records(names: str, *values: tuple) -> list[dict]:
+        return [dict(zip(["data_year", *names.split()], row)) for row in values]
+
+    era_a_lines = [(2000, "x", None), (2000, "x", None), (2000, "x", ""), (2000, "x", "0"), (2001, None, "x")]
+    data_dir = write_tables(
+        tmp_path,
+        era_a_reports=records("event_id repdate", (1999, "x", None), (1999, "x", None), (2001, "0", "x")),
+        era_a_structures=records("ii_event_id ii_repdate", *era_a_lines),
+        era_b_structures=records("im_incident_number im_report_date", (2005, None, None), (None, "x", "y")),
+        era_c_reports=records("inc209r_identifier", (2015, 0), (2016, 0)),
+        era_c_structures=records("inc209r_identifier", (2015, 0), (2015, None), (2015, 9), (2016, 9), (2016, 9)),
+    )
+    expected = [
+        ("era_a_structures", 2000, 4, 2, 2),
+        ("era_a_structures", 2001, 1, 1, 1),
+        ("era_b_structures", 2005, 1, 1, 1),
+        ("era_b_structures", None, 1, 1, 0),
+        ("era_c_structures", 2015, 3, 2, 1),
+        ("era_c_structures", 2016, 2, 2, 0),
+    ]
+    assert_rows(integrity.orphan_children(spark, data_dir), expected)
